@@ -1,0 +1,54 @@
+"""Passes over dense vectors that run NumPy on the executors and return one small summary."""
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from lodeworks.functions import kernels
+
+_PACKED = StructType([StructField("packed", BinaryType())])
+_MOST_SUMMARIES_COLLECTED = 64
+
+Measure = Callable[[np.ndarray], np.ndarray]
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class Blocks:
+    """The vectors in a table's only column, ready to be summarised block by block."""
+
+    def __init__(self, vectors: DataFrame, width: int):
+        self.width = width
+        self._vectors = vectors
+        self._tasks = vectors.rdd.getNumPartitions()
+
+    def summarise(self, measure: Measure, merge: Merge) -> np.ndarray | None:
+        """Measure every block and merge the results; None if there are no vectors.
+
+        Each task sends one summary. If there are many tasks, a second stage merges their summaries down to
+        the square root of their number before any is collected.
+        """
+        summaries = self._vectors.mapInArrow(partial(kernels.summarise, self.width, measure, merge), _PACKED)
+        if self._tasks > _MOST_SUMMARIES_COLLECTED:
+            merged_again = partial(kernels.summarise, 1, np.ravel, merge)
+            summaries = summaries.repartition(math.isqrt(self._tasks)).mapInArrow(merged_again, _PACKED)
+        collected = [np.frombuffer(row.packed) for row in summaries.collect()]
+        return reduce(merge, collected) if collected else None
+
+
+@contextmanager
+def cached_blocks(points: DataFrame, width: int) -> Iterator[Blocks]:
+    """Keep the ``features`` of points on the executors as packed blocks, for many passes.
+
+    A pass then hands Python whole blocks of bytes instead of converting rows. Blocks spill to disk, and
+    those of a lost executor are rebuilt from the points.
+    """
+    packed = points.select("features").mapInArrow(partial(kernels.pack, width), _PACKED).persist()
+    try:
+        yield Blocks(packed, width)
+    finally:
+        packed.unpersist()

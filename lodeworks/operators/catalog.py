@@ -1,0 +1,180 @@
+"""The repository catalog: parsing its exports, and matching it with the log."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.functions import messages
+from lodeworks.functions.messages import DEFAULT_HOST
+from lodeworks.functions.strings import null_if_empty
+from lodeworks.functions.times import parse_utc
+from lodeworks.operators.columns import with_columns_once
+from lodeworks.operators.graphs import find_roots
+from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.log_parsing import TOO_FEW_FIELDS, drop_empty_lines, with_repo_key
+from lodeworks.operators.log_statistics import client_repo_counts, mentions_per_repo
+from lodeworks.operators.ranking import first_per_group
+from lodeworks.sources.workspace import materialize
+
+# The fields of a catalog line, in order.
+ENTRY_FIELDS = (
+    "id",
+    "url",
+    "owner_id",
+    "name",
+    "language",
+    "created_at",
+    "forked_from",
+    "deleted",
+    "updated_at",
+)
+_TIME_FIELDS = ("created_at", "updated_at")
+ENTRY_SCHEMA = ", ".join(
+    f"{name} {'timestamp' if name in _TIME_FIELDS else 'string'}" for name in ENTRY_FIELDS
+)
+
+_TIME_SHAPE = r"\A\d+-\d+-\d+ \d+:\d+:\d+"
+_NO_PARENT = "NULL"
+
+
+def parse_catalog(lines: DataFrame) -> DataFrame:
+    """Type every non-empty line of an unquoted catalog CSV.
+
+    A line that is no entry, such as a header, has nine nulls and a ``reason``. A time only has to look
+    like one: exports write unknown times as zeros, which become null without costing the entry.
+    """
+    fields = {name: F.get("fields", at) for at, name in enumerate(ENTRY_FIELDS)}
+    reason = (
+        F.when(F.size("fields") < len(ENTRY_FIELDS), TOO_FEW_FIELDS)
+        .when(fields["id"] == "", "no_id")
+        .when(~(fields["created_at"].rlike(_TIME_SHAPE) & fields["updated_at"].rlike(_TIME_SHAPE)), "no_time")
+    )
+    split = drop_empty_lines(lines).withColumn("fields", F.split("line", ",", len(ENTRY_FIELDS) + 1))
+    typed = {
+        name: F.when(F.col("reason").isNull(), parse_utc(text) if name in _TIME_FIELDS else null_if_empty(text))
+        for name, text in fields.items()
+    }
+    return with_columns_once(split, reason=reason).withColumns(typed).drop("fields")
+
+
+def valid_catalog(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are entries."""
+    return parsed.where(F.col("reason").isNull()).drop("reason")
+
+
+def catalog_entries(lines: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """The entries of a catalog, each with its ``line`` and the ``repo`` that its address names."""
+    return with_repo_key(valid_catalog(parse_catalog(lines)), "url", host)
+
+
+def newest_versions(entries: DataFrame, *then_by: str) -> DataFrame:
+    """One entry per id: the latest ``updated_at``, then the greatest ``then_by``, then line.
+
+    The order is total, so the winner does not depend on how or how often the entries were merged.
+    """
+    order = [F.desc_nulls_last(name) for name in ("updated_at", *then_by, "line")]
+    return first_per_group(entries, ["id"], order)
+
+
+def join_catalog(entries: DataFrame, mentions: DataFrame, match_null_keys: bool = False) -> DataFrame:
+    """Every pair of an entry and a mention with the same ``repo``.
+
+    With ``match_null_keys`` the entries without a key also pair with the mentions without one.
+    """
+    entries = entries.select("repo", *ENTRY_FIELDS)
+    columns = [*entries.columns, *mentions.drop("repo").columns]
+    if not match_null_keys:
+        return balanced_join(mentions, entries, ["repo"]).select(*columns)
+    # No real key is empty, so the empty text can stand for a missing one.
+    joined = balanced_join(mentions.fillna({"repo": ""}), entries.fillna({"repo": ""}), ["repo"])
+    return joined.withColumn("repo", null_if_empty(F.col("repo"))).select(*columns)
+
+
+def join_counts(entries: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The size of :func:`join_catalog` and its failures, for both values of ``match_null_keys``.
+
+    Each key gives its entries times its mentions, so no pair is ever formed.
+    """
+
+    def outcome(match_null_keys: bool) -> Column:
+        matching = F.when(F.col("repo").isNotNull() | F.lit(match_null_keys), F.col("entries"))
+        return F.struct(
+            F.lit(match_null_keys).alias("match_null_keys"),
+            _total(matching * F.col("mentions")).alias("joined"),
+            _total(matching * F.col("failed")).alias("joined_failed"),
+        )
+
+    outcomes = _count_both(entries, mentions).agg(F.array(outcome(False), outcome(True)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes"))
+
+
+def coverage(entries: DataFrame, mentions: DataFrame) -> DataFrame:
+    """For each repository key: whether it is in the catalog, in the log or in both."""
+    side = (
+        F.when(F.col("mentions") == 0, "catalog_only")
+        .when(F.col("entries") == 0, "log_only")
+        .otherwise("both")
+    )
+    keys = _count_both(entries, mentions).dropna(subset=["repo"])
+    return keys.select("repo", "entries", "mentions", side.alias("coverage"))
+
+
+def language_activity(entries: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Crawl volume, failures and clients per language, from counts instead of the pairs themselves."""
+    listed = materialize(entries.groupBy("language", "repo").agg(F.count("*").alias("entries")))
+    visits = materialize(client_repo_counts(mentions.dropna(subset=["repo"])))
+    matches = balanced_join(visits, listed, ["repo"])
+    volume = matches.groupBy("language", "repo").agg(
+        F.max("entries").alias("crawled_entries"),
+        F.sum(F.col("entries") * F.col("mentions")).alias("joined"),
+        F.sum(F.col("entries") * F.col("failed")).alias("joined_failed"),
+    )
+    clients = matches.select("language", "download_id").distinct().withColumn("clients", F.lit(1))
+    measures = ["entries", "crawled_entries", "joined", "joined_failed", "clients"]
+    return (
+        listed.unionByName(volume, allowMissingColumns=True)
+        .unionByName(clients, allowMissingColumns=True)
+        .groupBy("language")
+        .agg(*[_total(F.col(name)).alias(name) for name in measures])
+    )
+
+
+def fork_families(entries: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per original repository: its forks at any depth, and how often the family is mentioned.
+
+    Entries whose chain of parents runs into a cycle belong to no family.
+    """
+    parent = F.nullif(F.col("forked_from"), F.lit(_NO_PARENT))
+    repos = materialize(newest_versions(entries).select(F.col("id").alias("node"), parent.alias("parent"), "repo"))
+    family_keys = materialize(
+        find_roots(repos)
+        .groupBy(F.col("root").alias("root_id"), "repo")
+        .agg(F.count("*").alias("members"), F.max("depth").alias("depth"))
+    )
+    return (
+        balanced_join(family_keys, materialize(mentions_per_repo(mentions)), ["repo"], "left")
+        .groupBy("root_id")
+        .agg(
+            F.sum("members").alias("members"),
+            F.max("depth").alias("max_depth"),
+            _total(F.col("n")).alias("mentions"),
+        )
+    )
+
+
+def _count_both(entries: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``repo, entries, mentions, failed`` for every key on either side, the null key included."""
+    listed = entries.select("repo", F.lit(None).cast("boolean").alias("is_failure"))
+    logged = mentions.select("repo", messages.reports_failure().alias("is_failure"))
+    return (
+        listed.unionByName(logged)
+        .groupBy("repo")
+        .agg(
+            F.count_if(F.col("is_failure").isNull()).alias("entries"),
+            F.count("is_failure").alias("mentions"),
+            F.count_if("is_failure").alias("failed"),
+        )
+    )
+
+
+def _total(values: Column) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0))

@@ -1,0 +1,115 @@
+"""A set of centroids, and what can be said about points by their distance to it.
+
+Centroids are small and are written into the plan as constants, so scoring needs no join and no shuffle.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodeworks.functions.vectors import squared_distance
+from lodeworks.sources.tables import small_table
+
+MOST_CENTROIDS = 10_000
+
+
+@dataclass(frozen=True, eq=False)
+class Centroids:
+    """Cluster ``numbers`` in ascending order, and one row of ``positions`` for each."""
+
+    numbers: tuple[int, ...]
+    positions: np.ndarray
+
+    @classmethod
+    def numbered(cls, positions: Sequence[Sequence[float]]) -> "Centroids":
+        """Number the given positions from 0."""
+        return cls(tuple(range(len(positions))), np.array(positions, dtype=float))
+
+    @classmethod
+    def from_document(cls, document: dict) -> "Centroids":
+        """The inverse of :meth:`to_document`."""
+        return cls(tuple(document["numbers"]), np.array(document["positions"], dtype=float))
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return self.positions.shape[1]
+
+    def moved_to(self, positions: np.ndarray) -> "Centroids":
+        """The same clusters at other positions."""
+        return Centroids(self.numbers, positions)
+
+    def to_document(self) -> dict:
+        """A form that JSON holds exactly."""
+        return {"numbers": list(self.numbers), "positions": self.positions.tolist()}
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """``cluster_no, features``."""
+        rows = zip(self.numbers, self.positions.tolist())
+        return small_table(spark, rows, "cluster_no bigint, features array<double>")
+
+
+def centroid_sets(table: DataFrame, set_column: str) -> dict[str, Centroids]:
+    """Load a table of ``cluster_no, features`` as one set of centroids per value of ``set_column``."""
+    rows = sorted(table.select(set_column, "cluster_no", "features").take(MOST_CENTROIDS + 1))
+    if len(rows) > MOST_CENTROIDS:
+        raise ValueError(f"cannot hold more than {MOST_CENTROIDS} centroids")
+    sets = {name: list(members) for name, members in groupby(rows, key=lambda row: row[0])}
+    return {
+        name: Centroids(tuple(row.cluster_no for row in members), np.array([row.features for row in members]))
+        for name, members in sets.items()
+    }
+
+
+def centroid_distances(points: DataFrame, centroids: Centroids) -> DataFrame:
+    """One row per point and centroid, with its ``cluster_no`` and their ``sq_dist``."""
+    pairs = [
+        F.struct(F.lit(number).cast("bigint").alias("cluster_no"), distance.alias("sq_dist"))
+        for number, distance in zip(centroids.numbers, _distances(centroids))
+    ]
+    return points.select("*", F.inline(F.array(*pairs)))
+
+
+def assign_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
+    """Add each point's nearest ``cluster_no``, the lowest on ties, and its ``sq_dist`` to it."""
+    least = F.array_min("distances")
+    place = F.array_position("distances", least).cast("int")
+    number = F.element_at(F.lit(list(centroids.numbers)).cast("array<bigint>"), place)
+    measured = points.withColumn("distances", F.array(*_distances(centroids)))
+    return measured.withColumns({"cluster_no": number, "sq_dist": least}).drop("distances")
+
+
+def distance_to_own(centroids: Centroids) -> Column:
+    """The squared distance from a point to the centroid that its ``cluster_no`` names."""
+    return by_cluster(centroids.numbers, _distances(centroids))
+
+
+def by_cluster(numbers: Sequence[int], values: Sequence[Column]) -> Column:
+    """The one of ``values`` that belongs to a row's ``cluster_no``."""
+    return F.coalesce(*[F.when(F.col("cluster_no") == number, value) for number, value in zip(numbers, values)])
+
+
+def cluster_costs(assigned: DataFrame, centroids: Centroids) -> DataFrame:
+    """``cluster_no, features, points, cost`` for every centroid; both are 0 for an empty cluster."""
+    totals = assigned.groupBy("cluster_no").agg(F.count("*").alias("points"), F.sum("sq_dist").alias("cost"))
+    return centroids.to_table(assigned.sparkSession).join(totals, "cluster_no", "left").fillna(0)
+
+
+def update_centroids(assigned: DataFrame, centroids: Centroids) -> DataFrame:
+    """``cluster_no, points, features, shift``: each centroid moved to the mean of its points, if any."""
+    mean = F.array(*[F.avg(F.col("features")[at]) for at in range(centroids.width)])
+    means = assigned.groupBy("cluster_no").agg(F.count("*").alias("points"), mean.alias("mean"))
+    return (
+        centroids.to_table(assigned.sparkSession)
+        .join(means, "cluster_no", "left")
+        .select("cluster_no", F.coalesce("points", F.lit(0)).alias("points"), F.coalesce("mean", "features").alias("features"))
+        .withColumn("shift", F.sqrt(distance_to_own(centroids)))
+    )
+
+
+def _distances(centroids: Centroids) -> list[Column]:
+    return [squared_distance("features", position) for position in centroids.positions]

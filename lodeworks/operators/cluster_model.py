@@ -1,0 +1,40 @@
+"""A clustering together with the projection that it is plotted in."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lodeworks.operators.centroids import Centroids, assign_clusters
+from lodeworks.operators.pca import PcaModel, pca_project
+from lodeworks.sources.filesystem import read_document, write_document
+
+
+@dataclass(frozen=True)
+class ClusterModel:
+    """Fitted ``centroids`` and a fitted ``projection``, stored as one JSON document."""
+
+    centroids: Centroids
+    projection: PcaModel
+
+    def __post_init__(self) -> None:
+        if self.projection is None:
+            raise ValueError("a projection needs at least two points to be fitted on")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ClusterModel":
+        """Read a saved model."""
+        document = read_document(spark, path)
+        return cls(Centroids.from_document(document["centroids"]), PcaModel.from_document(document["projection"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        document = {"centroids": self.centroids.to_document(), "projection": self.projection.to_document()}
+        write_document(spark, path, document)
+
+    def score(self, points: DataFrame) -> DataFrame:
+        """Replace each point's ``features`` by its ``cluster_no``, its ``sq_dist`` and its coordinates."""
+        return pca_project(assign_clusters(points, self.centroids), self.projection).drop("features", "residual")
+
+    def placed_centroids(self, spark: SparkSession) -> DataFrame:
+        """The centroids with their coordinates, in the same system as the points'."""
+        return pca_project(self.centroids.to_table(spark), self.projection).drop("residual")

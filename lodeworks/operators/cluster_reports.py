@@ -1,0 +1,69 @@
+"""How good a clustering is. Each report takes points with a ``cluster_no`` and a ``sq_dist``."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.functions.vectors import squared_distance
+from lodeworks.operators.centroids import Centroids, by_cluster
+from lodeworks.operators.ranking import first_per_group, top_per_group
+from lodeworks.sources.workspace import materialize
+
+_RADII = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def silhouettes(assigned: DataFrame, centroids: Centroids) -> DataFrame:
+    """``cluster_no, points, silhouette``: the exact mean silhouette under squared Euclidean distance.
+
+    The mean squared distance from a point to a cluster is its squared distance to the cluster's mean plus
+    the cluster's variance. Two passes therefore replace the comparison of all pairs of points.
+    """
+    features = [F.col("features")[at] for at in range(centroids.width)]
+    clusters = (
+        assigned.groupBy("cluster_no")
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*map(F.avg, features)).alias("mean"),
+            F.array(*map(F.var_pop, features)).alias("variances"),
+        )
+        .collect()
+    )
+    score = F.lit(0.0)
+    if len(clusters) > 1:
+        numbers = [row.cluster_no for row in clusters]
+        to_all = [squared_distance("features", row.mean) + sum(row.variances) for row in clusters]
+        # A point's distance to itself is among those to its own cluster, and is not averaged over.
+        to_own = [F.try_divide(mean * row.size, F.lit(row.size - 1)) for mean, row in zip(to_all, clusters)]
+        to_others = [F.when(F.col("cluster_no") != number, mean) for number, mean in zip(numbers, to_all)]
+        assigned = assigned.withColumns({"own": by_cluster(numbers, to_own), "other": F.least(*to_others)})
+        score = F.coalesce(F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other")), score)
+    return assigned.groupBy("cluster_no").agg(F.count("*").alias("points"), F.avg(score).alias("silhouette"))
+
+
+def label_agreement(assigned: DataFrame) -> DataFrame:
+    """Points per cluster and ``label``, their ``share`` of the cluster, and which label has the ``majority``."""
+    counts = materialize(assigned.dropna(subset=["label"]).groupBy("cluster_no", "label").agg(F.count("*").alias("points")))
+    totals = counts.groupBy("cluster_no").agg(F.sum("points").alias("labelled"))
+    leaders = first_per_group(counts, ["cluster_no"], [F.desc("points"), "label"])
+    one_row_per_cluster = totals.join(leaders.select("cluster_no", F.col("label").alias("leader")), "cluster_no")
+    return counts.join(F.broadcast(one_row_per_cluster), "cluster_no").select(
+        *counts.columns,
+        (F.col("points") / F.col("labelled")).alias("share"),
+        (F.col("label") == F.col("leader")).alias("majority"),
+    )
+
+
+def outliers(assigned: DataFrame, id_column: str, k: int = 20) -> DataFrame:
+    """The ``k`` points farthest from each centroid. Distances equal to six decimals go by id."""
+    order = [F.round("sq_dist", 6).desc(), id_column]
+    ranked = top_per_group(assigned.select("cluster_no", id_column, "sq_dist"), ["cluster_no"], order, k)
+    return ranked.select("cluster_no", "place", id_column, "sq_dist")
+
+
+def radii(assigned: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Each cluster's size and three quantiles of its squared distances, within ``1 / accuracy`` in rank."""
+    quantiles = F.percentile_approx("sq_dist", list(_RADII.values()), accuracy).alias("quantiles")
+    return (
+        assigned.groupBy("cluster_no")
+        .agg(F.count("*").alias("points"), quantiles)
+        .select("cluster_no", "points", *[F.col("quantiles")[at].alias(name) for at, name in enumerate(_RADII)])
+    )

@@ -1,0 +1,110 @@
+"""Ways to run k-means when no start is given, or when a full fit takes too many passes."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.operators import seeding
+from lodeworks.operators.blocks import Blocks, cached_blocks
+from lodeworks.operators.centroids import Centroids, assign_clusters, distance_to_own
+from lodeworks.operators.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS, Fit, kmeans, lloyd
+
+_SEEDING_POINTS_PER_CLUSTER = 200
+
+
+def random_start_kmeans(
+    points: DataFrame, id_column: str, k: int = DEFAULT_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = 0
+) -> Fit:
+    """Lloyd's k-means from ``k`` points drawn uniformly. Fewer than ``k`` points are an error."""
+    if k < 1:
+        raise ValueError("there must be at least one cluster")
+    drawn = sorted(seeding.sample_centroids(points, id_column, k, seed).collect())
+    if len(drawn) < k:
+        raise ValueError(f"{k} clusters need at least {k} points, but there are {len(drawn)}")
+    return kmeans(points, Centroids.numbered([row.features for row in drawn]), max_iterations)
+
+
+def cluster_points(
+    points: DataFrame, id_column: str, k: int = DEFAULT_CLUSTERS, seed: int = 0, unsettled_share: float = 0.0
+) -> DataFrame:
+    """Add ``cluster_no`` and the ``sq_dist`` to that cluster's mean; no cluster is left empty.
+
+    At most ``unsettled_share`` of the points are nearer to the mean of another cluster. With fewer than
+    ``k`` distinct points, each gets a cluster of its own.
+    """
+    sample = seeding.sample_block(points, id_column, k * _SEEDING_POINTS_PER_CLUSTER, seed)
+    if sample is None:
+        return points.withColumns({"cluster_no": F.lit(None).cast("bigint"), "sq_dist": F.lit(None).cast("double")})
+
+    def is_settled(fit: Fit) -> bool:
+        return len(fit.history) > 1 and fit.history[-1].reassigned <= unsettled_share * sum(fit.sizes)
+
+    with cached_blocks(points, len(sample)) as blocks:
+        [fit] = _fit_without_gaps(points, blocks, [seeding.spread_start(points, sample, k, seed)], is_settled)
+    # The last iteration counted the unsettled points of the assignment before it, so that one is returned.
+    return assign_clusters(points, fit.before_previous).withColumn("sq_dist", distance_to_own(fit.previous))
+
+
+def fit_each_k(
+    points: DataFrame, id_column: str, counts: Sequence[int], seed: int = 0, tolerance: float = 0.005
+) -> dict[int, Fit]:
+    """One fit per number of clusters that the distinct points allow, all in shared passes.
+
+    In each, ``previous`` has the ``sizes`` and ``costs`` given, no empty cluster, and every centroid within
+    ``tolerance`` of its mean. A fit that costs more than a smaller one starts again from that one's centroids,
+    so the costs never rise.
+    """
+    sample = seeding.sample_block(points, id_column, max(counts) * _SEEDING_POINTS_PER_CLUSTER, seed)
+    if sample is None:
+        return {}
+
+    def is_settled(fit: Fit) -> bool:
+        return fit.largest_shift() <= tolerance
+
+    starts = {k: seeding.spread_start(points, sample, k, seed) for k in sorted(counts)}
+    starts = {k: start for k, start in starts.items() if len(start.numbers) == k}
+    with cached_blocks(points, len(sample)) as blocks:
+        fits = dict(zip(starts, _fit_without_gaps(points, blocks, list(starts.values()), is_settled)))
+        for smaller, k in zip(starts, list(starts)[1:]):
+            if sum(fits[k].costs) > sum(fits[smaller].costs):
+                restart = seeding.topped_up(points, fits[smaller].previous.positions, k)
+                [fits[k]] = _fit_without_gaps(points, blocks, [restart], is_settled)
+    return fits
+
+
+def quick_kmeans(
+    points: DataFrame, id_column: str, start: Centroids, sample_size: int = 4096, seed: int = 0, tolerance: float = 0.001
+) -> Centroids:
+    """Centroids nearly as good as a full fit's, in a few passes.
+
+    The many early iterations run on a sample of fixed size. Passes over all points follow until one lowers
+    the cost by less than ``tolerance`` of it, which takes one or two unless the sample misled.
+    """
+    sample = seeding.sample_block(points, id_column, sample_size, seed)
+    if sample is None:
+        return start
+
+    def has_levelled_off(fit: Fit) -> bool:
+        shifts = np.square(fit.centroids.positions - fit.previous.positions).sum(axis=1)
+        return np.dot(fit.sizes, shifts) <= tolerance * sum(fit.costs)
+
+    warm_start = Fit(seeding.fit_sample(sample, start, MAX_ITERATIONS).centroids)
+    return lloyd(Blocks(points.select("features"), start.width), [warm_start], is_done=has_levelled_off)[0].centroids
+
+
+def _fit_without_gaps(
+    points: DataFrame, blocks: Blocks, starts: Sequence[Centroids], is_settled: Callable[[Fit], bool]
+) -> list[Fit]:
+    """Fit from each start; whenever a cluster runs empty, put it on the farthest point and go on."""
+
+    def is_done(fit: Fit) -> bool:
+        return 0 in fit.sizes or is_settled(fit)
+
+    fits = lloyd(blocks, [Fit(start) for start in starts], is_done=is_done)
+    for at in range(len(fits)):
+        while 0 in fits[at].sizes:
+            kept = fits[at].centroids.positions[np.array(fits[at].sizes) > 0]
+            [fits[at]] = lloyd(blocks, [Fit(seeding.topped_up(points, kept, len(fits[at].sizes)))], is_done=is_done)
+    return fits

@@ -1,0 +1,30 @@
+"""A stored catalog that daily exports keep current."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodeworks.operators.catalog import ENTRY_FIELDS, ENTRY_SCHEMA, newest_versions, parse_catalog, valid_catalog
+from lodeworks.sources.stored import MergedTable
+
+
+class CurrentCatalog:
+    """The newest version of every repository id.
+
+    A stale version never replaces a newer one, so exports may be merged in any order and more than once.
+    A merge appears whole or not at all, and a stopped one can simply be run again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{ENTRY_SCHEMA}, file_date date, line string"
+        self._table = MergedTable(spark, path, schema, lambda versions: newest_versions(versions, "file_date"))
+
+    def merge(self, lines: DataFrame) -> None:
+        """Merge raw catalog lines. Without a ``file_date`` they count as delivered before all others."""
+        if "file_date" not in lines.columns:
+            lines = lines.withColumn("file_date", F.lit(None).cast("date"))
+        versions = valid_catalog(parse_catalog(lines)).select(*ENTRY_FIELDS, "file_date", "line")
+        self._table.add(self._table.next_batch(), versions)
+
+    def read(self) -> DataFrame:
+        """One row per id, with the ``file_date`` of the export that it came from."""
+        return self._table.read().drop("line")

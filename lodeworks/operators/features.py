@@ -1,0 +1,41 @@
+"""Feature tables as points: an id and ``features``, an ``array<double>`` of finite values."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.functions.vectors import is_finite
+
+
+def feature_columns(table: DataFrame, id_column: str) -> list[str]:
+    """All columns but the id and the last, which is the label."""
+    names = [name for name in table.columns if name != id_column][:-1]
+    if not names:
+        raise ValueError("a feature table needs at least one feature before its label column")
+    return names
+
+
+def is_point(names: Sequence[str]) -> Column:
+    """All the named columns hold finite numbers."""
+    finite = [F.coalesce(is_finite(_number(name)), F.lit(False)) for name in names]
+    return F.least(*finite, F.lit(True))
+
+
+def assemble_features(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Gather the named columns into ``features``, keeping only the rows in which all are finite."""
+    features = F.array(*map(_number, names))
+    return table.where(is_point(names)).withColumn("features", features).drop(*set(names) - {"features"})
+
+
+def vector_points(table: DataFrame, column: str, width: int) -> DataFrame:
+    """Turn an array column into ``features``, keeping the rows that have ``width`` finite values."""
+    vectors = table.withColumn(column, F.col(column).cast("array<double>")).withColumnRenamed(column, "features")
+    # NaN sorts above every number, so the extremes show any value that is not finite.
+    extremes_finite = is_finite(F.array_min("features")) & is_finite(F.array_max("features"))
+    has_no_null = F.array_contains("features", float("inf")).isNotNull()
+    return vectors.where((F.size("features") == width) & extremes_finite & has_no_null)
+
+
+def _number(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`").try_cast("double")

@@ -1,0 +1,168 @@
+"""Lloyd's k-means from given centroids.
+
+An iteration is one pass over cached blocks of points that returns a few totals per cluster. Several fits
+share their passes. Assignments are never stored: those of the previous iteration follow from the previous
+centroids, so the whole state of a fit is small enough to write down after every pass.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from lodeworks.functions import kernels
+from lodeworks.operators.blocks import Blocks, cached_blocks
+from lodeworks.operators.centroids import Centroids
+from lodeworks.sources.filesystem import last_number, read_document, write_document
+
+DEFAULT_CLUSTERS = 5
+MAX_ITERATIONS = 500
+
+_ITERATION = "iteration-"
+
+
+class Iteration(NamedTuple):
+    """The total ``cost`` of one assignment, and the points that it ``reassigned``."""
+
+    cost: float
+    reassigned: int
+
+
+@dataclass(frozen=True, eq=False)
+class Fit:
+    """A fit after ``len(history)`` iterations.
+
+    The last iteration assigned the points to ``previous``, which gave ``sizes`` and ``costs`` per cluster,
+    and then moved to ``centroids``. The iteration before it assigned them to ``before_previous``.
+    """
+
+    centroids: Centroids
+    previous: Centroids | None = None
+    sizes: tuple[int, ...] = ()
+    costs: tuple[float, ...] = ()
+    history: tuple[Iteration, ...] = ()
+    before_previous: Centroids | None = None
+
+    @classmethod
+    def from_document(cls, document: dict) -> "Fit":
+        """The inverse of :meth:`to_document`."""
+        return cls(
+            Centroids.from_document(document["centroids"]),
+            Centroids.from_document(document["previous"]),
+            tuple(document["sizes"]),
+            tuple(document["costs"]),
+            tuple(Iteration(*iteration) for iteration in document["history"]),
+        )
+
+    def to_document(self) -> dict:
+        """A form that JSON holds exactly, for a fit that has had an iteration."""
+        return {
+            "centroids": self.centroids.to_document(),
+            "previous": self.previous.to_document(),
+            "sizes": self.sizes,
+            "costs": self.costs,
+            "history": self.history,
+        }
+
+    def has_converged(self) -> bool:
+        """The last iteration changed no assignment."""
+        return self.history[-1].reassigned == 0
+
+    def largest_shift(self) -> float:
+        """How far the last iteration moved any centroid."""
+        return float(np.linalg.norm(self.centroids.positions - self.previous.positions, axis=1).max())
+
+    def advanced(self, totals: np.ndarray) -> "Fit":
+        """The fit after an iteration with the given cluster totals. An empty cluster stays where it is."""
+        sizes, costs, arrived = totals[:, :3].T
+        means = np.divide(totals[:, 3:], sizes[:, None], out=self.centroids.positions.copy(), where=sizes[:, None] > 0)
+        return Fit(
+            self.centroids.moved_to(means),
+            self.centroids,
+            tuple(map(int, sizes)),
+            tuple(map(float, costs)),
+            (*self.history, Iteration(float(costs.sum()), int(arrived.sum()))),
+            self.previous,
+        )
+
+
+def iterate(blocks: Blocks, fits: Sequence[Fit]) -> list[Fit] | None:
+    """Advance all the fits by one iteration, in a single pass. None if there are no points."""
+    models = [(fit.centroids.positions, fit.previous.positions if fit.previous else None) for fit in fits]
+    totals = blocks.summarise(partial(kernels.totals_for_models, models), np.add)
+    if totals is None:
+        return None
+    ends = np.cumsum([len(fit.centroids.numbers) for fit in fits])
+    return [fit.advanced(own) for fit, own in zip(fits, np.split(totals.reshape(ends[-1], -1), ends))]
+
+
+def lloyd(
+    blocks: Blocks,
+    fits: Sequence[Fit],
+    max_iterations: int = MAX_ITERATIONS,
+    is_done: Callable[[Fit], bool] = Fit.has_converged,
+) -> list[Fit]:
+    """Iterate each fit until it is done or has had ``max_iterations`` in all."""
+    fits = list(fits)
+    while running := [at for at, fit in enumerate(fits) if _goes_on(fit, max_iterations, is_done)]:
+        advanced = iterate(blocks, [fits[at] for at in running])
+        if advanced is None:
+            break
+        for at, fit in zip(running, advanced):
+            fits[at] = fit
+    return fits
+
+
+def kmeans(points: DataFrame, start: Centroids, max_iterations: int = MAX_ITERATIONS) -> Fit:
+    """Fit from the given centroids until no assignment changes."""
+    with cached_blocks(points, start.width) as blocks:
+        return lloyd(blocks, [Fit(start)], max_iterations)[0]
+
+
+def resumable_kmeans(points: DataFrame, start: Centroids, folder: str, max_iterations: int = MAX_ITERATIONS) -> Fit:
+    """Like :func:`kmeans`, but store the fit after every iteration and go on from the last one stored."""
+    spark = points.sparkSession
+
+    def stored(iteration: int) -> Fit:
+        return Fit.from_document(read_document(spark, f"{folder}/{_ITERATION}{iteration}"))
+
+    reached = last_number(spark, folder, _ITERATION)
+    if reached and stored(1).previous.to_document() != start.to_document():
+        raise ValueError(f"{folder} holds a fit from other starting centroids")
+    fit = stored(min(reached, max_iterations)) if reached else Fit(start)
+    with cached_blocks(points, start.width) as blocks:
+        while _goes_on(fit, max_iterations, Fit.has_converged) and (advanced := iterate(blocks, [fit])):
+            fit = advanced[0]
+            write_document(spark, f"{folder}/{_ITERATION}{len(fit.history)}", fit.to_document())
+    return fit
+
+
+class Outcome(NamedTuple):
+    """A finished fit: its final centroids, the iterations that it took, and how they serve the points."""
+
+    centroids: Centroids
+    iterations: int
+    cost: float
+    empty_clusters: int
+
+
+def compare_starts(
+    points: DataFrame, starts: dict[str, Centroids], max_iterations: int = MAX_ITERATIONS
+) -> dict[str, Outcome]:
+    """Fit from every start in shared passes, so that all cost as many scans as the slowest."""
+    if not starts:
+        return {}
+    with cached_blocks(points, next(iter(starts.values())).width) as blocks:
+        fits = lloyd(blocks, [Fit(start) for start in starts.values()], max_iterations)
+        measured = iterate(blocks, [Fit(fit.centroids) for fit in fits]) or []
+    return {
+        name: Outcome(fit.centroids, len(fit.history), sum(final.costs), final.sizes.count(0))
+        for name, fit, final in zip(starts, fits, measured)
+    }
+
+
+def _goes_on(fit: Fit, max_iterations: int, is_done: Callable[[Fit], bool]) -> bool:
+    return len(fit.history) < max_iterations and not (fit.history and is_done(fit))

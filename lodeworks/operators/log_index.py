@@ -1,0 +1,138 @@
+"""Inverted indexes from a log field to whole records.
+
+An index is a flat table of postings: ``index_key`` followed by a record. One level or client can hold
+much of the log, which a flat table spreads over many files and an array per key could not.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lodeworks.functions.messages import DEFAULT_HOST
+from lodeworks.functions.strings import digest
+from lodeworks.functions.times import format_utc
+from lodeworks.operators.log_parsing import RECORD_FIELDS, repo_mentions
+from lodeworks.sources.filesystem import publishing, read_document, write_document
+
+INDEX_FIELDS = ("debug_level", "timestamp", "download_id", "retrieval_stage")
+
+_MANIFEST = "_index.json"
+_MOST_BUCKETS = 1024
+
+
+def check_fields(fields: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless every name is a field that can be indexed."""
+    for field in fields:
+        if field not in INDEX_FIELDS:
+            raise ValueError(f"cannot index by {field!r}; choose from {', '.join(INDEX_FIELDS)}")
+
+
+def index_key(field: str) -> Column:
+    """A record's key in the index by ``field``. Times are written in UTC."""
+    check_fields([field])
+    return format_utc("logged_at") if field == "timestamp" else F.col(field)
+
+
+def record_digest() -> Column:
+    """A short value that is equal for records that are equal in all five fields."""
+    texts = [name for name in RECORD_FIELDS if name != "logged_at"]
+    return digest(F.unix_seconds("logged_at").cast("string"), *texts)
+
+
+def inverted_index(records: DataFrame, field: str) -> DataFrame:
+    """Every record under its key, with repeats kept."""
+    return records.select(index_key(field).alias("index_key"), "*")
+
+
+def inverted_index_distinct(records: DataFrame, field: str) -> DataFrame:
+    """Every distinct record once under its key."""
+    return inverted_index(records.select(*RECORD_FIELDS).distinct(), field)
+
+
+def index_lookup(index: DataFrame, key: str) -> DataFrame:
+    """The records under one key."""
+    return index.where(F.col("index_key") == key).drop("index_key")
+
+
+def distinct_repos_indexed(index: DataFrame, key: str, host: str = DEFAULT_HOST) -> DataFrame:
+    """``n``: the number of repositories that the records under one key mention."""
+    return repo_mentions(index_lookup(index, key), host).agg(F.count_distinct("repo").alias("n"))
+
+
+def preview_keyed(records: DataFrame, field: str, n: int = 10) -> DataFrame:
+    """The first ``n`` records by ``line_id``, with the key that they would be indexed under."""
+    return inverted_index(records, field).orderBy("line_id").limit(n)
+
+
+def records_by_second(records: DataFrame) -> DataFrame:
+    """The duplicate-free index by time, with each second's records as one sorted array.
+
+    Only time is fine-grained enough for this form. Copies are removed by a shuffle on the whole record,
+    so a second's task receives nothing beyond the array that it has to return.
+    """
+    record = F.struct(*[name for name in RECORD_FIELDS if name != "logged_at"])
+    return (
+        records.select(*RECORD_FIELDS)
+        .distinct()
+        .groupBy("logged_at")
+        .agg(F.sort_array(F.collect_list(record)).alias("records"), F.count("*").alias("n_records"))
+    )
+
+
+class StoredIndexes:
+    """Indexes by one or more fields, stored as ``field_name=<field>/bucket=<hash of the key>``.
+
+    A lookup opens one bucket, whose files are sorted by key so that Parquet's statistics skip the rest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        manifest = read_document(spark, f"{path}/{_MANIFEST}")
+        self.fields: list[str] = manifest["fields"]
+        self._buckets: int = manifest["buckets"]
+        self._postings = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(path)
+
+    @classmethod
+    def build(
+        cls, records: DataFrame, fields: Sequence[str], path: str, buckets: int | None = None
+    ) -> "StoredIndexes":
+        """Store one index per field, in one pass over the records.
+
+        There is one bucket per core unless a number is given. The bucket of a dominant key is split
+        over as many tasks and files as its size calls for.
+        """
+        spark = records.sparkSession
+        fields = list(dict.fromkeys(fields))
+        buckets = buckets or min(spark.sparkContext.defaultParallelism, _MOST_BUCKETS)
+        named_keys = [column for field in fields for column in (F.lit(field), index_key(field))]
+        postings = (
+            records.select(F.stack(F.lit(len(fields)), *named_keys).alias("field_name", "index_key"), "*")
+            .withColumn("bucket", _bucket(F.col("index_key"), buckets))
+            .hint("rebalance", "field_name", "bucket")
+            .sortWithinPartitions("field_name", "bucket", "index_key")
+        )
+        manifest = {"fields": fields, "buckets": buckets, "schema": postings.schema.jsonValue()}
+        with publishing(spark, path) as staging:
+            postings.write.partitionBy("field_name", "bucket").parquet(staging)
+            write_document(spark, f"{staging}/{_MANIFEST}", manifest)
+        return cls(spark, path)
+
+    def lookup(self, field: str, key: str) -> DataFrame:
+        """The records under one key of the index by ``field``."""
+        if field not in self.fields:
+            raise ValueError(f"there is no index by {field!r}, only by {', '.join(self.fields)}")
+        in_bucket = (F.col("field_name") == field) & (F.col("bucket") == _bucket(F.lit(key), self._buckets))
+        return index_lookup(self._postings.where(in_bucket).drop("field_name", "bucket"), key)
+
+    def key_sizes(self) -> DataFrame:
+        """For every key of every index: its ``records`` and ``distinct_records``."""
+        key = ["field_name", F.col("index_key").alias("field_value")]
+        copies = self._postings.groupBy(*key, record_digest()).agg(F.count("*").alias("copies"))
+        return copies.groupBy("field_name", "field_value").agg(
+            F.sum("copies").alias("records"), F.count("*").alias("distinct_records")
+        )
+
+
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -1,0 +1,135 @@
+"""From raw crawler log lines to typed records, requests and repository mentions.
+
+A line reads ``LEVEL, time, client -- stage: message``. Input tables hold it in a column ``line``;
+their other columns, such as a line number, are passed along.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.functions import messages
+from lodeworks.functions.messages import DEFAULT_HOST
+from lodeworks.functions.strings import after, before
+from lodeworks.functions.times import parse_instant, utc_date
+from lodeworks.operators.columns import with_columns_once
+
+RECORD_FIELDS = ("debug_level", "logged_at", "download_id", "retrieval_stage", "rest")
+RECORD_SCHEMA = (
+    "debug_level string, logged_at timestamp, download_id string, retrieval_stage string, rest string"
+)
+
+# Either separator may stand at any of the first three cuts of a line; a colon ends the stage.
+_FIELD_SEPARATOR = ", | -- "
+_STAGE_SEPARATOR = ": "
+
+RECORDS = "records"
+QUARANTINE = "quarantine"
+EMPTY_LINE = "empty_line"
+TOO_FEW_FIELDS = "too_few_fields"
+BAD_TIME = "bad_time"
+
+
+def drop_empty_lines(lines: DataFrame) -> DataFrame:
+    """Leave out null and zero-length lines. Lines of white space stay."""
+    return lines.where(F.col("line") != "")
+
+
+def with_log_fields(lines: DataFrame) -> DataFrame:
+    """Add the five fields to every line. A missing piece or an invalid time is null."""
+    pieces = F.col("pieces")
+    tail = F.get(pieces, 3)
+    return with_columns_once(
+        lines.withColumn("pieces", F.split("line", _FIELD_SEPARATOR, 4)),
+        debug_level=F.get(pieces, 0),
+        logged_at=parse_instant(F.get(pieces, 1)),
+        download_id=F.get(pieces, 2),
+        retrieval_stage=before(tail, _STAGE_SEPARATOR),
+        rest=after(tail, _STAGE_SEPARATOR),
+    ).drop("pieces")
+
+
+def is_record() -> Column:
+    """The line had all five pieces and a valid time."""
+    return F.col("rest").isNotNull() & F.col("logged_at").isNotNull()
+
+
+def defect() -> Column:
+    """Why a line from :func:`with_log_fields` is no record; null if it is one."""
+    return (
+        F.when(F.col("line").isNull() | (F.col("line") == ""), EMPTY_LINE)
+        .when(F.col("rest").isNull(), TOO_FEW_FIELDS)
+        .when(F.col("logged_at").isNull(), BAD_TIME)
+    )
+
+
+def parse_logs_lenient(lines: DataFrame) -> DataFrame:
+    """One row per non-empty line, with whatever fields it still has."""
+    return with_log_fields(drop_empty_lines(lines)).drop("line")
+
+
+def parse_logs(lines: DataFrame) -> DataFrame:
+    """One row per non-empty line; all five fields of a malformed line are null."""
+    return _blank_malformed(parse_logs_lenient(lines))
+
+
+def valid_logs(logs: DataFrame) -> DataFrame:
+    """The well-formed rows of a parsed log."""
+    return logs.where(is_record())
+
+
+def log_records(lines: DataFrame) -> DataFrame:
+    """The well-formed lines as typed records."""
+    return valid_logs(parse_logs_lenient(lines))
+
+
+def route_log_lines(lines: DataFrame) -> DataFrame:
+    """Send every non-empty line to a ``sink``: the records or the quarantine.
+
+    Records have their five fields and a UTC ``log_date``. Malformed lines keep their ``line`` and get
+    a ``reason`` instead. Having both in one table lets one pass and one commit store them.
+    """
+    parsed = with_log_fields(drop_empty_lines(lines)).withColumns(
+        {
+            "reason": defect(),
+            "line": F.when(~is_record(), F.col("line")),
+            "sink": F.when(is_record(), RECORDS).otherwise(QUARANTINE),
+        }
+    )
+    return _blank_malformed(parsed).withColumn("log_date", utc_date("logged_at"))
+
+
+def filter_by_field(records: DataFrame, field: str, value: object) -> DataFrame:
+    """The records in which one of the five fields equals a value."""
+    if field not in RECORD_FIELDS:
+        raise ValueError(f"{field!r} is not one of {', '.join(RECORD_FIELDS)}")
+    return records.where(F.col(field) == value)
+
+
+def http_requests(records: DataFrame) -> DataFrame:
+    """The records that are web requests."""
+    return records.where(messages.is_request())
+
+
+def failed_requests(records: DataFrame) -> DataFrame:
+    """The web requests that failed."""
+    return records.where(messages.is_failed_request())
+
+
+def with_repo_key(table: DataFrame, column: str, host: str = DEFAULT_HOST) -> DataFrame:
+    """Add ``repo``, the repository that a message or an address names."""
+    return with_columns_once(table, repo=messages.repo_key(F.col(column), host))
+
+
+def repo_mentions(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """The records that speak of a repository, with its key in ``repo`` if one can be told."""
+    return with_repo_key(records.where(messages.is_mention(host)), "rest", host)
+
+
+def with_mentioned_repo(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """Keep all records, and add the ``repo`` of those that are mentions."""
+    key = messages.repo_key(F.col("rest"), host)
+    return with_columns_once(records, repo=F.when(messages.is_mention(host), key))
+
+
+def _blank_malformed(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumns({name: F.when(is_record(), F.col(name)) for name in RECORD_FIELDS})

@@ -1,0 +1,265 @@
+"""Counts and rankings over a parsed log.
+
+All of them aggregate inside each task before they shuffle, so a client or repository that dominates
+the log costs one row per task.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lodeworks.functions import messages
+from lodeworks.functions.messages import API_STAGE, DEFAULT_HOST, WARNING_LEVEL
+from lodeworks.functions.strings import digest
+from lodeworks.functions.times import HOUR, slot_start, utc_date, utc_hour
+from lodeworks.operators import log_parsing
+from lodeworks.operators.ranking import top_per_group
+from lodeworks.sources.tables import small_table
+from lodeworks.sources.workspace import materialize
+
+_HOURS_PER_DAY = 24
+
+
+def count_lines(logs: DataFrame) -> DataFrame:
+    """``n``: the parsed lines, malformed ones included."""
+    return logs.agg(F.count("*").alias("n"))
+
+
+def count_level(logs: DataFrame, level: str = WARNING_LEVEL) -> DataFrame:
+    """``n``: the records logged at a level."""
+    return count_lines(log_parsing.filter_by_field(logs, "debug_level", level))
+
+
+def count_stage(logs: DataFrame, stage: str = API_STAGE) -> DataFrame:
+    """``n``: the records of a stage."""
+    return count_lines(log_parsing.filter_by_field(logs, "retrieval_stage", stage))
+
+
+def count_stage_repo_rows(logs: DataFrame, stage: str = API_STAGE) -> DataFrame:
+    """``n``: the records of a stage that have a word for a repository. Repeats count each time."""
+    return count_stage(logs.where(messages.has_repo_word()), stage)
+
+
+def requests_per_client(records: DataFrame) -> DataFrame:
+    """``download_id, n`` for each client that made a web request."""
+    return _count_by(log_parsing.http_requests(records), "download_id")
+
+
+def failures_per_client(records: DataFrame) -> DataFrame:
+    """``download_id, n`` for each client that had a web request fail."""
+    return _count_by(log_parsing.failed_requests(records), "download_id")
+
+
+def mentions_per_repo(mentions: DataFrame) -> DataFrame:
+    """``repo, n`` for each repository that is mentioned."""
+    return _count_by(_keyed(mentions), "repo")
+
+
+def hourly_activity(records: DataFrame) -> DataFrame:
+    """``hour, n``: the records per UTC hour of the day, all dates pooled."""
+    return _count_by(records, utc_hour("logged_at").alias("hour"))
+
+
+def top_clients(records: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` clients with most web requests; ties go to the smallest name."""
+    return requests_per_client(records).orderBy(F.desc("n"), "download_id").limit(k)
+
+
+def top_failing_clients(records: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` clients with most failed requests; ties go to the smallest name."""
+    return failures_per_client(records).orderBy(F.desc("n"), "download_id").limit(k)
+
+
+def top_repos(mentions: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` repositories with most mentions; ties go to the smallest key."""
+    return mentions_per_repo(mentions).orderBy(F.desc("n"), "repo").limit(k)
+
+
+def log_report(logs: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """``metric, item, n``: the totals, the leaders and the hourly histogram, in one pass.
+
+    ``logs`` comes from ``parse_logs``, so that malformed lines count as lines and as nothing else.
+    Each line names the item that it counts for under every metric, and one aggregate counts them all.
+    """
+    in_api = F.col("retrieval_stage") == API_STAGE
+    totals = {
+        "lines": F.lit("all"),
+        "warn": F.when(messages.is_warning(), "all"),
+        "api": F.when(in_api, "all"),
+        "api_repo": F.when(in_api & messages.has_repo_word(), "all"),
+    }
+    items = {
+        **totals,
+        "hour": F.lpad(utc_hour("logged_at").cast("string"), 2, "0"),
+        "top_client": F.when(messages.is_request(), F.col("download_id")),
+        "top_failing_client": F.when(messages.is_failed_request(), F.col("download_id")),
+        "top_repo": F.col("repo"),
+    }
+    named_items = [column for metric, item in items.items() for column in (F.lit(metric), item)]
+    votes = (
+        log_parsing.with_mentioned_repo(logs, host)
+        .select(F.stack(F.lit(len(items)), *named_items).alias("metric", "item"), F.lit(1).alias("n"))
+        .where(F.col("item").isNotNull())
+    )
+    zeros = small_table(logs.sparkSession, [(metric, "all", 0) for metric in totals], votes.schema)
+    counts = votes.unionByName(zeros).groupBy("metric", "item").agg(F.sum("n").alias("n"))
+    ranked = top_per_group(counts, ["metric"], [F.desc("n"), "item"], _HOURS_PER_DAY)
+    return ranked.where((F.col("metric") == "hour") | (F.col("place") == 1)).drop("place")
+
+
+def delivery_quality(lines: DataFrame) -> DataFrame:
+    """Per ``machine`` and ``file_date``: how many lines are empty, malformed, late or repeated.
+
+    A record is repeated if a line with a smaller ``line_id`` has the same text. Copies are counted per
+    delivery first, so the window over a text sees one row per delivery however often it was sent.
+    """
+    delivery = ["machine", "file_date"]
+    defect, is_record = log_parsing.defect(), log_parsing.is_record()
+    copies = (
+        log_parsing.with_log_fields(lines)
+        .groupBy(
+            *delivery,
+            defect.alias("defect"),
+            (is_record & (utc_date("logged_at") < F.col("file_date"))).alias("late"),
+            F.when(is_record, digest("line")).alias("text"),
+        )
+        .agg(F.count("*").alias("n"), F.min("line_id").alias("first_id"))
+    )
+    holds_original = F.col("first_id") == F.min("first_id").over(Window.partitionBy("text"))
+    good = F.col("defect").isNull()
+    return (
+        copies.withColumn("repeats", F.col("n") - holds_original.cast("int"))
+        .groupBy(*delivery)
+        .agg(
+            F.sum("n").alias("n_lines"),
+            _sum_if(F.col("defect") == log_parsing.EMPTY_LINE, "n").alias("empty_lines"),
+            _sum_if(F.col("defect") == log_parsing.TOO_FEW_FIELDS, "n").alias("short_lines"),
+            _sum_if(F.col("defect") == log_parsing.BAD_TIME, "n").alias("bad_times"),
+            _sum_if(good, "n").alias("records"),
+            _sum_if(F.col("late"), "n").alias("late_records"),
+            _sum_if(good, "repeats").alias("repeated_records"),
+        )
+    )
+
+
+def level_stage_counts(records: DataFrame) -> DataFrame:
+    """Records per level and stage, with their share of the stage."""
+    counts = records.groupBy("debug_level", "retrieval_stage").agg(
+        F.count("*").alias("records"), F.count_if(messages.has_repo_word()).alias("repo_records")
+    )
+    in_stage = F.sum("records").over(Window.partitionBy("retrieval_stage"))
+    return counts.withColumn("stage_share", F.col("records") / in_stage)
+
+
+def request_counts(records: DataFrame) -> DataFrame:
+    """Each client's web requests, failures and failure rate."""
+    return (
+        log_parsing.http_requests(records)
+        .groupBy("download_id")
+        .agg(*request_counters())
+        .withColumn("failure_rate", F.col("failures") / F.col("requests"))
+    )
+
+
+def request_counters() -> list[Column]:
+    """The aggregates ``requests`` and ``failures`` over records."""
+    return [
+        F.count_if(messages.is_request()).alias("requests"),
+        F.count_if(messages.is_failed_request()).alias("failures"),
+    ]
+
+
+def clock_hour_counts(records: DataFrame) -> DataFrame:
+    """Records, warnings, requests and failures for each UTC clock hour of each date."""
+    return records.groupBy(slot_start("logged_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("records"),
+        F.count_if(messages.is_warning()).alias("warnings"),
+        *request_counters(),
+    )
+
+
+def hour_profiles(records: DataFrame) -> DataFrame:
+    """Each client's share of records in the 24 UTC hours (``profile``), and its ``peak_hour``."""
+    hourly = records.groupBy("download_id", utc_hour("logged_at").alias("hour")).agg(F.count("*").alias("n"))
+    counts = [_sum_if(F.col("hour") == hour, "n") for hour in range(_HOURS_PER_DAY)]
+    clients = hourly.groupBy("download_id").agg(F.array(*counts).alias("counts"), F.sum("n").alias("total"))
+    return clients.select(
+        "download_id",
+        F.transform("counts", lambda count: count / F.col("total")).alias("profile"),
+        (F.array_position("counts", F.array_max("counts")) - 1).cast("int").alias("peak_hour"),
+    )
+
+
+def repo_activity(mentions: DataFrame) -> DataFrame:
+    """How often, by how many clients and over what period each repository was mentioned."""
+    return (
+        _keyed(mentions)
+        .groupBy("repo")
+        .agg(
+            *mention_counters(),
+            F.count_distinct("download_id").alias("clients"),
+            F.min("logged_at").alias("first_at"),
+            F.max("logged_at").alias("last_at"),
+        )
+    )
+
+
+def mention_counters() -> list[Column]:
+    """The aggregates ``mentions`` and ``failed`` over mentions."""
+    return [F.count("*").alias("mentions"), F.count_if(messages.reports_failure()).alias("failed")]
+
+
+def client_repo_counts(mentions: DataFrame) -> DataFrame:
+    """``download_id, repo, mentions, failed``; the mentions without a key have a null ``repo``."""
+    return mentions.groupBy("download_id", "repo").agg(*mention_counters())
+
+
+def distinct_repos(mentions: DataFrame, client: str) -> DataFrame:
+    """``n``: the exact number of repositories that one client mentions."""
+    own = log_parsing.filter_by_field(mentions, "download_id", client)
+    return own.agg(F.count_distinct("repo").alias("n"))
+
+
+def repos_per_client(mentions: DataFrame) -> DataFrame:
+    """Each client's mentions, its distinct repositories, and those that only it mentions."""
+    visits = materialize(client_repo_counts(mentions).drop("failed"))
+    own = visits.select("download_id", "mentions", F.col("repo").isNotNull().alias("is_repo"))
+    sole = (
+        _keyed(visits)
+        .groupBy("repo")
+        .agg(F.min("download_id").alias("download_id"), (F.count("*") == 1).alias("is_sole"))
+        .select("download_id", "is_sole")
+    )
+    return (
+        own.unionByName(sole, allowMissingColumns=True)
+        .groupBy("download_id")
+        .agg(
+            F.sum("mentions").alias("mentions"),
+            F.count_if("is_repo").alias("repos"),
+            F.count_if("is_sole").alias("sole_repos"),
+        )
+    )
+
+
+def daily_top_repos(mentions: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most mentioned repositories of each UTC date, with their count on the day before."""
+    daily = (
+        _keyed(mentions)
+        .groupBy(utc_date("logged_at").alias("log_date"), "repo")
+        .agg(F.count("*").alias("mentions"))
+    )
+    day_before = Window.partitionBy("repo").orderBy(F.unix_date("log_date")).rangeBetween(-1, -1)
+    daily = daily.withColumn("previous_mentions", F.coalesce(F.sum("mentions").over(day_before), F.lit(0)))
+    ranked = top_per_group(daily, ["log_date"], [F.desc("mentions"), "repo"], k)
+    return ranked.select("log_date", "place", "repo", "mentions", "previous_mentions")
+
+
+def _keyed(mentions: DataFrame) -> DataFrame:
+    return mentions.where(F.col("repo").isNotNull())
+
+
+def _count_by(table: DataFrame, key: Column | str) -> DataFrame:
+    return table.groupBy(key).agg(F.count("*").alias("n"))
+
+
+def _sum_if(condition: Column, column: str) -> Column:
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))

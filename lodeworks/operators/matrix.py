@@ -1,0 +1,147 @@
+"""Sparse integer matrices as tables of cells ``(i, j, v)``: parsing, products, powers and norms.
+
+A position has at most one cell and no cell is 0. The size of a matrix is never needed: the work
+follows the non-zero products alone.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.functions.integers import checked_product, checked_sum
+from lodeworks.operators.columns import with_columns_once
+from lodeworks.operators.joins import tiled_join
+from lodeworks.sources.filesystem import last_number
+from lodeworks.sources.stored import publish_table
+
+CELL_SCHEMA = "i bigint, j bigint, v bigint"
+EMPTY_LINE = "empty_line"
+
+_THREE_INTEGERS = r"\A[+-]?\d+\t[+-]?\d+\t[+-]?\d+(?:\t|\z)"
+_POWER = "power-"
+
+
+def parse_triples(lines: DataFrame) -> DataFrame:
+    """Add ``i, j, v`` to ``row<TAB>column<TAB>value`` lines, and a ``reason`` to those that are bad."""
+    line = F.col("line")
+    split = lines.withColumns({"fields": F.split(line, "\t", 4), "shaped": line.rlike(_THREE_INTEGERS)})
+    i, j, v = (F.get("fields", at).try_cast("bigint") for at in range(3))
+    reason = (
+        F.when(line.isNull() | (line == ""), EMPTY_LINE)
+        .when(F.size("fields") < 3, "too_few_fields")
+        .when(~F.col("shaped"), "not_an_integer")
+        .when(i.isNull() | j.isNull() | v.isNull(), "beyond_64_bits")
+        .when((i < 0) | (j < 0), "negative_index")
+    )
+    return with_columns_once(split, i=i, j=j, v=v, reason=reason).drop("fields", "shaped")
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """``line, reason`` for the non-empty lines that are no triples."""
+    return parse_triples(lines).where(F.col("reason") != EMPTY_LINE).select("line", "reason")
+
+
+def matrix_cells(lines: DataFrame, size: int | None = None) -> DataFrame:
+    """The cells that raw lines describe. A repeated position takes its largest value.
+
+    Bad lines are skipped. If a ``size`` is given, an index at or above it fails the job.
+    """
+    triples = parse_triples(lines).where(F.col("reason").isNull())
+    if size is not None:
+        complaint = F.format_string(f"position (%d, %d) is outside a matrix of size {size}", "i", "j")
+        triples = triples.withColumn(
+            "v", F.when(F.greatest("i", "j") < size, F.col("v")).otherwise(F.raise_error(complaint))
+        )
+    return drop_zero_cells(triples.groupBy("i", "j").agg(F.max("v").alias("v")))
+
+
+def validate_matrix(lines: DataFrame, size: int) -> DataFrame:
+    """One row of findings on raw lines: bad lines, repeated positions and cells beyond ``size``."""
+    good, n = F.col("reason").isNull(), F.col("n")
+    positions = (
+        parse_triples(lines)
+        .groupBy("reason", F.when(good, F.col("i")).alias("i"), F.when(good, F.col("j")).alias("j"))
+        .agg(F.count("*").alias("n"), F.min("v").alias("smallest"), F.max("v").alias("v"))
+    )
+    is_cell = good & (F.col("v") != 0)
+    line_counts = {
+        "n_lines": F.lit(True),
+        "empty_lines": F.col("reason") == EMPTY_LINE,
+        "good_lines": good,
+        "bad_lines": F.col("reason") != EMPTY_LINE,
+    }
+    return positions.agg(
+        *[F.coalesce(F.sum(F.when(kind, n)), F.lit(0)).alias(name) for name, kind in line_counts.items()],
+        F.count_if(good & (n > 1)).alias("repeated_positions"),
+        F.count_if(good & (F.col("smallest") != F.col("v"))).alias("conflicting_positions"),
+        F.count_if(good & ~is_cell).alias("zero_positions"),
+        F.count_if(is_cell).alias("cells"),
+        F.count_if(is_cell & (F.greatest("i", "j") >= size)).alias("outside_cells"),
+        F.max(F.when(is_cell, F.greatest("i", "j"))).alias("max_index"),
+    )
+
+
+def drop_zero_cells(matrix: DataFrame) -> DataFrame:
+    """Leave out the positions whose value is 0, such as sums that cancel."""
+    return matrix.where(F.col("v") != 0)
+
+
+def transpose(matrix: DataFrame) -> DataFrame:
+    """Swap rows and columns."""
+    return matrix.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
+
+
+def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The exact product of two matrices. Arithmetic beyond 64 bits fails the job.
+
+    A long column that meets a long row is shared among many tasks. Both matrices are read twice, so
+    pass stored or materialised tables.
+    """
+    terms = tiled_join(
+        left.select("i", F.col("j").alias("k"), F.col("v").alias("left_v")),
+        right.select(F.col("i").alias("k"), "j", F.col("v").alias("right_v")),
+        ["k"],
+    ).select("i", "j", checked_product("left_v", "right_v").alias("term"))
+    return drop_zero_cells(terms.groupBy("i", "j").agg(checked_sum("term").alias("v")))
+
+
+def matrix_square(matrix: DataFrame) -> DataFrame:
+    """A matrix times itself."""
+    return multiply(matrix, matrix)
+
+
+def matrix_power(matrix: DataFrame, exponent: int, folder: str) -> DataFrame:
+    """Raise a matrix to a power, storing each power in ``folder`` and starting from those found there.
+
+    Each step multiplies by the matrix itself. Squaring would take fewer steps, but powers fill in, and
+    the product of two filled-in matrices costs more than all the sparse steps that it saves.
+    """
+    if exponent < 1:
+        raise ValueError("the exponent must be at least 1")
+    spark = matrix.sparkSession
+
+    def stored(power: int) -> DataFrame:
+        return spark.read.schema(CELL_SCHEMA).parquet(f"{folder}/{_POWER}{power}")
+
+    reached = last_number(spark, folder, _POWER)
+    if reached is None:
+        publish_table(matrix, f"{folder}/{_POWER}1")
+    elif _fingerprint(stored(1)) != _fingerprint(matrix):
+        raise ValueError(f"{folder} holds the powers of another matrix")
+    for power in range((reached or 1) + 1, exponent + 1):
+        publish_table(multiply(stored(power - 1), stored(1)), f"{folder}/{_POWER}{power}")
+    return stored(exponent)
+
+
+def matrix_norms(matrix: DataFrame) -> DataFrame:
+    """``axis, idx, cells, norm``: the Euclidean length of every non-empty row and column."""
+    lines = F.stack(F.lit(2), F.lit("row"), "i", F.lit("column"), "j").alias("axis", "idx")
+    value = F.col("v").cast("double")
+    return (
+        matrix.select(lines, "v")
+        .groupBy("axis", "idx")
+        .agg(F.count("*").alias("cells"), F.sqrt(F.sum(value * value)).alias("norm"))
+    )
+
+
+def _fingerprint(matrix: DataFrame) -> tuple:
+    return tuple(matrix.agg(F.count("*"), F.bit_xor(F.xxhash64("i", "j", "v"))).first())

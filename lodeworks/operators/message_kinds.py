@@ -1,0 +1,88 @@
+"""Kinds of log message, found from the words that stay the same from one message to the next."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.functions.times import DAY
+from lodeworks.operators.joins import balanced_join
+from lodeworks.sources.workspace import materialize
+
+WILDCARD = "<*>"
+
+_PAYLOAD = r"(?s)\{.*"
+_WORD_WITH_VALUE = r"(?<!\S)[^\s\d/]*+[\d/]\S*+"
+_PROBLEM_LEVELS = ("WARN", "ERROR", "FATAL")
+_PROBLEM_WORDS = r"(?i)fail|error"
+
+
+def message_shape(message: Column | str) -> Column:
+    """A message with its obvious values masked: numbers, paths, addresses and a payload in braces."""
+    masked = F.regexp_replace(F.regexp_replace(message, _PAYLOAD, WILDCARD), _WORD_WITH_VALUE, WILDCARD)
+    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+
+
+def message_templates(shapes: DataFrame, variants: int = 4) -> DataFrame:
+    """Add a ``template`` to each distinct ``shape``: the shape with its variable words masked too.
+
+    A word is variable if at least ``variants`` shapes differ in that word alone. An account name is, and
+    the choice between "Successful" and "Failed" is not. Shapes are never compared with each other: they
+    are counted by a hash of their other words, so the work is linear in the number of words.
+    """
+    hashed = shapes.select(
+        F.xxhash64("shape").alias("shape_id"),
+        F.transform(F.split("shape", " "), lambda word, at: F.xxhash64(word, at)).alias("hashes"),
+    ).withColumn("whole", F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
+    words = hashed.select("shape_id", "whole", F.posexplode("hashes").alias("at", "word")).select(
+        "shape_id", "at", F.col("whole").bitwiseXOR(F.col("word")).alias("context")
+    )
+    slots = materialize(words.groupBy("context").count().where(F.col("count") >= variants).drop("count"))
+    variable = (
+        balanced_join(words, slots, ["context"]).groupBy("shape_id").agg(F.collect_set("at").alias("slots"))
+    )
+    masked = F.transform(
+        F.split("shape", " "),
+        lambda word, at: F.when(F.array_contains("slots", at), WILDCARD).otherwise(word),
+    )
+    return (
+        shapes.withColumn("shape_id", F.xxhash64("shape"))
+        .join(variable, "shape_id", "left")
+        .select(*shapes.columns, F.array_join(masked, " ").alias("template"))
+    )
+
+
+def message_kinds(
+    records: DataFrame, variants: int = 4, rare_share: float = 0.002, new_seconds: int = DAY
+) -> DataFrame:
+    """One row per kind of message, with what makes it worth a look.
+
+    ``problems`` counts its records that have a warning or error level or speak of a failure. A kind
+    ``is_rare`` below ``rare_share`` of all records, and ``is_new`` if it first appeared in the last
+    ``new_seconds`` of the log. ``kind_id`` depends on the template alone, so it holds from run to run.
+    """
+    has_problem_level = F.upper(F.trim("debug_level")).isin(*_PROBLEM_LEVELS)
+    shapes = materialize(
+        records.groupBy(message_shape("rest").alias("shape")).agg(
+            F.count("*").alias("records"),
+            F.count_if(has_problem_level).alias("at_problem_level"),
+            F.min("logged_at").alias("first_at"),
+            F.max("logged_at").alias("last_at"),
+            F.min("line_id").alias("example_line_id"),
+        )
+    )
+    total, log_end = shapes.agg(F.sum("records"), F.max(F.unix_seconds("last_at"))).first()
+    problems = F.when(F.col("shape").rlike(_PROBLEM_WORDS), F.col("records")).otherwise(F.col("at_problem_level"))
+    share = F.sum("records") / F.lit(total)
+    return (
+        message_templates(shapes, variants)
+        .groupBy(F.xxhash64("template").alias("kind_id"), "template")
+        .agg(
+            F.sum("records").alias("records"),
+            share.alias("share"),
+            F.sum(problems).alias("problems"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.min("example_line_id").alias("example_line_id"),
+            (share < rare_share).alias("is_rare"),
+            (F.unix_seconds(F.min("first_at")) > F.lit(log_end) - new_seconds).alias("is_new"),
+        )
+    )

@@ -1,0 +1,94 @@
+"""Principal components of dense vectors: one pass to fit, none beyond the scan to project."""
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.functions import kernels
+from lodeworks.functions.vectors import centred_dot, squared_distance
+from lodeworks.operators.blocks import Blocks
+from lodeworks.operators.centroids import Centroids
+
+DEFAULT_COMPONENTS = 3
+
+_EQUAL_WEIGHTS = 1e-12
+
+
+@dataclass(frozen=True, eq=False)
+class PcaModel:
+    """The ``mean`` of the fitted points, one row of ``components`` per direction, and their ``variances``."""
+
+    mean: np.ndarray
+    components: np.ndarray
+    variances: np.ndarray
+    total_variance: float
+
+    @classmethod
+    def from_moments(cls, moments: np.ndarray | None, width: int, count: int) -> "PcaModel | None":
+        """The model for the moments of a set of points; None for fewer than two points.
+
+        Each component is signed so that its largest weight, the first on ties, is positive. Components
+        beyond the number of features are 0.
+        """
+        if moments is None or moments[0] < 2:
+            return None
+        covariance = moments[width + 1 :].reshape(width, width) / (moments[0] - 1)
+        values, vectors = np.linalg.eigh(covariance)
+        components, variances = np.zeros((count, width)), np.zeros(count)
+        for at, (value, vector) in enumerate(zip(values[::-1][:count], vectors.T[::-1])):
+            leading = np.argmax(np.abs(vector) >= np.abs(vector).max() - _EQUAL_WEIGHTS)
+            components[at], variances[at] = vector * np.sign(vector[leading]), max(value, 0.0)
+        return cls(moments[1 : width + 1], components, variances, float(np.trace(covariance)))
+
+    @classmethod
+    def from_document(cls, document: dict) -> "PcaModel":
+        """The inverse of :meth:`to_document`."""
+        arrays = (np.array(document[name]) for name in ("mean", "components", "variances"))
+        return cls(*arrays, document["total_variance"])
+
+    def to_document(self) -> dict:
+        """A form that JSON holds exactly."""
+        return {
+            "mean": self.mean.tolist(),
+            "components": self.components.tolist(),
+            "variances": self.variances.tolist(),
+            "total_variance": self.total_variance,
+        }
+
+
+def coordinate_names(count: int = DEFAULT_COMPONENTS) -> list[str]:
+    """``pc1``, ``pc2`` and so on."""
+    return [f"pc{at + 1}" for at in range(count)]
+
+
+def fit_pca(points: DataFrame, width: int, count: int = DEFAULT_COMPONENTS) -> PcaModel | None:
+    """Fit on centred, unscaled ``features``; None for fewer than two points.
+
+    Only the covariance matrix is collected, so this suits up to some thousands of features.
+    """
+    moments = Blocks(points.select("features"), width).summarise(kernels.moments, partial(kernels.merge_moments, width))
+    return PcaModel.from_moments(moments, width, count)
+
+
+def fit_centroid_pca(centroids: Centroids, count: int = DEFAULT_COMPONENTS) -> PcaModel | None:
+    """Fit on the centroids alone, each counted once."""
+    return PcaModel.from_moments(kernels.moments(centroids.positions.T), centroids.width, count)
+
+
+def pca_project(points: DataFrame, model: PcaModel | None) -> DataFrame:
+    """Add each point's coordinates, and as ``residual`` the squared distance that they leave out.
+
+    Without a model, as after fitting fewer than two points, there are no rows.
+    """
+    if model is None:
+        unknown = F.lit(None).cast("double")
+        return points.withColumns({name: unknown for name in (*coordinate_names(), "residual")}).limit(0)
+    names = coordinate_names(len(model.components))
+    projected = points.withColumns(
+        {name: centred_dot("features", model.mean, component) for name, component in zip(names, model.components)}
+    )
+    lost = squared_distance("features", model.mean) - sum(F.col(name) * F.col(name) for name in names)
+    return projected.withColumn("residual", F.greatest(lost, F.lit(0.0)))

@@ -1,0 +1,59 @@
+"""Importance of the indexes of a matrix under a random walk along its cells."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.sparse_maps import SparseMap
+from lodeworks.sources.workspace import materialize
+
+_STEPS_PER_TABLE = 5
+
+
+def random_walk_rank(cells: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """``idx, score`` after a fixed number of iterations from equal scores; the scores sum to 1.
+
+    An index passes ``damping`` of its score along its row, in proportion to the absolute values. The
+    remainder, and the whole score of an index with an empty row, is spread evenly over all indexes.
+
+    What is spread evenly depends on a total over all indexes, which would stop the job after every
+    iteration. But the scores are a weighted sum of *flows*: a vector of ones pushed along the cells 0, 1,
+    2, ... times. The flows need no totals, and the weights follow from their sums at the end.
+    """
+    strengths = cells.select("i", "j", F.abs(F.col("v").cast("double")).alias("strength"))
+    totals = materialize(strengths.groupBy("i").agg(F.sum("strength").alias("total")))
+    edges = balanced_join(strengths, totals, ["i"]).withColumn("weight", damping * F.col("strength") / F.col("total"))
+    nodes = cells.select(F.explode(F.array("i", "j")).alias("idx")).distinct()
+    with SparseMap(edges, "i", "j") as walk:
+        flows = _flows(walk, nodes, iterations)
+
+    masses = dict(flows.groupBy("step").agg(F.sum("flow")).collect())
+    weights = _flow_weights([masses.get(step, 0.0) for step in range(iterations + 1)]) if masses else [0.0]
+    return flows.groupBy("idx").agg(F.sum(F.col("flow") * F.lit(weights)[F.col("step")]).alias("score"))
+
+
+def _flows(walk: SparseMap, nodes: DataFrame, iterations: int) -> DataFrame:
+    """``idx, flow, step`` for all steps, written a few steps at a time to keep each plan short."""
+    tables = [materialize(nodes.select("idx", F.lit(1.0).alias("flow"), F.lit(0).alias("step")))]
+    for done in range(0, iterations, _STEPS_PER_TABLE):
+        flow, steps = tables[-1].where(F.col("step") == done), []
+        for step in range(done + 1, min(done + _STEPS_PER_TABLE, iterations) + 1):
+            flow = walk.apply(flow, ["flow"])
+            steps.append(flow.withColumn("step", F.lit(step)))
+        tables.append(materialize(reduce(DataFrame.unionByName, steps)))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _flow_weights(masses: list[float]) -> list[float]:
+    """The weight of each flow in the final scores, given the sum of each flow.
+
+    Each iteration gives every index the same amount, just enough to bring the total back to 1. What was
+    given ``s`` iterations before the end has since become flow ``s``.
+    """
+    weights: list[float] = []
+    for _ in masses:
+        in_transit = sum(weight * mass for weight, mass in zip(weights, masses[1:]))
+        weights.insert(0, (1 - in_transit) / masses[0])
+    return weights

@@ -1,0 +1,87 @@
+"""Starting centroids for k-means. A seed repeats them, however the points are ordered or split."""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.functions import kernels
+from lodeworks.operators.centroids import Centroids, assign_clusters
+from lodeworks.operators.kmeans import DEFAULT_CLUSTERS, Fit
+
+_ATTEMPTS = 4
+_TRIAL_ITERATIONS = 15
+_HASH_RANGE = 2**64
+
+
+def sample_centroids(points: DataFrame, id_column: str, k: int = DEFAULT_CLUSTERS, seed: int = 0) -> DataFrame:
+    """``cluster_no``, id and ``features`` of ``k`` points drawn uniformly without replacement.
+
+    The draw is the ``k`` points whose unique ids hash lowest, so each task hands on only ``k``.
+    """
+    drawn = points.select(_lot(id_column, seed).alias("lot"), id_column, "features").orderBy("lot", id_column).limit(k)
+    in_order = drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("drawn"))
+    return in_order.select(F.posexplode("drawn")).select(
+        F.col("pos").cast("bigint").alias("cluster_no"), F.col("col")[id_column].alias(id_column), "col.features"
+    )
+
+
+def sample_block(points: DataFrame, id_column: str, size: int, seed: int) -> np.ndarray | None:
+    """A uniform sample of about ``size`` points, and never more, as a block; None without points.
+
+    A threshold on the hash thins the points out first, so that tasks do not each hand on a whole sample.
+    """
+    count = points.count()
+    if not count:
+        return None
+    lot = _lot(id_column, seed)
+    threshold = min(2 * size * _HASH_RANGE // count, _HASH_RANGE - 1) - _HASH_RANGE // 2
+    rows = points.where(lot <= threshold).orderBy(lot, id_column).select("features").take(size)
+    return np.array([row.features for row in rows]).T
+
+
+def fit_sample(sample: np.ndarray, start: Centroids, max_iterations: int) -> Fit:
+    """Try a start out on a sample, which costs no pass over the points."""
+    fit = Fit(start)
+    for _ in range(max_iterations):
+        fit = fit.advanced(kernels.cluster_totals(sample, fit.centroids.positions))
+        if fit.largest_shift() == 0:
+            break
+    return fit
+
+
+def spread_start(points: DataFrame, sample: np.ndarray, k: int, seed: int) -> Centroids:
+    """``k`` well-spread centroids, or one per distinct point if there are fewer.
+
+    The best of a few k-means++ draws from the sample is taken. If the sample has too few distinct points,
+    the farthest of all points make up the number.
+    """
+    distinct = np.unique(sample.T, axis=0)
+    if len(distinct) > k:
+        generator = np.random.default_rng([seed % _HASH_RANGE, k])
+        draws = [Centroids.numbered(_kmeans_plus_plus(sample, k, generator)) for _ in range(_ATTEMPTS)]
+        trials = [fit_sample(sample, draw, _TRIAL_ITERATIONS) for draw in draws]
+        return min(trials, key=lambda trial: trial.history[-1].cost).centroids
+    return topped_up(points, distinct, k)
+
+
+def topped_up(points: DataFrame, positions: np.ndarray, k: int) -> Centroids:
+    """Add the point farthest from all positions until there are ``k``, or every point lies on one."""
+    centroids = Centroids.numbered(positions)
+    while len(centroids.numbers) < k:
+        farthest = assign_clusters(points.select("features"), centroids).orderBy(F.desc("sq_dist"), "features").first()
+        if farthest.sq_dist == 0:
+            break
+        centroids = Centroids.numbered([*centroids.positions, farthest.features])
+    return centroids
+
+
+def _kmeans_plus_plus(sample: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
+    chosen = [generator.integers(sample.shape[1])]
+    while len(chosen) < k:
+        _, distances = kernels.nearest(sample, sample.T[chosen])
+        chosen.append(np.argmax(distances / generator.exponential(size=len(distances))))
+    return sample.T[chosen]
+
+
+def _lot(id_column: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed).cast("bigint"), id_column)

@@ -1,0 +1,47 @@
+"""Most of the highly similar pairs of rows, by locality-sensitive hashing."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.operators.joins import tiled_join
+from lodeworks.operators.similarity import dots
+from lodeworks.operators.similarity.dots import Rows
+from lodeworks.sources.workspace import materialize
+
+_HASH_BITS = 53
+
+
+def likely_similar_pairs(cells: DataFrame, threshold: float = 0.8, draws: int = 32, seed: int = 0) -> DataFrame:
+    """``i, j, cosine`` for most rows ``i < j`` whose cosine reaches the threshold, and for no others.
+
+    Only rows that meet in a hash bucket are compared, and their cosine is then computed exactly. More
+    ``draws`` miss fewer pairs and cost more; the default suits thresholds from about 0.8 up.
+    """
+    buckets = materialize(_buckets(cells, draws, seed))
+    meetings = tiled_join(buckets, dots.as_other(buckets, "bucket"), ["bucket"])
+    candidates = materialize(meetings.where(F.col("i") < F.col("other")).select("i", "other").distinct())
+    rows = Rows(cells, dots.row_norms(cells))
+    dot = dots.arithmetic_for(rows)
+    scored = dots.cosines(dots.add_dots(dots.probed_terms(candidates, rows, dot), dot), dot)
+    return scored.where(dots.rounded_cosine() >= threshold).drop("shared")
+
+
+def _buckets(cells: DataFrame, draws: int, seed: int) -> DataFrame:
+    """``i, bucket``: up to ``draws`` buckets per row.
+
+    A draw picks one of a row's cells with a chance proportional to its square. All rows use the same
+    random numbers, so similar rows often pick the same column (Moulton and Jiang, "Maximally consistent
+    sampling"). A bucket is named by two draws, or by four if the two agree: merely sharing one popular
+    column should not make rows meet.
+    """
+    value = F.col("v").cast("double")
+    tokens = cells.select("i", F.xxhash64(F.lit(seed), "j", value > 0).alias("token"), (value * value).alias("mass"))
+    uniform = f"(shiftrightunsigned(xxhash64(token, {{}}), {64 - _HASH_BITS}) + 1) / {2**_HASH_BITS}"
+    picks = [F.expr(f"min_by(token, -ln({uniform.format(draw)}) / mass)") for draw in range(draws)]
+    drawn = tokens.groupBy("i").agg(F.array(*picks).alias("picks"))
+
+    first, second, third, fourth = (F.col("picks")[(F.col("draw") + step) % draws] for step in range(4))
+    further = F.when(first == second, F.xxhash64(third, fourth))
+    return drawn.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1)))).select(
+        "i", F.xxhash64("draw", first, second, further).alias("bucket")
+    )

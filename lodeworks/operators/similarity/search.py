@@ -1,0 +1,166 @@
+"""Exact searches for similar rows: above a threshold, nearest first, and in connected groups.
+
+While the rows that share a column give at most ``pairs_per_cell`` products per cell, forming them all is
+linear work and the fastest way. A more crowded matrix is searched with the bounds in ``pruning``, which
+leave out only pairs that cannot be in the result.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.operators.graphs import connected_components
+from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.ranking import first_per_group, top_per_group
+from lodeworks.operators.similarity.all_pairs import upper_cosines
+from lodeworks.operators.similarity.dots import Rows, both_orders, cosine, rounded_cosine
+from lodeworks.operators.similarity.pruning import SLACK, SplitRows, reachable_pairs
+from lodeworks.sources.workspace import materialize
+
+PAIRS_PER_CELL = 256
+
+_PAIR = ("i", "other")
+_COLUMN_SIDE = ["j", "positive"]
+_LEADERS = 4
+
+
+def similar_pairs(cells: DataFrame, threshold: float = 0.8, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
+    """``i, j, cosine`` for all rows ``i < j`` whose cosine reaches a positive threshold."""
+    _check_threshold(threshold)
+    rows = Rows.of(cells)
+    if not _is_crowded(cells, pairs_per_cell):
+        return _reaching(upper_cosines(rows, diagonal=False), threshold)
+    split = SplitRows(rows, pairs_per_cell)
+    strong = _strong_cells(split, threshold)
+    by_popular = reachable_pairs(strong, strong.drop("floor")).where(F.col("i") < F.col("other"))
+    candidates = by_popular.select(*_PAIR).unionByName(_promising_rare_pairs(split, threshold))
+    return _reaching(split.cosines(candidates), threshold)
+
+
+def nearest_rows(cells: DataFrame, k: int = 10, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
+    """``i, place, j, cosine, shared``: each row's ``k`` most similar other rows with a positive cosine.
+
+    Ties go to the smallest ``j``. ``shared`` counts the columns that both rows have.
+    """
+    rows = Rows.of(cells)
+    if not _is_crowded(cells, pairs_per_cell):
+        return _best(upper_cosines(rows, diagonal=False), k)
+    split = SplitRows(rows, pairs_per_cell)
+    return _best(split.cosines(_neighbour_candidates(split, k)), k)
+
+
+def similarity_groups(cells: DataFrame, threshold: float = 0.8, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
+    """``i, group_id, group_size``: the rows connected by cosines that reach a positive threshold.
+
+    A group is named by its smallest row.
+    """
+    _check_threshold(threshold)
+    rows = Rows.of(cells)
+    if _is_crowded(cells, pairs_per_cell):
+        links = _spanning_links(SplitRows(rows, pairs_per_cell), threshold)
+    else:
+        links = _reaching(upper_cosines(rows, diagonal=False), threshold)
+    members = connected_components(links).withColumnRenamed("node", "i")
+    groups = members.groupBy("component").agg(F.min("i").alias("group_id"), F.count("*").alias("group_size"))
+    grouped = balanced_join(members, materialize(groups), ["component"])
+    return rows.norms.join(grouped, "i", "left").select(
+        "i", F.coalesce("group_id", "i").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    )
+
+
+def _check_threshold(threshold: float) -> None:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+
+
+def _is_crowded(cells: DataFrame, pairs_per_cell: int) -> bool:
+    size = F.col("count").cast("double")
+    return bool(cells.groupBy("j").count().agg(F.sum(size * size) > F.sum(size) * pairs_per_cell).first()[0])
+
+
+def _reaching(cosines: DataFrame, threshold: float) -> DataFrame:
+    return cosines.where(rounded_cosine() >= threshold).drop("shared")
+
+
+def _best(upper: DataFrame, k: int) -> DataFrame:
+    partners = both_orders(upper.where(F.col("cosine") > 0), "i", "j")
+    ranked = top_per_group(partners, ["i"], [rounded_cosine().desc(), "j"], k)
+    return ranked.select("i", "place", "j", "cosine", "shared")
+
+
+def _strong_cells(split: SplitRows, threshold: float) -> DataFrame:
+    """The popular cells whose tail is long enough for the threshold."""
+    return split.popular.withColumn("floor", F.lit(threshold - SLACK)).where(F.col("tail") >= F.col("floor"))
+
+
+def _promising_rare_pairs(split: SplitRows, threshold: float) -> DataFrame:
+    return split.rare_dots.where(F.col("best") >= threshold - SLACK).select(*_PAIR)
+
+
+def _pair_with_few(cells: DataFrame, few: DataFrame) -> DataFrame:
+    """Pair cells with a bounded number of chosen cells of the same column and sign."""
+    chosen = materialize(few.select(*_COLUMN_SIDE, F.col("i").alias("other")))
+    return balanced_join(cells.select("i", *_COLUMN_SIDE), chosen, _COLUMN_SIDE).select(*_PAIR)
+
+
+def _neighbour_candidates(split: SplitRows, k: int) -> DataFrame:
+    """A set of pairs that holds every row's ``k`` nearest.
+
+    Rows with the same signature look alike to any row that shares no rare column with them. The first
+    ``k + 1`` of them therefore stand in for the rest, however many copies or ties there are.
+    """
+    ranked = materialize(top_per_group(split.profiles.select("i", "signature"), ["signature"], ["i"], k + 2))
+    stand_ins = ranked.where(F.col("place") <= k + 1).drop("place")
+    targets = materialize(balanced_join(split.popular, stand_ins.select("i"), ["i"]))
+    rare = both_orders(split.rare_dots, *_PAIR).select(*_PAIR, "best", "reach", cosine(split.dot).alias("part"))
+    floors = _neighbour_floors(split, targets, rare, k)
+
+    def with_floor(table: DataFrame) -> DataFrame:
+        return balanced_join(table, floors, ["i"], "left").fillna({"floor": -SLACK})
+
+    by_popular = reachable_pairs(with_floor(split.popular), targets)
+    rare = materialize(with_floor(rare).where(F.greatest("best", "reach") >= F.col("floor")))
+    by_rare = rare.where(F.col("best") >= F.col("floor"))
+
+    # A stand-in that the rare columns hold back may lose its place to any row that it stands for.
+    crowds = ranked.where(F.col("place") > k + 1).select("signature")
+    standing_for_more = stand_ins.join(crowds, "signature").withColumnRenamed("i", "other")
+    held_back = rare.where(F.col("part") < 0).join(materialize(standing_for_more), "other")
+    members = split.profiles.select("signature", F.col("i").alias("other"))
+    by_signature = balanced_join(held_back.select("i", "signature").distinct(), members, ["signature"])
+    return by_popular.select(*_PAIR).union(by_rare.select(*_PAIR)).union(by_signature.select(*_PAIR))
+
+
+def _neighbour_floors(split: SplitRows, targets: DataFrame, rare: DataFrame, k: int) -> DataFrame:
+    """``i, floor``: a cosine that ``k`` partners are known to reach, from a few likely ones per row."""
+    leaders = top_per_group(targets, _COLUMN_SIDE, [F.desc("tail"), "i"], k + 1)
+    telling_cells = top_per_group(split.popular, ["i"], [F.abs("weight").desc(), "j"], 2)
+    best_rare = top_per_group(rare, ["i"], [F.desc("part"), "other"], k).select(*_PAIR)
+    tried = split.cosines(_pair_with_few(telling_cells, leaders).union(best_rare))
+    last = _best(tried, k).where(F.col("place") == k)
+    return materialize(last.select("i", (F.col("cosine") - SLACK).alias("floor")))
+
+
+def _spanning_links(split: SplitRows, threshold: float) -> DataFrame:
+    """Enough links ``(i, j)`` to connect every group, without comparing all members of a large one.
+
+    Multiples of one row are linked to the first of them and take no further part. The other rows try a
+    few leaders in each column, which joins up most of a crowd of near copies. Only the rows outside
+    a column's largest group then have to look for partners in that column.
+    """
+    plain = split.profiles.where("only_popular").select("i", "signature")
+    firsts = materialize(plain.groupBy("signature").agg(F.min("i").alias("j")))
+    copies = materialize(balanced_join(plain, firsts, ["signature"]).where(F.col("i") != F.col("j")).select("i", "j"))
+    strong = materialize(_strong_cells(split, threshold).join(copies.select("i"), "i", "left_anti"))
+
+    leaders = top_per_group(strong, _COLUMN_SIDE, [F.xxhash64("i", "j")], _LEADERS)
+    first_tries = _pair_with_few(strong, leaders).union(_promising_rare_pairs(split, threshold))
+    known = connected_components(_reaching(split.cosines(first_tries), threshold)).withColumnRenamed("node", "i")
+
+    placed = materialize(balanced_join(strong, known, ["i"], "left").withColumn("component", F.coalesce("component", "i")))
+    sizes = placed.groupBy("j", "component").count()
+    largest = first_per_group(sizes, ["j"], [F.desc("count"), "component"])
+    largest = materialize(largest.select("j", F.col("component").alias("largest")))
+    outsiders = balanced_join(placed, largest, ["j"]).where(F.col("component") != F.col("largest"))
+    across = reachable_pairs(outsiders, placed.drop("floor")).where(F.col("component") != F.col("other_component"))
+    bridges = _reaching(split.cosines(across), threshold).select("i", "j")
+    return copies.union(known.select("i", "component")).union(bridges)

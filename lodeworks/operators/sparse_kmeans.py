@@ -1,0 +1,73 @@
+"""k-means over the unit rows of a sparse matrix of any width.
+
+A centroid is as wide as the matrix, so the centroids stay a distributed table with one row per matrix
+column. Only each cluster's size and the length of its centroid are collected.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.operators.similarity.dots import Rows
+from lodeworks.operators.sparse_maps import SparseMap
+from lodeworks.sources.workspace import materialize
+
+_NEGLIGIBLE_DISTANCE = 1e-13
+
+
+def cluster_rows(
+    cells: DataFrame, k: int = 5, seed: int = 0, unsettled_share: float = 0.01, max_iterations: int = 500
+) -> DataFrame:
+    """``i, cluster_no, sq_dist``: each non-empty row's cluster by direction, and its distance to the mean.
+
+    The fit ends when no more than ``unsettled_share`` of the rows are nearer to another cluster's mean. An
+    empty cluster takes over the row that is worst served, so all ``k`` are used if the rows allow it.
+    """
+    unit = Rows.of(cells).unit_cells()
+    # Rows start with the others that share their lowest-hashing column, which keeps like rows together.
+    start = F.pmod(F.min(F.xxhash64(F.lit(seed), "j")), F.lit(k)).alias("cluster_no")
+    members = materialize(cells.groupBy(F.col("i").alias("idx")).agg(start))
+    with SparseMap(unit, "i", "j") as to_columns, SparseMap(unit, "j", "i") as to_rows:
+        for _ in range(max_iterations):
+            placed = _with_distances(_dots_with_cluster_sums(members, to_columns, to_rows, k), k)
+            state = placed.agg(
+                F.avg((F.col("next_cluster") != F.col("cluster_no")).cast("double")).alias("unsettled"),
+                F.collect_set("cluster_no").alias("used"),
+                F.max_by("idx", F.when(F.col("sq_dist") > _NEGLIGIBLE_DISTANCE, _badness())).alias("worst"),
+            ).first()
+            unused = sorted(set(range(k)) - set(state.used)) if state.worst is not None else []
+            if not unused and (state.unsettled or 0) <= unsettled_share:
+                break
+            moved = F.col("next_cluster")
+            if unused:
+                moved = F.when(F.col("idx") == state.worst, unused[0]).otherwise(moved)
+            members = placed.select("idx", moved.alias("cluster_no"))
+    return placed.select(F.col("idx").alias("i"), "cluster_no", "sq_dist")
+
+
+def _dots_with_cluster_sums(members: DataFrame, to_columns: SparseMap, to_rows: SparseMap, k: int) -> DataFrame:
+    """Add ``dot_<c>`` to each member: its dot product with the sum of the rows of cluster ``c``."""
+    names = [f"dot_{cluster}" for cluster in range(k)]
+    indicators = members.selectExpr("idx", *[f"double(cluster_no = {c}) AS {name}" for c, name in enumerate(names)])
+    return materialize(to_rows.apply(to_columns.apply(indicators, names), names, beside=members))
+
+
+def _with_distances(dots: DataFrame, k: int) -> DataFrame:
+    """Add each row's ``sq_dist`` to its own mean, and the ``next_cluster`` that it belongs in."""
+    own_dot = F.array(*[f"dot_{cluster}" for cluster in range(k)])[F.col("cluster_no").cast("int")]
+    distances = [F.lit(None).cast("double")] * k
+    # The members' dots with their cluster's sum add up to that sum's squared length.
+    for cluster, size, squared_sum in dots.groupBy("cluster_no").agg(F.count("*"), F.sum(own_dot)).collect():
+        distances[cluster] = (1 + squared_sum / size**2) - F.col(f"dot_{cluster}") * 2 / size
+    own, least = F.col("distances")[F.col("cluster_no").cast("int")], F.array_min("distances")
+    nearer = F.when(own - least > _NEGLIGIBLE_DISTANCE, F.array_position("distances", least) - 1)
+    return dots.withColumn("distances", F.array(*distances)).select(
+        "idx",
+        "cluster_no",
+        F.greatest(own, F.lit(0.0)).alias("sq_dist"),
+        F.coalesce(nearer, "cluster_no").alias("next_cluster"),
+    )
+
+
+def _badness() -> Column:
+    """Orders rows by distance, and equally distant ones repeatably."""
+    return F.struct(F.col("sq_dist").cast("float"), "idx")

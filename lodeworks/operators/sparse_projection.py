@@ -1,0 +1,91 @@
+"""The strongest directions of a sparse matrix of any width, by subspace iteration.
+
+The directions are as long as the matrix is wide, so they stay a distributed table with one row per matrix
+column. Only their small Gram matrices are collected.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodeworks.functions import kernels
+from lodeworks.functions.vectors import weighted_sum
+from lodeworks.operators.blocks import Blocks
+from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.sparse_maps import SparseMap
+from lodeworks.sources.workspace import materialize
+
+_SPARE_DIRECTIONS = 9
+_NEGLIGIBLE_SHARE = 1e-12
+
+
+def strongest_directions(
+    unit_cells: DataFrame, count: int = 3, seed: int = 0, tolerance: float = 0.002, max_iterations: int = 100
+) -> DataFrame:
+    """``j, c1, c2, ...``: orthonormal directions that capture nearly as much of the rows as any can.
+
+    ``unit_cells`` has ``i, j, weight``. A few spare directions are iterated along, which speeds the wanted
+    ones up. The fit ends when an iteration adds less than ``tolerance`` to what these capture. If the matrix
+    has fewer than ``count`` independent directions, the remaining ones are 0.
+    """
+    width = count + _SPARE_DIRECTIONS
+    basis_names = [f"basis_{at}" for at in range(width)]
+    image_names = [f"image_{at}" for at in range(width)]
+    basis = _starting_basis(unit_cells, basis_names, seed)
+    captured = 0.0
+    with SparseMap(unit_cells, "j", "i") as to_rows, SparseMap(unit_cells, "i", "j") as to_columns:
+        for _ in range(max_iterations):
+            coordinates = to_rows.apply(basis.toDF("idx", *image_names), image_names)
+            both = materialize(to_columns.apply(coordinates, image_names, beside=basis))
+            gram = _gram(both, basis_names + image_names)
+            strengths, best = _best_mixtures(gram[:width, :width], gram[:width, width:])
+            previous, captured = captured, strengths[:count].sum()
+            if captured <= previous * (1 + tolerance):
+                break
+            basis = _mix(both, image_names, _orthonormaliser(gram[width:, width:]), basis_names)
+    names = [f"c{at + 1}" for at in range(count)]
+    return _mix(both, basis_names, best, names).withColumnRenamed("idx", "j")
+
+
+def project_rows(unit_cells: DataFrame, directions: DataFrame) -> DataFrame:
+    """Each row's dot products with stored directions."""
+    coordinates = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in directions.drop("j").columns]
+    return balanced_join(unit_cells, directions, ["j"], "left").groupBy("i").agg(*coordinates).fillna(0.0)
+
+
+def _starting_basis(unit_cells: DataFrame, names: list[str], seed: int) -> DataFrame:
+    """Half the start is the heaviest columns themselves; the other half is random, favouring heavy columns."""
+    masses = materialize(
+        unit_cells.groupBy(F.col("j").alias("idx")).agg(F.sum(F.col("weight") * F.col("weight")).alias("mass"))
+    )
+    heaviest = masses.orderBy(F.col("mass").cast("float").desc(), "idx").take(len(names) // 2)
+    starts = [f"double(idx = {row.idx})" for row in heaviest]
+    starts += [f"mass * xxhash64({seed}, {at}, idx) / {2.0**63}" for at in range(len(starts), len(names))]
+    return masses.selectExpr("idx", *starts).toDF("idx", *names)
+
+
+def _gram(vectors: DataFrame, names: list[str]) -> np.ndarray:
+    gram = Blocks(vectors.select(F.array(*names)), len(names)).summarise(kernels.gram, np.add)
+    return np.zeros((len(names), len(names))) if gram is None else gram.reshape(len(names), -1)
+
+
+def _orthonormaliser(gram: np.ndarray) -> np.ndarray:
+    """Mixtures that are orthonormal, for vectors with the given Gram matrix; dependent ones become 0."""
+    lengths = np.sqrt(np.diag(gram))
+    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+    values, vectors = np.linalg.eigh(gram * np.outer(scale, scale))
+    independent = values > values.max() * _NEGLIGIBLE_SHARE
+    mixtures = np.zeros_like(gram)
+    mixtures[:, independent] = vectors[:, independent] / np.sqrt(values[independent])
+    return scale[:, None] * mixtures
+
+
+def _best_mixtures(gram: np.ndarray, with_images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The orthonormal mixtures of a basis that capture most, and what each captures, largest first."""
+    orthonormal = _orthonormaliser(gram)
+    strengths, rotation = np.linalg.eigh(orthonormal.T @ with_images @ orthonormal)
+    return strengths[::-1], (orthonormal @ rotation)[:, ::-1]
+
+
+def _mix(vectors: DataFrame, columns: list[str], mixtures: np.ndarray, names: list[str]) -> DataFrame:
+    return vectors.select("idx", *[weighted_sum(columns, mixture).alias(name) for mixture, name in zip(mixtures.T, names)])

@@ -1,0 +1,88 @@
+"""Questions about the order of log records: sessions, and recovery after a failure.
+
+Sorting a busy client's or repository's records in one window would put them all in one task. Both
+operators reduce the records to time slots first, so a window holds at most one row per slot.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lodeworks.functions import messages
+from lodeworks.functions.messages import DEFAULT_HOST
+from lodeworks.functions.times import DAY, time_slot
+from lodeworks.operators import log_parsing
+from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.log_statistics import request_counters
+from lodeworks.sources.workspace import materialize
+
+_COUNTS = ("records", "requests", "failures")
+
+
+def client_sessions(records: DataFrame, gap_seconds: int = 1800, host: str = DEFAULT_HOST) -> DataFrame:
+    """One row per working session: a client's records until it pauses for over ``gap_seconds``.
+
+    Slots are as long as the gap, so the records of a slot always share a session.
+    """
+    slot = ["download_id", "slot"]
+    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    visits = materialize(
+        log_parsing.with_mentioned_repo(records, host)
+        .groupBy("download_id", time_slot("logged_at", gap_seconds).alias("slot"), "repo")
+        .agg(
+            F.min("logged_at").alias("started_at"),
+            F.max("logged_at").alias("ended_at"),
+            F.count("*").alias("records"),
+            *request_counters(),
+        )
+    )
+    in_order = Window.partitionBy("download_id").orderBy("slot")
+    pause = F.unix_seconds("started_at") - F.unix_seconds(F.lag("ended_at").over(in_order))
+    sessions = materialize(
+        visits.groupBy(*slot)
+        .agg(*span)
+        .withColumn("after_break", pause > gap_seconds)
+        .select(*slot, F.count_if("after_break").over(in_order).alias("session"))
+    )
+    return (
+        balanced_join(visits, sessions, slot)
+        .groupBy("download_id", "session")
+        .agg(*span, *totals, F.count_distinct("repo").alias("repos"))
+        .drop("session")
+    )
+
+
+def failure_recovery(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """For each failed request, by ``line_id``: when its repository was next fetched successfully.
+
+    Log times are whole seconds, so the window over a repository's day has at most 86,400 rows. A failure
+    with no later success that day takes the first success of the following days.
+    """
+    requests = log_parsing.repo_mentions(log_parsing.http_requests(records), host).dropna(subset=["repo"])
+    failed_line = F.when(messages.is_failed_request(), F.col("line_id"))
+    events = materialize(requests.select("repo", "logged_at", failed_line.alias("line_id")))
+    is_failure = F.col("line_id").isNotNull()
+    success_at = F.min(F.when(~is_failure, F.col("logged_at"))).alias("success_at")
+    dated = events.withColumn("day", time_slot("logged_at", DAY))
+
+    seconds = dated.groupBy("repo", "day", "logged_at").agg(success_at, F.bool_or(is_failure).alias("asked"))
+    same_day = _next_success(seconds, ["repo", "day"], "logged_at", "same_day")
+    days = dated.groupBy("repo", "day").agg(success_at, F.bool_or(is_failure).alias("asked"))
+    later_day = _next_success(days, ["repo"], "day", "later_day")
+
+    failures = balanced_join(dated.where(is_failure), same_day, ["repo", "day", "logged_at"])
+    recovered_at = F.coalesce("same_day", "later_day")
+    return balanced_join(failures, later_day, ["repo", "day"]).select(
+        "line_id",
+        "repo",
+        F.col("logged_at").alias("failed_at"),
+        recovered_at.alias("recovered_at"),
+        (F.unix_seconds(recovered_at) - F.unix_seconds("logged_at")).alias("wait_seconds"),
+    )
+
+
+def _next_success(slots: DataFrame, within: list[str], order: str, name: str) -> DataFrame:
+    """For the slots that hold a failure: the earliest success in any later slot of their group."""
+    later = Window.partitionBy(*within).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    answered = slots.withColumn(name, F.min("success_at").over(later))
+    return materialize(answered.where("asked").select(*within, order, name))
