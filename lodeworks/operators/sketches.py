@@ -50,17 +50,18 @@ def frequent_items(table: DataFrame, column: str, share: float, error: float) ->
     margin = error / 2
     counters = math.ceil(_FREQUENCY_ERROR_FACTOR / margin)
     most_reported = math.ceil(1 / (share - error))
-    merged = (
+    summaries = (
         table.dropna(subset=[column])
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(`{column}`, {counters})").alias("summary"),
             F.count("*").alias("total"),
         )
-        .agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"), F.sum("total").alias("total"))
     )
-    leaders = F.expr(f"approx_top_k_estimate(summary, {min(most_reported, counters)})")
-    return (
-        merged.select(F.inline(leaders).alias(column, "n"), "total")
-        .where(F.col("n") >= (share - margin) * F.col("total"))
+    # Grouping by a constant gives no row for no input, where an ungrouped merge would fail.
+    merged = summaries.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"), F.sum("total").alias("total")
     )
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(summary, {min(most_reported, counters)})"))
+    is_frequent = F.col("n") >= (share - margin) * F.col("total")
+    return merged.select(leaders.alias(column, "n"), "total").where(is_frequent)

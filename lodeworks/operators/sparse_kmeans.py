@@ -34,12 +34,13 @@ def cluster_rows(
                 F.collect_set("cluster_no").alias("used"),
                 F.max_by("idx", F.when(F.col("sq_dist") > _NEGLIGIBLE_DISTANCE, _badness())).alias("worst"),
             ).first()
-            unused = sorted(set(range(k)) - set(state.used)) if state.worst is not None else []
-            if not unused and (state.unsettled or 0) <= unsettled_share:
+            unused = set(range(k)) - set(state.used)
+            if (state.unsettled or 0) > unsettled_share:
+                moved = F.col("next_cluster")
+            elif unused and state.worst is not None:
+                moved = F.when(F.col("idx") == state.worst, min(unused)).otherwise(F.col("cluster_no"))
+            else:
                 break
-            moved = F.col("next_cluster")
-            if unused:
-                moved = F.when(F.col("idx") == state.worst, unused[0]).otherwise(moved)
             members = placed.select("idx", moved.alias("cluster_no"))
     return placed.select(F.col("idx").alias("i"), "cluster_no", "sq_dist")
 

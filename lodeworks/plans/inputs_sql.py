@@ -54,7 +54,7 @@ timed AS (
     SELECT *, regexp_extract(
         piece[2], '^(\d{{4}}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:Z|([+-])(\d\d)(?::?([0-5]\d))?)$',
         ['clock', 'sign', 'hours', 'minutes']) AS stamp,
-        60 * coalesce(try_cast(stamp.hours AS INT), 0) + coalesce(try_cast(stamp.minutes AS INT), 0) AS ahead
+        60 * coalesce(try_cast(stamp['hours'] AS INT), 0) + coalesce(try_cast(stamp['minutes'] AS INT), 0) AS ahead
     FROM cut
 ),
 parsed AS (

@@ -15,6 +15,12 @@ def lines_table(spark, lines):
     return small_table(spark, enumerate(lines), "line_id bigint, line string")
 
 
+def points_table(spark, vectors):
+    """``point_id, features`` with ids from 0."""
+    features = [[float(value) for value in vector] for vector in vectors]
+    return small_table(spark, enumerate(features), "point_id bigint, features array<double>")
+
+
 def log_line(time="2024-03-04T10:00:00Z", client="crawler-1", rest="Idle", stage="crawler.rb", level="INFO"):
     """A well-formed log line."""
     return f"{level}, {time}, {client} -- {stage}: {rest}"

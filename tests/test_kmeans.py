@@ -1,0 +1,195 @@
+"""k-means and its reports, against NumPy and on small sets with known answers."""
+
+import numpy as np
+import pytest
+
+from lodeworks.operators import cluster_reports, clustering, features, kmeans, seeding
+from lodeworks.operators.centroids import Centroids, assign_clusters, update_centroids
+from lodeworks.plans import clusters, logs
+from lodeworks.sources.filesystem import read_document
+from lodeworks.sources.tables import small_table
+from tests import brute_force
+from tests.support import assert_same_rows, points_table, rows
+
+CORNERS_AND_MIDDLE = [[0, 0], [0, 2], [10, 0], [10, 2], [5, 1]]
+NAN, INFINITY = float("nan"), float("inf")
+
+
+@pytest.fixture(scope="module")
+def measurements(data_dir):
+    """The points with the cluster and distance that NumPy's fit gives them, their features, and the centroids."""
+    frame, points = brute_force.load_points(data_dir)
+    centroids, _ = brute_force.lloyd(points, brute_force.load_starts(data_dir)["main"])
+    distances = brute_force.squared_distances(points, centroids)
+    return frame.assign(cluster=distances.argmin(axis=1), distance=distances.min(axis=1)), points, centroids
+
+
+def summary_of(points, centroids):
+    distances = brute_force.squared_distances(points, centroids)
+    own = [distances[distances.argmin(axis=1) == at, at] for at in range(len(centroids))]
+    return [(at, *centroids[at], len(mine), mine.sum()) for at, mine in enumerate(own)]
+
+
+def test_only_rows_with_finite_features_are_points(spark):
+    values = [[1.0, -0.0], [None, 1.0], [NAN, 1.0], [1.0, INFINITY], [-INFINITY, 1.0]]
+    columns = small_table(spark, [(at, *row) for at, row in enumerate(values)], "id int, `a.b` double, c double")
+    vectors = small_table(spark, enumerate([*values, None, [], [1.0] * 3]), "id int, vector array<float>")
+    assert rows(features.assemble_features(columns, ["a.b", "c"])) == [(0, [1.0, 0.0])]
+    assert rows(features.vector_points(vectors, "vector", 2)) == [(0, [1.0, 0.0])]
+
+
+def test_ties_go_to_the_lowest_number_and_an_empty_cluster_stays(spark):
+    points = points_table(spark, CORNERS_AND_MIDDLE)
+    start = Centroids((3, 7, 2**40), np.array([[0.0, 0], [10, 0], [99, 99]]))
+    assigned = assign_clusters(points, start)
+    assert [number for _, number in rows(assigned, "point_id", "cluster_no")] == [3, 3, 7, 7, 3]
+    moved = [(3, 3, [5 / 3, 1.0], 34**0.5 / 3), (7, 2, [10.0, 1.0], 1.0), (2**40, 0, [99.0, 99.0], 0.0)]
+    assert_same_rows(update_centroids(assigned, start).collect(), moved)
+    fit = kmeans.kmeans(points, start)
+    np.testing.assert_allclose(fit.centroids.positions, [position for _, _, position, _ in moved])
+    assert [iteration.reassigned for iteration in fit.history] == [5, 0]
+
+
+def test_a_fit_does_not_depend_on_the_number_of_partitions(spark):
+    vectors = np.random.default_rng(0).normal(size=(300, 20))
+    fit = kmeans.kmeans(points_table(spark, vectors).repartition(70), Centroids.numbered(vectors[:3]), max_iterations=2)
+    np.testing.assert_allclose(fit.centroids.positions, brute_force.lloyd(vectors, vectors[:3], 2)[0])
+
+
+def test_fit_from_the_given_start_and_what_it_stores(spark, data_dir, measurements, tmp_path):
+    frame, points, centroids = measurements
+    result = clusters.kmeans_from_given_start(spark, data_dir, f"{tmp_path}/fit")
+    assert_same_rows(result.collect(), summary_of(points, centroids))
+    stored = Centroids.from_document(read_document(spark, f"{tmp_path}/fit/centroids.json"))
+    np.testing.assert_allclose(stored.positions, centroids)
+    assignments = spark.read.parquet(f"{tmp_path}/fit/assignments")
+    assert rows(assignments, "point_id", "cluster_no") == list(zip(frame.point_id, frame.cluster))
+
+
+def test_a_resumed_fit_has_the_history_of_an_unbroken_one(spark, data_dir, measurements):
+    _, history = brute_force.lloyd(measurements[1], brute_force.load_starts(data_dir)["main"])
+    expected = [(number, *iteration) for number, iteration in enumerate(history, start=1)]
+    assert_same_rows(clusters.kmeans_resume(spark, data_dir).collect(), expected)
+
+
+def test_resuming_ignores_a_half_written_iteration_and_refuses_another_start(spark, tmp_path):
+    points, start = points_table(spark, CORNERS_AND_MIDDLE), Centroids.numbered([[0, 0], [1, 0]])
+    kmeans.resumable_kmeans(points, start, str(tmp_path), max_iterations=1)
+    # What a run leaves when it is killed in the middle of a write; made up for this test.
+    (tmp_path / ".staging-killed").write_text('{"centroids": {"numb')
+    assert kmeans.resumable_kmeans(points, start, str(tmp_path)).history == kmeans.kmeans(points, start).history
+    with pytest.raises(ValueError, match="other starting centroids"):
+        kmeans.resumable_kmeans(points, Centroids.numbered([[0, 0], [2, 0]]), str(tmp_path))
+
+
+def test_starts_compared_in_shared_passes_end_as_they_do_alone(spark, data_dir, measurements, tmp_path):
+    points, outcomes = measurements[1], []
+    for name, start in brute_force.load_starts(data_dir).items():
+        centroids, history = brute_force.lloyd(points, start)
+        outcomes.append((name, len(history), history[-1][0], sum(row[-2] == 0 for row in summary_of(points, centroids))))
+    lowest = min(outcome[2] for outcome in outcomes)
+    result = clusters.kmeans_compare_starts(spark, data_dir, f"{tmp_path}/best.json")
+    assert_same_rows(result.collect(), [(*outcome, outcome[2] <= lowest * 1.000000001) for outcome in outcomes])
+    best = Centroids.from_document(read_document(spark, f"{tmp_path}/best.json"))
+    assert brute_force.squared_distances(points, best.positions).min(axis=1).sum() == pytest.approx(lowest)
+
+
+def test_each_number_of_clusters_is_settled_and_cheaper_than_the_last(spark, data_dir, measurements):
+    points, result, costs = measurements[1], rows(clusters.kmeans_choose_k(spark, data_dir)), []
+    for k in range(2, 11):
+        reported = [row[1:] for row in result if row[0] == k]
+        centroids = np.array([row[1:5] for row in reported])
+        assert len(reported) == k and all(row[5] > 0 for row in reported)
+        assert_same_rows(reported, summary_of(points, centroids))
+        labels = brute_force.squared_distances(points, centroids).argmin(axis=1)
+        assert np.linalg.norm(brute_force.cluster_means(points, labels, centroids) - centroids, axis=1).max() <= 0.01
+        costs.append(sum(row[6] for row in reported))
+    assert costs == sorted(costs, reverse=True)
+
+
+def test_rare_distinct_points_get_clusters_and_no_more_clusters_are_made(spark):
+    points = points_table(spark, [[0.1, 0.7]] * 20_000 + [[5, 5], [9, 1]])
+    fits = clustering.fit_each_k(points, "point_id", range(2, 6))
+    assert list(fits) == [2, 3] and sorted(fits[3].sizes) == [1, 1, 20_000]
+    sizes = clustering.cluster_points(points, "point_id").groupBy("cluster_no").count()
+    assert rows(sizes, "count") == [(1,), (1,), (20_000,)]
+
+
+def test_a_quick_fit_is_within_two_percent(spark, data_dir, measurements):
+    frame, points, _ = measurements
+    result = rows(clusters.approx_kmeans(spark, data_dir))
+    assert_same_rows(result, summary_of(points, np.array([row[1:5] for row in result])))
+    assert sum(row[-1] for row in result) <= 1.02 * frame.distance.sum()
+
+
+def test_a_seed_repeats_the_draw_however_the_points_are_split(spark):
+    points = points_table(spark, [[at, -at] for at in range(200)])
+    drawn = rows(seeding.sample_centroids(points, "point_id", seed=1))
+    assert [number for number, _, _ in drawn] == list(range(5))
+    assert all(position == [point_id, -point_id] for _, point_id, position in drawn)
+    assert rows(seeding.sample_centroids(points.repartition(7), "point_id", seed=1)) == drawn
+    assert rows(seeding.sample_centroids(points, "point_id", seed=2)) != drawn
+
+
+def test_too_few_points_can_be_drawn_but_not_clustered(spark):
+    points = points_table(spark, CORNERS_AND_MIDDLE[:3])
+    assert seeding.sample_centroids(points, "point_id").count() == 3
+    with pytest.raises(ValueError, match="at least 5 points"):
+        clustering.random_start_kmeans(points, "point_id")
+
+
+def test_silhouettes_equal_those_from_all_pairs(spark):
+    vectors = np.vstack([np.random.default_rng(1).normal(size=(60, 2)), [[3, 3], [3, 3], [50, 50]]])
+    centroids = Centroids.numbered([[-1, 0], [1, 0], [3, 3], [40, 40], [-99, -99]])
+    labels = brute_force.squared_distances(vectors, centroids.positions).argmin(axis=1)
+    between, scores = brute_force.squared_distances(vectors, vectors), np.zeros(len(vectors))
+    for at, own in enumerate(labels):
+        if (labels == own).sum() > 1:
+            inside = between[at, labels == own].sum() / ((labels == own).sum() - 1)
+            outside = min(between[at, labels == other].mean() for other in set(labels) - {own})
+            scores[at] = (outside - inside) / max(inside, outside)
+    assigned = assign_clusters(points_table(spark, vectors), centroids)
+    expected = [(own, (labels == own).sum(), scores[labels == own].mean()) for own in set(labels)]
+    assert_same_rows(cluster_reports.silhouettes(assigned, centroids).collect(), expected)
+    assert rows(cluster_reports.silhouettes(assigned.where("cluster_no = 0"), centroids), "silhouette") == [(0.0,)]
+
+
+def test_label_agreement_skips_missing_labels_and_breaks_ties_by_name(spark):
+    labelled = [(0, "b"), (0, "B"), (0, None), (1, "a"), (1, "b"), (1, "b"), (1, "b"), (2, None)]
+    assert rows(cluster_reports.label_agreement(small_table(spark, labelled, "cluster_no bigint, label string"))) == [
+        (0, "B", 1, 0.5, True),
+        (0, "b", 1, 0.5, False),
+        (1, "a", 1, 0.25, False),
+        (1, "b", 3, 0.75, True),
+    ]
+
+
+def test_outliers(spark, data_dir, measurements):
+    frame = measurements[0]
+    ordered = frame.assign(nearness=-frame.distance.round(6)).sort_values(["nearness", "point_id"])
+    far = ordered.assign(place=ordered.groupby("cluster").cumcount() + 1).query("place <= 20")
+    expected = zip(far.cluster, far.place, far.point_id, far.distance)
+    assert_same_rows(clusters.cluster_outliers(spark, data_dir).collect(), expected)
+
+
+def test_radii_are_within_a_thousandth_in_rank(spark, data_dir, measurements):
+    frame, result = measurements[0], clusters.approx_cluster_radius(spark, data_dir).collect()
+    assert len(result) == frame.cluster.nunique()
+    for cluster, size, *estimates in result:
+        distances = np.sort(frame.distance[frame.cluster == cluster])
+        assert size == len(distances)
+        for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
+            assert abs(np.searchsorted(distances, estimate - 1e-9) - quantile * size) <= 0.001 * size + 1
+
+
+def test_embeddings_settle_in_five_clusters(spark, data_dir):
+    _, labels, distances = map(np.array, zip(*rows(clusters.embedding_kmeans(spark, data_dir))))
+    assert set(labels) == set(range(5))
+    assert brute_force.unsettled_share(brute_force.load_embeddings(data_dir), labels, distances, 1e-9) <= 0.01
+
+
+def test_clients_settle_in_five_clusters(spark, data_dir):
+    _, profiles, peaks, labels = map(np.array, zip(*rows(logs.client_activity_clusters(spark, data_dir))))
+    np.testing.assert_allclose(profiles.sum(axis=1), 1)
+    assert (profiles.argmax(axis=1) == peaks).all() and set(labels) == set(range(5))
+    assert brute_force.unsettled_share(profiles, labels, None, 1e-9) == 0

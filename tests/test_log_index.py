@@ -1,0 +1,44 @@
+"""Inverted indexes, in memory and stored."""
+
+import pytest
+
+from lodeworks.operators import log_index, log_parsing
+from lodeworks.operators.log_index import INDEX_FIELDS, StoredIndexes
+from lodeworks.plans import indexes
+from tests.samples import LOG
+from tests.support import lines_table, log_line, rows
+
+
+@pytest.fixture
+def mentions(spark):
+    return log_parsing.repo_mentions(log_parsing.log_records(lines_table(spark, LOG))).drop("repo")
+
+
+def test_only_the_distinct_index_drops_repeats(mentions):
+    with_repeats = log_index.inverted_index(mentions, "download_id")
+    without = log_index.inverted_index_distinct(mentions, "download_id")
+    assert log_index.index_lookup(with_repeats, "crawler-22").count() == 4
+    assert log_index.index_lookup(without, "crawler-22").count() == 3
+    assert rows(log_index.distinct_repos_indexed(with_repeats, "crawler-22")) == [(2,)]
+
+
+def test_a_stored_index_answers_like_a_filter(spark, tmp_path):
+    lines = [*LOG, log_line(client=""), log_line(client="crawler-220")]
+    records = log_parsing.log_records(lines_table(spark, lines))
+    StoredIndexes.build(records, INDEX_FIELDS, f"{tmp_path}/index", buckets=3)
+    index = StoredIndexes(spark, f"{tmp_path}/index")
+    for client in ("crawler-22", "", "nobody"):
+        assert rows(index.lookup("download_id", client)) == rows(records.where(records.download_id == client))
+    assert rows(index.lookup("timestamp", "2017-03-23T10:00:00Z"), "line_id") == [(5,)]
+
+
+def test_an_index_of_nothing_can_be_stored_and_read(mentions, tmp_path):
+    index = StoredIndexes.build(mentions.limit(0), ["download_id"], f"{tmp_path}/index")
+    assert rows(index.key_sizes()) == rows(index.lookup("download_id", "crawler-22")) == []
+    with pytest.raises(ValueError, match="no index by"):
+        index.lookup("debug_level", "WARN")
+
+
+def test_an_unknown_field_is_rejected_before_any_data_is_read(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot index by 'rest'"):
+        indexes.log_index_build(spark, f"{tmp_path}/missing", fields=["rest"])

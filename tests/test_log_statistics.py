@@ -1,0 +1,106 @@
+"""Counts, rankings, sessions and recoveries on small logs whose answers are known."""
+
+from datetime import date, datetime
+
+import pytest
+
+from lodeworks.operators import log_parsing, log_statistics, timelines
+from lodeworks.sources.tables import SCHEMAS, small_table
+from tests.samples import LOG
+from tests.support import lines_table, log_line, request_line, rows
+
+
+@pytest.fixture
+def parsed(spark):
+    return log_parsing.parse_logs(lines_table(spark, LOG))
+
+
+def records_of(spark, lines):
+    return log_parsing.log_records(lines_table(spark, lines))
+
+
+def test_malformed_lines_count_as_lines_only(parsed):
+    assert rows(log_statistics.count_lines(parsed)) == [(12,)]
+    assert rows(log_statistics.count_level(parsed)) == [(2,)]
+    assert rows(log_statistics.count_stage(parsed)) == [(5,)]
+    assert rows(log_statistics.count_stage_repo_rows(parsed)) == [(4,)]
+
+
+def test_rankings_break_ties_by_name(parsed):
+    records = log_parsing.valid_logs(parsed)
+    mentions = log_parsing.repo_mentions(records)
+    assert rows(log_statistics.top_clients(records)) == [("crawler-22", 3)]
+    assert rows(log_statistics.top_failing_clients(records)) == [("crawler-13", 2)]
+    assert rows(log_statistics.top_repos(mentions, 3)) == [("Added", 1), ("ann/alpha", 3), ("bob/beta", 1)]
+    assert rows(log_statistics.distinct_repos(mentions, "crawler-22")) == [(2,)]
+
+
+def test_report(parsed):
+    assert rows(log_statistics.log_report(parsed)) == [
+        ("api", "all", 5),
+        ("api_repo", "all", 4),
+        ("hour", "00", 2),
+        ("hour", "10", 4),
+        ("hour", "11", 2),
+        ("hour", "23", 1),
+        ("lines", "all", 12),
+        ("top_client", "crawler-22", 3),
+        ("top_failing_client", "crawler-13", 2),
+        ("top_repo", "ann/alpha", 3),
+        ("warn", "all", 2),
+    ]
+
+
+def test_report_on_an_empty_log_has_only_zero_totals(spark):
+    report = log_statistics.log_report(log_parsing.parse_logs(lines_table(spark, [])))
+    assert rows(report) == [(metric, "all", 0) for metric in ("api", "api_repo", "lines", "warn")]
+
+
+def test_the_original_of_a_repeated_line_is_the_one_with_the_smallest_id(spark):
+    monday, tuesday, line = date(2024, 3, 4), date(2024, 3, 5), log_line()
+    on_monday = [line, line, None, "", " ", " ", log_line(time="soon")]
+    delivered = [(at + 2, "node-1", monday, text) for at, text in enumerate(on_monday)]
+    delivered += [(1, None, tuesday, line), (99, None, tuesday, line)]
+    assert rows(log_statistics.delivery_quality(small_table(spark, delivered, SCHEMAS["crawl_log"]))) == [
+        (None, tuesday, 2, 0, 0, 0, 2, 2, 1),
+        ("node-1", monday, 7, 2, 2, 1, 2, 0, 2),
+    ]
+
+
+def test_previous_mentions_are_those_of_the_calendar_day_before(spark):
+    lines = [request_line(f"2024-03-0{day}T12:00:00Z", "a/b") for day in (4, 4, 5, 7)]
+    top = log_statistics.daily_top_repos(log_parsing.repo_mentions(records_of(spark, lines)))
+    assert [row[3:] for row in rows(top)] == [(2, 0), (1, 2), (1, 0)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_session_ends_only_after_more_than_the_gap(spark):
+    lines = [
+        request_line("2024-03-04T23:45:00Z", "a/b"),
+        request_line("2024-03-05T00:15:00Z", "a/b", failed=True),
+        log_line("2024-03-05T00:15:00Z", rest="Repo c/d exists"),
+        log_line("2024-03-05T00:45:01Z"),
+        log_line("2024-03-05T00:30:00Z", client=""),
+    ]
+    alone, later = datetime(2024, 3, 5, 0, 30), datetime(2024, 3, 5, 0, 45, 1)
+    assert rows(timelines.client_sessions(records_of(spark, lines))) == [
+        ("", alone, alone, 1, 0, 0, 0),
+        ("crawler-1", datetime(2024, 3, 4, 23, 45), datetime(2024, 3, 5, 0, 15), 3, 2, 1, 2),
+        ("crawler-1", later, later, 1, 0, 0, 0),
+    ]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_recovery_is_strictly_later_and_may_take_days(spark):
+    lines = [
+        request_line("2024-03-04T09:59:50Z", "a/b", failed=True),
+        request_line("2024-03-04T10:00:00Z", "a/b", failed=True),
+        request_line("2024-03-05T10:00:00Z", "a/b", failed=True),
+        request_line("2024-03-04T10:00:00Z", "A/b", failed=True),
+        request_line("2024-03-04T10:00:00Z", "", failed=True),
+        request_line("2024-03-04T10:00:00Z", "a/b", client="crawler-2"),
+        request_line("2024-03-07T10:00:00Z", "a/b"),
+        request_line("2024-03-07T11:00:00Z", "a/b"),
+    ]
+    waits = rows(timelines.failure_recovery(records_of(spark, lines)), "line_id", "wait_seconds")
+    assert waits == [(0, 10), (1, 3 * 86400), (2, 2 * 86400), (3, None)]

@@ -1,0 +1,61 @@
+"""Principal components against NumPy's singular value decomposition."""
+
+import numpy as np
+
+from lodeworks.operators.pca import PcaModel, fit_pca, pca_project
+from lodeworks.plans import projections
+from lodeworks.sources.filesystem import read_document
+from tests import brute_force
+from tests.support import points_table, rows
+
+
+def test_components_and_the_stored_model(spark, data_dir, tmp_path):
+    _, points = brute_force.load_points(data_dir)
+    components = brute_force.principal_components(points)
+    variances = brute_force.project(points, points).var(axis=0, ddof=1)
+    expected = np.column_stack([[1, 2, 3], components, variances, variances / points.var(axis=0, ddof=1).sum()])
+    np.testing.assert_allclose(rows(projections.pca_components(spark, data_dir, f"{tmp_path}/model.json")), expected)
+    model = PcaModel.from_document(read_document(spark, f"{tmp_path}/model.json"))
+    np.testing.assert_allclose([model.mean, *model.components], [points.mean(axis=0), *components])
+
+
+def test_projection_of_the_points(spark, data_dir):
+    frame, points = brute_force.load_points(data_dir)
+    expected = np.column_stack([frame.point_id, brute_force.project(points, points)])
+    np.testing.assert_allclose(rows(projections.pca_projection(spark, data_dir)), expected, atol=1e-9)
+
+
+def test_projection_of_the_centroids_on_both_bases(spark, data_dir):
+    _, points = brute_force.load_points(data_dir)
+    centroids, _ = brute_force.lloyd(points, brute_force.load_starts(data_dir)["main"])
+    result = rows(projections.pca_centroid_projection(spark, data_dir))
+    for basis, fitted_on in (("points", points), ("centroids", centroids)):
+        coordinates = [row[2:] for row in result if row[0] == basis]
+        np.testing.assert_allclose(coordinates, brute_force.project(centroids, fitted_on), atol=1e-9)
+
+
+def test_embeddings_and_what_they_lose(spark, data_dir):
+    vectors = brute_force.load_embeddings(data_dir)
+    coordinates = brute_force.project(vectors, vectors)
+    rebuilt = vectors.mean(axis=0) + coordinates @ brute_force.principal_components(vectors)
+    expected = np.column_stack([coordinates, np.square(vectors - rebuilt).sum(axis=1)])
+    np.testing.assert_allclose(np.array(rows(projections.embedding_pca(spark, data_dir)))[:, 1:], expected, atol=1e-9)
+
+
+def test_a_huge_offset_changes_nothing(spark):
+    vectors = np.random.default_rng(0).integers(-50, 50, size=(200, 4)) * [8.0, 4, 2, 1]
+    model = fit_pca(points_table(spark, vectors + 1e9), width=4)
+    np.testing.assert_allclose(model.components, brute_force.principal_components(vectors), atol=1e-7)
+
+
+def test_equal_points_have_no_variance_and_one_point_has_no_model(spark):
+    assert fit_pca(points_table(spark, [[0.1, 0.7, 1e9]] * 100), width=3).total_variance == 0
+    single = points_table(spark, [[1, 2, 3]])
+    assert rows(pca_project(single, fit_pca(single, width=3))) == []
+
+
+def test_components_beyond_the_features_are_zero(spark):
+    points = points_table(spark, [[0, 0], [0, 2], [10, 0], [10, 2], [5, 1]])
+    projected = rows(pca_project(points, fit_pca(points, width=2)), "point_id", "pc1", "pc2", "pc3")
+    expected = [[0, -5, -1, 0], [1, -5, 1, 0], [2, 5, -1, 0], [3, 5, 1, 0], [4, 0, 0, 0]]
+    np.testing.assert_allclose(projected, expected, atol=1e-12)

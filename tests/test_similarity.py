@@ -1,0 +1,99 @@
+"""Cosine operators against a comparison of all pairs, on matrices with popular columns, copies and ties."""
+
+import random
+
+import pytest
+
+from lodeworks.operators import similarity
+from lodeworks.operators.matrix import CELL_SCHEMA
+from lodeworks.plans import matrices
+from lodeworks.sources.tables import small_table
+from lodeworks.sources.workspace import materialize
+from tests import brute_force
+from tests.support import assert_same_rows, rows
+
+ALL_PAIRS, PRUNED = 10_000, 6
+
+
+def crowded_cells(seed):
+    """Signed rows over four popular columns and many rare ones, with multiples, near copies and a long row."""
+    chance, matrix = random.Random(seed), []
+    for _ in range(90):
+        columns = chance.sample(range(4), chance.randrange(4)) + chance.sample(range(10, 90), chance.randrange(1, 4))
+        matrix.append({j: chance.choice([-3, -1, 1, 1, 2, 3, 9]) for j in columns})
+    matrix += [{0: 2 * factor, 5: factor} for factor in [1] * 6 + [2, 3, 7, -1, -2]]
+    matrix += [{6: 20 + at, 7: 20, 100 + at: 1} for at in range(12)]
+    matrix += [{8: 1, 200 + at // 4: 1 if at % 4 else -1} for at in range(16)]
+    matrix.append(dict.fromkeys(range(120), 1))
+    return [(i, j, value) for i, row in enumerate(matrix) for j, value in row.items()]
+
+
+def table_of(spark, cells):
+    return materialize(small_table(spark, cells, CELL_SCHEMA))
+
+
+def as_rows(cosines):
+    return [(i, j, cosine) for (i, j), cosine in cosines.items()]
+
+
+def test_row_cosine(spark):
+    cells = crowded_cells(0)
+    assert_same_rows(similarity.row_cosine(table_of(spark, cells)).collect(), as_rows(brute_force.cosines(cells)))
+
+
+def test_huge_values_neither_wrap_nor_hide_a_dot_product_of_one(spark):
+    top = 2**63 - 1
+    matrix = [[top, top, top, top], [top, -top, top, -top], [top, top - 1], [top - 2, 1 - top], [-top - 1]]
+    cells = [(i, j, value) for i, row in enumerate(matrix) for j, value in enumerate(row)]
+    expected = brute_force.cosines(cells)
+    assert (0, 1) not in expected and (2, 3) in expected
+    assert_same_rows(similarity.row_cosine(table_of(spark, cells)).collect(), as_rows(expected))
+
+
+def test_rows_against_columns(spark):
+    cells = table_of(spark, [(0, 0, 1), (0, 1, 2), (1, 1, 3), (1, 2, 4), (2, 0, 5)])
+    second_row = [cosine for _, _, cosine in rows(similarity.row_column_cosine(cells).where("i = 1"))]
+    assert second_row == pytest.approx([0.784465, 0.499230, 0.6], abs=1e-6)
+
+
+@pytest.mark.parametrize(("pairs_per_cell", "threshold"), [(ALL_PAIRS, 0.8), (PRUNED, 0.8), (PRUNED, 0.5)])
+def test_similar_pairs(spark, pairs_per_cell, threshold):
+    cells = crowded_cells(1)
+    expected = [(i, j, cos) for i, j, cos in as_rows(brute_force.cosines(cells)) if i < j and round(cos, 9) >= threshold]
+    assert_same_rows(similarity.similar_pairs(table_of(spark, cells), threshold, pairs_per_cell).collect(), expected)
+
+
+@pytest.mark.parametrize(("pairs_per_cell", "k"), [(ALL_PAIRS, 3), (PRUNED, 2), (PRUNED, 10), (0, 3)])
+def test_nearest_rows(spark, pairs_per_cell, k):
+    cells, partners = crowded_cells(k), {}
+    for (i, j), cosine in brute_force.cosines(cells).items():
+        if i != j and cosine > 0:
+            partners.setdefault(i, []).append((-round(cosine, 9), j, cosine))
+    expected = [
+        (i, place, j, cosine)
+        for i, found in partners.items()
+        for place, (_, j, cosine) in enumerate(sorted(found)[:k], start=1)
+    ]
+    nearest = similarity.nearest_rows(table_of(spark, cells), k, pairs_per_cell)
+    assert_same_rows(nearest.drop("shared").collect(), expected)
+
+
+@pytest.mark.parametrize("pairs_per_cell", [ALL_PAIRS, PRUNED])
+def test_similarity_groups(spark, pairs_per_cell):
+    cells = crowded_cells(4)
+    links = [pair for pair, cosine in brute_force.cosines(cells).items() if round(cosine, 9) >= 0.8]
+    groups = brute_force.components({i for i, _, _ in cells}, links)
+    found = similarity.similarity_groups(table_of(spark, cells), pairs_per_cell=pairs_per_cell)
+    assert rows(found) == sorted((i, min(group), len(group)) for i, group in groups.items())
+
+
+def test_a_threshold_must_be_positive(spark):
+    with pytest.raises(ValueError, match="threshold"):
+        similarity.similar_pairs(table_of(spark, []), threshold=0)
+
+
+def test_hashing_finds_nine_in_ten_similar_pairs_and_no_others(spark, data_dir):
+    exact = set(rows(matrices.matrix_similar_pairs(spark, data_dir)))
+    found = rows(matrices.approx_similar_pairs(spark, data_dir))
+    assert set(found) <= exact
+    assert len(set(found)) == len(found) >= 0.9 * len(exact)

@@ -1,0 +1,69 @@
+"""Ranking, clustering and projecting the rows of a sparse matrix, against dense NumPy."""
+
+import numpy as np
+import pytest
+
+from lodeworks.operators.matrix import CELL_SCHEMA
+from lodeworks.operators.random_walk import random_walk_rank
+from lodeworks.operators.similarity.dots import Rows
+from lodeworks.operators.sparse_kmeans import cluster_rows
+from lodeworks.operators.sparse_maps import SparseMap
+from lodeworks.operators.sparse_projection import project_rows, strongest_directions
+from lodeworks.plans import inputs, matrices
+from lodeworks.sources.tables import small_table
+from tests import brute_force
+from tests.support import rows
+
+
+def test_a_source_cut_into_slices_reaches_each_target_once(spark):
+    edges = [(0, j, 2.0) for j in range(50)] + [(1, 0, 3.0)]
+    vector = small_table(spark, [(0, 1.0), (1, 10.0), (7, 5.0)], "idx bigint, x double")
+    cells = small_table(spark, edges, "i bigint, j bigint, weight double")
+    with SparseMap(cells, "i", "j", smallest_slice=5) as sparse:
+        assert rows(sparse.apply(vector, ["x"])) == [(0, 32.0)] + [(j, 2.0) for j in range(1, 50)]
+
+
+@pytest.mark.parametrize("cells", [[(0, 0, 1), (0, 1, -3), (1, 2, 4), (3, 0, 5)], [(0, 1, 1), (2, 3, 1)]])
+def test_random_walk_with_empty_rows_and_unvisited_indexes(spark, cells):
+    moves = np.zeros((4, 4))
+    for i, j, value in cells:
+        moves[i, j] = abs(value)
+    moves[moves.sum(axis=1) == 0] = 1
+    scores = np.full(4, 1 / 4)
+    for _ in range(7):
+        scores = 0.15 / 4 + 0.85 * scores @ (moves / moves.sum(axis=1, keepdims=True))
+    ranked = random_walk_rank(small_table(spark, cells, CELL_SCHEMA), iterations=7)
+    assert dict(rows(ranked)) == pytest.approx(dict(enumerate(scores)), rel=1e-12)
+
+
+def test_row_clusters_are_settled(spark, data_dir):
+    unit = brute_force.unit_rows(rows(inputs.cells(spark, data_dir)))
+    _, labels, distances = map(np.array, zip(*rows(matrices.matrix_row_clusters(spark, data_dir))))
+    assert set(labels) == set(range(5))
+    assert brute_force.unsettled_share(unit, labels, distances, 1e-12) <= 0.01
+
+
+def test_three_directions_in_one_column_pair_get_three_clusters(spark):
+    directions = [(1, 1), (2, 2), (1, -1), (-3, 1), (-6, 2)]
+    cells = [(i, j, value) for i, row in enumerate(directions) for j, value in enumerate(row)]
+    _, labels, distances = zip(*rows(cluster_rows(small_table(spark, cells, CELL_SCHEMA))))
+    assert labels[0] == labels[1] and labels[3] == labels[4] and len(set(labels)) == 3
+    assert distances == pytest.approx([0] * 5, abs=1e-12)
+
+
+def test_projection_captures_nearly_all_that_three_directions_can(spark, data_dir, tmp_path):
+    unit = brute_force.unit_rows(rows(inputs.cells(spark, data_dir)))
+    coordinates = np.array(rows(matrices.matrix_row_projection(spark, data_dir, f"{tmp_path}/directions")))[:, 1:]
+    stored = np.array(rows(spark.read.parquet(f"{tmp_path}/directions")))
+    columns, directions = stored[:, 0].astype(int), stored[:, 1:]
+    np.testing.assert_allclose(directions.T @ directions, np.eye(3), atol=1e-9)
+    np.testing.assert_allclose(coordinates, unit[:, columns] @ directions, atol=1e-9)
+    captured = np.square(coordinates).sum(axis=0)
+    assert captured[0] >= captured[1] >= captured[2]
+    assert captured.sum() >= 0.95 * np.square(np.linalg.svd(unit, compute_uv=False)[:3]).sum()
+
+
+def test_a_matrix_with_one_direction_has_one_coordinate(spark):
+    unit = Rows.of(small_table(spark, [(0, 0, 3), (0, 9, 4), (5, 0, 6), (5, 9, 8)], CELL_SCHEMA)).unit_cells()
+    projected = np.array(rows(project_rows(unit, strongest_directions(unit))))
+    np.testing.assert_allclose(np.abs(projected), [[0, 1, 0, 0], [5, 1, 0, 0]], atol=1e-7)
