@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The only characters outside ASCII whose lower case has an ASCII letter.
+_LOWERING_TO_ASCII = ("\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}")
+
 
 def before(text: Column, delimiter: str) -> Column:
     """What precedes the first delimiter; the whole text if there is none."""
@@ -11,7 +14,12 @@ def before(text: Column, delimiter: str) -> Column:
 
 def after(text: Column, delimiter: str) -> Column:
     """What follows the first delimiter; null if there is none."""
-    return F.when(text.contains(delimiter), F.substr(text, F.instr(text, delimiter) + len(delimiter)))
+    return skip_bytes(text, F.octet_length(before(text, delimiter)) + len(delimiter.encode()))
+
+
+def skip_bytes(text: Column, count: Column) -> Column:
+    """The text without its first bytes, which spares counting characters; null if it has too few."""
+    return F.when(count <= F.octet_length(text), F.substr(text.cast("binary"), count + 1).cast("string"))
 
 
 def null_if_empty(text: Column) -> Column:
@@ -22,11 +30,12 @@ def null_if_empty(text: Column) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of ASCII letters and digits in a text, lower-cased.
 
-    Other characters are blanked before the case is folded, because a few of them (the Kelvin
-    sign, for one) have an ASCII lower case.
+    The runs are matched rather than the gaps between them: on Java 17 a negated character class is over
+    twenty times slower when several threads use it at once.
     """
-    folded = F.lower(F.regexp_replace(text, "[^a-zA-Z0-9 ]+", " "))
-    return F.array_remove(F.split(folded, " "), "")
+    for letter in _LOWERING_TO_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{Alnum}+"), 0)
 
 
 def digest(*parts: Column | str) -> Column:

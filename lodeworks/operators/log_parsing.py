@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodeworks.functions import messages
 from lodeworks.functions.messages import DEFAULT_HOST
-from lodeworks.functions.strings import after, before
+from lodeworks.functions.strings import after, before, skip_bytes
 from lodeworks.functions.times import parse_instant, utc_date
 from lodeworks.operators.columns import with_columns_once
 
@@ -19,9 +19,12 @@ RECORD_SCHEMA = (
 )
 
 # Either separator may stand at any of the first three cuts of a line; a colon ends the stage.
-_FIELD_SEPARATOR = ", | -- "
+_COMMA = ", "
+_DASHES = " -- "
 _STAGE_SEPARATOR = ": "
 
+_LEADING_PIECES = ("level_piece", "time_piece", "client_piece")
+
 RECORDS = "records"
 QUARANTINE = "quarantine"
 EMPTY_LINE = "empty_line"
@@ -36,16 +39,18 @@ def drop_empty_lines(lines: DataFrame) -> DataFrame:
 
 def with_log_fields(lines: DataFrame) -> DataFrame:
     """Add the five fields to every line. A missing piece or an invalid time is null."""
-    pieces = F.col("pieces")
-    tail = F.get(pieces, 3)
+    cut = lines.withColumn("tail", F.col("line"))
+    for piece in _LEADING_PIECES:
+        cut = _cut_off(cut, piece)
+    level, time, client = map(F.col, _LEADING_PIECES)
     return with_columns_once(
-        lines.withColumn("pieces", F.split("line", _FIELD_SEPARATOR, 4)),
-        debug_level=F.get(pieces, 0),
-        logged_at=parse_instant(F.get(pieces, 1)),
-        download_id=F.get(pieces, 2),
-        retrieval_stage=before(tail, _STAGE_SEPARATOR),
-        rest=after(tail, _STAGE_SEPARATOR),
-    ).drop("pieces")
+        cut,
+        debug_level=level,
+        logged_at=parse_instant(time),
+        download_id=client,
+        retrieval_stage=before(F.col("tail"), _STAGE_SEPARATOR),
+        rest=after(F.col("tail"), _STAGE_SEPARATOR),
+    ).select(*lines.columns, *RECORD_FIELDS)
 
 
 def is_record() -> Column:
@@ -131,5 +136,19 @@ def with_mentioned_repo(records: DataFrame, host: str = DEFAULT_HOST) -> DataFra
     return with_columns_once(records, repo=F.when(messages.is_mention(host), key))
 
 
+def _cut_off(lines: DataFrame, piece: str) -> DataFrame:
+    """Move what precedes the first separator from ``tail``, which is null without one, to a new column.
+
+    Two literal searches take a fraction of the time of one regular expression.
+    """
+    tail, to_comma, length = F.col("tail"), F.col("to_comma"), F.octet_length(piece)
+    separator = F.when(length < F.octet_length(to_comma), len(_DASHES)).otherwise(len(_COMMA))
+    return (
+        lines.withColumn("to_comma", before(tail, _COMMA))
+        .withColumn(piece, before(to_comma, _DASHES))
+        .withColumn("tail", skip_bytes(tail, length + separator))
+    )
+
+
 def _blank_malformed(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns({name: F.when(is_record(), F.col(name)) for name in RECORD_FIELDS})

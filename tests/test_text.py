@@ -1,5 +1,7 @@
 """Tokens, word pairs and the word matrix."""
 
+import sys
+
 from lodeworks.jobs.matrices import read_matrix
 from lodeworks.operators import text
 from lodeworks.plans import corpus
@@ -22,6 +24,11 @@ def test_only_ascii_letters_and_digits_make_tokens(spark):
     ]
 
 
+def test_no_character_outside_ascii_makes_a_token(spark):
+    characters = "".join(chr(code) for code in range(128, sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    assert rows(tokenized(spark, [f"1\t{characters}"]), "tokens") == [([],)]
+
+
 def test_anchored_and_adjacent_pairs(spark):
     sentences = tokenized(spark, SENTENCES)
     shared = {"the cat": 2, "the dog": 1, "caf au": 1}
