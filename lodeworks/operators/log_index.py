@@ -20,6 +20,7 @@ INDEX_FIELDS = ("debug_level", "timestamp", "download_id", "retrieval_stage")
 
 _MANIFEST = "_index.json"
 _MOST_BUCKETS = 1024
+_STORED_ORDER = ("field_name", "bucket", "index_key")
 
 
 def check_fields(fields: Sequence[str]) -> None:
@@ -97,10 +98,10 @@ class StoredIndexes:
     def build(
         cls, records: DataFrame, fields: Sequence[str], path: str, buckets: int | None = None
     ) -> "StoredIndexes":
-        """Store one index per field, in one pass over the records.
+        """Store one index per field, all with one shuffle.
 
-        There is one bucket per core unless a number is given. The bucket of a dominant key is split
-        over as many tasks and files as its size calls for.
+        There is one bucket per core unless a number is given. Tasks get equal ranges of postings, ordered
+        last by the input partition that they came from, so even copies of one record are shared out.
         """
         spark = records.sparkSession
         fields = list(dict.fromkeys(fields))
@@ -109,8 +110,10 @@ class StoredIndexes:
         postings = (
             records.select(F.stack(F.lit(len(fields)), *named_keys).alias("field_name", "index_key"), "*")
             .withColumn("bucket", _bucket(F.col("index_key"), buckets))
-            .hint("rebalance", "field_name", "bucket")
-            .sortWithinPartitions("field_name", "bucket", "index_key")
+            .withColumn("origin", F.spark_partition_id())
+            .repartitionByRange(*_STORED_ORDER, "origin")
+            .drop("origin")
+            .sortWithinPartitions(*_STORED_ORDER)
         )
         manifest = {"fields": fields, "buckets": buckets, "schema": postings.schema.jsonValue()}
         with publishing(spark, path) as staging:

@@ -1,6 +1,6 @@
 """Kinds of log message, found from the words that stay the same from one message to the next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.functions.times import DAY
@@ -9,16 +9,35 @@ from lodeworks.sources.workspace import materialize
 
 WILDCARD = "<*>"
 
-_PAYLOAD = r"(?s)\{.*"
-_WORD_WITH_VALUE = r"(?<!\S)[^\s\d/]*+[\d/]\S*+"
+_PAYLOAD = r"(?s)\{(?:.*\}|.*)"
+_FROM_VALUE_TO_WORD_END = r"[/0123456789]\p{Graph}*+"
+_WORD_WITH_VALUE = r"(?<!\S)[^\s/]*+/\S*+"
 _PROBLEM_LEVELS = ("WARN", "ERROR", "FATAL")
 _PROBLEM_WORDS = r"(?i)fail|error"
 
 
-def message_shape(message: Column | str) -> Column:
-    """A message with its obvious values masked: numbers, paths, addresses and a payload in braces."""
-    masked = F.regexp_replace(F.regexp_replace(message, _PAYLOAD, WILDCARD), _WORD_WITH_VALUE, WILDCARD)
-    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+def message_shapes(records: DataFrame) -> DataFrame:
+    """Sum the records up by ``shape``: the message with numbers, paths and any payload in braces masked.
+
+    Every record only has its values shortened to a slash, which is cheap and leaves few distinct texts.
+    The costlier search for whole words runs on those.
+    """
+    shortened = F.regexp_replace(F.regexp_replace("rest", _PAYLOAD, "/"), _FROM_VALUE_TO_WORD_END, "/")
+    each = records.select(
+        shortened.alias("shape"),
+        F.lit(1).alias("records"),
+        F.upper(F.trim("debug_level")).isin(*_PROBLEM_LEVELS).cast("int").alias("at_problem_level"),
+        F.col("logged_at").alias("first_at"),
+        F.col("logged_at").alias("last_at"),
+        F.col("line_id").alias("example_line_id"),
+    )
+    summary = [
+        *[F.sum(name).alias(name) for name in ("records", "at_problem_level")],
+        *[F.min(name).alias(name) for name in ("first_at", "example_line_id")],
+        F.max("last_at").alias("last_at"),
+    ]
+    shape = F.trim(F.regexp_replace(F.regexp_replace("shape", _WORD_WITH_VALUE, WILDCARD), r"\s+", " "))
+    return each.groupBy("shape").agg(*summary).groupBy(shape.alias("shape")).agg(*summary)
 
 
 def message_templates(shapes: DataFrame, variants: int = 4) -> DataFrame:
@@ -59,16 +78,7 @@ def message_kinds(
     ``is_rare`` below ``rare_share`` of all records, and ``is_new`` if it first appeared in the last
     ``new_seconds`` of the log. ``kind_id`` depends on the template alone, so it holds from run to run.
     """
-    has_problem_level = F.upper(F.trim("debug_level")).isin(*_PROBLEM_LEVELS)
-    shapes = materialize(
-        records.groupBy(message_shape("rest").alias("shape")).agg(
-            F.count("*").alias("records"),
-            F.count_if(has_problem_level).alias("at_problem_level"),
-            F.min("logged_at").alias("first_at"),
-            F.max("logged_at").alias("last_at"),
-            F.min("line_id").alias("example_line_id"),
-        )
-    )
+    shapes = materialize(message_shapes(records))
     total, log_end = shapes.agg(F.sum("records"), F.max(F.unix_seconds("last_at"))).first()
     problems = F.when(F.col("shape").rlike(_PROBLEM_WORDS), F.col("records")).otherwise(F.col("at_problem_level"))
     share = F.sum("records") / F.lit(total)

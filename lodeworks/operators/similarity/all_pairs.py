@@ -19,7 +19,7 @@ def row_cosine(cells: DataFrame) -> DataFrame:
 
     Only one triangle is summed and shuffled; the other is its mirror image.
     """
-    return both_orders(upper_cosines(Rows.of(cells), diagonal=True).drop("shared"), "i", "j")
+    return both_orders(upper_cosines(Rows.of(cells), diagonal=True).drop("shared"))
 
 
 def row_column_cosine(cells: DataFrame) -> DataFrame:

@@ -124,12 +124,12 @@ def rounded_cosine() -> Column:
     return F.floor(F.col("cosine") * 10**_DECIMALS + 0.5) / 10**_DECIMALS
 
 
-def both_orders(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """Each pair and, unless it pairs a row with itself, its mirror image."""
-    a, b, mirrored = F.col(first), F.col(second), F.col("mirrored")
+def both_orders(pairs: DataFrame) -> DataFrame:
+    """Each pair ``(i, j)`` and, unless it pairs a row with itself, its mirror image."""
+    i, j, mirrored = F.col("i"), F.col("j"), F.col("mirrored")
     return (
         pairs.withColumn("mirrored", F.explode(F.array(F.lit(False), F.lit(True))))
-        .where(~mirrored | (a != b))
-        .withColumns({first: F.when(mirrored, b).otherwise(a), second: F.when(mirrored, a).otherwise(b)})
+        .where(~mirrored | (i != j))
+        .withColumns({"i": F.when(mirrored, j).otherwise(i), "j": F.when(mirrored, i).otherwise(j)})
         .drop("mirrored")
     )

@@ -18,7 +18,8 @@ from lodeworks.sources.workspace import materialize
 # Bounds are lowered by this much, which covers rounding in the square roots and in the cosines.
 SLACK = 1e-7
 
-_LEVELS_PER_DOUBLING = 16
+_GRADES_PER_DOUBLING = 8
+_LEVELS_PER_GRADE = 16
 _RARE_LEVEL = -1
 _BANDS_PER_HALVING = 2
 _FINEST_GAP = 2.0**-24
@@ -33,12 +34,10 @@ class SplitRows:
     ``profiles``
         One row per matrix row with popular cells. Rows with the same ``signature`` have the same weights
         in all popular columns; ``only_popular`` says that a row has no other cells.
-    ``rare_dots``
-        For ``i < other``, the dots over the rare columns, and the ``best`` cosine that the pair can have.
     """
 
     def __init__(self, rows: Rows, most_rare: int):
-        self.dot = dots.arithmetic_for(rows)
+        self._dot = dots.arithmetic_for(rows)
         graded = materialize(_with_level(rows.cells, most_rare))
         levels = materialize(_row_levels(graded))
         cells = materialize(balanced_join(graded, levels.select("i", "level", "tail", "reach"), ["i", "level"]))
@@ -58,19 +57,44 @@ class SplitRows:
             "i", "length", "squares", "signature", "only_popular"
         )
         rare = cells.where(is_rare).select("i", "j", "v", "squares", "reach")
-        rare_dots = dots.shared_column_dots(rare, rare, self.dot, F.col("i") < F.col("other"), ["reach"])
-        self.rare_dots = materialize(rare_dots.withColumn("best", dots.cosine(self.dot) + F.col("reach")))
-
-    def cosines(self, pairs: DataFrame) -> DataFrame:
-        """``i, j, cosine, shared`` with ``i < j`` for candidate pairs ``(i, other)`` in any order and number."""
-        pairs = materialize(
-            pairs.where(F.col("i") != F.col("other"))
-            .select(F.least("i", "other").alias("i"), F.greatest("i", "other").alias("other"))
-            .distinct()
-        )
-        popular = dots.probed_terms(pairs, Rows(self.popular, self.profiles), self.dot)
-        rare = self.rare_dots.join(pairs, ["i", "other"], "left_semi").select(*popular.columns)
-        return dots.cosines(dots.add_dots(popular.unionByName(rare), self.dot), self.dot)
+        upper = F.col("i") < F.col("other")
+        self._rare_dots = materialize(dots.shared_column_dots(rare, rare, self._dot, upper, ["reach"]))
+
+    def twins(self) -> DataFrame:
+        """``i, only_popular, first``: each row with popular cells, and the smallest with its signature."""
+        rows = self.profiles.select("i", "signature", "only_popular")
+        firsts = materialize(rows.groupBy("signature").agg(F.min("i").alias("first")))
+        return materialize(balanced_join(rows, firsts, ["signature"]).drop("signature"))
+
+    def rare_cosines(self, floor: float) -> DataFrame:
+        """The whole cosines of the pairs ``i < j`` that share a rare column and might reach the floor."""
+        promising = self._rare_dots.where(dots.cosine(self._dot) + F.col("reach") >= floor - SLACK)
+        popular = self._popular_terms(promising.where(F.col("reach") > 0).select("i", "other"))
+        terms = popular.unionByName(promising.drop("reach"))
+        return dots.cosines(dots.add_dots(terms, self._dot), self._dot)
+
+    def popular_cosines(self, pairs: DataFrame) -> DataFrame:
+        """What the popular columns add to the cosine of each of the given pairs ``(i, other)``.
+
+        For rows that share no rare column this is their cosine, and it is the same for all their twins.
+        """
+        terms = self._popular_terms(materialize(pairs.select("i", "other").distinct()))
+        return dots.cosines(dots.add_dots(terms, self._dot), self._dot)
+
+    def without_rare_pairs(self, popular_cosines: DataFrame, floor: float) -> DataFrame:
+        """Leave out the pairs that share a rare column, from popular cosines that all reach the floor."""
+        rare_pairs = self._rare_pairs((F.col("reach") > 0) & (F.col("reach") >= floor - SLACK))
+        return popular_cosines.join(rare_pairs, ["i", "j"], "left_anti")
+
+    def opposed_pairs(self) -> DataFrame:
+        """``i, j`` in both orders, for rows with popular cells whose rare columns lower their cosine."""
+        return self._rare_pairs((F.col("reach") > 0) & (self._dot.value() < 0))
+
+    def _rare_pairs(self, condition: Column) -> DataFrame:
+        return dots.both_orders(self._rare_dots.where(condition).select("i", F.col("other").alias("j")))
+
+    def _popular_terms(self, pairs: DataFrame) -> DataFrame:
+        return dots.probed_terms(pairs, Rows(self.popular, self.profiles), self._dot)
 
 
 def reachable_pairs(seekers: DataFrame, targets: DataFrame) -> DataFrame:
@@ -95,16 +119,21 @@ def reachable_pairs(seekers: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _with_level(cells: DataFrame, most_rare: int) -> DataFrame:
-    """Add each column's ``level``: a coarse logarithm of its popularity, the same for all rare columns."""
+    """Add each column's ``level``, which rises with its popularity. All rare columns share the lowest.
+
+    Columns that are about equally popular are ordered by hash: the fewer share a level, the shorter the tails.
+    """
     counted = cells.groupBy("j").count().where(F.col("count") > most_rare)
-    popular = materialize(counted.select("j", F.floor(F.log2("count") * _LEVELS_PER_DOUBLING).alias("level")))
+    grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
+    level = grade * _LEVELS_PER_GRADE + F.pmod(F.hash("j"), F.lit(_LEVELS_PER_GRADE))
+    popular = materialize(counted.select("j", level.alias("level")))
     return balanced_join(cells, popular, ["j"], "left").fillna({"level": _RARE_LEVEL})
 
 
 def _row_levels(cells: DataFrame) -> DataFrame:
     """Per row and level: the ``tail``, and totals over the row's popular cells, whose norm is ``reach``.
 
-    The windows run over a row's levels, of which there are a few hundred at most, never over its cells.
+    The windows run over a row's levels, of which there are a few thousand at most, never over its cells.
     """
     value = F.col("v").cast("double")
     # Unlike a weight, this ratio is the very same double for all positive multiples of a row.

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.operators.graphs import connected_components
-from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.joins import balanced_join, tiled_join
 from lodeworks.operators.ranking import first_per_group, top_per_group
 from lodeworks.operators.similarity.all_pairs import upper_cosines
-from lodeworks.operators.similarity.dots import Rows, both_orders, cosine, rounded_cosine
+from lodeworks.operators.similarity.dots import Rows, both_orders, rounded_cosine
 from lodeworks.operators.similarity.pruning import SLACK, SplitRows, reachable_pairs
 from lodeworks.sources.workspace import materialize
 
 PAIRS_PER_CELL = 256
 
-_PAIR = ("i", "other")
 _COLUMN_SIDE = ["j", "positive"]
 _LEADERS = 4
+_COLUMNS_TRIED = 2
 
 
 def similar_pairs(cells: DataFrame, threshold: float = 0.8, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
@@ -30,10 +30,7 @@ def similar_pairs(cells: DataFrame, threshold: float = 0.8, pairs_per_cell: int
     if not _is_crowded(cells, pairs_per_cell):
         return _reaching(upper_cosines(rows, diagonal=False), threshold)
     split = SplitRows(rows, pairs_per_cell)
-    strong = _strong_cells(split, threshold)
-    by_popular = reachable_pairs(strong, strong.drop("floor")).where(F.col("i") < F.col("other"))
-    candidates = by_popular.select(*_PAIR).unionByName(_promising_rare_pairs(split, threshold))
-    return _reaching(split.cosines(candidates), threshold)
+    return _reaching(split.rare_cosines(threshold), threshold).unionByName(_popular_pairs(split, threshold))
 
 
 def nearest_rows(cells: DataFrame, k: int = 10, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
@@ -43,9 +40,9 @@ def nearest_rows(cells: DataFrame, k: int = 10, pairs_per_cell: int = PAIRS_PER_
     """
     rows = Rows.of(cells)
     if not _is_crowded(cells, pairs_per_cell):
-        return _best(upper_cosines(rows, diagonal=False), k)
+        return _best(both_orders(upper_cosines(rows, diagonal=False)), k)
     split = SplitRows(rows, pairs_per_cell)
-    return _best(split.cosines(_neighbour_candidates(split, k)), k)
+    return _best(both_orders(split.rare_cosines(floor=0)).unionByName(_popular_neighbours(split, k)), k)
 
 
 def similarity_groups(cells: DataFrame, threshold: float = 0.8, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
@@ -81,63 +78,78 @@ def _reaching(cosines: DataFrame, threshold: float) -> DataFrame:
     return cosines.where(rounded_cosine() >= threshold).drop("shared")
 
 
-def _best(upper: DataFrame, k: int) -> DataFrame:
-    partners = both_orders(upper.where(F.col("cosine") > 0), "i", "j")
-    ranked = top_per_group(partners, ["i"], [rounded_cosine().desc(), "j"], k)
+def _best(cosines: DataFrame, k: int) -> DataFrame:
+    ranked = top_per_group(cosines.where(F.col("cosine") > 0), ["i"], [rounded_cosine().desc(), "j"], k)
     return ranked.select("i", "place", "j", "cosine", "shared")
 
 
+def _cells_of(cells: DataFrame, rows: DataFrame) -> DataFrame:
+    return materialize(balanced_join(cells, rows.select("i"), ["i"]))
+
+
 def _strong_cells(split: SplitRows, threshold: float) -> DataFrame:
     """The popular cells whose tail is long enough for the threshold."""
     return split.popular.withColumn("floor", F.lit(threshold - SLACK)).where(F.col("tail") >= F.col("floor"))
 
 
-def _promising_rare_pairs(split: SplitRows, threshold: float) -> DataFrame:
-    return split.rare_dots.where(F.col("best") >= threshold - SLACK).select(*_PAIR)
+def _pair_with_leaders(cells: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pair cells with the few chosen cells of the same column and sign."""
+    chosen = materialize(leaders.select(*_COLUMN_SIDE, F.col("i").alias("other")))
+    return balanced_join(cells.select("i", *_COLUMN_SIDE), chosen, _COLUMN_SIDE)
+
 
+def _for_twins(cosines: DataFrame, end: str, twins: DataFrame) -> DataFrame:
+    """Repeat each pair for all the given twins of the row at one ``end``."""
+    return balanced_join(cosines.withColumnRenamed(end, "first"), twins.select("first", F.col("i").alias(end)), ["first"]).drop("first")
 
-def _pair_with_few(cells: DataFrame, few: DataFrame) -> DataFrame:
-    """Pair cells with a bounded number of chosen cells of the same column and sign."""
-    chosen = materialize(few.select(*_COLUMN_SIDE, F.col("i").alias("other")))
-    return balanced_join(cells.select("i", *_COLUMN_SIDE), chosen, _COLUMN_SIDE).select(*_PAIR)
 
+def _popular_pairs(split: SplitRows, threshold: float) -> DataFrame:
+    """The similar pairs that share no rare column. One row searches on behalf of all its twins."""
+    twins = split.twins()
+    strong = _cells_of(_strong_cells(split, threshold), twins.where(F.col("i") == F.col("first")))
+    candidates = reachable_pairs(strong, strong).where(F.col("i") <= F.col("other"))
+    firsts = materialize(both_orders(_reaching(split.popular_cosines(candidates), threshold)))
+    # Only the second join can be quadratic, and it is tiled because its rows are the result itself.
+    partners = twins.select("first", F.col("i").alias("j"))
+    pairs = tiled_join(_for_twins(firsts, "i", twins).withColumnRenamed("j", "first"), partners, ["first"])
+    return split.without_rare_pairs(pairs.where(F.col("i") < F.col("j")).drop("first"), threshold)
 
-def _neighbour_candidates(split: SplitRows, k: int) -> DataFrame:
-    """A set of pairs that holds every row's ``k`` nearest.
 
-    Rows with the same signature look alike to any row that shares no rare column with them. The first
-    ``k + 1`` of them therefore stand in for the rest, however many copies or ties there are.
+def _popular_neighbours(split: SplitRows, k: int) -> DataFrame:
+    """Enough of each row's partners that share no rare column with it to hold any of its ``k`` nearest.
+
+    A row's shortlist has ``k`` partners beside itself, and all other rows rank below them by the popular
+    columns. That settles it unless rare columns hold one of them back; such a row meets all its partners.
     """
-    ranked = materialize(top_per_group(split.profiles.select("i", "signature"), ["signature"], ["i"], k + 2))
-    stand_ins = ranked.where(F.col("place") <= k + 1).drop("place")
-    targets = materialize(balanced_join(split.popular, stand_ins.select("i"), ["i"]))
-    rare = both_orders(split.rare_dots, *_PAIR).select(*_PAIR, "best", "reach", cosine(split.dot).alias("part"))
-    floors = _neighbour_floors(split, targets, rare, k)
-
-    def with_floor(table: DataFrame) -> DataFrame:
-        return balanced_join(table, floors, ["i"], "left").fillna({"floor": -SLACK})
-
-    by_popular = reachable_pairs(with_floor(split.popular), targets)
-    rare = materialize(with_floor(rare).where(F.greatest("best", "reach") >= F.col("floor")))
-    by_rare = rare.where(F.col("best") >= F.col("floor"))
-
-    # A stand-in that the rare columns hold back may lose its place to any row that it stands for.
-    crowds = ranked.where(F.col("place") > k + 1).select("signature")
-    standing_for_more = stand_ins.join(crowds, "signature").withColumnRenamed("i", "other")
-    held_back = rare.where(F.col("part") < 0).join(materialize(standing_for_more), "other")
-    members = split.profiles.select("signature", F.col("i").alias("other"))
-    by_signature = balanced_join(held_back.select("i", "signature").distinct(), members, ["signature"])
-    return by_popular.select(*_PAIR).union(by_rare.select(*_PAIR)).union(by_signature.select(*_PAIR))
-
-
-def _neighbour_floors(split: SplitRows, targets: DataFrame, rare: DataFrame, k: int) -> DataFrame:
-    """``i, floor``: a cosine that ``k`` partners are known to reach, from a few likely ones per row."""
-    leaders = top_per_group(targets, _COLUMN_SIDE, [F.desc("tail"), "i"], k + 1)
-    telling_cells = top_per_group(split.popular, ["i"], [F.abs("weight").desc(), "j"], 2)
-    best_rare = top_per_group(rare, ["i"], [F.desc("part"), "other"], k).select(*_PAIR)
-    tried = split.cosines(_pair_with_few(telling_cells, leaders).union(best_rare))
-    last = _best(tried, k).where(F.col("place") == k)
-    return materialize(last.select("i", (F.col("cosine") - SLACK).alias("floor")))
+    twins = split.twins()
+    partners = materialize(_for_twins(_shortlists(split, twins, k + 1), "i", twins))
+    held_back = materialize(partners.join(split.opposed_pairs(), ["i", "j"]).select("i").distinct())
+    if not held_back.isEmpty():
+        seekers = _cells_of(split.popular, held_back).withColumn("floor", F.lit(-SLACK))
+        everyone = split.popular_cosines(reachable_pairs(seekers, split.popular))
+        partners = partners.join(held_back, "i", "left_anti").unionByName(everyone)
+    return split.without_rare_pairs(partners.where(F.col("i") != F.col("j")), floor=0)
+
+
+def _shortlists(split: SplitRows, twins: DataFrame, length: int) -> DataFrame:
+    """For the first of all twins: the rows that rank highest by the popular columns alone.
+
+    Twins are interchangeable here, so copies and ties cost no more than a single row. Trying a few leaders
+    in a row's heaviest columns gives a floor, and the search proper looks only above it.
+    """
+    cells = _cells_of(split.popular, twins.where(F.col("i") == F.col("first")))
+    earliest_twins = materialize(top_per_group(twins, ["first"], ["i"], length))
+
+    def shortlist(pairs: DataFrame) -> DataFrame:
+        firsts = materialize(_best(split.popular_cosines(pairs), length))
+        return _best(_for_twins(firsts, "j", earliest_twins), length)
+
+    leaders = top_per_group(cells, _COLUMN_SIDE, [F.desc("tail"), "i"], length)
+    heaviest = top_per_group(cells, ["i"], [F.abs("weight").desc(), "j"], _COLUMNS_TRIED)
+    last = shortlist(_pair_with_leaders(heaviest, leaders)).where(F.col("place") == length)
+    floors = materialize(last.select("i", (F.col("cosine") - SLACK).alias("floor")))
+    seekers = balanced_join(cells, floors, ["i"], "left").fillna({"floor": -SLACK})
+    return shortlist(reachable_pairs(seekers, cells)).drop("place")
 
 
 def _spanning_links(split: SplitRows, threshold: float) -> DataFrame:
@@ -147,20 +159,21 @@ def _spanning_links(split: SplitRows, threshold: float) -> DataFrame:
     few leaders in each column, which joins up most of a crowd of near copies. Only the rows outside
     a column's largest group then have to look for partners in that column.
     """
-    plain = split.profiles.where("only_popular").select("i", "signature")
-    firsts = materialize(plain.groupBy("signature").agg(F.min("i").alias("j")))
-    copies = materialize(balanced_join(plain, firsts, ["signature"]).where(F.col("i") != F.col("j")).select("i", "j"))
-    strong = materialize(_strong_cells(split, threshold).join(copies.select("i"), "i", "left_anti"))
 
+    def popular_links(pairs: DataFrame) -> DataFrame:
+        return split.without_rare_pairs(_reaching(split.popular_cosines(pairs), threshold), threshold)
+
+    twins = split.twins()
+    is_copy = F.col("only_popular") & (F.col("i") != F.col("first"))
+    strong = _cells_of(_strong_cells(split, threshold), twins.where(~is_copy))
     leaders = top_per_group(strong, _COLUMN_SIDE, [F.xxhash64("i", "j")], _LEADERS)
-    first_tries = _pair_with_few(strong, leaders).union(_promising_rare_pairs(split, threshold))
-    known = connected_components(_reaching(split.cosines(first_tries), threshold)).withColumnRenamed("node", "i")
+    rare_links = _reaching(split.rare_cosines(threshold), threshold)
+    known = connected_components(popular_links(_pair_with_leaders(strong, leaders)).unionByName(rare_links))
 
-    placed = materialize(balanced_join(strong, known, ["i"], "left").withColumn("component", F.coalesce("component", "i")))
-    sizes = placed.groupBy("j", "component").count()
-    largest = first_per_group(sizes, ["j"], [F.desc("count"), "component"])
+    placed = balanced_join(strong, known.withColumnRenamed("node", "i"), ["i"], "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "i")))
+    largest = first_per_group(placed.groupBy("j", "component").count(), ["j"], [F.desc("count"), "component"])
     largest = materialize(largest.select("j", F.col("component").alias("largest")))
     outsiders = balanced_join(placed, largest, ["j"]).where(F.col("component") != F.col("largest"))
-    across = reachable_pairs(outsiders, placed.drop("floor")).where(F.col("component") != F.col("other_component"))
-    bridges = _reaching(split.cosines(across), threshold).select("i", "j")
-    return copies.union(known.select("i", "component")).union(bridges)
+    across = reachable_pairs(outsiders, placed).where(F.col("component") != F.col("other_component"))
+    return popular_links(across).select("i", "j").union(known).union(twins.where(is_copy).select("i", "first"))
