@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.operators.joins import balanced_join
-from lodeworks.sources.workspace import materialize
+from lodeworks.sources.workspace import LoopState, materialize
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the edges between the merged nodes. That removes a constant share of the nodes on average, on a
     long chain as on a star (Boegeholz, Brand and Todor, "In-database connected component analysis").
     """
-    merges = []
-    edges = materialize(edges.select("i", "j"))
+    merges, passes = [], LoopState()
+    edges = passes.advance(edges.select("i", "j"))
     while not merges or not edges.isEmpty():
         merged = materialize(_lowest_neighbour(edges, seed=len(merges)))
         merges.append(merged)
@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             renamed = balanced_join(edges, merged.withColumnRenamed("node", end), [end])
             edges = renamed.withColumn(end, F.col("component")).drop("component")
         between = edges.where(F.col("i") != F.col("j"))
-        edges = materialize(between.select(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).distinct())
+        edges = passes.advance(between.select(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).distinct())
     return reduce(_follow, reversed(merges))
 
 

@@ -8,7 +8,7 @@ joins here count the rows that each key will produce, and cut the busy keys into
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +56,13 @@ def tiled_join(
     return joined.drop("tile_row", "tile_column")
 
 
+def busiest_keys(sizes: DataFrame, count: int) -> tuple[list[Row], float]:
+    """The ``count`` rows with most ``work``, and the work of all rows. One shuffle serves both."""
+    total = sizes.agg(F.sum("work")).scalar()
+    busiest = sizes.orderBy(F.desc("work")).limit(count).withColumn("total", total).collect()
+    return busiest, busiest[0].total if busiest else 0
+
+
 def _measure(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, smallest_tile: int
 ) -> tuple[int, DataFrame | None]:
@@ -78,13 +85,7 @@ def _measure(
     )
     if how == "inner":
         sizes = sizes.dropna(subset=list(on))
-    busiest = (
-        sizes.orderBy(F.desc("work"))
-        .limit(cores * _TILES_PER_TASK)
-        .withColumn("total", sizes.agg(F.sum("work")).scalar())
-        .collect()
-    )
-    total = busiest[0].total if busiest else 0
+    busiest, total = busiest_keys(sizes, cores * _TILES_PER_TASK)
     tasks = max(cores, min(math.ceil(total / _ROWS_PER_TASK), _MOST_TASKS))
     tile = max(smallest_tile, total / (tasks * _TILES_PER_TASK))
     grids = [

@@ -1,10 +1,11 @@
 """Importance of the indexes of a matrix under a random walk along its cells."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodeworks.functions.vectors import weighted_sum
 from lodeworks.operators.joins import balanced_join
 from lodeworks.operators.sparse_maps import SparseMap
 from lodeworks.sources.workspace import materialize
@@ -24,26 +25,34 @@ def random_walk_rank(cells: DataFrame, iterations: int = 20, damping: float = 0.
     """
     strengths = cells.select("i", "j", F.abs(F.col("v").cast("double")).alias("strength"))
     totals = materialize(strengths.groupBy("i").agg(F.sum("strength").alias("total")))
-    edges = balanced_join(strengths, totals, ["i"]).withColumn("weight", damping * F.col("strength") / F.col("total"))
+    weight = (damping * F.col("strength") / F.col("total")).alias("weight")
+    moves = balanced_join(strengths, totals, ["i"]).select("i", "j", weight)
     nodes = cells.select(F.explode(F.array("i", "j")).alias("idx")).distinct()
-    with SparseMap(edges, "i", "j") as walk:
-        flows = _flows(walk, nodes, iterations)
-
-    masses = dict(flows.groupBy("step").agg(F.sum("flow")).collect())
-    weights = _flow_weights([masses.get(step, 0.0) for step in range(iterations + 1)]) if masses else [0.0]
-    return flows.groupBy("idx").agg(F.sum(F.col("flow") * F.lit(weights)[F.col("step")]).alias("score"))
-
-
-def _flows(walk: SparseMap, nodes: DataFrame, iterations: int) -> DataFrame:
-    """``idx, flow, step`` for all steps, written a few steps at a time to keep each plan short."""
-    tables = [materialize(nodes.select("idx", F.lit(1.0).alias("flow"), F.lit(0).alias("step")))]
-    for done in range(0, iterations, _STEPS_PER_TABLE):
-        flow, steps = tables[-1].where(F.col("step") == done), []
-        for step in range(done + 1, min(done + _STEPS_PER_TABLE, iterations) + 1):
-            flow = walk.apply(flow, ["flow"])
-            steps.append(flow.withColumn("step", F.lit(step)))
-        tables.append(materialize(reduce(DataFrame.unionByName, steps)))
-    return reduce(DataFrame.unionByName, tables)
+    tables = [materialize(nodes.withColumn("flow_0", F.lit(1.0)))]
+    stays = tables[0].selectExpr("idx AS i", "idx AS j", "0D AS weight")
+    with SparseMap(moves.unionByName(stays), "i", "j") as walk:
+        for first in range(1, iterations + 1, _STEPS_PER_TABLE):
+            steps = range(first, min(first + _STEPS_PER_TABLE, iterations + 1))
+            tables.append(materialize(_next_flows(walk, tables[-1], steps)))
+
+    names = [f"flow_{step}" for step in range(iterations + 1)]
+    flows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    masses = list(flows.agg(*map(F.sum, names)).first())
+    weights = _flow_weights(masses) if masses[0] else [0.0]
+    return flows.fillna(0.0).groupBy("idx").agg(F.sum(weighted_sum(names, weights)).alias("score"))
+
+
+def _next_flows(walk: SparseMap, earlier: DataFrame, steps: range) -> DataFrame:
+    """``idx`` and one flow per step, at one shuffle each.
+
+    Every index has a cell of weight 0 to itself, along which the finished flows are carried.
+    """
+    flows, finished = earlier.select("idx", f"flow_{steps[0] - 1}"), []
+    for step in steps:
+        pushed = F.expr(f"sum(flow_{step - 1} * weight) AS flow_{step}")
+        flows = walk.deliver(flows).groupBy("idx").agg(*finished, pushed)
+        finished.append(F.expr(f"sum(flow_{step}) FILTER (WHERE weight = 0) AS flow_{step}"))
+    return flows
 
 
 def _flow_weights(masses: list[float]) -> list[float]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodeworks.operators.similarity.dots import Rows
 from lodeworks.operators.sparse_maps import SparseMap
-from lodeworks.sources.workspace import materialize
+from lodeworks.sources.workspace import LoopState
 
 _NEGLIGIBLE_DISTANCE = 1e-13
 
@@ -25,10 +25,11 @@ def cluster_rows(
     unit = Rows.of(cells).unit_cells()
     # Rows start with the others that share their lowest-hashing column, which keeps like rows together.
     start = F.pmod(F.min(F.xxhash64(F.lit(seed), "j")), F.lit(k)).alias("cluster_no")
-    members = materialize(cells.groupBy(F.col("i").alias("idx")).agg(start))
+    passes = LoopState()
+    members = passes.advance(cells.groupBy(F.col("i").alias("idx")).agg(start))
     with SparseMap(unit, "i", "j") as to_columns, SparseMap(unit, "j", "i") as to_rows:
         for _ in range(max_iterations):
-            placed = _with_distances(_dots_with_cluster_sums(members, to_columns, to_rows, k), k)
+            placed = _with_distances(passes.advance(_dots_with_cluster_sums(members, to_columns, to_rows, k)), k)
             state = placed.agg(
                 F.avg((F.col("next_cluster") != F.col("cluster_no")).cast("double")).alias("unsettled"),
                 F.collect_set("cluster_no").alias("used"),
@@ -49,7 +50,7 @@ def _dots_with_cluster_sums(members: DataFrame, to_columns: SparseMap, to_rows:
     """Add ``dot_<c>`` to each member: its dot product with the sum of the rows of cluster ``c``."""
     names = [f"dot_{cluster}" for cluster in range(k)]
     indicators = members.selectExpr("idx", *[f"double(cluster_no = {c}) AS {name}" for c, name in enumerate(names)])
-    return materialize(to_rows.apply(to_columns.apply(indicators, names), names, beside=members))
+    return to_rows.apply(to_columns.apply(indicators), beside=members)
 
 
 def _with_distances(dots: DataFrame, k: int) -> DataFrame:

@@ -1,15 +1,15 @@
 """Repeated products of one sparse matrix with a few dense vectors that are too long to broadcast."""
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodeworks.operators.joins import SMALLEST_TILE
+from lodeworks.operators.joins import SMALLEST_TILE, busiest_keys
 from lodeworks.sources.sizing import task_count
 
 _SLICES_PER_TASK = 4
+_FEWEST_CELLS_PER_TASK = 100_000
 
 
 class SparseMap:
@@ -22,12 +22,19 @@ class SparseMap:
 
     def __init__(self, cells: DataFrame, source: str, target: str, smallest_slice: int = SMALLEST_TILE):
         edges = cells.select(F.col(source).alias("idx"), F.col(target).alias("target"), "weight")
-        tasks = task_count(cells.sparkSession)
-        self._slices = _slice_counts(edges, tasks * _SLICES_PER_TASK, smallest_slice)
-        self._keys = ["idx"]
-        if self._slices is not None:
-            edges = edges.withColumn("slice", F.pmod(F.hash("target"), self._slices))
+        cores = task_count(cells.sparkSession)
+        sizes = edges.groupBy("idx").agg(F.count("*").alias("work"))
+        busiest, total = busiest_keys(sizes, cores * _SLICES_PER_TASK)
+        per_slice = max(smallest_slice, total / (cores * _SLICES_PER_TASK))
+        counts = {row.idx: math.ceil(row.work / per_slice) for row in busiest if row.work > per_slice}
+
+        self._keys, self._slices = ["idx"], None
+        if counts:
+            lookup = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+            self._slices = F.coalesce(F.try_element_at(lookup, F.col("idx")), F.lit(1))
             self._keys.append("slice")
+            edges = edges.withColumn("slice", F.pmod(F.hash("target"), self._slices))
+        tasks = min(cores, total // _FEWEST_CELLS_PER_TASK + 1)
         self._edges = edges.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> "SparseMap":
@@ -37,34 +44,22 @@ class SparseMap:
     def __exit__(self, *error: object) -> None:
         self._edges.unpersist()
 
-    def terms(self, vectors: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """What each cell adds to its target ``idx`` in each of the vectors' ``columns``, not yet summed."""
-        values = vectors.select("idx", *columns)
-        if self._slices is not None:
-            values = values.withColumn("slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
-        scaled = [f"`{name}` * weight AS `{name}`" for name in columns]
-        return self._edges.join(values.hint("merge"), self._keys).selectExpr("target AS idx", *scaled)
-
-    def apply(self, vectors: DataFrame, columns: Sequence[str], beside: DataFrame | None = None) -> DataFrame:
-        """The product with each of the ``columns`` of ``vectors``, which has one row per ``idx``.
+    def deliver(self, vectors: DataFrame) -> DataFrame:
+        """One row per cell: its target as ``idx``, its ``weight``, and the values at its source.
 
-        The numeric columns of ``beside`` join the result by ``idx`` within the same shuffle.
+        ``vectors`` has one row per ``idx`` and one column per vector.
         """
-        terms = self.terms(vectors, columns)
+        columns = vectors.drop("idx").columns
+        if self._slices is not None:
+            vectors = vectors.withColumn("slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
+        met = self._edges.join(vectors.hint("merge"), self._keys)
+        return met.select(F.col("target").alias("idx"), "weight", *columns)
+
+    def apply(self, vectors: DataFrame, beside: DataFrame | None = None) -> DataFrame:
+        """The product with each vector. The numeric columns of ``beside`` join it within the same shuffle."""
+        scaled = [f"`{name}` * weight AS `{name}`" for name in vectors.drop("idx").columns]
+        terms = self.deliver(vectors).selectExpr("idx", *scaled)
         if beside is not None:
             terms = terms.unionByName(beside, allowMissingColumns=True)
         sums = [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in terms.columns[1:]]
         return terms.groupBy("idx").agg(*sums)
-
-
-def _slice_counts(edges: DataFrame, slices: int, smallest_slice: int) -> Column | None:
-    """The number of slices for the source in ``idx``, if any of them needs more than one.
-
-    At most ``slices`` sources can hold over one ``slices``-th of the cells, which bounds what is collected.
-    """
-    sizes = edges.groupBy("idx").agg(F.count("*").alias("size"))
-    total = sizes.agg(F.sum("size")).scalar()
-    busiest = sizes.orderBy(F.desc("size")).limit(slices).withColumn("total", total).collect()
-    needed = {row.idx: math.ceil(row.size / max(smallest_slice, row.total / slices)) for row in busiest}
-    split = [F.lit(part) for idx, count in needed.items() if count > 1 for part in (idx, count)]
-    return F.coalesce(F.try_element_at(F.create_map(*split), F.col("idx")), F.lit(1)) if split else None

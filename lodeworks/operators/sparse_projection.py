@@ -13,7 +13,7 @@ from lodeworks.functions.vectors import weighted_sum
 from lodeworks.operators.blocks import Blocks
 from lodeworks.operators.joins import balanced_join
 from lodeworks.operators.sparse_maps import SparseMap
-from lodeworks.sources.workspace import materialize
+from lodeworks.sources.workspace import LoopState, materialize
 
 _SPARE_DIRECTIONS = 9
 _NEGLIGIBLE_SHARE = 1e-12
@@ -32,11 +32,11 @@ def strongest_directions(
     basis_names = [f"basis_{at}" for at in range(width)]
     image_names = [f"image_{at}" for at in range(width)]
     basis = _starting_basis(unit_cells, basis_names, seed)
-    captured = 0.0
+    passes, captured = LoopState(), 0.0
     with SparseMap(unit_cells, "j", "i") as to_rows, SparseMap(unit_cells, "i", "j") as to_columns:
         for _ in range(max_iterations):
-            coordinates = to_rows.apply(basis.toDF("idx", *image_names), image_names)
-            both = materialize(to_columns.apply(coordinates, image_names, beside=basis))
+            coordinates = to_rows.apply(basis.toDF("idx", *image_names))
+            both = passes.advance(to_columns.apply(coordinates, beside=basis))
             gram = _gram(both, basis_names + image_names)
             strengths, best = _best_mixtures(gram[:width, :width], gram[:width, width:])
             previous, captured = captured, strengths[:count].sum()

@@ -46,7 +46,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, for results that are read repeatedly or feed the next pass of a loop."""
-    spark = table.sparkSession
-    path = scratch_path(spark, "table")
+    return _write_and_read(table, scratch_path(table.sparkSession, "table"))
+
+
+class LoopState:
+    """The state of a loop, where each pass is computed from the one before and makes it obsolete."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, table: DataFrame) -> DataFrame:
+        """Materialise the next state, then remove the one that this object wrote before it."""
+        spark = table.sparkSession
+        path = scratch_path(spark, "state")
+        stored = _write_and_read(table, path)
+        if self._path:
+            system, obsolete = resolve(spark, self._path)
+            system.delete(obsolete, True)
+        self._path = path
+        return stored
+
+
+def _write_and_read(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

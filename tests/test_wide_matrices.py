@@ -20,7 +20,7 @@ def test_a_source_cut_into_slices_reaches_each_target_once(spark):
     vector = small_table(spark, [(0, 1.0), (1, 10.0), (7, 5.0)], "idx bigint, x double")
     cells = small_table(spark, edges, "i bigint, j bigint, weight double")
     with SparseMap(cells, "i", "j", smallest_slice=5) as sparse:
-        assert rows(sparse.apply(vector, ["x"])) == [(0, 32.0)] + [(j, 2.0) for j in range(1, 50)]
+        assert rows(sparse.apply(vector)) == [(0, 32.0)] + [(j, 2.0) for j in range(1, 50)]
 
 
 @pytest.mark.parametrize("cells", [[(0, 0, 1), (0, 1, -3), (1, 2, 4), (3, 0, 5)], [(0, 1, 1), (2, 3, 1)]])
