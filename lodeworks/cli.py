@@ -1,7 +1,7 @@
 """The command line. Every command calls one job with its options as keyword arguments."""
 
-import argparse
 import sys
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from lodeworks.functions.messages import DEFAULT_HOST
-from lodeworks.jobs import catalogs, features, logs, matrices, word_pairs
-from lodeworks.operators.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS
+from lodeworks.jobs import catalogs, features, logs, matrices, queries, streams, word_pairs
+from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS
 
 _MOST_ROWS_SHOWN = 100
 
+AddCommand = Callable[..., ArgumentParser]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 on success, 1 if the job failed and 2 for bad usage."""
@@ -30,40 +32,71 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lodeworks", description="Data mining jobs on raw files.")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="lodeworks", description="Data mining jobs for Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, job: Callable, *positional: str, is_report: bool = False) -> argparse.ArgumentParser:
+    def add(name: str, job: Callable, *positional: str, is_report: bool = False) -> ArgumentParser:
         summary = job.__doc__.splitlines()[0].replace("``", "")
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(job=job, is_report=is_report)
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(job=job, is_report=is_report)
         for argument in positional:
-            subparser.add_argument(argument)
-        return subparser
+            command.add_argument(argument)
+        return command
+
+    _add_log_commands(add)
+    _add_text_commands(add)
+    _add_matrix_commands(add)
+    _add_feature_commands(add)
+    _add_table_commands(add)
+    return parser
 
-    statistics = command("log-statistics", logs.log_statistics, "log_path", is_report=True)
-    index = command("log-index", logs.index_log, "log_path", "client", is_report=True)
+
+def _add_log_commands(add: AddCommand) -> None:
+    statistics = add("log-statistics", logs.log_statistics, "log_path", is_report=True)
+    index = add("log-index", logs.index_log, "log_path", "client", is_report=True)
     index.add_argument("--index-path", help="keep the index in this new folder")
-    join = command("catalog-join", catalogs.count_catalog_matches, "log_path", "catalog_path", is_report=True)
-    catalog = command("catalog-ingest", catalogs.ingest_catalog, "catalog_path", "output")
-    for subparser in (statistics, index, join, catalog):
-        subparser.add_argument("--host", default=DEFAULT_HOST, help="the site whose repositories are crawled")
+    join = add("catalog-join", catalogs.count_catalog_matches, "log_path", "catalog_path", is_report=True)
+    ingest = add("catalog-ingest", catalogs.ingest_catalog, "catalog_path", "output")
+    for command in (statistics, index, join, ingest):
+        command.add_argument("--host", default=DEFAULT_HOST, help="the site whose repositories are crawled")
+
 
-    pairs = command("word-pairs", word_pairs.count_word_pairs, "input_path", "output")
+def _add_text_commands(add: AddCommand) -> None:
+    pairs = add("word-pairs", word_pairs.count_word_pairs, "input_path", "output")
     pairs.add_argument("--adjacent", action="store_true", help="pair each word with the next one")
 
-    square = command("matrix-square", matrices.square_matrix, "input_path", "output")
-    cosine = command("matrix-cosine", matrices.compare_rows, "input_path", "output")
+
+def _add_matrix_commands(add: AddCommand) -> None:
+    check = add("matrix-check", matrices.check_matrix, "input_path", is_report=True)
+    check.add_argument("size", type=int)
+    square = add("matrix-square", matrices.square_matrix, "input_path", "output")
+    product = add("matrix-product", matrices.multiply_matrices, "left_path", "right_path", "output")
+    cosine = add("matrix-cosine", matrices.compare_rows, "input_path", "output")
     cosine.add_argument("--with-columns", action="store_true", help="compare rows with columns")
-    for subparser in (square, cosine):
-        subparser.add_argument("--size", type=int, help="fail on an index at or above this")
+    for command in (square, product, cosine):
+        command.add_argument("--size", type=int, help="fail on an index at or above this")
 
-    ingest = command("feature-ingest", features.ingest_features, "input_path", "output")
-    cluster = command("cluster", features.cluster_features, "input_path", "output")
+
+def _add_feature_commands(add: AddCommand) -> None:
+    ingest = add("feature-ingest", features.ingest_features, "input_path", "output")
+    cluster = add("cluster", features.cluster_features, "input_path", "output")
     cluster.add_argument("--clusters", type=int, default=DEFAULT_CLUSTERS)
     cluster.add_argument("--max-iterations", type=int, default=MAX_ITERATIONS)
     cluster.add_argument("--seed", type=int, default=0)
-    for subparser in (ingest, cluster):
-        subparser.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
-    return parser
+    score = add("score", features.score_features, "model_path", "input_path", "output")
+    for command in (ingest, cluster, score):
+        command.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
+
+
+def _add_table_commands(add: AddCommand) -> None:
+    query = add("query", queries.store_query)
+    query.add_argument("name", choices=queries.ready_made_queries(), metavar="name", help="%(choices)s")
+    query.add_argument("data_dir")
+    query.add_argument("output")
+
+    follow = add("follow", streams.follow_files)
+    follow.add_argument("table", choices=streams.LIVE_TABLES)
+    follow.add_argument("inbox", help="where the text files arrive")
+    follow.add_argument("folder", help="where the table and the stream's checkpoint are kept")
+    follow.add_argument("--every", help="keep running, with a batch at an interval such as '1 minute'")

@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM, whatever the time zone or ANSI mode."""
+"""Column expressions, whose results depend on neither the session's time zone nor its ANSI mode."""

@@ -13,30 +13,49 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROUNDING = 1e-9
 
-def nearest(block: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each point: the index of its nearest position, the first on ties, and the squared distance.
 
-    Differences are squared directly. Expanding the square would be faster, but would blur exact ties.
-    """
+def squared_distances(positions: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The squared Euclidean distances, with one row per position and one column per point."""
+    return np.array([_squared_distance(block, position) for position in positions])
+
+
+def centred_dots(centre: np.ndarray, directions: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The coordinates about a centre, with one row per direction and one column per point."""
+    return directions @ (block - centre[:, None])
+
+
+def nearest(block: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each point: its nearest position, the first on ties, and its two least squared distances."""
     labels = np.zeros(block.shape[1], dtype=np.intp)
-    least = np.full(block.shape[1], np.inf)
-    gaps = np.empty(block.shape)
+    least, second_least = np.full((2, block.shape[1]), np.inf)
     for label, position in enumerate(positions):
-        np.square(np.subtract(block, position[:, None], out=gaps), out=gaps)
-        distances = gaps.sum(axis=0)
-        labels[distances < least] = label
+        distances = _squared_distance(block, position)
+        # Labels only rise, so a maximum can stand in for a masked assignment, which is far slower.
+        np.maximum(labels, label * (distances < least), out=labels)
+        np.minimum(second_least, np.maximum(least, distances), out=second_least)
         np.minimum(least, distances, out=least)
-    return labels, least
+    return labels, least, second_least
+
 
+def cluster_totals(
+    block: np.ndarray, positions: np.ndarray, previous: np.ndarray | None = None
+) -> np.ndarray:
+    """One row per position: its points, their cost, those that ``previous`` put elsewhere, their sums.
 
-def cluster_totals(block: np.ndarray, positions: np.ndarray, previous: np.ndarray | None = None) -> np.ndarray:
-    """One row per position: its points, their cost, those that ``previous`` put elsewhere, their sums."""
-    labels, distances = nearest(block, positions)
-    arrived = None if previous is None else labels != nearest(block, previous)[0]
-    return np.stack(
-        [np.bincount(labels, weights, len(positions)) for weights in (None, distances, arrived, *block)], axis=1
-    )
+    A point whose nearest position leads by more than twice the longest move cannot have been elsewhere,
+    so only the others are measured against ``previous``.
+    """
+    labels, least, second_least = nearest(block, positions)
+    arrived = np.ones(len(labels), dtype=bool)
+    if previous is not None:
+        longest_move = np.linalg.norm(positions - previous, axis=1).max()
+        arrived = np.sqrt(second_least) * (1 - _ROUNDING) <= np.sqrt(least) + 2 * longest_move
+        unsure = np.flatnonzero(arrived)
+        arrived[unsure] = nearest(block.take(unsure, axis=1), previous)[0] != labels[unsure]
+    totals = [np.bincount(labels, weights, len(positions)) for weights in (None, least, arrived, *block)]
+    return np.stack(totals, axis=1)
 
 
 def totals_for_models(models: Sequence[tuple], block: np.ndarray) -> np.ndarray:
@@ -57,37 +76,68 @@ def moments(block: np.ndarray) -> np.ndarray:
     return np.concatenate([[block.shape[1]], block[:, 0] + mean_offset, gram(offsets - mean_offset[:, None])])
 
 
+def split_moments(width: int, summary: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The count, mean and scatter matrix in a summary made by :func:`moments`."""
+    return summary[0], summary[1 : width + 1], summary[width + 1 :].reshape(width, width)
+
+
 def merge_moments(width: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The :func:`moments` of two sets together (Chan, Golub and LeVeque), which no offset can upset."""
-    count = first[0] + second[0]
-    mean, gap = first[1 : width + 1], second[1 : width + 1] - first[1 : width + 1]
-    between = np.outer(gap, gap).ravel() * (first[0] * second[0] / count)
-    return np.concatenate([[count], mean + gap * (second[0] / count), first[width + 1 :] + second[width + 1 :] + between])
+    count, mean, scatter = split_moments(width, first)
+    other_count, other_mean, other_scatter = split_moments(width, second)
+    total, gap = count + other_count, other_mean - mean
+    scatter = scatter + other_scatter + np.outer(gap, gap) * (count * other_count / total)
+    return np.concatenate([[total], mean + gap * (other_count / total), scatter.ravel()])
 
 
-def blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """The blocks in Arrow batches whose first column holds vectors, or blocks packed as bytes."""
-    for batch in batches:
-        column = batch.column(0)
-        if not pa.types.is_list(column.type):
-            yield from (np.frombuffer(packed.as_buffer()).reshape(width, -1) for packed in column)
-        elif len(column):
-            yield np.ascontiguousarray(column.flatten().to_numpy().reshape(-1, width).T)
+def per_vector(width: int, measure: Callable[[np.ndarray], np.ndarray]) -> Callable[[pa.Array], pa.Array]:
+    """Turn a function with one column of results per point into one from Arrow lists to Arrow lists."""
+
+    def measure_vectors(vectors: pa.Array) -> pa.Array:
+        results = measure(_to_block(vectors, width))
+        offsets = np.arange(0, results.size + 1, len(results), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, results.T.ravel())
+
+    return measure_vectors
 
 
 def pack(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn vectors into one row of bytes per block."""
-    return (_one_row(block) for block in blocks(batches, width))
+    return (_one_row(block) for block in _blocks(batches, width))
 
 
-def summarise(width: int, measure: Callable, merge: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def summarise(
+    width: int, measure: Callable, merge: Callable, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Measure all blocks of a task and merge the results into one row of bytes, or none without points."""
     summary = None
-    for block in blocks(batches, width):
+    for block in _blocks(batches, width):
         summary = measure(block) if summary is None else merge(summary, measure(block))
     if summary is not None:
         yield _one_row(summary)
 
 
+def _squared_distance(block: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Differences are squared and added in order. Expanding the square would blur exact ties."""
+    total, gaps = np.zeros((2, block.shape[1]))
+    for values, coordinate in zip(block, position):
+        total += np.square(np.subtract(values, coordinate, out=gaps), out=gaps)
+    return total
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """The blocks in Arrow batches whose first column holds vectors, or blocks packed as bytes."""
+    for batch in batches:
+        column = batch.column(0)
+        if not pa.types.is_list(column.type):
+            yield from (np.frombuffer(packed.as_buffer()).reshape(width, -1) for packed in column)
+        elif len(column):
+            yield _to_block(column, width)
+
+
+def _to_block(vectors: pa.Array, width: int) -> np.ndarray:
+    return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), width).T)
+
+
 def _one_row(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array([values.tobytes()], pa.binary())], ["packed"])

@@ -6,7 +6,7 @@ Every test is literal and case matters.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lodeworks.functions.strings import after, before, null_if_empty
+from lodeworks.functions.strings import after, before, contains_any, null_if_empty
 
 DEFAULT_HOST = "forge.example"
 
@@ -21,7 +21,7 @@ REPO_PATH = "repos"
 
 def has_web_address() -> Column:
     """The message holds an HTTP or HTTPS address."""
-    return F.col("rest").contains("https://") | F.col("rest").contains("http://")
+    return contains_any(F.col("rest"), "https://", "http://")
 
 
 def is_warning() -> Column:
@@ -46,7 +46,7 @@ def reports_failure() -> Column:
 
 def has_repo_word() -> Column:
     """The message has either word for a repository; wider than :func:`is_mention`."""
-    return F.col("rest").contains(REPO_WORD) | F.col("rest").contains(REPO_PATH)
+    return contains_any(F.col("rest"), REPO_PATH, REPO_WORD)
 
 
 def is_mention(host: str = DEFAULT_HOST) -> Column:
@@ -55,6 +55,16 @@ def is_mention(host: str = DEFAULT_HOST) -> Column:
     return by_address | F.col("rest").contains(REPO_WORD)
 
 
+def request_counters() -> list[Column]:
+    """The aggregates ``requests`` and ``failures`` over records."""
+    return [F.count_if(is_request()).alias("requests"), F.count_if(is_failed_request()).alias("failures")]
+
+
+def mention_counters() -> list[Column]:
+    """The aggregates ``mentions`` and ``failed`` over mentions."""
+    return [F.count("*").alias("mentions"), F.count_if(reports_failure()).alias("failed")]
+
+
 def repo_key(text: Column, host: str = DEFAULT_HOST) -> Column:
     """The ``owner/name`` that a text names, or null.
 
@@ -62,7 +72,7 @@ def repo_key(text: Column, host: str = DEFAULT_HOST) -> Column:
     the word after ``Repo``, or its first word if ``Repo`` never stands alone.
     """
     marker = f"{host}/{REPO_PATH}/"
-    path = before(F.split_part(text, F.lit(marker), F.lit(2)), "?")
+    path = before(before(after(text, marker), "?"), marker)
     from_address = F.substring_index(F.rtrim(path, F.lit("/")), "/", 2)
     padded = F.concat(F.lit(" "), text, F.lit(" "))
     from_words = before(F.coalesce(after(padded, f" {REPO_WORD} "), text), " ")

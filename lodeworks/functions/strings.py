@@ -1,5 +1,8 @@
 """Cutting text at literal delimiters, tokenising it and fingerprinting it."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,11 @@ from pyspark.sql import functions as F
 _LOWERING_TO_ASCII = ("\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}")
 
 
+def contains_any(text: Column, *parts: str) -> Column:
+    """Whether the text holds at least one of the parts."""
+    return reduce(operator.or_, map(text.contains, parts))
+
+
 def before(text: Column, delimiter: str) -> Column:
     """What precedes the first delimiter; the whole text if there is none."""
     return F.substring_index(text, delimiter, 1)

@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOURS_PER_DAY = 24
+
+# Periods in seconds.
 HOUR = 3600
-DAY = 24 * HOUR
+DAY = HOURS_PER_DAY * HOUR
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"

@@ -1,16 +1,21 @@
 """Arithmetic between an ``array<double>`` column and the vectors of a small model.
 
-Short vectors are spelt out term by term, which keeps them in generated code. Longer ones use array
-functions, so that the size of the plan does not depend on their width. Both add from left to right.
+A model of a few numbers is spelt out term by term, which keeps it in generated code. A larger one would
+outgrow what the JVM compiles, and Spark only interprets its array functions, so that goes to NumPy in
+Arrow batches.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDEST_SPELT_OUT = 16
+from lodeworks.functions import kernels
+
+_MOST_TERMS_SPELT_OUT = 48
 
 
 def is_finite(value: Column) -> Column:
@@ -18,33 +23,40 @@ def is_finite(value: Column) -> Column:
     return value.between(-sys.float_info.max, sys.float_info.max)
 
 
-def squared_distance(column: str, position: Sequence[float]) -> Column:
-    """The squared Euclidean distance from the vector in ``column`` to a fixed position."""
-    return _sum_over(column, "({x} - {a}) * ({x} - {a})", a=position)
+def squared_distances(column: str, positions: np.ndarray) -> Column:
+    """An array of the squared Euclidean distances from the vector in ``column`` to each position."""
+    if positions.size > _MOST_TERMS_SPELT_OUT:
+        return _in_numpy(column, positions.shape[1], partial(kernels.squared_distances, positions))
+    return _array_of_sums([[f"{gap} * {gap}" for gap in _gaps(column, position)] for position in positions])
 
 
-def centred_dot(column: str, centre: Sequence[float], direction: Sequence[float]) -> Column:
-    """The dot product of a fixed direction with the vector in ``column`` minus ``centre``."""
-    return _sum_over(column, "({x} - {a}) * {b}", a=centre, b=direction)
+def centred_dots(column: str, centre: np.ndarray, directions: np.ndarray) -> Column:
+    """An array of the dot products of each direction with the vector in ``column`` minus ``centre``."""
+    if directions.size > _MOST_TERMS_SPELT_OUT:
+        return _in_numpy(column, len(centre), partial(kernels.centred_dots, centre, directions))
+    gaps = _gaps(column, centre)
+    return _array_of_sums([_weighted(gaps, direction) for direction in directions])
 
 
 def weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> Column:
     """The sum of scalar columns, each times its fixed weight."""
-    return F.expr(" + ".join(f"`{name}` * {_double(weight)}" for name, weight in zip(columns, weights)))
-
-
-def _sum_over(column: str, term: str, **vectors: Sequence[float]) -> Column:
-    """Add up ``term`` over all positions; ``{x}`` stands for the column's value there."""
-    literals = {name: [_double(value) for value in vector] for name, vector in vectors.items()}
-    width = len(next(iter(literals.values())))
-    if width <= _WIDEST_SPELT_OUT:
-        terms = [
-            term.format(x=f"`{column}`[{at}]", **{name: values[at] for name, values in literals.items()})
-            for at in range(width)
-        ]
-        return F.expr(" + ".join(terms))
-    body = term.format(x="x", **{name: f"array({', '.join(values)})[p]" for name, values in literals.items()})
-    return F.expr(f"aggregate(transform(`{column}`, (x, p) -> {body}), 0D, (total, term) -> total + term)")
+    return F.expr(" + ".join(_weighted([f"`{name}`" for name in columns], weights)))
+
+
+def _in_numpy(column: str, width: int, measure: Callable[[np.ndarray], np.ndarray]) -> Column:
+    return F.arrow_udf(kernels.per_vector(width, measure), "array<double>")(column)
+
+
+def _array_of_sums(terms: Sequence[Sequence[str]]) -> Column:
+    return F.array(*[F.expr(" + ".join(row)) for row in terms])
+
+
+def _gaps(column: str, position: Sequence[float]) -> list[str]:
+    return [f"(`{column}`[{at}] - {_double(value)})" for at, value in enumerate(position)]
+
+
+def _weighted(terms: Sequence[str], weights: Sequence[float]) -> list[str]:
+    return [f"{term} * {_double(weight)}" for term, weight in zip(terms, weights)]
 
 
 def _double(value: float) -> str:

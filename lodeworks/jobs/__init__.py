@@ -1 +1 @@
-"""Batch jobs that start from raw files. ``lodeworks.cli`` puts each on the command line."""
+"""Whole jobs from paths to paths. ``lodeworks.cli`` puts each on the command line."""

@@ -4,32 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodeworks.functions.messages import DEFAULT_HOST
-from lodeworks.operators import catalog, log_parsing
+from lodeworks.operators.catalog import exports
+from lodeworks.operators.catalog.matching import join_counts
+from lodeworks.operators.logs.parsing import log_mentions
 from lodeworks.sources.stored import publish_table
 from lodeworks.sources.text import read_lines
 
-ENTRIES = "entries"
 
-
-def ingest_catalog(spark: SparkSession, catalog_path: str, output: str, host: str = DEFAULT_HOST) -> DataFrame:
+def ingest_catalog(
+    spark: SparkSession, catalog_path: str, output: str, host: str = DEFAULT_HOST
+) -> DataFrame:
     """Store a catalog as typed entries with repository keys, and return the stored entries.
 
     They go to ``sink=entries``. Lines that are no entries go to ``sink=quarantine`` with a reason.
     """
-    parsed = log_parsing.with_repo_key(catalog.parse_catalog(read_lines(spark, catalog_path)), "url", host)
-    is_entry = F.col("reason").isNull()
-    routed = parsed.withColumns(
-        {
-            "line": F.when(~is_entry, F.col("line")),
-            "sink": F.when(is_entry, ENTRIES).otherwise(log_parsing.QUARANTINE),
-        }
-    )
+    routed = exports.route_catalog_lines(read_lines(spark, catalog_path), host)
     stored = publish_table(routed, output, partition_by=["sink"])
-    return stored.where(F.col("sink") == ENTRIES).select(*catalog.ENTRY_FIELDS, "repo")
+    return stored.where(F.col("sink") == exports.ENTRIES).select(*exports.ENTRY_FIELDS, "repo")
 
 
-def count_catalog_matches(spark: SparkSession, log_path: str, catalog_path: str, host: str = DEFAULT_HOST) -> DataFrame:
+def count_catalog_matches(
+    spark: SparkSession, log_path: str, catalog_path: str, host: str = DEFAULT_HOST
+) -> DataFrame:
     """Count the matches between a log and a catalog, and those that report a failure."""
-    entries = catalog.catalog_entries(read_lines(spark, catalog_path), host)
-    mentions = log_parsing.repo_mentions(log_parsing.log_records(read_lines(spark, log_path)), host)
-    return catalog.join_counts(entries, mentions)
+    entries = exports.catalog_entries(read_lines(spark, catalog_path), host)
+    return join_counts(entries, log_mentions(read_lines(spark, log_path), host))

@@ -5,11 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodeworks.operators import features
-from lodeworks.operators.cluster_model import ClusterModel
-from lodeworks.operators.clustering import random_start_kmeans
-from lodeworks.operators.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS
-from lodeworks.operators.pca import fit_pca
+from lodeworks.operators.clustering import features
+from lodeworks.operators.clustering.fitting import random_start_kmeans
+from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS
+from lodeworks.operators.clustering.model import ClusterModel
+from lodeworks.operators.clustering.pca import fit_pca
 from lodeworks.sources.filesystem import publishing
 from lodeworks.sources.stored import publish_table
 from lodeworks.sources.text import read_feature_csv
@@ -58,6 +58,17 @@ def cluster_features(
     return ClusterMap(spark.read.parquet(f"{output}/points"), spark.read.parquet(f"{output}/centroids"))
 
 
+def score_features(
+    spark: SparkSession, model_path: str, input_path: str, output: str, multiline: bool = False
+) -> DataFrame:
+    """Store the cluster and coordinates that a saved model gives each point of a feature file."""
+    model = ClusterModel.load(spark, model_path)
+    table, names = _read_features(spark, input_path, multiline)
+    if len(names) != model.centroids.width:
+        raise ValueError(f"the model needs {model.centroids.width} features, but the input has {len(names)}")
+    return publish_table(model.score(_points(table, names)), output)
+
+
 def _read_features(spark: SparkSession, path: str, multiline: bool) -> tuple[DataFrame, list[str]]:
     """The table and the names of its features. Rows are numbered if the file has no ids."""
     table = read_feature_csv(spark, path, multiline)

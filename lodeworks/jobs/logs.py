@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodeworks.functions.aggregates import sum_or_zero
 from lodeworks.functions.messages import DEFAULT_HOST
-from lodeworks.operators import log_parsing
-from lodeworks.operators.log_index import StoredIndexes, record_digest
-from lodeworks.operators.log_statistics import log_report
+from lodeworks.operators.logs import parsing
+from lodeworks.operators.logs.index import StoredIndexes, record_digest
+from lodeworks.operators.logs.statistics import log_report
 from lodeworks.sources.text import read_lines
 from lodeworks.sources.workspace import materialize, scratch_path
 
 
 def log_statistics(spark: SparkSession, log_path: str, host: str = DEFAULT_HOST) -> DataFrame:
     """Count lines and warnings, and find the busiest client, hours and repository of a log."""
-    return log_report(log_parsing.parse_logs(read_lines(spark, log_path)), host)
+    return log_report(parsing.parse_logs(read_lines(spark, log_path)), host)
 
 
 def index_log(
@@ -23,20 +24,20 @@ def index_log(
 
     The two counts must agree, which checks the index. The index is kept if it is given a path.
     """
-    mentions = log_parsing.repo_mentions(log_parsing.log_records(read_lines(spark, log_path)), host)
+    mentions = parsing.log_mentions(read_lines(spark, log_path), host)
     index = StoredIndexes.build(mentions, ["download_id"], index_path or scratch_path(spark, "index"))
-    indexed = index.lookup("download_id", client)
     from_index = (
-        indexed.groupBy(record_digest(), "repo")
+        index.lookup("download_id", client)
+        .groupBy(record_digest(), "repo")
         .agg(F.count("*").alias("copies"))
         .agg(
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("indexed_records"),
+            sum_or_zero("copies").alias("indexed_records"),
             F.count("*").alias("distinct_records"),
             F.count_distinct("repo").alias("repos_by_index"),
         )
     )
     scanned = materialize(
-        mentions.dropna(subset=["repo"])
+        parsing.keyed(mentions)
         .groupBy("repo")
         .agg(F.count("*").alias("n"), F.bool_or(F.col("download_id") == client).alias("by_client"))
     )

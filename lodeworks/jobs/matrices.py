@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodeworks.operators import matrix, similarity
+from lodeworks.operators import similarity
+from lodeworks.operators.matrices import algebra, triples
 from lodeworks.sources.filesystem import require_vacant
 from lodeworks.sources.text import read_lines, write_matrix
 from lodeworks.sources.workspace import materialize
@@ -10,13 +11,27 @@ from lodeworks.sources.workspace import materialize
 
 def read_matrix(spark: SparkSession, path: str, size: int | None = None) -> DataFrame:
     """The cells in text files, parsed once. If a ``size`` is given, an index beyond it is an error."""
-    return materialize(matrix.matrix_cells(read_lines(spark, path), size))
+    return materialize(triples.matrix_cells(read_lines(spark, path), size))
+
+
+def check_matrix(spark: SparkSession, input_path: str, size: int) -> DataFrame:
+    """Count a matrix's bad lines, conflicting values and cells beyond a size, before a costly run."""
+    return triples.validate_matrix(read_lines(spark, input_path), size)
 
 
 def square_matrix(spark: SparkSession, input_path: str, output: str, size: int | None = None) -> None:
     """Multiply a matrix by itself, and write the result in the form of the input."""
     require_vacant(spark, output)
-    write_matrix(matrix.matrix_square(read_matrix(spark, input_path, size)), output)
+    write_matrix(algebra.matrix_square(read_matrix(spark, input_path, size)), output)
+
+
+def multiply_matrices(
+    spark: SparkSession, left_path: str, right_path: str, output: str, size: int | None = None
+) -> None:
+    """Multiply two matrices, and write the result in the form of the inputs."""
+    require_vacant(spark, output)
+    left, right = read_matrix(spark, left_path, size), read_matrix(spark, right_path, size)
+    write_matrix(algebra.multiply(left, right), output)
 
 
 def compare_rows(

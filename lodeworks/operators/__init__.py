@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames or to small fitted models."""
+"""Transformations from DataFrames to DataFrames or to small fitted models.
+
+``logs``, ``catalog``, ``text``, ``matrices``, ``similarity`` and ``clustering`` each serve one kind of data.
+The other modules are the joins, rankings, graph walks and sketches that they share.
+"""

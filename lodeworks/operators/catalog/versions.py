@@ -1,12 +1,22 @@
-"""A stored catalog that daily exports keep current."""
+"""The newest version of each repository, and a stored catalog that daily exports keep current."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodeworks.operators.catalog import ENTRY_FIELDS, ENTRY_SCHEMA, newest_versions, parse_catalog, valid_catalog
+from lodeworks.operators.catalog.exports import ENTRY_FIELDS, ENTRY_SCHEMA, parse_catalog, valid_catalog
+from lodeworks.operators.ranking import first_per_group
 from lodeworks.sources.stored import MergedTable
 
 
+def newest_versions(entries: DataFrame, *then_by: str) -> DataFrame:
+    """One entry per id: the latest ``updated_at``, then the greatest ``then_by``, then line.
+
+    The order is total, so the winner does not depend on how or how often the entries were merged.
+    """
+    order = [F.desc_nulls_last(name) for name in ("updated_at", *then_by, "line")]
+    return first_per_group(entries, ["id"], order)
+
+
 class CurrentCatalog:
     """The newest version of every repository id.
 
@@ -16,7 +26,7 @@ class CurrentCatalog:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{ENTRY_SCHEMA}, file_date date, line string"
-        self._table = MergedTable(spark, path, schema, lambda versions: newest_versions(versions, "file_date"))
+        self._table = MergedTable(spark, path, schema, lambda rows: newest_versions(rows, "file_date"))
 
     def merge(self, lines: DataFrame) -> None:
         """Merge raw catalog lines. Without a ``file_date`` they count as delivered before all others."""

@@ -1,6 +1,6 @@
 """A set of centroids, and what can be said about points by their distance to it.
 
-Centroids are small and are written into the plan as constants, so scoring needs no join and no shuffle.
+Centroids are small and travel with the plan, so scoring needs no join and no shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodeworks.functions.vectors import squared_distance
+from lodeworks.functions.vectors import squared_distances
 from lodeworks.sources.tables import small_table
 
 MOST_CENTROIDS = 10_000
@@ -58,39 +58,35 @@ def centroid_sets(table: DataFrame, set_column: str) -> dict[str, Centroids]:
     rows = sorted(table.select(set_column, "cluster_no", "features").take(MOST_CENTROIDS + 1))
     if len(rows) > MOST_CENTROIDS:
         raise ValueError(f"cannot hold more than {MOST_CENTROIDS} centroids")
-    sets = {name: list(members) for name, members in groupby(rows, key=lambda row: row[0])}
-    return {
-        name: Centroids(tuple(row.cluster_no for row in members), np.array([row.features for row in members]))
-        for name, members in sets.items()
-    }
+    sets = {}
+    for name, members in groupby(rows, key=lambda row: row[0]):
+        _, numbers, positions = zip(*members)
+        sets[name] = Centroids(numbers, np.array(positions))
+    return sets
 
 
 def centroid_distances(points: DataFrame, centroids: Centroids) -> DataFrame:
     """One row per point and centroid, with its ``cluster_no`` and their ``sq_dist``."""
-    pairs = [
-        F.struct(F.lit(number).cast("bigint").alias("cluster_no"), distance.alias("sq_dist"))
-        for number, distance in zip(centroids.numbers, _distances(centroids))
-    ]
-    return points.select("*", F.inline(F.array(*pairs)))
+    to_each = F.posexplode(squared_distances("features", centroids.positions)).alias("at", "sq_dist")
+    return points.select("*", to_each).withColumn("cluster_no", _numbers(centroids)[F.col("at")]).drop("at")
 
 
 def assign_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Add each point's nearest ``cluster_no``, the lowest on ties, and its ``sq_dist`` to it."""
     least = F.array_min("distances")
-    place = F.array_position("distances", least).cast("int")
-    number = F.element_at(F.lit(list(centroids.numbers)).cast("array<bigint>"), place)
-    measured = points.withColumn("distances", F.array(*_distances(centroids)))
+    number = F.element_at(_numbers(centroids), F.array_position("distances", least).cast("int"))
+    measured = points.withColumn("distances", squared_distances("features", centroids.positions))
     return measured.withColumns({"cluster_no": number, "sq_dist": least}).drop("distances")
 
 
 def distance_to_own(centroids: Centroids) -> Column:
     """The squared distance from a point to the centroid that its ``cluster_no`` names."""
-    return by_cluster(centroids.numbers, _distances(centroids))
+    return of_own_cluster(centroids, squared_distances("features", centroids.positions))
 
 
-def by_cluster(numbers: Sequence[int], values: Sequence[Column]) -> Column:
-    """The one of ``values`` that belongs to a row's ``cluster_no``."""
-    return F.coalesce(*[F.when(F.col("cluster_no") == number, value) for number, value in zip(numbers, values)])
+def of_own_cluster(centroids: Centroids, values: Column) -> Column:
+    """From an array with one value per centroid, the value for a row's ``cluster_no``."""
+    return F.element_at(values, F.array_position(_numbers(centroids), F.col("cluster_no")).cast("int"))
 
 
 def cluster_costs(assigned: DataFrame, centroids: Centroids) -> DataFrame:
@@ -106,10 +102,11 @@ def update_centroids(assigned: DataFrame, centroids: Centroids) -> DataFrame:
     return (
         centroids.to_table(assigned.sparkSession)
         .join(means, "cluster_no", "left")
-        .select("cluster_no", F.coalesce("points", F.lit(0)).alias("points"), F.coalesce("mean", "features").alias("features"))
+        .fillna({"points": 0})
+        .select("cluster_no", "points", F.coalesce("mean", "features").alias("features"))
         .withColumn("shift", F.sqrt(distance_to_own(centroids)))
     )
 
 
-def _distances(centroids: Centroids) -> list[Column]:
-    return [squared_distance("features", position) for position in centroids.positions]
+def _numbers(centroids: Centroids) -> Column:
+    return F.lit(list(centroids.numbers)).cast("array<bigint>")

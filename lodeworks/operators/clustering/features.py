@@ -30,9 +30,11 @@ def assemble_features(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def vector_points(table: DataFrame, column: str, width: int) -> DataFrame:
     """Turn an array column into ``features``, keeping the rows that have ``width`` finite values."""
-    vectors = table.withColumn(column, F.col(column).cast("array<double>")).withColumnRenamed(column, "features")
+    renamed = table.withColumnRenamed(column, "features")
+    vectors = renamed.withColumn("features", F.col("features").cast("array<double>"))
     # NaN sorts above every number, so the extremes show any value that is not finite.
     extremes_finite = is_finite(F.array_min("features")) & is_finite(F.array_max("features"))
+    # A search for an absent value gives null instead of false exactly if the array holds a null.
     has_no_null = F.array_contains("features", float("inf")).isNotNull()
     return vectors.where((F.size("features") == width) & extremes_finite & has_no_null)
 

@@ -4,18 +4,21 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lodeworks.operators import seeding
-from lodeworks.operators.blocks import Blocks, cached_blocks
-from lodeworks.operators.centroids import Centroids, assign_clusters, distance_to_own
-from lodeworks.operators.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS, Fit, kmeans, lloyd
+from lodeworks.operators.clustering import seeding
+from lodeworks.operators.clustering.blocks import Blocks, cached_blocks
+from lodeworks.operators.clustering.centroids import Centroids, assign_clusters, distance_to_own
+from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS, Fit, kmeans, lloyd
 
 _SEEDING_POINTS_PER_CLUSTER = 200
 
 
 def random_start_kmeans(
-    points: DataFrame, id_column: str, k: int = DEFAULT_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = 0
+    points: DataFrame,
+    id_column: str,
+    k: int = DEFAULT_CLUSTERS,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = 0,
 ) -> Fit:
     """Lloyd's k-means from ``k`` points drawn uniformly. Fewer than ``k`` points are an error."""
     if k < 1:
@@ -36,13 +39,14 @@ def cluster_points(
     """
     sample = seeding.sample_block(points, id_column, k * _SEEDING_POINTS_PER_CLUSTER, seed)
     if sample is None:
-        return points.withColumns({"cluster_no": F.lit(None).cast("bigint"), "sq_dist": F.lit(None).cast("double")})
+        return points.selectExpr("*", "bigint(NULL) AS cluster_no", "double(NULL) AS sq_dist")
 
     def is_settled(fit: Fit) -> bool:
         return len(fit.history) > 1 and fit.history[-1].reassigned <= unsettled_share * sum(fit.sizes)
 
-    with cached_blocks(points, len(sample)) as blocks:
-        [fit] = _fit_without_gaps(points, blocks, [seeding.spread_start(points, sample, k, seed)], is_settled)
+    start = seeding.spread_start(points, sample, k, seed)
+    with cached_blocks(points, start.width) as blocks:
+        [fit] = _fit_without_gaps(points, blocks, [start], is_settled)
     # The last iteration counted the unsettled points of the assignment before it, so that one is returned.
     return assign_clusters(points, fit.before_previous).withColumn("sq_dist", distance_to_own(fit.previous))
 
@@ -53,8 +57,8 @@ def fit_each_k(
     """One fit per number of clusters that the distinct points allow, all in shared passes.
 
     In each, ``previous`` has the ``sizes`` and ``costs`` given, no empty cluster, and every centroid within
-    ``tolerance`` of its mean. A fit that costs more than a smaller one starts again from that one's centroids,
-    so the costs never rise.
+    ``tolerance`` of its mean. A fit that costs more than a smaller one starts again from the centroids of
+    that one, so the costs never rise.
     """
     sample = seeding.sample_block(points, id_column, max(counts) * _SEEDING_POINTS_PER_CLUSTER, seed)
     if sample is None:
@@ -75,7 +79,12 @@ def fit_each_k(
 
 
 def quick_kmeans(
-    points: DataFrame, id_column: str, start: Centroids, sample_size: int = 4096, seed: int = 0, tolerance: float = 0.001
+    points: DataFrame,
+    id_column: str,
+    start: Centroids,
+    sample_size: int = 4096,
+    seed: int = 0,
+    tolerance: float = 0.001,
 ) -> Centroids:
     """Centroids nearly as good as a full fit's, in a few passes.
 
@@ -91,7 +100,8 @@ def quick_kmeans(
         return np.dot(fit.sizes, shifts) <= tolerance * sum(fit.costs)
 
     warm_start = Fit(seeding.fit_sample(sample, start, MAX_ITERATIONS).centroids)
-    return lloyd(Blocks(points.select("features"), start.width), [warm_start], is_done=has_levelled_off)[0].centroids
+    [fit] = lloyd(Blocks(points.select("features"), start.width), [warm_start], is_done=has_levelled_off)
+    return fit.centroids
 
 
 def _fit_without_gaps(
@@ -102,9 +112,10 @@ def _fit_without_gaps(
     def is_done(fit: Fit) -> bool:
         return 0 in fit.sizes or is_settled(fit)
 
-    fits = lloyd(blocks, [Fit(start) for start in starts], is_done=is_done)
-    for at in range(len(fits)):
-        while 0 in fits[at].sizes:
-            kept = fits[at].centroids.positions[np.array(fits[at].sizes) > 0]
-            [fits[at]] = lloyd(blocks, [Fit(seeding.topped_up(points, kept, len(fits[at].sizes)))], is_done=is_done)
-    return fits
+    def fill_gaps(fit: Fit) -> Fit:
+        while 0 in fit.sizes:
+            kept = fit.centroids.positions[np.array(fit.sizes) > 0]
+            [fit] = lloyd(blocks, [Fit(seeding.topped_up(points, kept, len(fit.sizes)))], is_done=is_done)
+        return fit
+
+    return [fill_gaps(fit) for fit in lloyd(blocks, [Fit(start) for start in starts], is_done=is_done)]

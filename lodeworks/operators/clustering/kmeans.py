@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lodeworks.functions import kernels
-from lodeworks.operators.blocks import Blocks, cached_blocks
-from lodeworks.operators.centroids import Centroids
+from lodeworks.operators.clustering.blocks import Blocks, cached_blocks
+from lodeworks.operators.clustering.centroids import Centroids
 from lodeworks.sources.filesystem import last_number, read_document, write_document
 
 DEFAULT_CLUSTERS = 5
@@ -78,14 +78,15 @@ class Fit:
     def advanced(self, totals: np.ndarray) -> "Fit":
         """The fit after an iteration with the given cluster totals. An empty cluster stays where it is."""
         sizes, costs, arrived = totals[:, :3].T
-        means = np.divide(totals[:, 3:], sizes[:, None], out=self.centroids.positions.copy(), where=sizes[:, None] > 0)
+        positions, has_points = self.centroids.positions.copy(), sizes > 0
+        positions[has_points] = totals[has_points, 3:] / sizes[has_points, None]
         return Fit(
-            self.centroids.moved_to(means),
-            self.centroids,
-            tuple(map(int, sizes)),
-            tuple(map(float, costs)),
-            (*self.history, Iteration(float(costs.sum()), int(arrived.sum()))),
-            self.previous,
+            centroids=self.centroids.moved_to(positions),
+            previous=self.centroids,
+            sizes=tuple(map(int, sizes)),
+            costs=tuple(map(float, costs)),
+            history=(*self.history, Iteration(float(costs.sum()), int(arrived.sum()))),
+            before_previous=self.previous,
         )
 
 
@@ -122,7 +123,9 @@ def kmeans(points: DataFrame, start: Centroids, max_iterations: int = MAX_ITERAT
         return lloyd(blocks, [Fit(start)], max_iterations)[0]
 
 
-def resumable_kmeans(points: DataFrame, start: Centroids, folder: str, max_iterations: int = MAX_ITERATIONS) -> Fit:
+def resumable_kmeans(
+    points: DataFrame, start: Centroids, folder: str, max_iterations: int = MAX_ITERATIONS
+) -> Fit:
     """Like :func:`kmeans`, but store the fit after every iteration and go on from the last one stored."""
     spark = points.sparkSession
 

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodeworks.operators.centroids import Centroids, assign_clusters
-from lodeworks.operators.pca import PcaModel, pca_project
+from lodeworks.operators.clustering.centroids import Centroids, assign_clusters
+from lodeworks.operators.clustering.pca import PcaModel, pca_project
 from lodeworks.sources.filesystem import read_document, write_document
 
 
@@ -24,7 +24,8 @@ class ClusterModel:
     def load(cls, spark: SparkSession, path: str) -> "ClusterModel":
         """Read a saved model."""
         document = read_document(spark, path)
-        return cls(Centroids.from_document(document["centroids"]), PcaModel.from_document(document["projection"]))
+        centroids = Centroids.from_document(document["centroids"])
+        return cls(centroids, PcaModel.from_document(document["projection"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new file."""
@@ -33,7 +34,8 @@ class ClusterModel:
 
     def score(self, points: DataFrame) -> DataFrame:
         """Replace each point's ``features`` by its ``cluster_no``, its ``sq_dist`` and its coordinates."""
-        return pca_project(assign_clusters(points, self.centroids), self.projection).drop("features", "residual")
+        assigned = assign_clusters(points, self.centroids)
+        return pca_project(assigned, self.projection).drop("features", "residual")
 
     def placed_centroids(self, spark: SparkSession) -> DataFrame:
         """The centroids with their coordinates, in the same system as the points'."""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.functions import kernels
-from lodeworks.functions.vectors import centred_dot, squared_distance
-from lodeworks.operators.blocks import Blocks
-from lodeworks.operators.centroids import Centroids
+from lodeworks.functions.vectors import centred_dots, squared_distances
+from lodeworks.operators.clustering.blocks import Blocks
+from lodeworks.operators.clustering.centroids import Centroids
 
 DEFAULT_COMPONENTS = 3
 
@@ -19,7 +19,7 @@ _EQUAL_WEIGHTS = 1e-12
 
 @dataclass(frozen=True, eq=False)
 class PcaModel:
-    """The ``mean`` of the fitted points, one row of ``components`` per direction, and their ``variances``."""
+    """The ``mean`` of the points, one row of ``components`` per direction, and their ``variances``."""
 
     mean: np.ndarray
     components: np.ndarray
@@ -27,21 +27,22 @@ class PcaModel:
     total_variance: float
 
     @classmethod
-    def from_moments(cls, moments: np.ndarray | None, width: int, count: int) -> "PcaModel | None":
+    def from_moments(cls, moments: np.ndarray, width: int, count: int) -> "PcaModel | None":
         """The model for the moments of a set of points; None for fewer than two points.
 
         Each component is signed so that its largest weight, the first on ties, is positive. Components
         beyond the number of features are 0.
         """
-        if moments is None or moments[0] < 2:
+        points, mean, scatter = kernels.split_moments(width, moments)
+        if points < 2:
             return None
-        covariance = moments[width + 1 :].reshape(width, width) / (moments[0] - 1)
+        covariance = scatter / (points - 1)
         values, vectors = np.linalg.eigh(covariance)
         components, variances = np.zeros((count, width)), np.zeros(count)
         for at, (value, vector) in enumerate(zip(values[::-1][:count], vectors.T[::-1])):
             leading = np.argmax(np.abs(vector) >= np.abs(vector).max() - _EQUAL_WEIGHTS)
             components[at], variances[at] = vector * np.sign(vector[leading]), max(value, 0.0)
-        return cls(moments[1 : width + 1], components, variances, float(np.trace(covariance)))
+        return cls(mean, components, variances, float(np.trace(covariance)))
 
     @classmethod
     def from_document(cls, document: dict) -> "PcaModel":
@@ -69,8 +70,9 @@ def fit_pca(points: DataFrame, width: int, count: int = DEFAULT_COMPONENTS) -> P
 
     Only the covariance matrix is collected, so this suits up to some thousands of features.
     """
-    moments = Blocks(points.select("features"), width).summarise(kernels.moments, partial(kernels.merge_moments, width))
-    return PcaModel.from_moments(moments, width, count)
+    blocks = Blocks(points.select("features"), width)
+    moments = blocks.summarise(kernels.moments, partial(kernels.merge_moments, width))
+    return None if moments is None else PcaModel.from_moments(moments, width, count)
 
 
 def fit_centroid_pca(centroids: Centroids, count: int = DEFAULT_COMPONENTS) -> PcaModel | None:
@@ -87,8 +89,11 @@ def pca_project(points: DataFrame, model: PcaModel | None) -> DataFrame:
         unknown = F.lit(None).cast("double")
         return points.withColumns({name: unknown for name in (*coordinate_names(), "residual")}).limit(0)
     names = coordinate_names(len(model.components))
-    projected = points.withColumns(
-        {name: centred_dot("features", model.mean, component) for name, component in zip(names, model.components)}
+    from_mean = squared_distances("features", np.array([model.mean]))[0]
+    lost = from_mean - sum(F.col(name) * F.col(name) for name in names)
+    return (
+        points.withColumn("coordinates", centred_dots("features", model.mean, model.components))
+        .withColumns({name: F.col("coordinates")[at] for at, name in enumerate(names)})
+        .withColumn("residual", F.greatest(lost, F.lit(0.0)))
+        .drop("coordinates")
     )
-    lost = squared_distance("features", model.mean) - sum(F.col(name) * F.col(name) for name in names)
-    return projected.withColumn("residual", F.greatest(lost, F.lit(0.0)))

@@ -1,10 +1,11 @@
 """How good a clustering is. Each report takes points with a ``cluster_no`` and a ``sq_dist``."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lodeworks.functions.vectors import squared_distance
-from lodeworks.operators.centroids import Centroids, by_cluster
+from lodeworks.functions.vectors import squared_distances
+from lodeworks.operators.clustering.centroids import Centroids, of_own_cluster
 from lodeworks.operators.ranking import first_per_group, top_per_group
 from lodeworks.sources.workspace import materialize
 
@@ -18,33 +19,24 @@ def silhouettes(assigned: DataFrame, centroids: Centroids) -> DataFrame:
     the cluster's variance. Two passes therefore replace the comparison of all pairs of points.
     """
     features = [F.col("features")[at] for at in range(centroids.width)]
-    clusters = (
-        assigned.groupBy("cluster_no")
-        .agg(
-            F.count("*").alias("size"),
-            F.array(*map(F.avg, features)).alias("mean"),
-            F.array(*map(F.var_pop, features)).alias("variances"),
-        )
-        .collect()
+    moments = assigned.groupBy("cluster_no").agg(
+        F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.var_pop, features))
     )
-    score = F.lit(0.0)
+    clusters, score = sorted(moments.collect()), F.lit(0.0)
     if len(clusters) > 1:
-        numbers = [row.cluster_no for row in clusters]
-        to_all = [squared_distance("features", row.mean) + sum(row.variances) for row in clusters]
-        # A point's distance to itself is among those to its own cluster, and is not averaged over.
-        to_own = [F.try_divide(mean * row.size, F.lit(row.size - 1)) for mean, row in zip(to_all, clusters)]
-        to_others = [F.when(F.col("cluster_no") != number, mean) for number, mean in zip(numbers, to_all)]
-        assigned = assigned.withColumns({"own": by_cluster(numbers, to_own), "other": F.least(*to_others)})
+        assigned = _with_mean_distances(assigned, clusters)
         score = F.coalesce(F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other")), score)
     return assigned.groupBy("cluster_no").agg(F.count("*").alias("points"), F.avg(score).alias("silhouette"))
 
 
 def label_agreement(assigned: DataFrame) -> DataFrame:
-    """Points per cluster and ``label``, their ``share`` of the cluster, and which label has the ``majority``."""
-    counts = materialize(assigned.dropna(subset=["label"]).groupBy("cluster_no", "label").agg(F.count("*").alias("points")))
+    """Points per cluster and ``label``, their ``share`` of the cluster, and who has the ``majority``."""
+    labelled = assigned.dropna(subset=["label"])
+    counts = materialize(labelled.groupBy("cluster_no", "label").agg(F.count("*").alias("points")))
     totals = counts.groupBy("cluster_no").agg(F.sum("points").alias("labelled"))
     leaders = first_per_group(counts, ["cluster_no"], [F.desc("points"), "label"])
-    one_row_per_cluster = totals.join(leaders.select("cluster_no", F.col("label").alias("leader")), "cluster_no")
+    leaders = leaders.select("cluster_no", F.col("label").alias("leader"))
+    one_row_per_cluster = totals.join(leaders, "cluster_no")
     return counts.join(F.broadcast(one_row_per_cluster), "cluster_no").select(
         *counts.columns,
         (F.col("points") / F.col("labelled")).alias("share"),
@@ -62,8 +54,21 @@ def outliers(assigned: DataFrame, id_column: str, k: int = 20) -> DataFrame:
 def radii(assigned: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Each cluster's size and three quantiles of its squared distances, within ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("sq_dist", list(_RADII.values()), accuracy).alias("quantiles")
-    return (
-        assigned.groupBy("cluster_no")
-        .agg(F.count("*").alias("points"), quantiles)
-        .select("cluster_no", "points", *[F.col("quantiles")[at].alias(name) for at, name in enumerate(_RADII)])
+    named = [F.col("quantiles")[at].alias(name) for at, name in enumerate(_RADII)]
+    clusters = assigned.groupBy("cluster_no").agg(F.count("*").alias("points"), quantiles)
+    return clusters.select("cluster_no", "points", *named)
+
+
+def _with_mean_distances(assigned: DataFrame, clusters: list[Row]) -> DataFrame:
+    """Add each point's mean distance within its ``own`` cluster, and that to the nearest ``other``.
+
+    A point is not compared with itself, so ``own`` is null for one that is alone.
+    """
+    numbers, sizes, positions, variances = zip(*clusters)
+    means = Centroids(numbers, np.array(positions))
+    to_all = [F.col("to_means")[at] + sum(variance) for at, variance in enumerate(variances)]
+    as_member = [F.try_divide(mean * size, F.lit(size - 1)) for mean, size in zip(to_all, sizes)]
+    as_stranger = [F.when(F.col("cluster_no") != number, mean) for number, mean in zip(numbers, to_all)]
+    return assigned.withColumn("to_means", squared_distances("features", means.positions)).withColumns(
+        {"own": of_own_cluster(means, F.array(*as_member)), "other": F.least(*as_stranger)}
     )

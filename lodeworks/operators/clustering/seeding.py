@@ -5,23 +5,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.functions import kernels
-from lodeworks.operators.centroids import Centroids, assign_clusters
-from lodeworks.operators.kmeans import DEFAULT_CLUSTERS, Fit
+from lodeworks.operators.clustering.centroids import Centroids, assign_clusters
+from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, Fit
 
 _ATTEMPTS = 4
 _TRIAL_ITERATIONS = 15
 _HASH_RANGE = 2**64
 
 
-def sample_centroids(points: DataFrame, id_column: str, k: int = DEFAULT_CLUSTERS, seed: int = 0) -> DataFrame:
+def sample_centroids(
+    points: DataFrame, id_column: str, k: int = DEFAULT_CLUSTERS, seed: int = 0
+) -> DataFrame:
     """``cluster_no``, id and ``features`` of ``k`` points drawn uniformly without replacement.
 
     The draw is the ``k`` points whose unique ids hash lowest, so each task hands on only ``k``.
     """
-    drawn = points.select(_lot(id_column, seed).alias("lot"), id_column, "features").orderBy("lot", id_column).limit(k)
-    in_order = drawn.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("drawn"))
-    return in_order.select(F.posexplode("drawn")).select(
-        F.col("pos").cast("bigint").alias("cluster_no"), F.col("col")[id_column].alias(id_column), "col.features"
+    return (
+        points.select(_lot(id_column, seed).alias("lot"), id_column, "features")
+        .orderBy("lot", id_column)
+        .limit(k)
+        .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("drawn"))
+        .select(F.posexplode("drawn").alias("at", "point"))
+        .select(F.col("at").cast("bigint").alias("cluster_no"), "point.*")
+        .drop("lot")
     )
 
 
@@ -68,7 +74,8 @@ def topped_up(points: DataFrame, positions: np.ndarray, k: int) -> Centroids:
     """Add the point farthest from all positions until there are ``k``, or every point lies on one."""
     centroids = Centroids.numbered(positions)
     while len(centroids.numbers) < k:
-        farthest = assign_clusters(points.select("features"), centroids).orderBy(F.desc("sq_dist"), "features").first()
+        assigned = assign_clusters(points.select("features"), centroids)
+        farthest = assigned.orderBy(F.desc("sq_dist"), "features").first()
         if farthest.sq_dist == 0:
             break
         centroids = Centroids.numbered([*centroids.positions, farthest.features])
@@ -76,9 +83,10 @@ def topped_up(points: DataFrame, positions: np.ndarray, k: int) -> Centroids:
 
 
 def _kmeans_plus_plus(sample: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
+    """Draw each further point with a chance proportional to its squared distance from those drawn."""
     chosen = [generator.integers(sample.shape[1])]
     while len(chosen) < k:
-        _, distances = kernels.nearest(sample, sample.T[chosen])
+        _, distances, _ = kernels.nearest(sample, sample.T[chosen])
         chosen.append(np.argmax(distances / generator.exponential(size=len(distances))))
     return sample.T[chosen]
 

@@ -1,4 +1,6 @@
-"""Adding costly columns without Catalyst computing them again for every filter."""
+"""Projections that use a generator, and stay within generated code."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +15,9 @@ def with_columns_once(table: DataFrame, **columns: Column) -> DataFrame:
     """
     row = F.struct(*[column.alias(name) for name, column in columns.items()])
     return table.select("*", F.inline(F.array(row)))
+
+
+def one_row_each(values: Mapping[str, Column]) -> Column:
+    """A generator of one row ``name, value`` for each named value."""
+    rows = [F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items()]
+    return F.inline(F.array(*rows))

@@ -6,7 +6,7 @@ one pass.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodeworks.operators.joins import balanced_join
@@ -21,36 +21,13 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     Every open node points at an ancestor and takes over that ancestor's pointer, which doubles its reach.
     A pass that settles no node shows that the remaining ones never reach a root.
     """
-    carried = nodes.drop("parent").columns
-    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
-    has_parent = F.col("has_parent").isNotNull()
-    state = materialize(
-        balanced_join(nodes, known, ["parent"], "left").select(
-            *carried,
-            F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("root"),
-            has_parent.cast("bigint").alias("depth"),
-            (~has_parent).alias("settled"),
-        )
-    )
-    settled = [state.where("settled")]
-    while _is_advancing(state):
-        open_nodes = state.where(~F.col("settled"))
-        pointers = reduce(DataFrame.unionByName, settled, open_nodes).select(
-            F.col("node").alias("root"),
-            F.col("root").alias("next_root"),
-            F.col("depth").alias("steps"),
-            "settled",
-        )
-        state = materialize(
-            balanced_join(open_nodes.drop("settled"), pointers, ["root"]).select(
-                *carried,
-                F.col("next_root").alias("root"),
-                (F.col("depth") + F.col("steps")).alias("depth"),
-                "settled",
-            )
-        )
-        settled.append(state.where("settled"))
-    return reduce(DataFrame.unionByName, settled).drop("settled")
+    pointers, is_advancing = _store_pass(_point_at_parents(nodes))
+    settled = pointers.where("settled")
+    while is_advancing:
+        open_nodes = pointers.where(~F.col("settled"))
+        pointers, is_advancing = _store_pass(_jump(open_nodes, settled.unionByName(open_nodes)))
+        settled = settled.unionByName(pointers.where("settled"))
+    return settled.drop("settled")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,26 +40,58 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges, passes = [], LoopState()
     edges = passes.advance(edges.select("i", "j"))
     while not merges or not edges.isEmpty():
-        merged = materialize(_lowest_neighbour(edges, seed=len(merges)))
-        merges.append(merged)
-        for end in ("i", "j"):
-            renamed = balanced_join(edges, merged.withColumnRenamed("node", end), [end])
-            edges = renamed.withColumn(end, F.col("component")).drop("component")
-        between = edges.where(F.col("i") != F.col("j"))
-        edges = passes.advance(between.select(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).distinct())
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        edges = passes.advance(_contract(edges, merges[-1]))
     return reduce(_follow, reversed(merges))
 
 
-def _is_advancing(state: DataFrame) -> bool:
-    """Whether the last pass settled some of its nodes but not all."""
-    return bool(state.agg(F.bool_or("settled") & ~F.bool_and("settled")).first()[0])
+def _point_at_parents(nodes: DataFrame) -> DataFrame:
+    """Let each node point at its parent. A root points at itself and is ``settled``."""
+    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
+    has_parent = F.col("has_parent").isNotNull()
+    return balanced_join(nodes, known, ["parent"], "left").select(
+        *nodes.drop("parent").columns,
+        F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("root"),
+        has_parent.cast("bigint").alias("depth"),
+        (~has_parent).alias("settled"),
+    )
+
 
+def _jump(open_nodes: DataFrame, all_nodes: DataFrame) -> DataFrame:
+    """Move each open node's pointer on to where its target points.
 
-def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("i", "j")
-    choices = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-    choices = choices.select("node", F.explode("ends").alias("choice"))
-    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component"))
+    The open nodes soon become few, so they are the side that may be broadcast.
+    """
+    targets = all_nodes.selectExpr("node AS target", "root", "depth AS steps", "settled")
+    jumping = open_nodes.drop("settled").withColumnRenamed("root", "target")
+    jumped = balanced_join(targets, jumping, ["target"])
+    return jumped.withColumn("depth", F.col("depth") + F.col("steps")).select(*open_nodes.columns)
+
+
+def _store_pass(pointers: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialise a pass, and say whether it settled some of its nodes but not all."""
+    progress = Observation()
+    is_advancing = (F.bool_or("settled") & ~F.bool_and("settled")).alias("is_advancing")
+    stored = materialize(pointers.observe(progress, is_advancing))
+    return stored, bool(progress.get["is_advancing"])
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """``node, component``: for each node, whichever of itself and its neighbours hashes lowest."""
+    i, j = F.col("i"), F.col("j")
+    lower_end = F.when(F.xxhash64(F.lit(seed), i) < F.xxhash64(F.lit(seed), j), i).otherwise(j)
+    choices = edges.select(F.explode(F.array(i, j)).alias("node"), lower_end.alias("choice"))
+    lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+    return choices.groupBy("node").agg(lowest.alias("component"))
+
+
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct edges between different components, once every node is merged into its own."""
+    for end in ("i", "j"):
+        renamed = balanced_join(edges, merged.withColumnRenamed("node", end), [end])
+        edges = renamed.withColumn(end, F.col("component")).drop("component")
+    between = edges.where(F.col("i") != F.col("j"))
+    return between.select(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).distinct()
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

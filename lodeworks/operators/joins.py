@@ -8,17 +8,15 @@ joins here count the rows that each key will produce, and cut the busy keys into
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodeworks.sources.sizing import fits_broadcast, task_count
+from lodeworks.sources.sizing import FEWEST_ROWS_PER_TASK, fits_broadcast, full_width, tasks_for
 from lodeworks.sources.tables import small_table
 
-SMALLEST_TILE = 20_000
-_ROWS_PER_TASK = 4_000_000
-_MOST_TASKS = 100_000
-_TILES_PER_TASK = 4
+# Hashing several pieces to each task evens the tasks out.
+PIECES_PER_TASK = 4
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,7 +34,7 @@ def tiled_join(
     right: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    smallest_tile: int = SMALLEST_TILE,
+    smallest_tile: int = FEWEST_ROWS_PER_TASK,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join in which every task produces about the same number of rows.
 
@@ -46,77 +44,72 @@ def tiled_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot tile a {how} join")
-    tasks, grids = _measure(left, right, on, how, smallest_tile)
-    keys = list(on)
-    if grids is not None:
-        left = _place(left, grids, on, hashed="tile_row", copied="tile_column")
-        right = _place(right, grids, on, hashed="tile_column", copied="tile_row")
-        keys += ["tile_row", "tile_column"]
+    spark, keys = left.sparkSession, list(on)
+    sizes = _key_sizes(left, right, keys)
+    busiest, total = busiest_keys(sizes.dropna(subset=keys) if how == "inner" else sizes)
+    tasks = tasks_for(spark, total)
+    tile = max(smallest_tile, total / (tasks * PIECES_PER_TASK))
+
+    shapes = [(*key[: len(keys)], *_grid_shape(key, tile, how)) for key in busiest if key.work > tile]
+    if shapes:
+        schema = StructType(sizes.schema.fields[: len(keys)])
+        grids = small_table(spark, shapes, schema.add("tile_rows", "long").add("tile_columns", "long"))
+        left = _place(left, grids, keys, hashed="tile_row", copied="tile_column")
+        right = _place(right, grids, keys, hashed="tile_column", copied="tile_row")
+        keys = [*keys, "tile_row", "tile_column"]
     joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys, how)
     return joined.drop("tile_row", "tile_column")
 
 
-def busiest_keys(sizes: DataFrame, count: int) -> tuple[list[Row], float]:
-    """The ``count`` rows with most ``work``, and the work of all rows. One shuffle serves both."""
+def busiest_keys(sizes: DataFrame) -> tuple[list[Row], float]:
+    """The rows with most ``work``, and the work of all rows. One shuffle serves both.
+
+    Only a few rows per core are collected. Any other row has less than a core's even share of the work,
+    so it cannot hold a stage up.
+    """
+    most = full_width(sizes.sparkSession) * PIECES_PER_TASK
     total = sizes.agg(F.sum("work")).scalar()
-    busiest = sizes.orderBy(F.desc("work")).limit(count).withColumn("total", total).collect()
+    busiest = sizes.orderBy(F.desc("work")).limit(most).withColumn("total", total).collect()
     return busiest, busiest[0].total if busiest else 0
 
 
-def _measure(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, smallest_tile: int
-) -> tuple[int, DataFrame | None]:
-    """The number of tasks that the join needs, and the grid of each busy key if there are any.
+def _key_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key with its rows ``on_left`` and ``on_right``, and the ``work`` of joining them.
 
-    Only the busiest keys are collected, a few per core. Any other key has less than its even share of
-    the work, so it cannot hold the join up.
+    A side without rows counts as one row, since the other side still has to be shuffled.
     """
-    spark = left.sparkSession
-    cores = task_count(spark)
-    sizes = (
-        left.select(*on, F.lit(True).alias("is_left"))
-        .unionByName(right.select(*on, F.lit(False).alias("is_left")))
-        .groupBy(*on)
+    return (
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .unionByName(right.select(*keys, F.lit(False).alias("is_left")))
+        .groupBy(*keys)
         .agg(
             F.greatest(F.count_if("is_left"), F.lit(1)).alias("on_left"),
             F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("on_right"),
         )
         .withColumn("work", F.col("on_left").cast("double") * F.col("on_right"))
     )
-    if how == "inner":
-        sizes = sizes.dropna(subset=list(on))
-    busiest, total = busiest_keys(sizes, cores * _TILES_PER_TASK)
-    tasks = max(cores, min(math.ceil(total / _ROWS_PER_TASK), _MOST_TASKS))
-    tile = max(smallest_tile, total / (tasks * _TILES_PER_TASK))
-    grids = [
-        (*key[: len(on)], *_grid(key.on_left, key.on_right, math.ceil(key.work / tile), how))
-        for key in busiest
-        if key.work > tile
-    ]
-    if not grids:
-        return tasks, None
-    schema = StructType(list(sizes.schema)[: len(on)]).add("tile_rows", "long").add("tile_columns", "long")
-    return tasks, small_table(spark, grids, schema)
-
-
-def _grid(on_left: int, on_right: int, tiles: int, how: str) -> tuple[int, int]:
+
+
+def _grid_shape(key: Row, tile: float, how: str) -> tuple[int, int]:
     """The rows and columns of the grid that copies least. A left join must never copy a left row."""
+    tiles = math.ceil(key.work / tile)
     if how == "left":
-        return min(tiles, on_left), 1
-    rows = min(tiles, on_left, math.ceil(math.sqrt(tiles * on_left / on_right)))
+        return min(tiles, key.on_left), 1
+    rows = min(tiles, key.on_left, math.ceil(math.sqrt(tiles * key.on_left / key.on_right)))
     return rows, math.ceil(tiles / rows)
 
 
-def _place(table: DataFrame, grids: DataFrame, on: Sequence[str], hashed: str, copied: str) -> DataFrame:
-    """Give each row one index on the ``hashed`` axis of its key's grid and all on the other."""
-    grids = grids.withColumnsRenamed({key: f"busy_{key}" for key in on})
-    same_key = [F.col(key).eqNullSafe(F.col(f"busy_{key}")) for key in on]
+def _place(table: DataFrame, grids: DataFrame, keys: list[str], hashed: str, copied: str) -> DataFrame:
+    """Give each row one index on the ``hashed`` axis of its key's grid and all on the ``copied`` axis.
+
+    The hash covers the row's partition, which spreads even exact copies. Unlike a random number, it comes
+    out the same when a lost task is run again.
+    """
+    grids = grids.withColumnsRenamed({key: f"busy_{key}" for key in keys})
+    same_key = [F.col(key).eqNullSafe(F.col(f"busy_{key}")) for key in keys]
+    hashed_extent, copied_extent = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (hashed, copied))
     return table.join(F.broadcast(grids), same_key, "left").select(
         *table.columns,
-        F.pmod(F.xxhash64(*table.columns), _extent(hashed)).alias(hashed),
-        F.explode(F.sequence(F.lit(0), _extent(copied) - 1)).alias(copied),
+        F.pmod(F.xxhash64(F.spark_partition_id(), *table.columns), hashed_extent).alias(hashed),
+        F.explode(F.sequence(F.lit(0), copied_extent - 1)).alias(copied),
     )
-
-
-def _extent(axis: str) -> Column:
-    return F.coalesce(F.col(f"{axis}s"), F.lit(1))

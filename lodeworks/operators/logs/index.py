@@ -10,21 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodeworks.functions.aggregates import sum_or_zero
 from lodeworks.functions.messages import DEFAULT_HOST
 from lodeworks.functions.strings import digest
 from lodeworks.functions.times import format_utc
-from lodeworks.operators.log_parsing import RECORD_FIELDS, repo_mentions
+from lodeworks.operators.columns import one_row_each
+from lodeworks.operators.logs.parsing import RECORD_FIELDS, repo_mentions
 from lodeworks.sources.filesystem import publishing, read_document, write_document
 
 INDEX_FIELDS = ("debug_level", "timestamp", "download_id", "retrieval_stage")
 
+_TEXT_FIELDS = ("debug_level", "download_id", "retrieval_stage", "rest")
 _MANIFEST = "_index.json"
 _MOST_BUCKETS = 1024
-_STORED_ORDER = ("field_name", "bucket", "index_key")
+_SALTS_PER_BUCKET = 4
 
 
 def check_fields(fields: Sequence[str]) -> None:
-    """Raise ``ValueError`` unless every name is a field that can be indexed."""
+    """Raise ``ValueError`` unless there are names and each is a field that can be indexed."""
+    if not fields:
+        raise ValueError("name at least one field to index by")
     for field in fields:
         if field not in INDEX_FIELDS:
             raise ValueError(f"cannot index by {field!r}; choose from {', '.join(INDEX_FIELDS)}")
@@ -38,8 +43,7 @@ def index_key(field: str) -> Column:
 
 def record_digest() -> Column:
     """A short value that is equal for records that are equal in all five fields."""
-    texts = [name for name in RECORD_FIELDS if name != "logged_at"]
-    return digest(F.unix_seconds("logged_at").cast("string"), *texts)
+    return digest(F.unix_seconds("logged_at").cast("string"), *_TEXT_FIELDS)
 
 
 def inverted_index(records: DataFrame, field: str) -> DataFrame:
@@ -73,17 +77,17 @@ def records_by_second(records: DataFrame) -> DataFrame:
     Only time is fine-grained enough for this form. Copies are removed by a shuffle on the whole record,
     so a second's task receives nothing beyond the array that it has to return.
     """
-    record = F.struct(*[name for name in RECORD_FIELDS if name != "logged_at"])
+    in_order = F.sort_array(F.collect_list(F.struct(*_TEXT_FIELDS)))
     return (
         records.select(*RECORD_FIELDS)
         .distinct()
         .groupBy("logged_at")
-        .agg(F.sort_array(F.collect_list(record)).alias("records"), F.count("*").alias("n_records"))
+        .agg(in_order.alias("records"), F.count("*").alias("n_records"))
     )
 
 
 class StoredIndexes:
-    """Indexes by one or more fields, stored as ``field_name=<field>/bucket=<hash of the key>``.
+    """Indexes of the same records by one or more fields, as ``field_name=<field>/bucket=<hash of key>``.
 
     A lookup opens one bucket, whose files are sorted by key so that Parquet's statistics skip the rest.
     """
@@ -98,22 +102,22 @@ class StoredIndexes:
     def build(
         cls, records: DataFrame, fields: Sequence[str], path: str, buckets: int | None = None
     ) -> "StoredIndexes":
-        """Store one index per field, all with one shuffle.
+        """Store one index per field, all with one pass over the records and one shuffle.
 
-        There is one bucket per core unless a number is given. Tasks get equal ranges of postings, ordered
-        last by the input partition that they came from, so even copies of one record are shared out.
+        There is one bucket per core unless a number is given. Every bucket is salted over a few tasks, and
+        the rebalancing shuffle splits any that are still large, so a busy key is written by many.
         """
+        check_fields(fields)
         spark = records.sparkSession
         fields = list(dict.fromkeys(fields))
         buckets = buckets or min(spark.sparkContext.defaultParallelism, _MOST_BUCKETS)
-        named_keys = [column for field in fields for column in (F.lit(field), index_key(field))]
         postings = (
-            records.select(F.stack(F.lit(len(fields)), *named_keys).alias("field_name", "index_key"), "*")
-            .withColumn("bucket", _bucket(F.col("index_key"), buckets))
-            .withColumn("origin", F.spark_partition_id())
-            .repartitionByRange(*_STORED_ORDER, "origin")
-            .drop("origin")
-            .sortWithinPartitions(*_STORED_ORDER)
+            _under_each_field(records, fields)
+            .withColumn("bucket", _hash_into(F.col("index_key"), buckets))
+            .withColumn("salt", F.spark_partition_id() % _SALTS_PER_BUCKET)
+            .hint("rebalance", "field_name", "bucket", "salt")
+            .drop("salt")
+            .sortWithinPartitions("field_name", "bucket", "index_key")
         )
         manifest = {"fields": fields, "buckets": buckets, "schema": postings.schema.jsonValue()}
         with publishing(spark, path) as staging:
@@ -123,19 +127,41 @@ class StoredIndexes:
 
     def lookup(self, field: str, key: str) -> DataFrame:
         """The records under one key of the index by ``field``."""
-        if field not in self.fields:
-            raise ValueError(f"there is no index by {field!r}, only by {', '.join(self.fields)}")
-        in_bucket = (F.col("field_name") == field) & (F.col("bucket") == _bucket(F.lit(key), self._buckets))
-        return index_lookup(self._postings.where(in_bucket).drop("field_name", "bucket"), key)
+        in_bucket = self._index_by(field).where(F.col("bucket") == _hash_into(F.lit(key), self._buckets))
+        return index_lookup(in_bucket.drop("bucket"), key)
 
     def key_sizes(self) -> DataFrame:
-        """For every key of every index: its ``records`` and ``distinct_records``."""
+        """``field_name, field_value, records, distinct_records`` for every key of every index.
+
+        All indexes hold the same records, so one of them is enough to find the repeats of all.
+        """
+        repeats = (
+            self._index_by(self.fields[0])
+            .groupBy(*[name for name in RECORD_FIELDS if name != "rest"], digest("rest").alias("message"))
+            .agg((F.count("*") - 1).alias("repeats"))
+            .where(F.col("repeats") > 0)
+        )
         key = ["field_name", F.col("index_key").alias("field_value")]
-        copies = self._postings.groupBy(*key, record_digest()).agg(F.count("*").alias("copies"))
-        return copies.groupBy("field_name", "field_value").agg(
-            F.sum("copies").alias("records"), F.count("*").alias("distinct_records")
+        stored = self._postings.select(*key, F.lit(1).alias("records"))
+        repeated = _under_each_field(repeats, self.fields).select(*key, "repeats")
+        distinct_records = F.sum("records") - sum_or_zero("repeats")
+        return (
+            stored.unionByName(repeated, allowMissingColumns=True)
+            .groupBy("field_name", "field_value")
+            .agg(F.sum("records").alias("records"), distinct_records.alias("distinct_records"))
         )
 
+    def _index_by(self, field: str) -> DataFrame:
+        if field not in self.fields:
+            raise ValueError(f"there is no index by {field!r}, only by {', '.join(self.fields)}")
+        return self._postings.where(F.col("field_name") == field).drop("field_name")
+
+
+def _under_each_field(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Repeat each record once per field, with that ``field_name`` and its ``index_key`` there."""
+    keys = one_row_each({field: index_key(field) for field in fields})
+    return records.select(keys.alias("field_name", "index_key"), "*")
+
 
-def _bucket(key: Column, buckets: int) -> Column:
+def _hash_into(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

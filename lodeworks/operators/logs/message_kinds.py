@@ -80,7 +80,8 @@ def message_kinds(
     """
     shapes = materialize(message_shapes(records))
     total, log_end = shapes.agg(F.sum("records"), F.max(F.unix_seconds("last_at"))).first()
-    problems = F.when(F.col("shape").rlike(_PROBLEM_WORDS), F.col("records")).otherwise(F.col("at_problem_level"))
+    names_a_problem = F.col("shape").rlike(_PROBLEM_WORDS)
+    problems = F.when(names_a_problem, F.col("records")).otherwise(F.col("at_problem_level"))
     share = F.sum("records") / F.lit(total)
     return (
         message_templates(shapes, variants)

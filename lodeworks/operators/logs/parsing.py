@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodeworks.functions import messages
 from lodeworks.functions.messages import DEFAULT_HOST
-from lodeworks.functions.strings import after, before, skip_bytes
+from lodeworks.functions.strings import before, contains_any, skip_bytes
 from lodeworks.functions.times import parse_instant, utc_date
 from lodeworks.operators.columns import with_columns_once
 
@@ -18,38 +18,48 @@ RECORD_SCHEMA = (
     "debug_level string, logged_at timestamp, download_id string, retrieval_stage string, rest string"
 )
 
-# Either separator may stand at any of the first three cuts of a line; a colon ends the stage.
-_COMMA = ", "
-_DASHES = " -- "
-_STAGE_SEPARATOR = ": "
-
-_LEADING_PIECES = ("level_piece", "time_piece", "client_piece")
-
+# Where a line is stored, and the reasons for which it may be set aside.
 RECORDS = "records"
 QUARANTINE = "quarantine"
 EMPTY_LINE = "empty_line"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"
 
+# Either separator may stand at any of the first three cuts of a line; a colon ends the stage.
+_COMMA = ", "
+_DASHES = " -- "
+_COLON = ": "
+
+_LEADING_PIECES = ("level_piece", "time_piece", "client_piece")
+
 
 def drop_empty_lines(lines: DataFrame) -> DataFrame:
     """Leave out null and zero-length lines. Lines of white space stay."""
     return lines.where(F.col("line") != "")
 
 
+def lines_containing(lines: DataFrame, *texts: str) -> DataFrame:
+    """The lines that hold any of the texts.
+
+    A field can only hold a text if its line does. Catalyst cannot know that, so a query that wants few
+    records saves most of the parsing by sifting the lines first.
+    """
+    return lines.where(contains_any(F.col("line"), *texts))
+
+
 def with_log_fields(lines: DataFrame) -> DataFrame:
     """Add the five fields to every line. A missing piece or an invalid time is null."""
     cut = lines.withColumn("tail", F.col("line"))
     for piece in _LEADING_PIECES:
         cut = _cut_off(cut, piece)
-    level, time, client = map(F.col, _LEADING_PIECES)
+    level, time, client, stage, tail = map(F.col, (*_LEADING_PIECES, "stage_piece", "tail"))
     return with_columns_once(
-        cut,
+        cut.withColumn("stage_piece", before(tail, _COLON)),
         debug_level=level,
         logged_at=parse_instant(time),
         download_id=client,
-        retrieval_stage=before(F.col("tail"), _STAGE_SEPARATOR),
-        rest=after(F.col("tail"), _STAGE_SEPARATOR),
+        retrieval_stage=stage,
+        rest=skip_bytes(tail, F.octet_length(stage) + len(_COLON)),
     ).select(*lines.columns, *RECORD_FIELDS)
 
 
@@ -87,6 +97,21 @@ def log_records(lines: DataFrame) -> DataFrame:
     return valid_logs(parse_logs_lenient(lines))
 
 
+def log_requests(lines: DataFrame) -> DataFrame:
+    """The :func:`http_requests` in raw lines. Only lines that may be requests are parsed."""
+    return http_requests(log_records(lines_containing(lines, messages.API_STAGE)))
+
+
+def log_failures(lines: DataFrame) -> DataFrame:
+    """The :func:`failed_requests` in raw lines. Only lines that may be failures are parsed."""
+    return failed_requests(log_records(lines_containing(lines, messages.FAILED_REQUEST)))
+
+
+def log_mentions(lines: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """The :func:`repo_mentions` in raw lines. Only lines that may be mentions are parsed."""
+    return repo_mentions(log_records(lines_containing(lines, messages.REPO_PATH, messages.REPO_WORD)), host)
+
+
 def route_log_lines(lines: DataFrame) -> DataFrame:
     """Send every non-empty line to a ``sink``: the records or the quarantine.
 
@@ -136,6 +161,11 @@ def with_mentioned_repo(records: DataFrame, host: str = DEFAULT_HOST) -> DataFra
     return with_columns_once(records, repo=F.when(messages.is_mention(host), key))
 
 
+def keyed(mentions: DataFrame) -> DataFrame:
+    """The rows that have a ``repo``."""
+    return mentions.where(F.col("repo").isNotNull())
+
+
 def _cut_off(lines: DataFrame, piece: str) -> DataFrame:
     """Move what precedes the first separator from ``tail``, which is null without one, to a new column.
 
@@ -151,4 +181,5 @@ def _cut_off(lines: DataFrame, piece: str) -> DataFrame:
 
 
 def _blank_malformed(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumns({name: F.when(is_record(), F.col(name)) for name in RECORD_FIELDS})
+    well_formed = is_record()
+    return parsed.withColumns({name: F.when(well_formed, F.col(name)) for name in RECORD_FIELDS})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodeworks.functions.vectors import weighted_sum
 from lodeworks.operators.joins import balanced_join
-from lodeworks.operators.sparse_maps import SparseMap
+from lodeworks.operators.matrices.linear_maps import SparseMap
 from lodeworks.sources.workspace import materialize
 
 _STEPS_PER_TABLE = 5
@@ -23,14 +23,12 @@ def random_walk_rank(cells: DataFrame, iterations: int = 20, damping: float = 0.
     iteration. But the scores are a weighted sum of *flows*: a vector of ones pushed along the cells 0, 1,
     2, ... times. The flows need no totals, and the weights follow from their sums at the end.
     """
-    strengths = cells.select("i", "j", F.abs(F.col("v").cast("double")).alias("strength"))
-    totals = materialize(strengths.groupBy("i").agg(F.sum("strength").alias("total")))
-    weight = (damping * F.col("strength") / F.col("total")).alias("weight")
-    moves = balanced_join(strengths, totals, ["i"]).select("i", "j", weight)
+    if not 0 < damping <= 1:
+        raise ValueError("the damping must be above 0 and at most 1")
     nodes = cells.select(F.explode(F.array("i", "j")).alias("idx")).distinct()
     tables = [materialize(nodes.withColumn("flow_0", F.lit(1.0)))]
     stays = tables[0].selectExpr("idx AS i", "idx AS j", "0D AS weight")
-    with SparseMap(moves.unionByName(stays), "i", "j") as walk:
+    with SparseMap(_moves(cells, damping).unionByName(stays), "i", "j") as walk:
         for first in range(1, iterations + 1, _STEPS_PER_TABLE):
             steps = range(first, min(first + _STEPS_PER_TABLE, iterations + 1))
             tables.append(materialize(_next_flows(walk, tables[-1], steps)))
@@ -42,6 +40,14 @@ def random_walk_rank(cells: DataFrame, iterations: int = 20, damping: float = 0.
     return flows.fillna(0.0).groupBy("idx").agg(F.sum(weighted_sum(names, weights)).alias("score"))
 
 
+def _moves(cells: DataFrame, damping: float) -> DataFrame:
+    """``i, j, weight``: the share of its score that ``i`` passes to ``j``."""
+    strengths = cells.select("i", "j", F.abs(F.col("v").cast("double")).alias("strength"))
+    totals = materialize(strengths.groupBy("i").agg(F.sum("strength").alias("total")))
+    weight = (damping * F.col("strength") / F.col("total")).alias("weight")
+    return balanced_join(strengths, totals, ["i"]).select("i", "j", weight)
+
+
 def _next_flows(walk: SparseMap, earlier: DataFrame, steps: range) -> DataFrame:
     """``idx`` and one flow per step, at one shuffle each.
 

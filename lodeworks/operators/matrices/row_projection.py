@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from lodeworks.functions import kernels
 from lodeworks.functions.vectors import weighted_sum
-from lodeworks.operators.blocks import Blocks
+from lodeworks.operators.clustering.blocks import Blocks
 from lodeworks.operators.joins import balanced_join
-from lodeworks.operators.sparse_maps import SparseMap
+from lodeworks.operators.matrices.linear_maps import SparseMap
 from lodeworks.sources.workspace import LoopState, materialize
 
 _SPARE_DIRECTIONS = 9
@@ -54,10 +54,9 @@ def project_rows(unit_cells: DataFrame, directions: DataFrame) -> DataFrame:
 
 
 def _starting_basis(unit_cells: DataFrame, names: list[str], seed: int) -> DataFrame:
-    """Half the start is the heaviest columns themselves; the other half is random, favouring heavy columns."""
-    masses = materialize(
-        unit_cells.groupBy(F.col("j").alias("idx")).agg(F.sum(F.col("weight") * F.col("weight")).alias("mass"))
-    )
+    """Half the start is the heaviest columns themselves; the rest is random and favours heavy columns."""
+    mass = F.sum(F.col("weight") * F.col("weight")).alias("mass")
+    masses = materialize(unit_cells.groupBy(F.col("j").alias("idx")).agg(mass))
     heaviest = masses.orderBy(F.col("mass").cast("float").desc(), "idx").take(len(names) // 2)
     starts = [f"double(idx = {row.idx})" for row in heaviest]
     starts += [f"mass * xxhash64({seed}, {at}, idx) / {2.0**63}" for at in range(len(starts), len(names))]
@@ -88,4 +87,6 @@ def _best_mixtures(gram: np.ndarray, with_images: np.ndarray) -> tuple[np.ndarra
 
 
 def _mix(vectors: DataFrame, columns: list[str], mixtures: np.ndarray, names: list[str]) -> DataFrame:
-    return vectors.select("idx", *[weighted_sum(columns, mixture).alias(name) for mixture, name in zip(mixtures.T, names)])
+    """New vectors with the given ``names``, each a weighted sum of ``columns``."""
+    mixed = [weighted_sum(columns, mixture).alias(name) for mixture, name in zip(mixtures.T, names)]
+    return vectors.select("idx", *mixed)

@@ -1,15 +1,17 @@
-"""The whole cosine matrix. Its size is the number of pairs that share a column, so no less work will do."""
+"""The whole cosine matrix. It has a cell for each pair that shares a column, so no less work will do."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodeworks.operators.matrix import transpose
-from lodeworks.operators.similarity.dots import Rows, arithmetic_for, both_orders, cosines, shared_column_dots
+from lodeworks.functions.integers import ExactDot
+from lodeworks.operators.matrices.algebra import transpose
+from lodeworks.operators.matrices.rows import Rows
+from lodeworks.operators.similarity.dots import both_orders, cosines, shared_column_dots
 
 
-def upper_cosines(rows: Rows, diagonal: bool) -> DataFrame:
-    """``i, j, cosine, shared`` above the diagonal of the cosine matrix, and on it if asked."""
-    dot = arithmetic_for(rows)
+def upper_cosines(rows: Rows, diagonal: bool = False) -> DataFrame:
+    """The cosines above the diagonal of the cosine matrix, and on it if asked."""
+    dot = ExactDot.for_vectors(rows.largest_squares)
     wanted = F.col("i") <= F.col("other") if diagonal else F.col("i") < F.col("other")
     return cosines(shared_column_dots(rows.cells, rows.cells, dot, wanted), dot)
 
@@ -25,5 +27,5 @@ def row_cosine(cells: DataFrame) -> DataFrame:
 def row_column_cosine(cells: DataFrame) -> DataFrame:
     """``i, j, cosine`` for each row ``i`` and column ``j`` whose dot product is not 0."""
     rows, columns = Rows.of(cells), Rows.of(transpose(cells))
-    dot = arithmetic_for(rows, columns)
+    dot = ExactDot.for_vectors(max(rows.largest_squares, columns.largest_squares))
     return cosines(shared_column_dots(rows.cells, columns.cells, dot, F.lit(True)), dot).drop("shared")

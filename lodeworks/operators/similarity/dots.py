@@ -1,59 +1,25 @@
-"""Row norms and exact dot products, the parts that every similarity operator is made of.
+"""Exact dot products and the cosines that they stand for: what every similarity operator is made of.
 
-A table of dots has the rows ``i`` and ``other``, the columns of an ``ExactDot``, ``scale``, the product
-of both rows' squared norms, and the number of ``shared`` columns. Dots over different columns add up.
+A table of *dots* has the rows ``i`` and ``other``, the columns of an ``ExactDot``, the number of ``shared``
+columns, and ``scale``, the product of both rows' squared norms. Dots over different columns add up.
+A table of *cosines* has ``i, j, cosine, shared``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.functions.integers import ExactDot
 from lodeworks.operators.joins import balanced_join, tiled_join
-from lodeworks.sources.sizing import fits_broadcast
-from lodeworks.sources.workspace import materialize
-
-_DECIMALS = 9
-
-
-@dataclass(frozen=True)
-class Rows:
-    """A matrix with its row norms.
-
-    ``norms`` has ``i, length, squares``: a row's number of cells and the sum of their squares. ``cells``
-    carries ``squares`` too, so that it need not be joined to the pairs, which are many more.
-    """
-
-    cells: DataFrame
-    norms: DataFrame
-
-    @classmethod
-    def of(cls, cells: DataFrame) -> "Rows":
-        """Measure the rows of a matrix."""
-        norms = row_norms(cells)
-        normed = balanced_join(cells.select("i", "j", "v"), norms.drop("length"), ["i"])
-        return cls(normed if fits_broadcast(norms) else materialize(normed), norms)
-
-    def unit_cells(self) -> DataFrame:
-        """``i, j, weight``: every row divided by its norm."""
-        return self.cells.select("i", "j", (F.col("v") / F.sqrt("squares")).alias("weight"))
 
+DEFAULT_THRESHOLD = 0.8
 
-def row_norms(cells: DataFrame) -> DataFrame:
-    """``i, length, squares`` for every non-empty row, materialised."""
-    value = F.col("v").cast("double")
-    return materialize(cells.groupBy("i").agg(F.count("*").alias("length"), F.sum(value * value).alias("squares")))
-
-
-def arithmetic_for(*matrices: Rows) -> ExactDot:
-    """The cheapest exact arithmetic for dot products between the rows of the given matrices."""
-    return ExactDot.for_vectors(max(rows.norms.agg(F.max("squares")).first()[0] or 0 for rows in matrices))
+_DECIMALS = 9
 
 
 def as_other(table: DataFrame, *unchanged: str) -> DataFrame:
-    """Rename a table's columns to describe the second row of a pair."""
+    """Rename a table's columns to describe the second row of a pair: ``other``, ``other_v`` and so on."""
     names = {name: f"other_{name}" for name in table.columns if name not in unchanged}
     return table.withColumnsRenamed({**names, "i": "other"})
 
@@ -69,10 +35,7 @@ def shared_column_dots(
         tiled_join(left, as_other(right, "j"), ["j"])
         .where(wanted)
         .select(
-            "i",
-            "other",
-            *dot.terms(F.col("v"), F.col("other_v")),
-            F.lit(1).alias("shared"),
+            *_term(dot),
             (F.col("squares") * F.col("other_squares")).alias("scale"),
             *[(F.col(name) * F.col(f"other_{name}")).alias(name) for name in products],
         )
@@ -80,13 +43,13 @@ def shared_column_dots(
     return add_dots(terms, dot, products)
 
 
-def probed_terms(pairs: DataFrame, rows: Rows, dot: ExactDot) -> DataFrame:
+def probed_terms(pairs: DataFrame, cells: DataFrame, norms: DataFrame, dot: ExactDot) -> DataFrame:
     """One dot per shared column of the given distinct pairs, to be passed to :func:`add_dots`.
 
     The cells of the shorter row are looked up in the longer, so a very long row costs no more than its
     partners do.
     """
-    norms = rows.norms.select("i", "length", "squares")
+    norms = norms.select("i", "length", "squares")
     sized = balanced_join(balanced_join(pairs, norms, ["i"]), as_other(norms), ["other"])
     first_is_shorter = F.col("length") <= F.col("other_length")
     oriented = sized.select(
@@ -96,10 +59,9 @@ def probed_terms(pairs: DataFrame, rows: Rows, dot: ExactDot) -> DataFrame:
         F.when(first_is_shorter, F.col("other")).otherwise(F.col("i")).alias("long"),
         (F.col("squares") * F.col("other_squares")).alias("scale"),
     )
-    short = rows.cells.select(F.col("i").alias("short"), "j", "v")
-    long = rows.cells.select(F.col("i").alias("long"), "j", F.col("v").alias("other_v"))
-    matches = balanced_join(oriented, short, ["short"]).join(long, ["long", "j"])
-    return matches.select("i", "other", *dot.terms(F.col("v"), F.col("other_v")), F.lit(1).alias("shared"), "scale")
+    short = cells.select(F.col("i").alias("short"), "j", "v")
+    long = cells.select(F.col("i").alias("long"), "j", F.col("v").alias("other_v"))
+    return balanced_join(oriented, short, ["short"]).join(long, ["long", "j"]).select(*_term(dot), "scale")
 
 
 def add_dots(dots: DataFrame, dot: ExactDot, carried: Sequence[str] = ()) -> DataFrame:
@@ -114,7 +76,7 @@ def cosine(dot: ExactDot) -> Column:
 
 
 def cosines(dots: DataFrame, dot: ExactDot) -> DataFrame:
-    """``i, j, cosine, shared`` for the pairs whose dot product is not 0."""
+    """The cosines of the pairs whose dot product is not 0."""
     scored = dots.select("i", F.col("other").alias("j"), cosine(dot).alias("cosine"), "shared")
     return scored.where(F.col("cosine") != 0)
 
@@ -124,6 +86,17 @@ def rounded_cosine() -> Column:
     return F.floor(F.col("cosine") * 10**_DECIMALS + 0.5) / 10**_DECIMALS
 
 
+def check_threshold(threshold: float) -> None:
+    """Raise ``ValueError`` for a threshold that rows without a shared column, or no rows, would reach."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+
+
+def reaching(scored: DataFrame, threshold: float) -> DataFrame:
+    """``i, j, cosine`` of the pairs whose cosine reaches the threshold."""
+    return scored.where(rounded_cosine() >= threshold).select("i", "j", "cosine")
+
+
 def both_orders(pairs: DataFrame) -> DataFrame:
     """Each pair ``(i, j)`` and, unless it pairs a row with itself, its mirror image."""
     i, j, mirrored = F.col("i"), F.col("j"), F.col("mirrored")
@@ -133,3 +106,8 @@ def both_orders(pairs: DataFrame) -> DataFrame:
         .withColumns({"i": F.when(mirrored, j).otherwise(i), "j": F.when(mirrored, i).otherwise(j)})
         .drop("mirrored")
     )
+
+
+def _term(dot: ExactDot) -> list[Column | str]:
+    """The dot of a pair in a single shared column, without its scale."""
+    return ["i", "other", *dot.terms(F.col("v"), F.col("other_v")), F.lit(1).alias("shared")]

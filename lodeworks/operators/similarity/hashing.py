@@ -3,45 +3,71 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodeworks.operators.joins import tiled_join
+from lodeworks.functions.integers import ExactDot
+from lodeworks.operators.joins import balanced_join, tiled_join
+from lodeworks.operators.matrices.rows import Rows
 from lodeworks.operators.similarity import dots
-from lodeworks.operators.similarity.dots import Rows
 from lodeworks.sources.workspace import materialize
 
-_HASH_BITS = 53
+_UNIFORM_BITS = 53
 
 
-def likely_similar_pairs(cells: DataFrame, threshold: float = 0.8, draws: int = 32, seed: int = 0) -> DataFrame:
+def likely_similar_pairs(
+    cells: DataFrame, threshold: float = dots.DEFAULT_THRESHOLD, draws: int = 32, seed: int = 0
+) -> DataFrame:
     """``i, j, cosine`` for most rows ``i < j`` whose cosine reaches the threshold, and for no others.
 
     Only rows that meet in a hash bucket are compared, and their cosine is then computed exactly. More
     ``draws`` miss fewer pairs and cost more; the default suits thresholds from about 0.8 up.
     """
-    buckets = materialize(_buckets(cells, draws, seed))
-    meetings = tiled_join(buckets, dots.as_other(buckets, "bucket"), ["bucket"])
-    candidates = materialize(meetings.where(F.col("i") < F.col("other")).select("i", "other").distinct())
-    rows = Rows(cells, dots.row_norms(cells))
-    dot = dots.arithmetic_for(rows)
-    scored = dots.cosines(dots.add_dots(dots.probed_terms(candidates, rows, dot), dot), dot)
-    return scored.where(dots.rounded_cosine() >= threshold).drop("shared")
-
-
-def _buckets(cells: DataFrame, draws: int, seed: int) -> DataFrame:
-    """``i, bucket``: up to ``draws`` buckets per row.
-
-    A draw picks one of a row's cells with a chance proportional to its square. All rows use the same
-    random numbers, so similar rows often pick the same column (Moulton and Jiang, "Maximally consistent
-    sampling"). A bucket is named by two draws, or by four if the two agree: merely sharing one popular
-    column should not make rows meet.
+    dots.check_threshold(threshold)
+    sketched = materialize(_sketch_rows(cells, draws, seed))
+    candidates = materialize(_row_pairs(materialize(_sketch_pairs(sketched, draws)), sketched))
+    rows = Rows.of(cells)
+    dot = ExactDot.for_vectors(rows.largest_squares)
+    terms = dots.probed_terms(candidates, cells, rows.norms, dot)
+    return dots.reaching(dots.cosines(dots.add_dots(terms, dot), dot), threshold)
+
+
+def _sketch_rows(cells: DataFrame, draws: int, seed: int) -> DataFrame:
+    """``i, picks, sketch``: the signed column that each draw picks from a row, and a hash of them all.
+
+    A draw picks a cell with a chance proportional to its square, by a race of exponential waiting times.
+    All rows use the same random numbers, so similar rows often pick the same column (Moulton and Jiang,
+    "Maximally consistent sampling").
     """
     value = F.col("v").cast("double")
-    tokens = cells.select("i", F.xxhash64(F.lit(seed), "j", value > 0).alias("token"), (value * value).alias("mass"))
-    uniform = f"(shiftrightunsigned(xxhash64(token, {{}}), {64 - _HASH_BITS}) + 1) / {2**_HASH_BITS}"
-    picks = [F.expr(f"min_by(token, -ln({uniform.format(draw)}) / mass)") for draw in range(draws)]
-    drawn = tokens.groupBy("i").agg(F.array(*picks).alias("picks"))
+    tokens = cells.withColumns({"token": F.xxhash64(F.lit(seed), "j", value > 0), "mass": value * value})
+    uniform = f"(shiftrightunsigned(xxhash64(token, {{}}), {64 - _UNIFORM_BITS}) + 1) / {2**_UNIFORM_BITS}"
+    waits = [f"-ln({uniform.format(draw)}) / mass AS wait_{draw}" for draw in range(draws)]
+    picks = [F.expr(f"min_by(token, wait_{draw})") for draw in range(draws)]
+    drawn = tokens.selectExpr("i", "token", *waits).groupBy("i").agg(F.array(*picks).alias("picks"))
+    return drawn.withColumn("sketch", F.xxhash64("picks"))
+
 
+def _sketch_pairs(sketched: DataFrame, draws: int) -> DataFrame:
+    """``sketch, other_sketch`` for the sketches that share a bucket, and for each sketch with itself.
+
+    Rows with the same sketch enter the buckets as one, so copies do not crowd them. A bucket is named by
+    two draws, or by four if the two agree: sharing one popular column should not make rows meet.
+    """
     first, second, third, fourth = (F.col("picks")[(F.col("draw") + step) % draws] for step in range(4))
-    further = F.when(first == second, F.xxhash64(third, fourth))
-    return drawn.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1)))).select(
-        "i", F.xxhash64("draw", first, second, further).alias("bucket")
+    bucket = F.xxhash64("draw", first, second, F.when(first == second, F.xxhash64(third, fourth)))
+    buckets = materialize(
+        sketched.select("sketch", "picks")
+        .distinct()
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))))
+        .select("sketch", bucket.alias("bucket"))
     )
+    met = tiled_join(buckets, dots.as_other(buckets, "bucket"), ["bucket"]).drop("bucket")
+    with_itself = sketched.select("sketch", F.col("sketch").alias("other_sketch"))
+    return met.where(F.col("sketch") < F.col("other_sketch")).unionByName(with_itself).distinct()
+
+
+def _row_pairs(sketch_pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The pairs of rows ``i < other`` that pairs of sketches stand for, each once."""
+    members = sketched.select("sketch", "i")
+    from_rows = balanced_join(sketch_pairs, members, ["sketch"])
+    pairs = tiled_join(from_rows, dots.as_other(members), ["other_sketch"])
+    once = pairs.where((F.col("sketch") != F.col("other_sketch")) | (F.col("i") < F.col("other")))
+    return once.select(F.least("i", "other").alias("i"), F.greatest("i", "other").alias("other"))

@@ -1,20 +1,27 @@
 """Exact bounds that spare a search from pairing up all the rows of a popular column.
 
-Columns are split into rare and popular ones. Pairs that share a rare column are few, and are all formed.
+Columns are split into *rare* and *popular* ones. Pairs that share a rare column are few, and are all formed.
 For any other pair, take the least popular column that both rows have. Their cosine is at most the product
 of their *tails* there: the norms of what each unit row holds in that column and all more popular ones.
-A row with a small tail in a popular column therefore meets few partners in it, or none. This is prefix
+Two rows with tails of 0.9 and 0.5 cannot reach 0.8, for example, so they need not meet. This is prefix
 filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search") with Euclidean bounds.
+
+Bounds cannot tell equal rows apart. Rows with the same weights in all popular columns are therefore treated
+as *twins*, and the first of them searches on behalf of all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodeworks.functions.integers import ExactDot
 from lodeworks.operators.joins import balanced_join, tiled_join
+from lodeworks.operators.matrices.rows import Rows
+from lodeworks.operators.ranking import top_per_group
 from lodeworks.operators.similarity import dots
-from lodeworks.operators.similarity.dots import Rows
 from lodeworks.sources.workspace import materialize
 
+PAIRS_PER_CELL = 256
+
 # Bounds are lowered by this much, which covers rounding in the square roots and in the cosines.
 SLACK = 1e-7
 
@@ -23,26 +30,36 @@ _LEVELS_PER_GRADE = 16
 _RARE_LEVEL = -1
 _BANDS_PER_HALVING = 2
 _FINEST_GAP = 2.0**-24
+_COLUMN_AND_SIGN = ["j", "positive"]
+
+
+def is_crowded(rows: Rows, pairs_per_cell: int) -> bool:
+    """Whether the rows that share a column may make more than ``pairs_per_cell`` pairs per cell."""
+    affordable = pairs_per_cell * rows.cell_count
+    if rows.row_count**2 <= affordable:
+        return False
+    column_sizes = rows.cells.groupBy("j").count()
+    return column_sizes.agg(F.sum(F.pow("count", 2))).first()[0] > affordable
 
 
 class SplitRows:
-    """A matrix split into its rare and its popular columns.
+    """A matrix split into its rare columns, which have at most ``most_rare`` cells, and its popular ones.
 
     ``popular``
         The cells of popular columns, with their ``weight`` in the unit row, whether that is ``positive``,
         the row's ``tail`` there, and ``beyond``, the tail without the cell itself.
-    ``profiles``
-        One row per matrix row with popular cells. Rows with the same ``signature`` have the same weights
-        in all popular columns; ``only_popular`` says that a row has no other cells.
+    ``twins``
+        Each row ``i`` with popular cells, the ``first`` of its twins, and whether it has ``only_popular``
+        cells.
     """
 
     def __init__(self, rows: Rows, most_rare: int):
-        self._dot = dots.arithmetic_for(rows)
         graded = materialize(_with_level(rows.cells, most_rare))
         levels = materialize(_row_levels(graded))
-        cells = materialize(balanced_join(graded, levels.select("i", "level", "tail", "reach"), ["i", "level"]))
+        tails = levels.select("i", "level", "tail", "reach")
+        cells = materialize(balanced_join(graded, tails, ["i", "level"]))
         is_rare = F.col("level") == _RARE_LEVEL
-        weight = F.col("v") / F.sqrt("squares")
+        weight, tail = F.col("v") / F.sqrt("squares"), F.col("tail")
 
         self.popular = cells.where(~is_rare).select(
             "i",
@@ -50,66 +67,83 @@ class SplitRows:
             "v",
             weight.alias("weight"),
             (F.col("v") > 0).alias("positive"),
-            "tail",
-            F.sqrt(F.greatest(F.col("tail") * F.col("tail") - weight * weight, F.lit(0.0))).alias("beyond"),
-        )
-        self.profiles = levels.where(F.col("is_top") & ~is_rare).select(
-            "i", "length", "squares", "signature", "only_popular"
+            tail,
+            F.sqrt(F.greatest(tail * tail - weight * weight, F.lit(0.0))).alias("beyond"),
         )
+        self._popular_rows = levels.where(F.col("is_top") & ~is_rare)
+        self.twins = materialize(_find_twins(self._popular_rows))
+
         rare = cells.where(is_rare).select("i", "j", "v", "squares", "reach")
         upper = F.col("i") < F.col("other")
+        self._dot = ExactDot.for_vectors(rows.largest_squares)
         self._rare_dots = materialize(dots.shared_column_dots(rare, rare, self._dot, upper, ["reach"]))
 
-    def twins(self) -> DataFrame:
-        """``i, only_popular, first``: each row with popular cells, and the smallest with its signature."""
-        rows = self.profiles.select("i", "signature", "only_popular")
-        firsts = materialize(rows.groupBy("signature").agg(F.min("i").alias("first")))
-        return materialize(balanced_join(rows, firsts, ["signature"]).drop("signature"))
+    def first_twins(self) -> DataFrame:
+        """The rows that search on behalf of their twins."""
+        return self.twins.where(F.col("i") == F.col("first"))
+
+    def seekers(self, rows: DataFrame, floor: float) -> DataFrame:
+        """The popular cells of some stored rows whose tail could reach a ``floor``, with that floor."""
+        cells = self.popular.withColumn("floor", F.lit(floor - SLACK)).where(F.col("tail") >= F.col("floor"))
+        return materialize(balanced_join(cells, rows.select("i"), ["i"]))
 
     def rare_cosines(self, floor: float) -> DataFrame:
         """The whole cosines of the pairs ``i < j`` that share a rare column and might reach the floor."""
         promising = self._rare_dots.where(dots.cosine(self._dot) + F.col("reach") >= floor - SLACK)
         popular = self._popular_terms(promising.where(F.col("reach") > 0).select("i", "other"))
-        terms = popular.unionByName(promising.drop("reach"))
-        return dots.cosines(dots.add_dots(terms, self._dot), self._dot)
+        return self._cosines(popular.unionByName(promising.drop("reach")))
 
     def popular_cosines(self, pairs: DataFrame) -> DataFrame:
         """What the popular columns add to the cosine of each of the given pairs ``(i, other)``.
 
         For rows that share no rare column this is their cosine, and it is the same for all their twins.
         """
-        terms = self._popular_terms(materialize(pairs.select("i", "other").distinct()))
-        return dots.cosines(dots.add_dots(terms, self._dot), self._dot)
+        return self._cosines(self._popular_terms(materialize(pairs.select("i", "other").distinct())))
 
     def without_rare_pairs(self, popular_cosines: DataFrame, floor: float) -> DataFrame:
         """Leave out the pairs that share a rare column, from popular cosines that all reach the floor."""
         rare_pairs = self._rare_pairs((F.col("reach") > 0) & (F.col("reach") >= floor - SLACK))
-        return popular_cosines.join(rare_pairs, ["i", "j"], "left_anti")
+        return popular_cosines.join(rare_pairs, _is_same_pair(), "left_anti")
 
-    def opposed_pairs(self) -> DataFrame:
-        """``i, j`` in both orders, for rows with popular cells whose rare columns lower their cosine."""
-        return self._rare_pairs((F.col("reach") > 0) & (self._dot.value() < 0))
+    def opposed_pairs(self, popular_cosines: DataFrame) -> DataFrame:
+        """The given pairs whose rare columns lower their cosine."""
+        opposed = self._rare_pairs((F.col("reach") > 0) & (self._dot.value() < 0))
+        return popular_cosines.join(opposed, _is_same_pair(), "left_semi")
 
     def _rare_pairs(self, condition: Column) -> DataFrame:
-        return dots.both_orders(self._rare_dots.where(condition).select("i", F.col("other").alias("j")))
+        return self._rare_dots.where(condition).select(F.col("i").alias("low"), F.col("other").alias("high"))
 
     def _popular_terms(self, pairs: DataFrame) -> DataFrame:
-        return dots.probed_terms(pairs, Rows(self.popular, self.profiles), self._dot)
+        return dots.probed_terms(pairs, self.popular, self._popular_rows, self._dot)
+
+    def _cosines(self, terms: DataFrame) -> DataFrame:
+        return dots.cosines(dots.add_dots(terms, self._dot), self._dot)
+
+
+def for_all_twins(cosines: DataFrame, end: str, twins: DataFrame) -> DataFrame:
+    """Repeat each pair for all the given twins of the row at one ``end``, which is ``i`` or ``j``."""
+    members = twins.select("first", F.col("i").alias(end))
+    return balanced_join(cosines.withColumnRenamed(end, "first"), members, ["first"]).drop("first")
+
+
+def pair_with_leaders(seekers: DataFrame, targets: DataFrame, order: Column, count: int) -> DataFrame:
+    """Pair popular cells with the first ``count`` targets, in some order, of the same column and sign.
+
+    These pairs are only a first guess, which makes the exact search that follows cheaper.
+    """
+    leaders = top_per_group(targets, _COLUMN_AND_SIGN, [order, "i"], count)
+    leaders = materialize(leaders.select(*_COLUMN_AND_SIGN, F.col("i").alias("other")))
+    return balanced_join(seekers.select("i", *_COLUMN_AND_SIGN), leaders, _COLUMN_AND_SIGN)
 
 
 def reachable_pairs(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     """Pair popular cells with the ``targets`` in their column that could reach the seeker's ``floor``.
 
-    The targets of a column are put into bands by how far their tail falls short of the column's longest,
-    finest at the top. A seeker is joined only to the bands whose best member could be enough.
+    The targets of a column are put into bands by their tail. A seeker is joined only to the bands whose
+    best member could be enough.
     """
-    side = ["j", "positive"]
-    longest = materialize(targets.groupBy(*side).agg(F.max("tail").alias("longest")))
-    gap = F.greatest(F.col("longest") - F.col("tail"), F.lit(_FINEST_GAP))
-    banded = balanced_join(targets, longest, side).withColumn("band", F.floor(F.log2(gap) * _BANDS_PER_HALVING))
-    banded = materialize(dots.as_other(banded.drop("longest", "v"), "j", "band"))
-
     band = ["j", "other_positive", "band"]
+    banded = materialize(dots.as_other(_with_band(targets).drop("v", "floor"), "j", "band"))
     bands = materialize(banded.groupBy(*band).agg(F.max("other_tail").alias("best_tail")))
     # A cell of the opposite sign lowers the dot product, so only what lies beyond it can help.
     usable = F.when(F.col("positive") == F.col("other_positive"), F.col("tail")).otherwise(F.col("beyond"))
@@ -118,10 +152,22 @@ def reachable_pairs(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     return tiled_join(visits.drop("best_tail", "v"), banded, band).where(bound >= F.col("floor"))
 
 
+def _is_same_pair() -> Column:
+    return (F.least("i", "j") == F.col("low")) & (F.greatest("i", "j") == F.col("high"))
+
+
+def _with_band(cells: DataFrame) -> DataFrame:
+    """Band the cells by how far their tail falls short of the column's longest, finest at the top."""
+    longest = materialize(cells.groupBy(*_COLUMN_AND_SIGN).agg(F.max("tail").alias("longest")))
+    gap = F.greatest(F.col("longest") - F.col("tail"), F.lit(_FINEST_GAP))
+    band = F.floor(F.log2(gap) * _BANDS_PER_HALVING)
+    return balanced_join(cells, longest, _COLUMN_AND_SIGN).withColumn("band", band).drop("longest")
+
+
 def _with_level(cells: DataFrame, most_rare: int) -> DataFrame:
     """Add each column's ``level``, which rises with its popularity. All rare columns share the lowest.
 
-    Columns that are about equally popular are ordered by hash: the fewer share a level, the shorter the tails.
+    Columns of about equal popularity are ordered by hash: the fewer share a level, the shorter the tails.
     """
     counted = cells.groupBy("j").count().where(F.col("count") > most_rare)
     grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
@@ -131,9 +177,11 @@ def _with_level(cells: DataFrame, most_rare: int) -> DataFrame:
 
 
 def _row_levels(cells: DataFrame) -> DataFrame:
-    """Per row and level: the ``tail``, and totals over the row's popular cells, whose norm is ``reach``.
+    """One row per matrix row and level, with the ``tail`` there and whether the level ``is_top``.
 
-    The windows run over a row's levels, of which there are a few thousand at most, never over its cells.
+    The other columns describe all the row's popular cells: their ``length``, their norm (``reach``) and a
+    128-bit ``signature`` of their weights. The windows run over a row's levels, of which there are a few
+    thousand at most, never over its cells.
     """
     value = F.col("v").cast("double")
     # Unlike a weight, this ratio is the very same double for all positive multiples of a row.
@@ -163,3 +211,9 @@ def _row_levels(cells: DataFrame) -> DataFrame:
         (F.min("level").over(whole_row) != _RARE_LEVEL).alias("only_popular"),
         F.struct(*hashes).alias("signature"),
     )
+
+
+def _find_twins(popular_rows: DataFrame) -> DataFrame:
+    rows = popular_rows.select("i", "signature", "only_popular")
+    firsts = materialize(rows.groupBy("signature").agg(F.min("i").alias("first")))
+    return balanced_join(rows, firsts, ["signature"]).drop("signature")

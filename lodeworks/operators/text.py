@@ -31,14 +31,14 @@ def tokenize(sentences: DataFrame, column: str = "text") -> DataFrame:
 
 def anchored_pairs(tokenized: DataFrame, *keep: str) -> DataFrame:
     """``word, next_word`` for the first token with each later one: ``a b c`` gives ``a b``, ``a c``."""
-    later = tokenized.select(*keep, F.get("tokens", 0).alias("word"), F.posexplode("tokens").alias("at", "next_word"))
-    return later.where(F.col("at") > 0).drop("at")
+    each_token = F.posexplode("tokens").alias("at", "next_word")
+    pairs = tokenized.select(*keep, F.get("tokens", 0).alias("word"), each_token)
+    return pairs.where(F.col("at") > 0).drop("at")
 
 
 def adjacent_pairs(tokenized: DataFrame, *keep: str) -> DataFrame:
     """``word, next_word`` for each two consecutive tokens: ``a b c`` gives ``a b``, ``b c``."""
-    later = tokenized.select(*keep, "tokens", F.posexplode("tokens").alias("at", "next_word"))
-    return later.where(F.col("at") > 0).select(*keep, F.get("tokens", F.col("at") - 1).alias("word"), "next_word")
+    return _with_next_word(tokenized, *keep).where(F.col("next_word").isNotNull())
 
 
 def pair_text() -> Column:
@@ -97,33 +97,46 @@ def collocations(bigrams: DataFrame, min_count: int = 5) -> DataFrame:
     return scored.select("word", "next_word", "n", F.log2(lift).alias("pmi"))
 
 
-def number_vocabulary(tokenized: DataFrame) -> DataFrame:
-    """``number, word``: the distinct tokens, numbered from 0 in code point order.
+def number_vocabulary(occurrences: DataFrame) -> DataFrame:
+    """``number, word``: the distinct values of ``word``, numbered from 0 in code point order.
 
     The words are sorted in ranges and numbered within each. Only the size of each range is collected,
     to shift its numbers into place.
     """
     ranges = materialize(
-        tokenized.select(F.explode("tokens").alias("word"))
+        occurrences.select("word")
         .distinct()
         .orderBy("word")
-        .select("word", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("serial"))
+        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
     extents = sorted(ranges.groupBy("range").agg(F.min("serial"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in extents), initial=0)
     shifts = [(number, start - first) for (number, first, _), start in zip(extents, starts)]
-    shifted = ranges.join(F.broadcast(small_table(ranges.sparkSession, shifts, "range int, shift bigint")), "range")
-    return shifted.select((F.col("serial") + F.col("shift")).alias("number"), "word")
+    one_row_per_range = small_table(ranges.sparkSession, shifts, "range int, shift bigint")
+    number = F.col("serial") + F.col("shift")
+    return ranges.join(F.broadcast(one_row_per_range), "range").select(number.alias("number"), "word")
 
 
-def bigram_matrix(bigrams: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``i, j, v, word, next_word``: bigram counts as a sparse matrix over a numbered vocabulary."""
-    cells = materialize(bigrams)
+def bigram_matrix(tokenized: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered vocabulary, and the bigram counts over it as cells ``i, j, v, word, next_word``.
+
+    The last token of each sentence is counted too, so that one pass also finds the words without a pair.
+    """
+    counts = materialize(_with_next_word(tokenized).groupBy("word", "next_word").agg(F.count("*").alias("v")))
+    vocabulary = materialize(number_vocabulary(counts))
+    cells = counts.where(F.col("next_word").isNotNull())
     for side, index in (("word", "i"), ("next_word", "j")):
         numbers = vocabulary.select(F.col("word").alias(side), F.col("number").alias(index))
         cells = balanced_join(cells, numbers, [side])
-    return cells.select("i", "j", F.col("n").alias("v"), "word", "next_word")
+    return vocabulary, cells.select("i", "j", "v", "word", "next_word")
+
+
+def _with_next_word(tokenized: DataFrame, *keep: str) -> DataFrame:
+    """``word, next_word`` for every token; the last of a sentence has a null ``next_word``."""
+    each_token = tokenized.select(*keep, "tokens", F.posexplode("tokens").alias("at", "word"))
+    return each_token.select(*keep, "word", F.get("tokens", F.col("at") + 1).alias("next_word"))
 
 
 def _margin(bigrams: DataFrame, side: str, name: str) -> DataFrame:
+    """The occurrences of all bigrams that have each word on one side."""
     return bigrams.groupBy(side).agg(F.sum("n").alias(name))

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodeworks.operators import catalog
-from lodeworks.operators.current_catalog import CurrentCatalog
+from lodeworks.operators.catalog import matching
+from lodeworks.operators.catalog.forks import fork_families
+from lodeworks.operators.catalog.versions import CurrentCatalog
 from lodeworks.plans import inputs
 from lodeworks.sources.tables import read_table
-from lodeworks.sources.workspace import materialize, output_path
+from lodeworks.sources.workspace import output_path
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None, days_per_merge: int = 5) -> DataFrame:
+def catalog_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, days_per_merge: int = 5
+) -> DataFrame:
     """Load the catalog, merge its daily exports a few days at a time, and return each id's newest version."""
     current = CurrentCatalog(spark, output or output_path(spark, "catalog"))
-    current.merge(read_table(spark, data_dir, "repo_catalog"))
+    current.merge(inputs.raw_lines(spark, data_dir, "repo_catalog"))
     deltas = read_table(spark, data_dir, "repo_catalog_delta")
     days = sorted(row.file_date for row in deltas.select("file_date").distinct().collect())
     for first in range(0, len(days), days_per_merge):
@@ -23,20 +26,20 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 def catalog_log_join(spark: SparkSession, data_dir: str, match_null_keys: bool = False) -> DataFrame:
     """Each mention of a catalogued repository, with that repository's catalog fields."""
-    entries = materialize(inputs.entries(spark, data_dir).drop("line"))
-    return catalog.join_catalog(entries, inputs.mentions(spark, data_dir), match_null_keys)
+    entries, mentions = inputs.entries(spark, data_dir), inputs.mentions(spark, data_dir)
+    return matching.join_catalog(entries, mentions, match_null_keys)
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed repositories were never crawled, and which crawled ones are not listed."""
-    return catalog.coverage(inputs.entries(spark, data_dir), inputs.mentions(spark, data_dir))
+    return matching.coverage(inputs.entries(spark, data_dir), inputs.mentions(spark, data_dir))
 
 
 def language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl volume and failures per programming language."""
-    return catalog.language_activity(inputs.entries(spark, data_dir), inputs.mentions(spark, data_dir))
+    return matching.language_activity(inputs.entries(spark, data_dir), inputs.mentions(spark, data_dir))
 
 
 def fork_family_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each original repository with the size, depth and crawl activity of its family of forks."""
-    return catalog.fork_families(inputs.entries(spark, data_dir), inputs.mentions(spark, data_dir))
+    return fork_families(inputs.entries(spark, data_dir), inputs.mentions(spark, data_dir))

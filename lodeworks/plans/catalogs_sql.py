@@ -16,13 +16,15 @@ CATALOG_COVERAGE = f"""WITH {LOG}, {CATALOG},
 listed AS (SELECT repo, count(*) AS n FROM entries WHERE repo IS NOT NULL GROUP BY repo),
 crawled AS (SELECT repo, count(*) AS n FROM mentions WHERE repo IS NOT NULL GROUP BY repo)
 SELECT repo, coalesce(listed.n, 0) AS entries, coalesce(crawled.n, 0) AS mentions,
-    CASE WHEN crawled.n IS NULL THEN 'catalog_only' WHEN listed.n IS NULL THEN 'log_only' ELSE 'both' END AS coverage
+    CASE WHEN crawled.n IS NULL THEN 'catalog_only'
+        WHEN listed.n IS NULL THEN 'log_only' ELSE 'both' END AS coverage
 FROM listed FULL JOIN crawled USING (repo)"""
 
 LANGUAGE_ACTIVITY = f"""WITH {LOG}, {CATALOG}
 SELECT language, count(DISTINCT entry_no) AS entries,
     count(DISTINCT entry_no) FILTER (line_id IS NOT NULL) AS crawled_entries,
-    count(line_id) AS joined, count(*) FILTER (failed) AS joined_failed, count(DISTINCT download_id) AS clients
+    count(line_id) AS joined, count(*) FILTER (failed) AS joined_failed,
+    count(DISTINCT download_id) AS clients
 FROM (SELECT *, row_number() OVER () AS entry_no FROM entries) LEFT JOIN mentions USING (repo)
 GROUP BY language"""
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodeworks.operators import centroids, cluster_reports, clustering, kmeans, seeding
-from lodeworks.operators.centroids import Centroids, assign_clusters
+from lodeworks.operators.clustering import centroids, fitting, kmeans, reports, seeding
+from lodeworks.operators.clustering.centroids import Centroids, assign_clusters
 from lodeworks.plans import inputs
 from lodeworks.plans.inputs import feature_values
 from lodeworks.sources.filesystem import publishing, write_document
@@ -11,6 +11,8 @@ from lodeworks.sources.stored import publish_table
 from lodeworks.sources.tables import small_table
 from lodeworks.sources.workspace import output_path
 
+_ASSIGNMENT = ("point_id", "cluster_no", "sq_dist")
+# Costs within this factor of each other differ by rounding alone.
 _EQUALLY_GOOD = 1.000000001
 
 
@@ -28,13 +30,13 @@ def centroid_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squared distance from every point to each starting centroid."""
     distances = centroids.centroid_distances(inputs.points(spark, data_dir), inputs.start(spark, data_dir))
-    return distances.select("point_id", "cluster_no", "sq_dist")
+    return distances.select(*_ASSIGNMENT)
 
 
 def cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's nearest starting centroid."""
     assigned = assign_clusters(inputs.points(spark, data_dir), inputs.start(spark, data_dir))
-    return assigned.select("point_id", "cluster_no", "sq_dist")
+    return assigned.select(*_ASSIGNMENT)
 
 
 def centroid_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +51,15 @@ def kmeans_from_given_start(spark: SparkSession, data_dir: str, output: str | No
     path = output or output_path(spark, "kmeans")
     with publishing(spark, path) as staging:
         final = fitted_centroids(spark, data_dir)
-        assigned = assign_clusters(inputs.points(spark, data_dir), final).select("point_id", "cluster_no", "sq_dist")
+        assigned = assign_clusters(inputs.points(spark, data_dir), final).select(*_ASSIGNMENT)
         publish_table(assigned, f"{staging}/assignments")
         write_document(spark, f"{staging}/centroids.json", final.to_document())
     return _cluster_summary(spark.read.schema(assigned.schema).parquet(f"{path}/assignments"), final)
 
 
-def kmeans_resume(spark: SparkSession, data_dir: str, output: str | None = None, pause_after: int = 3) -> DataFrame:
+def kmeans_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, pause_after: int = 3
+) -> DataFrame:
     """The convergence of a fit that is made in two sittings, the second from what the first one stored."""
     points, start = inputs.points(spark, data_dir), inputs.start(spark, data_dir)
     folder = output or output_path(spark, "kmeans-iterations")
@@ -72,55 +76,57 @@ def kmeans_compare_starts(spark: SparkSession, data_dir: str, output: str | None
     if best:
         write_document(spark, output or output_path(spark, "best-centroids"), best.centroids.to_document())
     rows = [
-        (name, outcome.iterations, outcome.cost, outcome.empty_clusters, outcome.cost <= best.cost * _EQUALLY_GOOD)
-        for name, outcome in outcomes.items()
+        (name, fit.iterations, fit.cost, fit.empty_clusters, fit.cost <= best.cost * _EQUALLY_GOOD)
+        for name, fit in outcomes.items()
     ]
-    return small_table(spark, rows, "start_set string, rounds int, cost double, empty_clusters bigint, best boolean")
+    schema = "start_set string, rounds int, cost double, empty_clusters bigint, best boolean"
+    return small_table(spark, rows, schema)
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Fits with two to ten clusters, whose costs show how many clusters the data has."""
-    fits = clustering.fit_each_k(inputs.points(spark, data_dir), "point_id", range(2, 11), seed)
+    fits = fitting.fit_each_k(inputs.points(spark, data_dir), "point_id", range(2, 11), seed)
     rows = [
         (k, *cluster)
         for k, fit in fits.items()
         for cluster in zip(fit.previous.numbers, fit.previous.positions.tolist(), fit.sizes, fit.costs)
     ]
-    table = small_table(spark, rows, "k int, cluster_no bigint, features array<double>, points bigint, cost double")
-    return table.select("k", "cluster_no", *feature_values(), "points", "cost")
+    schema = "k int, cluster_no bigint, features array<double>, points bigint, cost double"
+    return small_table(spark, rows, schema).select("k", "cluster_no", *feature_values(), "points", "cost")
 
 
 def approx_kmeans(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A clustering nearly as good as the full fit in a few passes, with its exact sizes and costs."""
     points = inputs.points(spark, data_dir)
-    final = clustering.quick_kmeans(points, "point_id", inputs.start(spark, data_dir), seed=seed)
+    final = fitting.quick_kmeans(points, "point_id", inputs.start(spark, data_dir), seed=seed)
     return _cluster_summary(assign_clusters(points, final), final)
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each fitted cluster is separated from the others."""
     final = fitted_centroids(spark, data_dir)
-    return cluster_reports.silhouettes(assign_clusters(inputs.points(spark, data_dir), final), final)
+    return reports.silhouettes(assign_clusters(inputs.points(spark, data_dir), final), final)
 
 
 def cluster_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the fitted clusters line up with the labels that the fit never saw."""
-    return cluster_reports.label_agreement(_fitted_assignments(spark, data_dir))
+    return reports.label_agreement(_fitted_assignments(spark, data_dir))
 
 
 def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty points farthest from each fitted centroid, which are likely measuring errors."""
-    return cluster_reports.outliers(_fitted_assignments(spark, data_dir), "point_id")
+    return reports.outliers(_fitted_assignments(spark, data_dir), "point_id")
 
 
 def approx_cluster_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each fitted cluster spreads, to set thresholds for outliers."""
-    return cluster_reports.radii(_fitted_assignments(spark, data_dir))
+    return reports.radii(_fitted_assignments(spark, data_dir))
 
 
 def embedding_kmeans(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The embeddings in five clusters, fitted until at least 99% of them have settled."""
-    clustered = clustering.cluster_points(inputs.embeddings(spark, data_dir), "vec_id", seed=seed, unsettled_share=0.009)
+    vectors = inputs.embeddings(spark, data_dir)
+    clustered = fitting.cluster_points(vectors, "vec_id", seed=seed, unsettled_share=0.009)
     return clustered.select("vec_id", "cluster_no", "sq_dist")
 
 

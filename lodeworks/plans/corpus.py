@@ -13,7 +13,8 @@ from lodeworks.sources.workspace import materialize, output_path
 
 def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence as its list of normalised words."""
-    return inputs.tokenized(spark, data_dir).select("sentence_id", "tokens", F.size("tokens").cast("bigint").alias("n_tokens"))
+    n_tokens = F.size("tokens").cast("bigint").alias("n_tokens")
+    return inputs.tokenized(spark, data_dir).select("sentence_id", "tokens", n_tokens)
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +47,8 @@ def bigram_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_pair_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export a numbered ``vocabulary`` and the bigram counts as a ``matrix`` that the matrix jobs read."""
-    tokenized = inputs.tokenized(spark, data_dir)
     with publishing(spark, output or output_path(spark, "word-matrix")) as staging:
-        vocabulary = materialize(text.number_vocabulary(tokenized))
-        cells = text.bigram_matrix(text.count_bigrams(tokenized), vocabulary)
+        vocabulary, cells = text.bigram_matrix(inputs.tokenized(spark, data_dir))
         write_tab_separated(vocabulary, f"{staging}/vocabulary")
         write_matrix(cells, f"{staging}/matrix")
     return cells

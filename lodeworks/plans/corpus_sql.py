@@ -10,7 +10,8 @@ SELECT word, count(*) AS n, count(DISTINCT sentence) AS n_sentences,
 FROM (SELECT sentence, tokens[1] AS opening, unnest(tokens) AS word FROM sentences) GROUP BY word"""
 
 ANCHORED_PAIR_COUNTS = f"""WITH {CORPUS}
-SELECT pair, count(*) AS n FROM (SELECT tokens[1] || ' ' || unnest(tokens[2:]) AS pair FROM sentences) GROUP BY pair"""
+SELECT pair, count(*) AS n
+FROM (SELECT tokens[1] || ' ' || unnest(tokens[2:]) AS pair FROM sentences) GROUP BY pair"""
 
 BIGRAM_COUNTS = f"WITH {CORPUS} SELECT word || ' ' || next_word AS pair, n FROM bigrams"
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodeworks.operators import log_index
-from lodeworks.operators.log_index import INDEX_FIELDS, StoredIndexes
+from lodeworks.operators.logs import index
+from lodeworks.operators.logs.index import INDEX_FIELDS, StoredIndexes
 from lodeworks.plans import inputs
 from lodeworks.sources.workspace import output_path
 
@@ -14,7 +14,7 @@ def log_index_build(
     spark: SparkSession, data_dir: str, output: str | None = None, fields: Sequence[str] = INDEX_FIELDS
 ) -> DataFrame:
     """Store an index of all records by each field, and report how many records each key holds."""
-    log_index.check_fields(fields)
+    index.check_fields(fields)
     path = output or output_path(spark, "log-index")
     return StoredIndexes.build(inputs.records(spark, data_dir), fields, path).key_sizes()
 
@@ -24,26 +24,26 @@ def log_index_lookup(
 ) -> DataFrame:
     """Store the mentions of all clients by client, and fetch one client's from that index."""
     mentions = inputs.mentions(spark, data_dir).drop("repo")
-    index = StoredIndexes.build(mentions, ["download_id"], output or output_path(spark, "mention-index"))
-    return index.lookup("download_id", client)
+    stored = StoredIndexes.build(mentions, ["download_id"], output or output_path(spark, "mention-index"))
+    return stored.lookup("download_id", client)
 
 
 def log_index_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each second with the set of records logged in it."""
-    return log_index.records_by_second(inputs.records(spark, data_dir))
+    return index.records_by_second(inputs.records(spark, data_dir))
 
 
 def log_index_preview(spark: SparkSession, data_dir: str, field: str = "download_id") -> DataFrame:
     """The first ten records with their index key, as a check before an index is built."""
-    preview = log_index.preview_keyed(inputs.records(spark, data_dir), field)
+    preview = index.preview_keyed(inputs.records(spark, data_dir), field)
     return preview.select("line_id", *preview.drop("line_id").columns)
 
 
 def inverted_index(spark: SparkSession, data_dir: str, field: str = "download_id") -> DataFrame:
     """All records under their key, with repeats."""
-    return log_index.inverted_index(inputs.records(spark, data_dir), field)
+    return index.inverted_index(inputs.records(spark, data_dir), field)
 
 
 def inverted_index_distinct(spark: SparkSession, data_dir: str, field: str = "download_id") -> DataFrame:
     """All distinct records under their key."""
-    return log_index.inverted_index_distinct(inputs.records(spark, data_dir), field)
+    return index.inverted_index_distinct(inputs.records(spark, data_dir), field)

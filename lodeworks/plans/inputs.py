@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodeworks.operators import catalog, features, log_parsing, matrix, text
-from lodeworks.operators.centroids import Centroids, centroid_sets
+from lodeworks.operators import text
+from lodeworks.operators.catalog.exports import catalog_entries
+from lodeworks.operators.clustering import features
+from lodeworks.operators.clustering.centroids import Centroids, centroid_sets
+from lodeworks.operators.logs import parsing
+from lodeworks.operators.matrices.triples import matrix_cells
 from lodeworks.sources.sizing import spread
 from lodeworks.sources.tables import read_table
 from lodeworks.sources.workspace import materialize
@@ -15,9 +19,9 @@ MAIN_START = "main"
 WATCHED_CLIENT = "crawler-22"
 
 
-def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``line_id, line`` of the crawl log."""
-    return delivered_log_lines(spark, data_dir).select("line_id", "line")
+def raw_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of unnumbered lines, with enough partitions to parse it on all cores."""
+    return spread(read_table(spark, data_dir, table))
 
 
 def delivered_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,29 +29,40 @@ def delivered_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "crawl_log"), "line_id")
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed log records."""
-    return log_parsing.log_records(log_lines(spark, data_dir))
+def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, line`` of the crawl log."""
+    return delivered_log_lines(spark, data_dir).select("line_id", "line")
+
+
+def records(spark: SparkSession, data_dir: str, containing: str | None = None) -> DataFrame:
+    """The well-formed log records, or just those whose line is ``containing`` a text."""
+    lines = log_lines(spark, data_dir)
+    return parsing.log_records(parsing.lines_containing(lines, containing) if containing else lines)
+
+
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log records that are web requests."""
+    return parsing.log_requests(log_lines(spark, data_dir))
 
 
 def mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log records that speak of a repository, with its key."""
-    return log_parsing.repo_mentions(records(spark, data_dir))
+    return parsing.log_mentions(log_lines(spark, data_dir))
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's entries, with their repository keys."""
-    return catalog.catalog_entries(read_table(spark, data_dir, "repo_catalog"))
+    return catalog_entries(raw_lines(spark, data_dir, "repo_catalog"))
 
 
 def tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences of the corpus with their tokens."""
-    return text.tokenize(text.parse_sentences(spread(read_table(spark, data_dir, "sentence_lines"))))
+    return text.tokenize(text.parse_sentences(raw_lines(spark, data_dir, "sentence_lines")))
 
 
 def cells(spark: SparkSession, data_dir: str, table: str = "matrix_lines") -> DataFrame:
     """The cells of a matrix, parsed once and materialised for the operators that read them repeatedly."""
-    return materialize(matrix.matrix_cells(read_table(spark, data_dir, table)))
+    return materialize(matrix_cells(raw_lines(spark, data_dir, table)))
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def matrix_cells(lines: str, name: str) -> str:
 LOG = rf"""
 cut AS (
     SELECT *, string_split(
-        regexp_replace(regexp_replace(regexp_replace(line, ', | -- ', chr(10)), ', | -- ', chr(10)), ', | -- ', chr(10)),
+        regexp_replace(regexp_replace(regexp_replace(
+            line, ', | -- ', chr(10)), ', | -- ', chr(10)), ', | -- ', chr(10)),
         chr(10)) AS piece
     FROM crawl_log
 ),
@@ -54,7 +55,8 @@ timed AS (
     SELECT *, regexp_extract(
         piece[2], '^(\d{{4}}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:Z|([+-])(\d\d)(?::?([0-5]\d))?)$',
         ['clock', 'sign', 'hours', 'minutes']) AS stamp,
-        60 * coalesce(try_cast(stamp['hours'] AS INT), 0) + coalesce(try_cast(stamp['minutes'] AS INT), 0) AS ahead
+        60 * coalesce(try_cast(stamp['hours'] AS INT), 0)
+            + coalesce(try_cast(stamp['minutes'] AS INT), 0) AS ahead
     FROM cut
 ),
 parsed AS (
@@ -91,11 +93,14 @@ sentences AS (
 ),
 bigrams AS (
     SELECT word, next_word, count(*) AS n
-    FROM (SELECT unnest(tokens[:-2]) AS word, unnest(tokens[2:]) AS next_word FROM sentences WHERE len(tokens) > 1)
+    FROM (SELECT unnest(tokens[:-2]) AS word, unnest(tokens[2:]) AS next_word
+        FROM sentences WHERE len(tokens) > 1)
     GROUP BY word, next_word
 )"""
 
 MATRIX = matrix_cells("matrix_lines", "cells")
 
 POINTS = """
-points AS (SELECT * FROM measurements WHERE isfinite(f0) AND isfinite(f1) AND isfinite(f2) AND isfinite(f3))"""
+points AS (
+    SELECT * FROM measurements WHERE isfinite(f0) AND isfinite(f1) AND isfinite(f2) AND isfinite(f3)
+)"""

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodeworks.operators import log_parsing, log_statistics, sketches, text, timelines
-from lodeworks.operators.clustering import cluster_points
-from lodeworks.operators.log_parsing import RECORD_FIELDS
-from lodeworks.operators.message_kinds import message_kinds
+from lodeworks.functions.messages import API_STAGE, WARNING_LEVEL
+from lodeworks.operators import sketches, text
+from lodeworks.operators.clustering.fitting import cluster_points
+from lodeworks.operators.logs import clients, parsing, repositories, statistics, timelines
+from lodeworks.operators.logs.deliveries import delivery_quality
+from lodeworks.operators.logs.message_kinds import message_kinds
 from lodeworks.operators.similarity import nearest_rows
 from lodeworks.plans import inputs
 from lodeworks.sources.stored import publish_table
@@ -19,110 +21,112 @@ def log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
     Both appear at ``output`` in one step, under ``sink=records`` and ``sink=quarantine``. A rerun after a
     stop starts afresh, and one after success returns what is stored, so no line is ever doubled.
     """
-    routed = log_parsing.route_log_lines(inputs.log_lines(spark, data_dir))
+    routed = parsing.route_log_lines(inputs.log_lines(spark, data_dir))
     path = output or output_path(spark, "log")
     stored = publish_table(routed, path, partition_by=["sink", "log_date"], keep_finished=True)
-    return stored.where(F.col("sink") == log_parsing.RECORDS).select("line_id", *RECORD_FIELDS)
+    return stored.where(F.col("sink") == parsing.RECORDS).select("line_id", *parsing.RECORD_FIELDS)
 
 
 def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty line as a typed row, with five nulls for a malformed one."""
-    return log_parsing.parse_logs(inputs.log_lines(spark, data_dir))
+    return parsing.parse_logs(inputs.log_lines(spark, data_dir))
 
 
 def log_parse_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty line with whatever fields can be salvaged from it."""
-    return log_parsing.parse_logs_lenient(inputs.log_lines(spark, data_dir))
+    return parsing.parse_logs_lenient(inputs.log_lines(spark, data_dir))
 
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which machines and daily files deliver unusable, late or repeated lines."""
-    return log_statistics.delivery_quality(inputs.delivered_log_lines(spark, data_dir))
+    return delivery_quality(inputs.delivered_log_lines(spark, data_dir))
 
 
 def log_repo_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that speak of a repository, and which one."""
-    return inputs.mentions(spark, data_dir).select("line_id", "logged_at", "download_id", "retrieval_stage", "repo")
+    mentions = inputs.mentions(spark, data_dir)
+    return mentions.select("line_id", "logged_at", "download_id", "retrieval_stage", "repo")
 
 
 def http_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web request that the crawlers made."""
-    return log_parsing.http_requests(inputs.records(spark, data_dir))
+    return inputs.requests(spark, data_dir)
 
 
 def log_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web request that failed, to investigate or to make again."""
-    return log_parsing.failed_requests(inputs.records(spark, data_dir))
+    return parsing.log_failures(inputs.log_lines(spark, data_dir))
 
 
 def count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of non-empty lines, malformed ones included."""
-    return log_statistics.count_lines(log_parsing.drop_empty_lines(inputs.log_lines(spark, data_dir)))
+    return statistics.count_lines(parsing.drop_empty_lines(inputs.log_lines(spark, data_dir)))
 
 
-def count_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of warnings."""
-    return log_statistics.count_level(inputs.records(spark, data_dir))
+def count_level(spark: SparkSession, data_dir: str, level: str = WARNING_LEVEL) -> DataFrame:
+    """The number of records at one level, by default the warnings."""
+    return statistics.count_level(inputs.records(spark, data_dir, containing=level), level)
 
 
-def count_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of records of the API stage."""
-    return log_statistics.count_stage(inputs.records(spark, data_dir))
+def count_stage(spark: SparkSession, data_dir: str, stage: str = API_STAGE) -> DataFrame:
+    """The number of records of one stage, by default the one that calls the API."""
+    return statistics.count_stage(inputs.records(spark, data_dir, containing=stage), stage)
 
 
-def count_stage_repo_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of records of the API stage that have a word for a repository."""
-    return log_statistics.count_stage_repo_rows(inputs.records(spark, data_dir))
+def count_stage_repo_rows(spark: SparkSession, data_dir: str, stage: str = API_STAGE) -> DataFrame:
+    """The number of records of one stage that have a word for a repository."""
+    return statistics.count_stage_repo_rows(inputs.records(spark, data_dir, containing=stage), stage)
 
 
 def log_level_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records by level and stage, which shows where warnings and errors arise."""
-    return log_statistics.level_stage_counts(inputs.records(spark, data_dir))
+    return statistics.level_stage_counts(inputs.records(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per UTC hour of the day, all dates pooled."""
-    return log_statistics.hourly_activity(inputs.records(spark, data_dir))
+    return statistics.hourly_activity(inputs.records(spark, data_dir))
 
 
 def client_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's web requests, failures and failure rate."""
-    return log_statistics.request_counts(inputs.records(spark, data_dir))
+    return clients.request_counts(inputs.requests(spark, data_dir))
 
 
 def top_clients(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """The clients with most web requests."""
-    return log_statistics.top_clients(inputs.records(spark, data_dir), k)
+    return clients.top_clients(inputs.requests(spark, data_dir), k)
 
 
 def top_failing_clients(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """The clients with most failed web requests."""
-    return log_statistics.top_failing_clients(inputs.records(spark, data_dir), k)
+    return clients.top_failing_clients(log_failed_requests(spark, data_dir), k)
 
 
 def top_repos(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """The most mentioned repositories."""
-    return log_statistics.top_repos(inputs.mentions(spark, data_dir), k)
+    return repositories.top_repos(inputs.mentions(spark, data_dir), k)
 
 
 def top_repos_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each day's most mentioned repositories, beside their count on the day before."""
-    return log_statistics.daily_top_repos(inputs.mentions(spark, data_dir), k)
+    return repositories.daily_top_repos(inputs.mentions(spark, data_dir), k)
 
 
 def repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, by how many clients and over what period each repository was crawled."""
-    return log_statistics.repo_activity(inputs.mentions(spark, data_dir))
+    return repositories.repo_activity(inputs.mentions(spark, data_dir))
 
 
 def distinct_repos(spark: SparkSession, data_dir: str, client: str = inputs.WATCHED_CLIENT) -> DataFrame:
     """The number of repositories that one client worked on."""
-    return log_statistics.distinct_repos(inputs.mentions(spark, data_dir), client)
+    mentions = parsing.repo_mentions(inputs.records(spark, data_dir, containing=client))
+    return clients.distinct_repos(mentions, client)
 
 
 def client_distinct_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many repositories each client worked on, and how many of them no other client did."""
-    return log_statistics.repos_per_client(inputs.mentions(spark, data_dir))
+    return clients.repos_per_client(inputs.mentions(spark, data_dir))
 
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,26 +136,27 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after each failed request its repository was next fetched successfully."""
-    return timelines.failure_recovery(inputs.records(spark, data_dir))
+    return timelines.failure_recovery(inputs.requests(spark, data_dir))
 
 
 def client_similarity(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each client, those that crawl the most similar repositories: a sign of doubled work."""
-    visits = log_statistics.client_repo_counts(inputs.mentions(spark, data_dir).dropna(subset=["repo"]))
+    visits = clients.repo_visits(parsing.keyed(inputs.mentions(spark, data_dir)))
     cells = materialize(visits.select("download_id", "repo", "mentions").toDF("i", "j", "v"))
     return nearest_rows(cells, k).toDF("download_id", "place", "other_id", "cosine", "shared_repos")
 
 
 def client_activity_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Clients in five clusters, by the hours of the day at which they work."""
-    profiles = materialize(log_statistics.hour_profiles(inputs.records(spark, data_dir)))
+    profiles = materialize(clients.hour_profiles(inputs.records(spark, data_dir)))
     clustered = cluster_points(profiles.withColumn("features", F.col("profile")), "download_id", seed=seed)
     return clustered.select(*profiles.columns, "cluster_no")
 
 
 def log_message_word_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The commonest word pairs in each stage's messages, which tell what the stage mostly reports."""
-    return text.commonest_bigrams(text.tokenize(inputs.records(spark, data_dir), "rest"), "retrieval_stage", k)
+    tokenized = text.tokenize(inputs.records(spark, data_dir), "rest")
+    return text.commonest_bigrams(tokenized, "retrieval_stage", k)
 
 
 def log_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +170,8 @@ def approx_distinct_repos(spark: SparkSession, data_dir: str, output: str | None
     stored = publish_table(daily, output or output_path(spark, "repo-summaries"))
     by_day = stored.withColumn("period", F.col("log_date").cast("string")).drop("log_date")
     overall = sketches.merge_repo_summaries(stored, "download_id").withColumn("period", F.lit("all"))
-    return sketches.estimate_repos(by_day.unionByName(overall)).select("download_id", "period", "mentions", "repos")
+    estimates = sketches.estimate_repos(by_day.unionByName(overall))
+    return estimates.select("download_id", "period", "mentions", "repos")
 
 
 def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from lodeworks.plans.inputs_sql import LOG, RECORD_COLUMNS
 LOG_RECORDS = f"WITH {LOG} SELECT line_id, {RECORD_COLUMNS} FROM records"
 
 PARSED_LINES = f"""WITH {LOG}
-SELECT line_id, {RECORD_COLUMNS} FROM crawl_log LEFT JOIN records USING (line_id) WHERE crawl_log.line <> ''"""
+SELECT line_id, {RECORD_COLUMNS}
+FROM crawl_log LEFT JOIN records USING (line_id) WHERE crawl_log.line <> ''"""
 
 SALVAGED_LINES = f"WITH {LOG} SELECT line_id, {RECORD_COLUMNS} FROM parsed WHERE line <> ''"
 
@@ -47,24 +48,29 @@ FROM records GROUP BY debug_level, retrieval_stage"""
 HOURLY_ACTIVITY = f"WITH {LOG} SELECT hour(logged_at)::INT AS hour, count(*) AS n FROM records GROUP BY 1"
 
 CLIENT_REQUEST_COUNTS = f"""WITH {LOG}
-SELECT download_id, count(*) AS requests, count(*) FILTER (is_failure) AS failures, failures / requests AS failure_rate
+SELECT download_id, count(*) AS requests, count(*) FILTER (is_failure) AS failures,
+    failures / requests AS failure_rate
 FROM records WHERE is_request GROUP BY download_id"""
 
 TOP_CLIENT = f"""WITH {LOG}
-SELECT download_id, count(*) AS n FROM records WHERE is_request GROUP BY 1 ORDER BY n DESC, download_id LIMIT 1"""
+SELECT download_id, count(*) AS n FROM records WHERE is_request
+GROUP BY 1 ORDER BY n DESC, download_id LIMIT 1"""
 
 TOP_FAILING_CLIENT = f"""WITH {LOG}
-SELECT download_id, count(*) AS n FROM records WHERE is_failure GROUP BY 1 ORDER BY n DESC, download_id LIMIT 1"""
+SELECT download_id, count(*) AS n FROM records WHERE is_failure
+GROUP BY 1 ORDER BY n DESC, download_id LIMIT 1"""
 
 TOP_REPO = f"""WITH {LOG}
 SELECT repo, count(*) AS n FROM mentions WHERE repo IS NOT NULL GROUP BY repo ORDER BY n DESC, repo LIMIT 1"""
 
 TOP_REPOS_PER_DAY = f"""WITH {LOG},
-daily AS (SELECT logged_at::DATE AS log_date, repo, count(*) AS n FROM mentions WHERE repo IS NOT NULL GROUP BY 1, 2)
+daily AS (SELECT logged_at::DATE AS log_date, repo, count(*) AS n
+    FROM mentions WHERE repo IS NOT NULL GROUP BY 1, 2)
 SELECT today.log_date,
     (row_number() OVER (PARTITION BY today.log_date ORDER BY today.n DESC, today.repo))::INT AS place,
     today.repo, today.n AS mentions, coalesce(yesterday.n, 0) AS previous_mentions
-FROM daily today LEFT JOIN daily yesterday ON yesterday.repo = today.repo AND yesterday.log_date = today.log_date - 1
+FROM daily today
+LEFT JOIN daily yesterday ON yesterday.repo = today.repo AND yesterday.log_date = today.log_date - 1
 QUALIFY place <= 10"""
 
 REPO_ACTIVITY = f"""WITH {LOG}
@@ -72,7 +78,8 @@ SELECT repo, count(*) AS mentions, count(*) FILTER (failed) AS failed, count(DIS
     min(logged_at) AS first_at, max(logged_at) AS last_at
 FROM mentions WHERE repo IS NOT NULL GROUP BY repo"""
 
-WATCHED_CLIENT_REPOS = f"WITH {LOG} SELECT count(DISTINCT repo) AS n FROM mentions WHERE download_id = 'crawler-22'"
+WATCHED_CLIENT_REPOS = f"""WITH {LOG}
+SELECT count(DISTINCT repo) AS n FROM mentions WHERE download_id = 'crawler-22'"""
 
 CLIENT_DISTINCT_REPOS = f"""WITH {LOG}
 SELECT download_id, count(*) AS mentions, count(DISTINCT repo) AS repos,
@@ -90,17 +97,22 @@ numbered AS (
     FROM paused
 )
 SELECT download_id, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS records,
-    count(*) FILTER (is_request) AS requests, count(*) FILTER (is_failure) AS failures, count(DISTINCT repo) AS repos
+    count(*) FILTER (is_request) AS requests, count(*) FILTER (is_failure) AS failures,
+    count(DISTINCT repo) AS repos
 FROM numbered GROUP BY download_id, session_no"""
 
 FAILURE_RECOVERY = f"""WITH {LOG},
-failures AS (SELECT line_id, repo, logged_at AS failed_at FROM mentions WHERE is_failure AND repo IS NOT NULL),
-successes AS (SELECT DISTINCT repo, logged_at AS recovered_at FROM mentions WHERE is_request AND NOT is_failure)
-SELECT line_id, failures.repo, failed_at, recovered_at, epoch(recovered_at - failed_at)::BIGINT AS wait_seconds
+failures AS (SELECT line_id, repo, logged_at AS failed_at
+    FROM mentions WHERE is_failure AND repo IS NOT NULL),
+successes AS (SELECT DISTINCT repo, logged_at AS recovered_at
+    FROM mentions WHERE is_request AND NOT is_failure)
+SELECT line_id, failures.repo, failed_at, recovered_at,
+    epoch(recovered_at - failed_at)::BIGINT AS wait_seconds
 FROM failures ASOF LEFT JOIN successes ON failures.repo = successes.repo AND failed_at < recovered_at"""
 
 CLIENT_SIMILARITY = f"""WITH {LOG},
-visits AS (SELECT download_id, repo, count(*) AS n FROM mentions WHERE repo IS NOT NULL GROUP BY 1, 2),
+visits AS (SELECT download_id, repo, count(*) AS n
+    FROM mentions WHERE repo IS NOT NULL GROUP BY 1, 2),
 normed AS (SELECT *, sqrt(sum(n * n) OVER (PARTITION BY download_id)) AS norm FROM visits),
 pairs AS (
     SELECT a.download_id, b.download_id AS other_id, sum(a.n * b.n) / (a.norm * b.norm) AS cosine,
@@ -120,5 +132,6 @@ pairs AS (
     FROM tokenized WHERE len(tokens) > 1
 )
 SELECT retrieval_stage,
-    (row_number() OVER (PARTITION BY retrieval_stage ORDER BY count(*) DESC, pair))::INT AS place, pair, count(*) AS n
+    (row_number() OVER (PARTITION BY retrieval_stage ORDER BY count(*) DESC, pair))::INT AS place,
+    pair, count(*) AS n
 FROM pairs GROUP BY retrieval_stage, pair QUALIFY place <= 20"""

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodeworks.operators import matrix, similarity
-from lodeworks.operators.random_walk import random_walk_rank
-from lodeworks.operators.similarity.dots import Rows
-from lodeworks.operators.sparse_kmeans import cluster_rows
-from lodeworks.operators.sparse_projection import project_rows, strongest_directions
+from lodeworks.operators import similarity
+from lodeworks.operators.matrices import algebra, triples
+from lodeworks.operators.matrices.random_walk import random_walk_rank
+from lodeworks.operators.matrices.row_clusters import cluster_rows
+from lodeworks.operators.matrices.row_projection import project_rows, strongest_directions
+from lodeworks.operators.matrices.rows import Rows
 from lodeworks.plans import inputs
 from lodeworks.sources.filesystem import publishing
 from lodeworks.sources.stored import publish_table
-from lodeworks.sources.tables import read_table
 from lodeworks.sources.text import read_written_matrix, write_matrix
 from lodeworks.sources.workspace import output_path
 
@@ -19,35 +19,38 @@ DECLARED_SIZE = 68746
 
 def matrix_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the clean ``cells`` in index order, beside a ``quarantine`` of bad lines with their reasons."""
-    lines = read_table(spark, data_dir, "matrix_lines")
+    lines = inputs.raw_lines(spark, data_dir, "matrix_lines")
     path = output or output_path(spark, "matrix")
     with publishing(spark, path) as staging:
-        write_matrix(matrix.matrix_cells(lines), f"{staging}/cells", ordered=True)
-        publish_table(matrix.bad_lines(lines), f"{staging}/quarantine")
+        write_matrix(triples.matrix_cells(lines), f"{staging}/cells", ordered=True)
+        publish_table(triples.bad_lines(lines), f"{staging}/quarantine")
     return read_written_matrix(spark, f"{path}/cells")
 
 
 def matrix_validation_report(spark: SparkSession, data_dir: str, size: int = DECLARED_SIZE) -> DataFrame:
     """What is wrong with the matrix's lines, and whether it fits its declared size."""
-    return matrix.validate_matrix(read_table(spark, data_dir, "matrix_lines"), size)
+    return triples.validate_matrix(inputs.raw_lines(spark, data_dir, "matrix_lines"), size)
 
 
 def matrix_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and number of cells of every row and column."""
-    return matrix.matrix_norms(matrix.matrix_cells(read_table(spark, data_dir, "matrix_lines")))
+    return algebra.matrix_norms(triples.matrix_cells(inputs.raw_lines(spark, data_dir, "matrix_lines")))
 
 
 def matrix_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Multiply the two matrices, and export the product in the form that they came in."""
     path = output or output_path(spark, "matrix-product")
-    write_matrix(matrix.multiply(inputs.cells(spark, data_dir), inputs.cells(spark, data_dir, "matrix_b_lines")), path)
+    left, right = inputs.cells(spark, data_dir), inputs.cells(spark, data_dir, "matrix_b_lines")
+    write_matrix(algebra.multiply(left, right), path)
     return read_written_matrix(spark, path)
 
 
-def matrix_power(spark: SparkSession, data_dir: str, output: str | None = None, exponent: int = 3) -> DataFrame:
-    """The weights of all paths of ``exponent`` steps. A run with the same ``output`` resumes a stopped one."""
-    cells = matrix.matrix_cells(read_table(spark, data_dir, "matrix_lines"))
-    return matrix.matrix_power(cells, exponent, output or output_path(spark, "matrix-powers"))
+def matrix_power(
+    spark: SparkSession, data_dir: str, output: str | None = None, exponent: int = 3
+) -> DataFrame:
+    """The weights of all paths of ``exponent`` steps. A stopped run resumes if given the same ``output``."""
+    cells = triples.matrix_cells(inputs.raw_lines(spark, data_dir, "matrix_lines"))
+    return algebra.matrix_power(cells, exponent, output or output_path(spark, "matrix-powers"))
 
 
 def matrix_row_column_cosine(spark: SparkSession, data_dir: str) -> DataFrame:

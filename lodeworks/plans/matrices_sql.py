@@ -11,13 +11,16 @@ GROUP BY a.i, b.j HAVING sum(a.v * b.v) <> 0"""
 
 
 NORMS = """
-row_norms AS (SELECT i AS idx, count(*) AS cells, sqrt(sum(v::DOUBLE * v)) AS norm FROM cells GROUP BY i),
-column_norms AS (SELECT j AS idx, count(*) AS cells, sqrt(sum(v::DOUBLE * v)) AS norm FROM cells GROUP BY j)"""
+row_norms AS (SELECT i AS idx, count(*) AS cells, sqrt(sum(v::DOUBLE * v)) AS norm
+    FROM cells GROUP BY i),
+column_norms AS (SELECT j AS idx, count(*) AS cells, sqrt(sum(v::DOUBLE * v)) AS norm
+    FROM cells GROUP BY j)"""
 
 COSINES = f"""{MATRIX}, {NORMS},
 cosines AS (
     SELECT i, j, dot / (a.norm * b.norm) AS cosine
-    FROM (SELECT a.i, b.i AS j, sum(a.v::HUGEINT * b.v) AS dot FROM cells a JOIN cells b USING (j) GROUP BY 1, 2)
+    FROM (SELECT a.i, b.i AS j, sum(a.v::HUGEINT * b.v) AS dot
+        FROM cells a JOIN cells b USING (j) GROUP BY 1, 2)
     JOIN row_norms a ON a.idx = i JOIN row_norms b ON b.idx = j
     WHERE dot <> 0
 )"""
@@ -25,7 +28,8 @@ cosines AS (
 MATRIX_CELLS = f"WITH {MATRIX} SELECT i, j, v FROM cells"
 
 VALIDATION_REPORT = f"""WITH {MATRIX},
-positions AS (SELECT count(*) AS n, count(DISTINCT v) AS variants, max(v) AS v FROM cells_triples GROUP BY i, j)
+positions AS (SELECT count(*) AS n, count(DISTINCT v) AS variants, max(v) AS v
+    FROM cells_triples GROUP BY i, j)
 SELECT (SELECT count(*) FROM matrix_lines) AS n_lines,
     (SELECT count(*) FROM matrix_lines WHERE coalesce(line, '') = '') AS empty_lines,
     (SELECT count(*) FROM cells_triples) AS good_lines,
@@ -56,7 +60,8 @@ SIMILAR_PAIRS = f"WITH {COSINES} SELECT i, j, cosine FROM cosines WHERE i < j AN
 
 SIMILARITY_GROUPS = f"""WITH RECURSIVE {COSINES},
 links AS (SELECT i, j FROM cosines WHERE round(cosine, 9) >= 0.8),
-connected AS (SELECT i, j FROM links UNION SELECT connected.i, links.j FROM connected JOIN links ON links.i = connected.j)
+connected AS (SELECT i, j FROM links
+    UNION SELECT connected.i, links.j FROM connected JOIN links ON links.i = connected.j)
 SELECT i, min(j) AS group_id, count(*) AS group_size FROM connected GROUP BY i"""
 
 RANDOM_WALK_RANK = f"""WITH RECURSIVE {MATRIX},
@@ -69,7 +74,8 @@ moves AS (
 walk AS (
     SELECT 0 AS step, idx, n, 1 / n AS score FROM nodes
     UNION ALL
-    SELECT step + 1, j, n, 0.15 / n + 0.85 * (sum(score * share) + sum(sum(if(stranded, score, 0))) OVER () / n)
+    SELECT step + 1, j, n,
+        0.15 / n + 0.85 * (sum(score * share) + sum(sum(if(stranded, score, 0))) OVER () / n)
     FROM walk JOIN moves ON moves.i = walk.idx WHERE step < 20 GROUP BY step, j, n
 )
 SELECT idx, score FROM walk WHERE step = 20"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodeworks.operators import pca
-from lodeworks.operators.pca import PcaModel, coordinate_names, pca_project
+from lodeworks.operators.clustering import pca
+from lodeworks.operators.clustering.pca import PcaModel, coordinate_names, pca_project
 from lodeworks.plans import inputs
 from lodeworks.plans.clusters import fitted_centroids
 from lodeworks.sources.filesystem import write_document
@@ -23,9 +23,11 @@ def pca_components(spark: SparkSession, data_dir: str, output: str | None = None
     if model:
         write_document(spark, output or output_path(spark, "pca-model"), model.to_document())
         for at, (weights, variance) in enumerate(zip(model.components.tolist(), model.variances.tolist())):
-            rows.append((at + 1, *weights, variance, variance / model.total_variance if model.total_variance else None))
+            share = variance / model.total_variance if model.total_variance else None
+            rows.append((at + 1, *weights, variance, share))
     weight_columns = ", ".join(f"w{at} double" for at in range(len(inputs.FEATURES)))
-    return small_table(spark, rows, f"component int, {weight_columns}, variance double, variance_share double")
+    schema = f"component int, {weight_columns}, variance double, variance_share double"
+    return small_table(spark, rows, schema)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ def pca_centroid_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     final = fitted_centroids(spark, data_dir)
 
     def placed(basis: str, model: PcaModel | None) -> DataFrame:
-        return pca_project(final.to_table(spark), model).select(F.lit(basis).alias("basis"), "cluster_no", *coordinate_names())
+        projected = pca_project(final.to_table(spark), model)
+        return projected.select(F.lit(basis).alias("basis"), "cluster_no", *coordinate_names())
 
     on_points = placed("points", fitted_components(spark, data_dir))
     return on_points.unionByName(placed("centroids", pca.fit_centroid_pca(final)))

@@ -1,7 +1,13 @@
 """How large a table is, and how many tasks should work on it."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+FEWEST_ROWS_PER_TASK = 20_000
+
+_MOST_ROWS_PER_TASK = 4_000_000
+_MOST_TASKS = 100_000
 _SMALLEST_SPREAD_BYTES = 1 << 20
 
 
@@ -11,13 +17,28 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a stored table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def task_count(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's joins and aggregates shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def full_width(spark: SparkSession) -> int:
     """The width of a shuffle that keeps every core busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The number of tasks that should produce so many rows.
+
+    That is the full width, unless it would give tasks too small to be worth starting or too large for memory.
+    """
+    worthwhile = min(math.ceil(rows / FEWEST_ROWS_PER_TASK), full_width(spark))
+    needed = min(math.ceil(rows / _MOST_ROWS_PER_TASK), _MOST_TASKS)
+    return max(worthwhile, needed, 1)
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:

@@ -11,7 +11,9 @@ def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None
     return _reader(spark, files_per_batch).text(folder).toDF("line")
 
 
-def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that arrive, read with the declared schema of a table."""
     return _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 

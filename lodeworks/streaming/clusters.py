@@ -1,25 +1,26 @@
 """Clustering on a feed of measurements.
 
-Both jobs take a stream of points with ``point_id``, ``file_date`` and ``features``. The feed may send a point
-again at any time, as an exact copy.
+Both jobs take a stream of points with ``point_id``, ``file_date`` and ``features``. The feed may send a
+point again at any time, as an exact copy.
 """
 
 import datetime
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodeworks.operators.blocks import Blocks
-from lodeworks.operators.centroids import Centroids
-from lodeworks.operators.cluster_model import ClusterModel
-from lodeworks.operators.kmeans import Fit, iterate
-from lodeworks.operators.pca import coordinate_names
+from lodeworks.operators.clustering.blocks import Blocks
+from lodeworks.operators.clustering.centroids import Centroids
+from lodeworks.operators.clustering.kmeans import Fit, iterate
+from lodeworks.operators.clustering.model import ClusterModel
+from lodeworks.operators.clustering.pca import coordinate_names
 from lodeworks.sources.filesystem import entries, read_document, write_document
 from lodeworks.sources.stored import BatchTable
 from lodeworks.sources.tables import small_table
-from lodeworks.streaming.live_table import LiveTable, add_unseen
+from lodeworks.streaming.live_table import LiveTable, add_unseen, distinct_dates
 
 _STEP = "step-"
 
@@ -30,7 +31,8 @@ class ScoredPoints(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
         self.model = ClusterModel.load(spark, model_path)
-        coordinates = ", ".join(f"{name} double" for name in coordinate_names(len(self.model.projection.components)))
+        names = coordinate_names(len(self.model.projection.components))
+        coordinates = ", ".join(f"{name} double" for name in names)
         schema = f"point_id bigint, file_date date, cluster_no bigint, sq_dist double, {coordinates}"
         self.table = BatchTable(spark, self.table_path, schema)
 
@@ -45,6 +47,21 @@ class ScoredPoints(LiveTable):
         add_unseen(self.table, batch, scored, "point_id", "file_date")
 
 
+class WeightedCentroids(NamedTuple):
+    """Centroids with the number of points that each is the mean of."""
+
+    centroids: Centroids
+    weights: list[int]
+
+    def after_learning(self, points: DataFrame) -> "WeightedCentroids":
+        """Move each centroid towards the mean of its new points, by their share of its total weight."""
+        [fit] = iterate(Blocks(points.select("features"), self.centroids.width), [Fit(self.centroids)])
+        weights = np.add(self.weights, fit.sizes)
+        share = np.divide(fit.sizes, np.maximum(weights, 1))[:, None]
+        positions = (1 - share) * self.centroids.positions + share * fit.centroids.positions
+        return WeightedCentroids(self.centroids.moved_to(positions), weights.tolist())
+
+
 class LearningCentroids(LiveTable):
     """Centroids that take one step per date, to the mean of all points ever assigned to them.
 
@@ -56,8 +73,9 @@ class LearningCentroids(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, start: Centroids):
         super().__init__(spark, folder)
-        self.first_centroids = start
-        self.points = BatchTable(spark, self.table_path, "point_id bigint, file_date date, features array<double>")
+        schema = "point_id bigint, file_date date, features array<double>"
+        self.points = BatchTable(spark, self.table_path, schema)
+        self._untrained = WeightedCentroids(start, [0] * len(start.numbers))
         self._steps_path = f"{folder}/steps"
 
     def read(self) -> DataFrame:
@@ -65,28 +83,29 @@ class LearningCentroids(LiveTable):
         rows = []
         for date, batch in self._steps().items():
             centroids, weights = self._load(date, batch)
-            rows += [(date, *cluster) for cluster in zip(centroids.numbers, weights.tolist(), centroids.positions.tolist())]
-        return small_table(self.spark, rows, "file_date date, cluster_no bigint, weight bigint, features array<double>")
+            clusters = zip(centroids.numbers, weights, centroids.positions.tolist())
+            rows += [(date, *cluster) for cluster in clusters]
+        schema = "file_date date, cluster_no bigint, weight bigint, features array<double>"
+        return small_table(self.spark, rows, schema)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select("point_id", "file_date", "features").writeStream.foreachBatch(self._learn)
 
     def _learn(self, points: DataFrame, batch: int) -> None:
         add_unseen(self.points, batch, points, "point_id", "file_date")
-        new_dates = {row.file_date for row in self.points.read_batch(batch).select("file_date").distinct().collect()}
+        new_dates = distinct_dates(self.points.read_batch(batch), "file_date")
         if not new_dates:
             return
         steps, stored_points = self._steps(), self.points.read()
-        last_valid = max((date for date in steps if date < min(new_dates)), default=None)
-        untrained = (self.first_centroids, np.zeros(len(self.first_centroids.numbers), dtype=np.int64))
-        centroids, weights = self._load(last_valid, steps[last_valid]) if last_valid else untrained
-        for date in sorted(date for date in new_dates | steps.keys() if date >= min(new_dates)):
+        last_valid = max((date for date in steps if date < new_dates[0]), default=None)
+        model = self._load(last_valid, steps[last_valid]) if last_valid else self._untrained
+        for date in sorted(date for date in {*new_dates, *steps} if date >= new_dates[0]):
             if steps.get(date) == batch:
-                centroids, weights = self._load(date, batch)
-                continue
-            centroids, weights = _step(centroids, weights, stored_points.where(F.col("file_date") == date))
-            document = {"centroids": centroids.to_document(), "weights": weights.tolist()}
-            write_document(self.spark, self._step_path(date, batch), document)
+                # This batch took the step before it was stopped.
+                model = self._load(date, batch)
+            else:
+                model = model.after_learning(stored_points.where(F.col("file_date") == date))
+                self._save(date, batch, model)
 
     def _steps(self) -> dict[datetime.date, int]:
         """For each date, the latest batch that took its step."""
@@ -96,14 +115,10 @@ class LearningCentroids(LiveTable):
     def _step_path(self, date: datetime.date, batch: int) -> str:
         return f"{self._steps_path}/{_STEP}{date.isoformat()}_{batch:010d}"
 
-    def _load(self, date: datetime.date, batch: int) -> tuple[Centroids, np.ndarray]:
-        document = read_document(self.spark, self._step_path(date, batch))
-        return Centroids.from_document(document["centroids"]), np.array(document["weights"])
-
+    def _save(self, date: datetime.date, batch: int, model: WeightedCentroids) -> None:
+        document = {"centroids": model.centroids.to_document(), "weights": model.weights}
+        write_document(self.spark, self._step_path(date, batch), document)
 
-def _step(centroids: Centroids, weights: np.ndarray, points: DataFrame) -> tuple[Centroids, np.ndarray]:
-    """Move each centroid towards the mean of its new points, by their share of its total weight."""
-    [fit] = iterate(Blocks(points.select("features"), centroids.width), [Fit(centroids)])
-    total = weights + fit.sizes
-    share = (np.array(fit.sizes) / np.maximum(total, 1))[:, None]
-    return centroids.moved_to((1 - share) * centroids.positions + share * fit.centroids.positions), total
+    def _load(self, date: datetime.date, batch: int) -> WeightedCentroids:
+        document = read_document(self.spark, self._step_path(date, batch))
+        return WeightedCentroids(Centroids.from_document(document["centroids"]), document["weights"])

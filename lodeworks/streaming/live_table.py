@@ -1,9 +1,10 @@
-"""What the streaming jobs have in common: one folder, one query, and a result that can be read at any time."""
+"""What the streaming jobs share: one folder, one query, and a result that can be read at any time."""
 
+import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -69,22 +70,20 @@ class MergingLiveTable(LiveTable):
 def add_unseen(
     table: BatchTable, batch: int, rows: DataFrame, key: str, date: str, order: Sequence[str] = ()
 ) -> None:
-    """Add the distinct rows of a batch whose ``key`` is not in the table yet, sorted by date and ``order``.
+    """Add one row for each ``key`` of a batch that is not in the table yet, sorted by date and ``order``.
 
     The table is its own memory of what was seen, so a copy is caught however late it comes. A copy has the
     ``date`` of its original, so only the keys of the batch's dates are read back.
     """
     if batch < table.next_batch():
         return
-    fresh = rows.distinct().persist()
-    try:
-        dates = [row[0] for row in fresh.select(date).distinct().collect()]
-        seen = table.read().where(F.col(date).isin(dates)).select(key)
-        table.add(batch, fresh.join(seen, key, "left_anti").sortWithinPartitions(date, *order))
-    finally:
-        fresh.unpersist()
-
-
-def totals(*columns: str) -> list[Column]:
-    """Aggregates that add each column up under its own name."""
-    return [F.sum(name).alias(name) for name in columns]
+    fresh = rows.dropDuplicates([key])
+    if batch > 0:
+        seen = table.read().where(F.col(date).isin(distinct_dates(rows, date)))
+        fresh = fresh.join(seen.select(key), key, "left_anti")
+    table.add(batch, fresh.sortWithinPartitions(date, *order))
+
+
+def distinct_dates(rows: DataFrame, column: str) -> list[datetime.date]:
+    """The dates in a column, in order. The calendar bounds their number, whatever the size of the data."""
+    return sorted(row[column] for row in rows.select(column).distinct().collect())

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lodeworks.functions import messages
+from lodeworks.functions.aggregates import sum_each
 from lodeworks.functions.messages import DEFAULT_HOST
 from lodeworks.functions.times import utc_date
-from lodeworks.operators import log_parsing, log_statistics
-from lodeworks.operators.log_index import record_digest
-from lodeworks.operators.log_parsing import RECORD_FIELDS, RECORD_SCHEMA
+from lodeworks.operators.logs import parsing, statistics
+from lodeworks.operators.logs.index import record_digest
+from lodeworks.operators.logs.parsing import RECORD_FIELDS, RECORD_SCHEMA
 from lodeworks.sources.stored import BatchTable
 from lodeworks.sources.workspace import materialize
-from lodeworks.streaming.live_table import LiveTable, MergingLiveTable, add_unseen, totals
+from lodeworks.streaming.live_table import LiveTable, MergingLiveTable, add_unseen
 
 
 class LogIngest(LiveTable):
@@ -31,8 +32,8 @@ class LogIngest(LiveTable):
         return self.spark.read.schema(schema).parquet(self.table_path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        routed = log_parsing.route_log_lines(stream)
-        return routed.writeStream.format("parquet").partitionBy("sink", "log_date").option("path", self.table_path)
+        writer = parsing.route_log_lines(stream).writeStream.format("parquet")
+        return writer.partitionBy("sink", "log_date").option("path", self.table_path)
 
 
 class HourlyActivity(MergingLiveTable):
@@ -41,7 +42,7 @@ class HourlyActivity(MergingLiveTable):
     schema = "hour_start timestamp, records bigint, warnings bigint, requests bigint, failures bigint"
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return log_statistics.clock_hour_counts(log_parsing.log_records(stream))
+        return statistics.clock_hour_counts(parsing.log_records(stream))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return _latest_counts(rows, "hour_start")
@@ -66,14 +67,14 @@ class FailureAlerts(MergingLiveTable):
         return self.table.read().where(2 * F.col("failures") >= F.col("requests"))
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        requests = log_parsing.http_requests(log_parsing.log_records(stream))
+        requests = parsing.log_requests(stream)
         if self.lateness:
             requests = requests.withWatermark("logged_at", self.lateness)
         windows = requests.groupBy("download_id", F.window("logged_at", "10 minutes", "5 minutes"))
         # Counts only grow, so a window that was ever an alert passes this test with all its later counts.
-        may_have_alerted = (F.col("requests") >= self.min_requests) & (2 * F.col("failures") >= self.min_requests)
+        may_have_alerted = F.least("requests", 2 * F.col("failures")) >= self.min_requests
         return (
-            windows.agg(*log_statistics.request_counters())
+            windows.agg(*messages.request_counters())
             .where(may_have_alerted)
             .select("download_id", F.col("window.start").alias("window_start"), "requests", "failures")
         )
@@ -83,7 +84,7 @@ class FailureAlerts(MergingLiveTable):
 
 
 class CatalogActivity(MergingLiveTable):
-    """Running totals of the matches between the log and the ``entries`` of a fixed catalog, per repository."""
+    """Running totals per repository of the matches between the log and a fixed catalog's ``entries``."""
 
     schema = "repo string, joined bigint, joined_failed bigint, last_at timestamp"
 
@@ -93,14 +94,16 @@ class CatalogActivity(MergingLiveTable):
         self._listed = materialize(entries.groupBy("repo").agg(F.count("*").alias("entries")))
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return log_parsing.repo_mentions(log_parsing.log_records(stream), self.host).select(
+        return parsing.log_mentions(stream, self.host).select(
             "repo", messages.reports_failure().alias("is_failure"), "logged_at"
         )
 
     def _store(self, changes: DataFrame, batch: int) -> None:
         """Count each batch per repository before the join, so that neither side has a busy key."""
         counts = changes.groupBy("repo").agg(
-            F.count("*").alias("mentions"), F.count_if("is_failure").alias("failed"), F.max("logged_at").alias("last_at")
+            F.count("*").alias("mentions"),
+            F.count_if("is_failure").alias("failed"),
+            F.max("logged_at").alias("last_at"),
         )
         matches = counts.join(self._listed, "repo").select(
             "repo",
@@ -111,7 +114,9 @@ class CatalogActivity(MergingLiveTable):
         self.table.add(batch, matches)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("repo").agg(*totals("joined", "joined_failed"), F.max("last_at").alias("last_at"))
+        return rows.groupBy("repo").agg(
+            *sum_each("joined", "joined_failed"), F.max("last_at").alias("last_at")
+        )
 
 
 class ClientIndex(LiveTable):
@@ -125,7 +130,7 @@ class ClientIndex(LiveTable):
     def read(self) -> DataFrame:
         """Per client: its distinct records, the repositories that they mention, and its latest time."""
         return (
-            log_parsing.with_mentioned_repo(self.table.read(), self.host)
+            parsing.with_mentioned_repo(self.table.read(), self.host)
             .groupBy("download_id")
             .agg(
                 F.count("*").alias("distinct_records"),
@@ -136,10 +141,10 @@ class ClientIndex(LiveTable):
 
     def lookup(self, client: str) -> DataFrame:
         """One client's distinct records."""
-        return log_parsing.filter_by_field(self.table.read(), "download_id", client).select(*RECORD_FIELDS)
+        return parsing.filter_by_field(self.table.read(), "download_id", client).select(*RECORD_FIELDS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = log_parsing.log_records(stream).select(
+        records = parsing.log_records(stream).select(
             *RECORD_FIELDS, utc_date("logged_at").alias("log_date"), record_digest().alias("digest")
         )
         return records.writeStream.foreachBatch(self._store)

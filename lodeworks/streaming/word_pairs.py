@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodeworks.functions.aggregates import sum_each
 from lodeworks.operators import text
-from lodeworks.streaming.live_table import MergingLiveTable, totals
+from lodeworks.streaming.live_table import MergingLiveTable
 
 
 class WordPairCounts(MergingLiveTable):
@@ -20,4 +21,4 @@ class WordPairCounts(MergingLiveTable):
         return pairs.select(text.pair_text(), F.lit(1).alias("n"))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("pair").agg(*totals("n"))
+        return rows.groupBy("pair").agg(*sum_each("n"))

@@ -11,7 +11,8 @@ FEATURES = ["f0", "f1", "f2", "f3"]
 def load_points(data_dir, table="measurements"):
     """The rows with four finite features in order of id, and those features."""
     frame = pd.read_parquet(f"{data_dir}/{table}.parquet")
-    frame = frame[np.isfinite(frame[FEATURES]).all(axis=1)].drop_duplicates("point_id").sort_values("point_id")
+    frame = frame[np.isfinite(frame[FEATURES]).all(axis=1)]
+    frame = frame.drop_duplicates("point_id").sort_values("point_id")
     return frame, frame[FEATURES].to_numpy()
 
 
@@ -34,7 +35,9 @@ def squared_distances(points, centroids):
 
 def cluster_means(points, labels, fallback):
     """The mean of each cluster, or its fallback position if it is empty."""
-    return np.array([points[labels == at].mean(axis=0) if at in labels else kept for at, kept in enumerate(fallback)])
+    return np.array(
+        [points[labels == at].mean(axis=0) if at in labels else kept for at, kept in enumerate(fallback)]
+    )
 
 
 def lloyd(points, centroids, max_iterations=500):
@@ -76,7 +79,9 @@ def learn_daily(days, centroids):
         labels = np.concatenate([labels, squared_distances(points, centroids).argmin(axis=1)])
         seen = np.concatenate([seen, points])
         centroids = cluster_means(seen, labels, centroids)
-        history += [(date, at, int((labels == at).sum()), *mean.tolist()) for at, mean in enumerate(centroids)]
+        history += [
+            (date, at, int((labels == at).sum()), *mean.tolist()) for at, mean in enumerate(centroids)
+        ]
     return history
 
 

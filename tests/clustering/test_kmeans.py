@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from lodeworks.operators import cluster_reports, clustering, features, kmeans, seeding
-from lodeworks.operators.centroids import Centroids, assign_clusters, update_centroids
+from lodeworks.operators.clustering import features, fitting, kmeans, reports, seeding
+from lodeworks.operators.clustering.centroids import Centroids, assign_clusters, update_centroids
 from lodeworks.plans import clusters, logs
 from lodeworks.sources.filesystem import read_document
 from lodeworks.sources.tables import small_table
@@ -17,7 +17,7 @@ NAN, INFINITY = float("nan"), float("inf")
 
 @pytest.fixture(scope="module")
 def measurements(data_dir):
-    """The points with the cluster and distance that NumPy's fit gives them, their features, and the centroids."""
+    """NumPy's fit: the points with their cluster and distance, their features, and the centroids."""
     frame, points = brute_force.load_points(data_dir)
     centroids, _ = brute_force.lloyd(points, brute_force.load_starts(data_dir)["main"])
     distances = brute_force.squared_distances(points, centroids)
@@ -32,7 +32,9 @@ def summary_of(points, centroids):
 
 def test_only_rows_with_finite_features_are_points(spark):
     values = [[1.0, -0.0], [None, 1.0], [NAN, 1.0], [1.0, INFINITY], [-INFINITY, 1.0]]
-    columns = small_table(spark, [(at, *row) for at, row in enumerate(values)], "id int, `a.b` double, c double")
+    columns = small_table(
+        spark, [(at, *row) for at, row in enumerate(values)], "id int, `a.b` double, c double"
+    )
     vectors = small_table(spark, enumerate([*values, None, [], [1.0] * 3]), "id int, vector array<float>")
     assert rows(features.assemble_features(columns, ["a.b", "c"])) == [(0, [1.0, 0.0])]
     assert rows(features.vector_points(vectors, "vector", 2)) == [(0, [1.0, 0.0])]
@@ -52,7 +54,9 @@ def test_ties_go_to_the_lowest_number_and_an_empty_cluster_stays(spark):
 
 def test_a_fit_does_not_depend_on_the_number_of_partitions(spark):
     vectors = np.random.default_rng(0).normal(size=(300, 20))
-    fit = kmeans.kmeans(points_table(spark, vectors).repartition(70), Centroids.numbered(vectors[:3]), max_iterations=2)
+    fit = kmeans.kmeans(
+        points_table(spark, vectors).repartition(70), Centroids.numbered(vectors[:3]), max_iterations=2
+    )
     np.testing.assert_allclose(fit.centroids.positions, brute_force.lloyd(vectors, vectors[:3], 2)[0])
 
 
@@ -77,7 +81,8 @@ def test_resuming_ignores_a_half_written_iteration_and_refuses_another_start(spa
     kmeans.resumable_kmeans(points, start, str(tmp_path), max_iterations=1)
     # What a run leaves when it is killed in the middle of a write; made up for this test.
     (tmp_path / ".staging-killed").write_text('{"centroids": {"numb')
-    assert kmeans.resumable_kmeans(points, start, str(tmp_path)).history == kmeans.kmeans(points, start).history
+    resumed = kmeans.resumable_kmeans(points, start, str(tmp_path))
+    assert resumed.history == kmeans.kmeans(points, start).history
     with pytest.raises(ValueError, match="other starting centroids"):
         kmeans.resumable_kmeans(points, Centroids.numbered([[0, 0], [2, 0]]), str(tmp_path))
 
@@ -86,10 +91,14 @@ def test_starts_compared_in_shared_passes_end_as_they_do_alone(spark, data_dir,
     points, outcomes = measurements[1], []
     for name, start in brute_force.load_starts(data_dir).items():
         centroids, history = brute_force.lloyd(points, start)
-        outcomes.append((name, len(history), history[-1][0], sum(row[-2] == 0 for row in summary_of(points, centroids))))
+        outcomes.append(
+            (name, len(history), history[-1][0], sum(row[-2] == 0 for row in summary_of(points, centroids)))
+        )
     lowest = min(outcome[2] for outcome in outcomes)
     result = clusters.kmeans_compare_starts(spark, data_dir, f"{tmp_path}/best.json")
-    assert_same_rows(result.collect(), [(*outcome, outcome[2] <= lowest * 1.000000001) for outcome in outcomes])
+    assert_same_rows(
+        result.collect(), [(*outcome, outcome[2] <= lowest * 1.000000001) for outcome in outcomes]
+    )
     best = Centroids.from_document(read_document(spark, f"{tmp_path}/best.json"))
     assert brute_force.squared_distances(points, best.positions).min(axis=1).sum() == pytest.approx(lowest)
 
@@ -102,16 +111,17 @@ def test_each_number_of_clusters_is_settled_and_cheaper_than_the_last(spark, dat
         assert len(reported) == k and all(row[5] > 0 for row in reported)
         assert_same_rows(reported, summary_of(points, centroids))
         labels = brute_force.squared_distances(points, centroids).argmin(axis=1)
-        assert np.linalg.norm(brute_force.cluster_means(points, labels, centroids) - centroids, axis=1).max() <= 0.01
+        means = brute_force.cluster_means(points, labels, centroids)
+        assert np.linalg.norm(means - centroids, axis=1).max() <= 0.01
         costs.append(sum(row[6] for row in reported))
     assert costs == sorted(costs, reverse=True)
 
 
 def test_rare_distinct_points_get_clusters_and_no_more_clusters_are_made(spark):
     points = points_table(spark, [[0.1, 0.7]] * 20_000 + [[5, 5], [9, 1]])
-    fits = clustering.fit_each_k(points, "point_id", range(2, 6))
+    fits = fitting.fit_each_k(points, "point_id", range(2, 6))
     assert list(fits) == [2, 3] and sorted(fits[3].sizes) == [1, 1, 20_000]
-    sizes = clustering.cluster_points(points, "point_id").groupBy("cluster_no").count()
+    sizes = fitting.cluster_points(points, "point_id").groupBy("cluster_no").count()
     assert rows(sizes, "count") == [(1,), (1,), (20_000,)]
 
 
@@ -135,7 +145,7 @@ def test_too_few_points_can_be_drawn_but_not_clustered(spark):
     points = points_table(spark, CORNERS_AND_MIDDLE[:3])
     assert seeding.sample_centroids(points, "point_id").count() == 3
     with pytest.raises(ValueError, match="at least 5 points"):
-        clustering.random_start_kmeans(points, "point_id")
+        fitting.random_start_kmeans(points, "point_id")
 
 
 def test_silhouettes_equal_those_from_all_pairs(spark):
@@ -150,13 +160,13 @@ def test_silhouettes_equal_those_from_all_pairs(spark):
             scores[at] = (outside - inside) / max(inside, outside)
     assigned = assign_clusters(points_table(spark, vectors), centroids)
     expected = [(own, (labels == own).sum(), scores[labels == own].mean()) for own in set(labels)]
-    assert_same_rows(cluster_reports.silhouettes(assigned, centroids).collect(), expected)
-    assert rows(cluster_reports.silhouettes(assigned.where("cluster_no = 0"), centroids), "silhouette") == [(0.0,)]
+    assert_same_rows(reports.silhouettes(assigned, centroids).collect(), expected)
+    assert rows(reports.silhouettes(assigned.where("cluster_no = 0"), centroids), "silhouette") == [(0.0,)]
 
 
 def test_label_agreement_skips_missing_labels_and_breaks_ties_by_name(spark):
     labelled = [(0, "b"), (0, "B"), (0, None), (1, "a"), (1, "b"), (1, "b"), (1, "b"), (2, None)]
-    assert rows(cluster_reports.label_agreement(small_table(spark, labelled, "cluster_no bigint, label string"))) == [
+    assert rows(reports.label_agreement(small_table(spark, labelled, "cluster_no bigint, label string"))) == [
         (0, "B", 1, 0.5, True),
         (0, "b", 1, 0.5, False),
         (1, "a", 1, 0.25, False),

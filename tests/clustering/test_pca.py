@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from lodeworks.operators.pca import PcaModel, fit_pca, pca_project
+from lodeworks.operators.clustering.pca import PcaModel, fit_pca, pca_project
 from lodeworks.plans import projections
 from lodeworks.sources.filesystem import read_document
 from tests import brute_force
@@ -13,8 +13,12 @@ def test_components_and_the_stored_model(spark, data_dir, tmp_path):
     _, points = brute_force.load_points(data_dir)
     components = brute_force.principal_components(points)
     variances = brute_force.project(points, points).var(axis=0, ddof=1)
-    expected = np.column_stack([[1, 2, 3], components, variances, variances / points.var(axis=0, ddof=1).sum()])
-    np.testing.assert_allclose(rows(projections.pca_components(spark, data_dir, f"{tmp_path}/model.json")), expected)
+    expected = np.column_stack(
+        [[1, 2, 3], components, variances, variances / points.var(axis=0, ddof=1).sum()]
+    )
+    np.testing.assert_allclose(
+        rows(projections.pca_components(spark, data_dir, f"{tmp_path}/model.json")), expected
+    )
     model = PcaModel.from_document(read_document(spark, f"{tmp_path}/model.json"))
     np.testing.assert_allclose([model.mean, *model.components], [points.mean(axis=0), *components])
 
@@ -39,7 +43,9 @@ def test_embeddings_and_what_they_lose(spark, data_dir):
     coordinates = brute_force.project(vectors, vectors)
     rebuilt = vectors.mean(axis=0) + coordinates @ brute_force.principal_components(vectors)
     expected = np.column_stack([coordinates, np.square(vectors - rebuilt).sum(axis=1)])
-    np.testing.assert_allclose(np.array(rows(projections.embedding_pca(spark, data_dir)))[:, 1:], expected, atol=1e-9)
+    np.testing.assert_allclose(
+        np.array(rows(projections.embedding_pca(spark, data_dir)))[:, 1:], expected, atol=1e-9
+    )
 
 
 def test_a_huge_offset_changes_nothing(spark):

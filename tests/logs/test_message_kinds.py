@@ -3,8 +3,8 @@
 import random
 import string
 
-from lodeworks.operators.log_parsing import log_records
-from lodeworks.operators.message_kinds import message_kinds
+from lodeworks.operators.logs.message_kinds import message_kinds
+from lodeworks.operators.logs.parsing import log_records
 from lodeworks.plans import inputs, logs
 from tests.support import API, lines_table, log_line, rows
 
@@ -18,17 +18,22 @@ FORMS = {
 }
 
 
+def random_name(chance):
+    return "".join(chance.sample(string.ascii_lowercase, 8))
+
+
 def test_each_form_becomes_one_kind_and_a_new_failure_stands_out(spark):
     chance = random.Random(1)
     lines = [
-        log_line(rest=form.format(name="".join(chance.sample(string.ascii_lowercase, 8)), number=chance.randrange(999)))
+        log_line(rest=form.format(name=random_name(chance), number=chance.randrange(999)))
         for form, (_, count) in FORMS.items()
         for _ in range(count)
     ]
     lines.append(log_line("2024-03-09T10:00:00Z", rest="Disk is full", level="ERROR"))
     kinds = message_kinds(log_records(lines_table(spark, lines)))
     assert rows(kinds, "template", "records") == sorted([*FORMS.values(), ("Disk is full", 1)])
-    assert rows(kinds.where("is_rare or is_new"), "template", "is_rare", "is_new") == [("Disk is full", True, True)]
+    flagged = kinds.where("is_rare or is_new")
+    assert rows(flagged, "template", "is_rare", "is_new") == [("Disk is full", True, True)]
     assert rows(kinds.where("problems > 0"), "problems") == [(1,), (90,)]
 
 
@@ -37,6 +42,8 @@ def test_an_empty_log_has_no_kinds(spark):
 
 
 def test_a_few_kinds_cover_the_whole_log(spark, data_dir):
-    sizes = sorted((row.records for row in logs.log_message_clusters(spark, data_dir).collect()), reverse=True)
+    sizes = sorted(
+        (row.records for row in logs.log_message_clusters(spark, data_dir).collect()), reverse=True
+    )
     assert sum(sizes) == inputs.records(spark, data_dir).count()
     assert sum(sizes[:25]) > 0.99 * sum(sizes)

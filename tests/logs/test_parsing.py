@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lodeworks.functions import times
 from lodeworks.functions.messages import repo_key
-from lodeworks.operators import log_parsing
-from lodeworks.operators.log_parsing import RECORD_FIELDS
+from lodeworks.operators.logs import parsing
+from lodeworks.operators.logs.parsing import RECORD_FIELDS
 from tests.samples import LOG
 from tests.support import API, lines_table, log_line, rows
 
@@ -21,13 +21,21 @@ def evaluate(spark, expression, texts):
 
 def test_times_need_an_exact_shape_and_a_real_instant(spark):
     valid = ["10:00:00Z", "10:00:00+00:00", "12:00:00+02", "15:30:00+0530", "05:00:00-05:00"]
-    invalid = ["10:00:00", "10:00:00.5Z", "24:00:00Z", "23:59:60Z", "10:00:00+18:01", "10:00:00+0560", "10:00:00Z "]
+    invalid = [
+        "10:00:00",
+        "10:00:00.5Z",
+        "24:00:00Z",
+        "23:59:60Z",
+        "10:00:00+18:01",
+        "10:00:00+0560",
+        "10:00:00Z ",
+    ]
     expected = {
         **{f"2024-03-04T{clock}": TEN for clock in valid},
         **{f"2024-03-04T{clock}": None for clock in invalid},
         "2024-03-05T04:00:00+18:00": TEN,
         "2024-02-30T10:00:00Z": None,
-        "2024-03-04T10:00:00Z ": None,
+        "2024-03-04T10:00:00Z\N{LINE SEPARATOR}": None,
         "0000-01-01T00:00:00Z": None,
         "yesterday": None,
     }
@@ -37,7 +45,9 @@ def test_times_need_an_exact_shape_and_a_real_instant(spark):
 def test_calendar_is_utc_even_where_the_session_zone_skips_an_hour(spark):
     instant = times.parse_instant(F.col("line"))
     texts = ["1969-12-31T23:59:59Z", "2024-03-10T02:30:00Z"]
-    result = lines_table(spark, texts).select(times.format_utc(instant), times.utc_date(instant), times.utc_hour(instant))
+    result = lines_table(spark, texts).select(
+        times.format_utc(instant), times.utc_date(instant), times.utc_hour(instant)
+    )
     assert rows(result) == [(texts[0], date(1969, 12, 31), 23), (texts[1], date(2024, 3, 10), 2)]
 
 
@@ -68,14 +78,14 @@ def test_repo_keys(spark):
 
 
 def test_another_host_can_be_named(spark):
-    records = log_parsing.log_records(lines_table(spark, [log_line(rest="Got https://code.test/repos/a/b")]))
-    assert rows(log_parsing.repo_mentions(records), "repo") == []
-    assert rows(log_parsing.repo_mentions(records, host="code.test"), "repo") == [("a/b",)]
+    records = parsing.log_records(lines_table(spark, [log_line(rest="Got https://code.test/repos/a/b")]))
+    assert rows(parsing.repo_mentions(records), "repo") == []
+    assert rows(parsing.repo_mentions(records, host="code.test"), "repo") == [("a/b",)]
 
 
 def test_either_separator_cuts_and_later_ones_stay(spark):
     lines = ["warn  -- 2024-03-04T10:00:00Z -- , a, b: c: d, e -- é🌍", ", 2024-03-04T10:00:00Z, ,  é: "]
-    assert rows(log_parsing.log_records(lines_table(spark, lines))) == [
+    assert rows(parsing.log_records(lines_table(spark, lines))) == [
         (0, "warn ", TEN, "", "a, b", "c: d, e -- é🌍"),
         (1, "", TEN, "", " é", ""),
     ]
@@ -83,18 +93,20 @@ def test_either_separator_cuts_and_later_ones_stay(spark):
 
 def test_lenient_parsing_keeps_what_strict_parsing_blanks(spark):
     # Damaged lines, made up for this test.
-    lines = lines_table(spark, [None, "", " ", "A, 2024-03-04T10:00:00Z", "A, soon, c -- s: m", "A, soon, c -- s"])
-    assert rows(log_parsing.parse_logs_lenient(lines)) == [
+    lines = lines_table(
+        spark, [None, "", " ", "A, 2024-03-04T10:00:00Z", "A, soon, c -- s: m", "A, soon, c -- s"]
+    )
+    assert rows(parsing.parse_logs_lenient(lines)) == [
         (2, " ", None, None, None, None),
         (3, "A", TEN, None, None, None),
         (4, "A", None, "c", "s", "m"),
         (5, "A", None, "c", "s", None),
     ]
-    assert rows(log_parsing.parse_logs(lines), *RECORD_FIELDS) == [(None,) * 5] * 4
+    assert rows(parsing.parse_logs(lines), *RECORD_FIELDS) == [(None,) * 5] * 4
 
 
 def test_every_non_empty_line_goes_to_one_sink(spark):
-    routed = log_parsing.route_log_lines(lines_table(spark, LOG))
+    routed = parsing.route_log_lines(lines_table(spark, LOG))
     assert rows(routed.groupBy("sink", "reason", "log_date").count()) == [
         ("quarantine", "bad_time", None, 1),
         ("quarantine", "too_few_fields", None, 2),
@@ -106,4 +118,4 @@ def test_every_non_empty_line_goes_to_one_sink(spark):
 
 def test_only_record_fields_can_be_filtered_on(spark):
     with pytest.raises(ValueError, match="machine"):
-        log_parsing.filter_by_field(log_parsing.log_records(lines_table(spark, LOG)), "machine", "node-1")
+        parsing.filter_by_field(parsing.log_records(lines_table(spark, LOG)), "machine", "node-1")

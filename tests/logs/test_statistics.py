@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from lodeworks.operators import log_parsing, log_statistics, timelines
+from lodeworks.operators.logs import clients, deliveries, parsing, repositories, statistics, timelines
 from lodeworks.sources.tables import SCHEMAS, small_table
 from tests.samples import LOG
 from tests.support import lines_table, log_line, request_line, rows
@@ -12,31 +12,31 @@ from tests.support import lines_table, log_line, request_line, rows
 
 @pytest.fixture
 def parsed(spark):
-    return log_parsing.parse_logs(lines_table(spark, LOG))
+    return parsing.parse_logs(lines_table(spark, LOG))
 
 
 def records_of(spark, lines):
-    return log_parsing.log_records(lines_table(spark, lines))
+    return parsing.log_records(lines_table(spark, lines))
 
 
 def test_malformed_lines_count_as_lines_only(parsed):
-    assert rows(log_statistics.count_lines(parsed)) == [(12,)]
-    assert rows(log_statistics.count_level(parsed)) == [(2,)]
-    assert rows(log_statistics.count_stage(parsed)) == [(5,)]
-    assert rows(log_statistics.count_stage_repo_rows(parsed)) == [(4,)]
+    assert rows(statistics.count_lines(parsed)) == [(12,)]
+    assert rows(statistics.count_level(parsed)) == [(2,)]
+    assert rows(statistics.count_stage(parsed)) == [(5,)]
+    assert rows(statistics.count_stage_repo_rows(parsed)) == [(4,)]
 
 
 def test_rankings_break_ties_by_name(parsed):
-    records = log_parsing.valid_logs(parsed)
-    mentions = log_parsing.repo_mentions(records)
-    assert rows(log_statistics.top_clients(records)) == [("crawler-22", 3)]
-    assert rows(log_statistics.top_failing_clients(records)) == [("crawler-13", 2)]
-    assert rows(log_statistics.top_repos(mentions, 3)) == [("Added", 1), ("ann/alpha", 3), ("bob/beta", 1)]
-    assert rows(log_statistics.distinct_repos(mentions, "crawler-22")) == [(2,)]
+    records = parsing.valid_logs(parsed)
+    mentions = parsing.repo_mentions(records)
+    assert rows(clients.top_clients(records)) == [("crawler-22", 3)]
+    assert rows(clients.top_failing_clients(records)) == [("crawler-13", 2)]
+    assert rows(repositories.top_repos(mentions, 3)) == [("Added", 1), ("ann/alpha", 3), ("bob/beta", 1)]
+    assert rows(clients.distinct_repos(mentions, "crawler-22")) == [(2,)]
 
 
 def test_report(parsed):
-    assert rows(log_statistics.log_report(parsed)) == [
+    assert rows(statistics.log_report(parsed)) == [
         ("api", "all", 5),
         ("api_repo", "all", 4),
         ("hour", "00", 2),
@@ -52,7 +52,7 @@ def test_report(parsed):
 
 
 def test_report_on_an_empty_log_has_only_zero_totals(spark):
-    report = log_statistics.log_report(log_parsing.parse_logs(lines_table(spark, [])))
+    report = statistics.log_report(parsing.parse_logs(lines_table(spark, [])))
     assert rows(report) == [(metric, "all", 0) for metric in ("api", "api_repo", "lines", "warn")]
 
 
@@ -61,7 +61,7 @@ def test_the_original_of_a_repeated_line_is_the_one_with_the_smallest_id(spark):
     on_monday = [line, line, None, "", " ", " ", log_line(time="soon")]
     delivered = [(at + 2, "node-1", monday, text) for at, text in enumerate(on_monday)]
     delivered += [(1, None, tuesday, line), (99, None, tuesday, line)]
-    assert rows(log_statistics.delivery_quality(small_table(spark, delivered, SCHEMAS["crawl_log"]))) == [
+    assert rows(deliveries.delivery_quality(small_table(spark, delivered, SCHEMAS["crawl_log"]))) == [
         (None, tuesday, 2, 0, 0, 0, 2, 2, 1),
         ("node-1", monday, 7, 2, 2, 1, 2, 0, 2),
     ]
@@ -69,7 +69,7 @@ def test_the_original_of_a_repeated_line_is_the_one_with_the_smallest_id(spark):
 
 def test_previous_mentions_are_those_of_the_calendar_day_before(spark):
     lines = [request_line(f"2024-03-0{day}T12:00:00Z", "a/b") for day in (4, 4, 5, 7)]
-    top = log_statistics.daily_top_repos(log_parsing.repo_mentions(records_of(spark, lines)))
+    top = repositories.daily_top_repos(parsing.repo_mentions(records_of(spark, lines)))
     assert [row[3:] for row in rows(top)] == [(2, 0), (1, 2), (1, 0)]
 
 

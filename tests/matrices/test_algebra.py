@@ -3,14 +3,22 @@
 import numpy as np
 import pytest
 
-from lodeworks.operators import matrix
-from lodeworks.operators.matrix import CELL_SCHEMA
+from lodeworks.operators.matrices import algebra, triples
+from lodeworks.operators.matrices.algebra import CELL_SCHEMA
 from lodeworks.plans import matrices
 from lodeworks.sources.tables import small_table
 from tests.support import lines_table, rows
 
 CELLS = [(0, 0, 1), (0, 1, 2), (1, 1, 3), (1, 2, 4), (2, 0, 5)]
-GOOD_LINES = ["0\t0\t1", "+00\t-0\t7\textra", "1\t2\t-3", "1\t2\t-3", "2\t2\t0", "2\t2\t-1", f"9\t0\t{2**63 - 1}"]
+GOOD_LINES = [
+    "0\t0\t1",
+    "+00\t-0\t7\textra",
+    "1\t2\t-3",
+    "1\t2\t-3",
+    "2\t2\t0",
+    "2\t2\t-1",
+    f"9\t0\t{2**63 - 1}",
+]
 # Damaged lines, made up for these tests.
 BAD_LINES = {
     "i\tj\tv": "not_an_integer",
@@ -37,19 +45,19 @@ def dense(cells, size=3):
 
 
 def test_a_position_takes_its_largest_value_and_bad_lines_get_a_reason(lines):
-    assert rows(matrix.matrix_cells(lines)) == [(0, 0, 7), (1, 2, -3), (9, 0, 2**63 - 1)]
-    assert dict(rows(matrix.bad_lines(lines))) == BAD_LINES
+    assert rows(triples.matrix_cells(lines)) == [(0, 0, 7), (1, 2, -3), (9, 0, 2**63 - 1)]
+    assert dict(rows(triples.bad_lines(lines))) == BAD_LINES
 
 
 def test_validation_reports_without_failing(spark, lines):
-    assert rows(matrix.validate_matrix(lines, size=9)) == [(17, 2, 7, 8, 3, 2, 1, 3, 1, 9)]
-    assert rows(matrix.validate_matrix(lines_table(spark, []), size=9)) == [(0,) * 9 + (None,)]
+    assert rows(triples.validate_matrix(lines, size=9)) == [(17, 2, 7, 8, 3, 2, 1, 3, 1, 9)]
+    assert rows(triples.validate_matrix(lines_table(spark, []), size=9)) == [(0,) * 9 + (None,)]
 
 
 def test_an_index_at_the_given_size_fails_the_job(lines):
-    assert matrix.matrix_cells(lines, size=10).count() == 3
+    assert triples.matrix_cells(lines, size=10).count() == 3
     with pytest.raises(Exception, match=r"position \(9, 0\) is outside"):
-        matrix.matrix_cells(lines, size=9).collect()
+        triples.matrix_cells(lines, size=9).collect()
 
 
 @pytest.mark.parametrize(
@@ -62,7 +70,7 @@ def test_an_index_at_the_given_size_fails_the_job(lines):
     ],
 )
 def test_square(spark, cells, square):
-    assert rows(matrix.matrix_square(small_table(spark, cells, CELL_SCHEMA))) == square
+    assert rows(algebra.matrix_square(small_table(spark, cells, CELL_SCHEMA))) == square
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -70,17 +78,18 @@ def test_square(spark, cells, square):
 def test_a_product_or_sum_beyond_64_bits_fails(spark, setting, ansi, cells):
     setting("spark.sql.ansi.enabled", ansi)
     with pytest.raises(Exception, match="exceeds 64 bits"):
-        matrix.matrix_square(small_table(spark, cells, CELL_SCHEMA)).collect()
+        algebra.matrix_square(small_table(spark, cells, CELL_SCHEMA)).collect()
 
 
 def test_a_power_resumes_from_the_last_one_stored(spark, tmp_path):
     cells, folder = small_table(spark, CELLS, CELL_SCHEMA), f"{tmp_path}/powers"
-    matrix.matrix_power(cells, 2, folder)
+    algebra.matrix_power(cells, 2, folder)
     files = sorted(tmp_path.glob("powers/*/*"))
-    assert (dense(rows(matrix.matrix_power(cells, 4, folder))) == np.linalg.matrix_power(dense(CELLS), 4)).all()
+    fourth = dense(rows(algebra.matrix_power(cells, 4, folder)))
+    assert (fourth == np.linalg.matrix_power(dense(CELLS), 4)).all()
     assert sorted(tmp_path.glob("powers/power-[12]/*")) == files
     with pytest.raises(ValueError, match="another matrix"):
-        matrix.matrix_power(matrix.transpose(cells), 5, folder)
+        algebra.matrix_power(algebra.transpose(cells), 5, folder)
 
 
 def test_the_export_is_in_numeric_order_through_all_files(spark, setting, data_dir, tmp_path):

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from lodeworks.operators import similarity
-from lodeworks.operators.matrix import CELL_SCHEMA
+from lodeworks.operators.matrices.algebra import CELL_SCHEMA
 from lodeworks.plans import matrices
 from lodeworks.sources.tables import small_table
 from lodeworks.sources.workspace import materialize
@@ -16,10 +16,12 @@ ALL_PAIRS, PRUNED = 10_000, 6
 
 
 def crowded_cells(seed):
-    """Signed rows over four popular columns and many rare ones, with multiples, near copies and a long row."""
+    """Signed rows over four popular and many rare columns, with multiples, near copies and a long row."""
     chance, matrix = random.Random(seed), []
     for _ in range(90):
-        columns = chance.sample(range(4), chance.randrange(4)) + chance.sample(range(10, 90), chance.randrange(1, 4))
+        columns = chance.sample(range(4), chance.randrange(4)) + chance.sample(
+            range(10, 90), chance.randrange(1, 4)
+        )
         matrix.append({j: chance.choice([-3, -1, 1, 1, 2, 3, 9]) for j in columns})
     matrix += [{0: 2 * factor, 5: factor} for factor in [1] * 6 + [2, 3, 7, -1, -2]]
     matrix += [{6: 20 + at, 7: 20, 100 + at: 1} for at in range(12)]
@@ -38,7 +40,9 @@ def as_rows(cosines):
 
 def test_row_cosine(spark):
     cells = crowded_cells(0)
-    assert_same_rows(similarity.row_cosine(table_of(spark, cells)).collect(), as_rows(brute_force.cosines(cells)))
+    assert_same_rows(
+        similarity.row_cosine(table_of(spark, cells)).collect(), as_rows(brute_force.cosines(cells))
+    )
 
 
 def test_huge_values_neither_wrap_nor_hide_a_dot_product_of_one(spark):
@@ -59,8 +63,11 @@ def test_rows_against_columns(spark):
 @pytest.mark.parametrize(("pairs_per_cell", "threshold"), [(ALL_PAIRS, 0.8), (PRUNED, 0.8), (PRUNED, 0.5)])
 def test_similar_pairs(spark, pairs_per_cell, threshold):
     cells = crowded_cells(1)
-    expected = [(i, j, cos) for i, j, cos in as_rows(brute_force.cosines(cells)) if i < j and round(cos, 9) >= threshold]
-    assert_same_rows(similarity.similar_pairs(table_of(spark, cells), threshold, pairs_per_cell).collect(), expected)
+    cosines = as_rows(brute_force.cosines(cells))
+    expected = [(i, j, cos) for i, j, cos in cosines if i < j and round(cos, 9) >= threshold]
+    assert_same_rows(
+        similarity.similar_pairs(table_of(spark, cells), threshold, pairs_per_cell).collect(), expected
+    )
 
 
 @pytest.mark.parametrize(("pairs_per_cell", "k"), [(ALL_PAIRS, 3), (PRUNED, 2), (PRUNED, 10), (0, 3)])

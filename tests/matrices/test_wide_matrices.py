@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
-from lodeworks.operators.matrix import CELL_SCHEMA
-from lodeworks.operators.random_walk import random_walk_rank
-from lodeworks.operators.similarity.dots import Rows
-from lodeworks.operators.sparse_kmeans import cluster_rows
-from lodeworks.operators.sparse_maps import SparseMap
-from lodeworks.operators.sparse_projection import project_rows, strongest_directions
+from lodeworks.operators.matrices.algebra import CELL_SCHEMA
+from lodeworks.operators.matrices.linear_maps import SparseMap
+from lodeworks.operators.matrices.random_walk import random_walk_rank
+from lodeworks.operators.matrices.row_clusters import cluster_rows
+from lodeworks.operators.matrices.row_projection import project_rows, strongest_directions
+from lodeworks.operators.matrices.rows import Rows
 from lodeworks.plans import inputs, matrices
 from lodeworks.sources.tables import small_table
 from tests import brute_force
@@ -53,7 +53,8 @@ def test_three_directions_in_one_column_pair_get_three_clusters(spark):
 
 def test_projection_captures_nearly_all_that_three_directions_can(spark, data_dir, tmp_path):
     unit = brute_force.unit_rows(rows(inputs.cells(spark, data_dir)))
-    coordinates = np.array(rows(matrices.matrix_row_projection(spark, data_dir, f"{tmp_path}/directions")))[:, 1:]
+    projected = matrices.matrix_row_projection(spark, data_dir, f"{tmp_path}/directions")
+    coordinates = np.array(rows(projected))[:, 1:]
     stored = np.array(rows(spark.read.parquet(f"{tmp_path}/directions")))
     columns, directions = stored[:, 0].astype(int), stored[:, 1:]
     np.testing.assert_allclose(directions.T @ directions, np.eye(3), atol=1e-9)

@@ -3,23 +3,27 @@
 from tests.support import API, log_line
 
 
-def _api(level, time, client, rest):
-    return log_line(time, client, rest, "api_client.rb", level)
+def _success(time, client, address):
+    return log_line(time, client, f"Successful request. URL: {address}", "api_client.rb", "INFO")
 
 
-_ISSUES = _api("INFO", "2017-03-23T10:00:01+00:00", "crawler-22", f"Successful request. URL: {API}ann/alpha/issues?n=1")
+def _failure(time, client, address):
+    return log_line(time, client, f"Failed request. URL: {address}", "api_client.rb", "WARN")
+
+
+_ISSUES = _success("2017-03-23T10:00:01+00:00", "crawler-22", f"{API}ann/alpha/issues?n=1")
 
 LOG = [
     _ISSUES,
     _ISSUES,
-    _api("WARN", "2017-03-23T10:15:00+00:00", "crawler-13", f"Failed request. URL: {API}ann/alpha?page=2, Status: 403"),
-    _api("WARN", "2017-03-23T11:00:00+00:00", "crawler-13", f"Failed request. URL: {API}bob/beta, Status: 404"),
+    _failure("2017-03-23T10:15:00+00:00", "crawler-13", f"{API}ann/alpha?page=2, Status: 403"),
+    _failure("2017-03-23T11:00:00+00:00", "crawler-13", f"{API}bob/beta, Status: 404"),
     log_line("2017-03-23T11:30:00+00:00", "crawler-22", "Repo bob/beta exists", level="DEBUG"),
-    _api("INFO", "2017-03-23T12:00:00+02:00", "crawler-22", "Successful request. URL: https://api.forge.example/users/ann"),
+    _success("2017-03-23T12:00:00+02:00", "crawler-22", "https://api.forge.example/users/ann"),
     log_line("2017-03-23T23:59:59Z", "crawler-7", "Failed to load Repo cy/gamma", "retriever.rb", "ERROR"),
     log_line("2017-03-24T00:00:00+00:00", "crawler-7", "Added Repository cy/gamma", level="DEBUG"),
     log_line("2017-03-24T00:05:00+00:00", "crawler-22", "Unknown Repo", level="DEBUG"),
-    _api("WARN", "yesterday", "crawler-13", f"Failed request. URL: {API}ann/alpha"),
+    _failure("yesterday", "crawler-13", f"{API}ann/alpha"),
     "WARN, 2017-03-24T01:00:00+00:00, crawler-7 -- no stage separator",
     "stack trace line",
     "",

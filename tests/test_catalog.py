@@ -4,31 +4,39 @@ from datetime import date, datetime
 
 import pytest
 
-from lodeworks.operators import catalog, log_parsing
-from lodeworks.operators.current_catalog import CurrentCatalog
+from lodeworks.operators.catalog import exports, forks, matching
+from lodeworks.operators.catalog.versions import CurrentCatalog
+from lodeworks.operators.logs import parsing
 from lodeworks.sources.tables import SCHEMAS, small_table
 from tests.samples import CATALOG, LOG, entry_line
 from tests.support import lines_table, log_line, rows
 
 
 def entries_of(spark, lines):
-    return catalog.catalog_entries(lines_table(spark, lines).drop("line_id"))
+    return exports.catalog_entries(lines_table(spark, lines).drop("line_id"))
 
 
 def mentions_of(spark, lines):
-    return log_parsing.repo_mentions(log_parsing.log_records(lines_table(spark, lines)))
+    return parsing.repo_mentions(parsing.log_records(lines_table(spark, lines)))
 
 
 def test_an_entry_needs_an_id_and_times_that_look_like_times(spark):
-    odd = [None, "", entry_line("", "a/b"), entry_line(8, "a/b", '"C, old"'), entry_line(9, "a/b", updated="1-2-3 4:5:6x")]
-    parsed = catalog.parse_catalog(lines_table(spark, CATALOG + odd))
+    odd = [
+        None,
+        "",
+        entry_line("", "a/b"),
+        entry_line(8, "a/b", '"C, old"'),
+        entry_line(9, "a/b", updated="1-2-3 4:5:6x"),
+    ]
+    parsed = exports.parse_catalog(lines_table(spark, CATALOG + odd))
     assert rows(parsed.dropna(subset=["reason"]), "line_id", "id", "reason") == [
         (0, None, "no_time"),
         (6, None, "too_few_fields"),
         (10, None, "no_id"),
         (11, None, "no_time"),
     ]
-    assert rows(catalog.valid_catalog(parsed).where("id in ('3', '7', '9')"), "id", "language", "updated_at") == [
+    incomplete = exports.valid_catalog(parsed).where("id in ('3', '7', '9')")
+    assert rows(incomplete, "id", "language", "updated_at") == [
         ("3", None, datetime(2016, 1, 1)),
         ("7", "Go", None),
         ("9", "C", None),
@@ -39,19 +47,20 @@ def test_an_entry_needs_an_id_and_times_that_look_like_times(spark):
 def test_counts_agree_with_the_join_for_both_treatments_of_null_keys(spark, setting, threshold):
     setting("spark.sql.autoBroadcastJoinThreshold", threshold)
     entries, mentions = entries_of(spark, CATALOG), mentions_of(spark, LOG)
-    assert rows(catalog.join_counts(entries, mentions)) == [(False, 5, 2), (True, 6, 2)]
-    assert catalog.join_catalog(entries, mentions).count() == 5
-    with_nulls = rows(catalog.join_catalog(entries, mentions, match_null_keys=True), "repo", "id", "rest")
+    assert rows(matching.join_counts(entries, mentions)) == [(False, 5, 2), (True, 6, 2)]
+    assert matching.join_catalog(entries, mentions).count() == 5
+    with_nulls = rows(matching.join_catalog(entries, mentions, match_null_keys=True), "repo", "id", "rest")
     assert len(with_nulls) == 6 and with_nulls[0] == (None, "5", "Unknown Repo")
 
 
 def test_counts_are_zero_without_matches(spark):
-    assert rows(catalog.join_counts(entries_of(spark, []), mentions_of(spark, []))) == [(False, 0, 0), (True, 0, 0)]
+    counts = matching.join_counts(entries_of(spark, []), mentions_of(spark, []))
+    assert rows(counts) == [(False, 0, 0), (True, 0, 0)]
 
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_repeated_entry_counts_each_time_for_its_language(spark):
-    activity = catalog.language_activity(entries_of(spark, [*CATALOG, CATALOG[1]]), mentions_of(spark, LOG))
+    activity = matching.language_activity(entries_of(spark, [*CATALOG, CATALOG[1]]), mentions_of(spark, LOG))
     assert rows(activity) == [
         (None, 1, 1, 1, 1, 1),
         ("C", 2, 0, 0, 0, 0),
@@ -73,16 +82,20 @@ def test_a_family_counts_a_shared_key_once_and_cycles_have_no_family(spark):
         entry_line("NULL", ""),
     ]
     mentions = mentions_of(spark, [log_line(rest=f"Repo {repo}") for repo in ("a/b", "a/b", "c/d")])
-    families = catalog.fork_families(entries_of(spark, lines), mentions)
+    families = forks.fork_families(entries_of(spark, lines), mentions)
     assert rows(families) == [("1", 3, 2, 3), ("4", 1, 0, 0), ("NULL", 1, 0, 0)]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1, 2)])
 def test_exports_merge_to_the_same_catalog_in_any_order_and_number(spark, tmp_path, order):
     first, second, newer = date(2024, 3, 4), date(2024, 3, 5), "2020-01-01 00:00:00"
-    exports = [
+    deliveries = [
         [(None, entry_line(1, "a/b", "Base", updated=newer)), (None, entry_line(2, "c/d", "Base"))],
-        [(first, entry_line(2, "c/d", "Earlier")), (first, entry_line(3, "e/f", "A")), (first, entry_line(3, "e/f", "B"))],
+        [
+            (first, entry_line(2, "c/d", "Earlier")),
+            (first, entry_line(3, "e/f", "A")),
+            (first, entry_line(3, "e/f", "B")),
+        ],
         [
             (second, entry_line(1, "a/b", "Stale")),
             (second, entry_line(2, "c/d", "Delivered last")),
@@ -90,7 +103,8 @@ def test_exports_merge_to_the_same_catalog_in_any_order_and_number(spark, tmp_pa
         ],
     ]
     for at in order:
-        CurrentCatalog(spark, f"{tmp_path}/catalog").merge(small_table(spark, exports[at], SCHEMAS["repo_catalog_delta"]))
+        lines = small_table(spark, deliveries[at], SCHEMAS["repo_catalog_delta"])
+        CurrentCatalog(spark, f"{tmp_path}/catalog").merge(lines)
     assert rows(CurrentCatalog(spark, f"{tmp_path}/catalog").read(), "id", "language", "file_date") == [
         ("1", "Base", None),
         ("2", "Delivered last", second),

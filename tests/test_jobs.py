@@ -46,7 +46,8 @@ def test_catalog_jobs(spark, file_of, tmp_path):
     matches = catalogs.count_catalog_matches(spark, file_of("log.gz", LOG), path)
     assert rows(matches) == [(False, 5, 2), (True, 6, 2)]
     assert catalogs.ingest_catalog(spark, path, f"{tmp_path}/out").count() == 6
-    assert rows(spark.read.parquet(f"{tmp_path}/out/sink=quarantine"), "line") == [(CATALOG[6],), (CATALOG[0],)]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/sink=quarantine")
+    assert rows(quarantine, "line") == [(CATALOG[6],), (CATALOG[0],)]
 
 
 def test_word_pairs_are_written_once_and_never_overwritten(file_of, tmp_path, capsys):
@@ -69,14 +70,23 @@ def test_a_failed_square_can_be_rerun_and_its_output_squared_again(file_of, tmp_
 
 
 def test_cosines_are_written_at_full_precision(file_of, tmp_path):
-    assert main(["matrix-cosine", file_of("matrix.tsv", ["0\t0\t1", "1\t0\t1", "1\t1\t1"]), f"{tmp_path}/out"]) == 0
+    path = file_of("matrix.tsv", ["0\t0\t1", "1\t0\t1", "1\t1\t1"])
+    assert main(["matrix-cosine", path, f"{tmp_path}/out"]) == 0
     cosine = 1 / 2**0.5
     assert written(tmp_path / "out") == ["0\t0\t1.0", f"0\t1\t{cosine}", f"1\t0\t{cosine}", "1\t1\t1.0"]
 
 
 def test_a_feature_file_of_any_width_without_ids(spark, file_of, tmp_path):
     # A feature file made up for this test, with deliberate damage in its last four rows.
-    lines = ["petal.length,width,kind", '1,2.5,"a, ""b"""', "3,1e-3,", ",1,a", "NaN,1,a", "1,-Infinity,a", "long,1,a"]
+    lines = [
+        "petal.length,width,kind",
+        '1,2.5,"a, ""b"""',
+        "3,1e-3,",
+        ",1,a",
+        "NaN,1,a",
+        "1,-Infinity,a",
+        "long,1,a",
+    ]
     points = features.ingest_features(spark, file_of("features.csv", lines), f"{tmp_path}/out")
     assert rows(points) == [(0, [1.0, 2.5]), (1, [3.0, 0.001])]
     assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), "point_id") == [(2,), (3,), (4,), (5,)]
@@ -91,7 +101,9 @@ def test_clustering_a_feature_file(spark, data_dir, tmp_path):
     assert brute_force.unsettled_share(points, labels, distances, 1e-9) == 0
     np.testing.assert_allclose(np.transpose(coordinates), brute_force.project(points, points), atol=1e-9)
     _, positions, *placed = zip(*rows(result.centroids))
-    np.testing.assert_allclose(np.transpose(placed), brute_force.project(np.array(positions), points), atol=1e-9)
+    np.testing.assert_allclose(
+        np.transpose(placed), brute_force.project(np.array(positions), points), atol=1e-9
+    )
 
 
 def test_too_few_points_fail_the_command(file_of, tmp_path):

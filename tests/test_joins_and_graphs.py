@@ -35,7 +35,9 @@ def test_roots_of_a_deep_chain_a_star_and_cycles(spark):
     parents |= {100: 999, **dict.fromkeys(range(101, 130), 100)}
     parents |= {200: 200, 201: 200, 300: 301, 301: 302, 302: 300, 303: 302}
     found = find_roots(small_table(spark, parents.items(), "node bigint, parent bigint"))
-    expected = [(node, 0, node) for node in range(40)] + [(node, 100, int(node > 100)) for node in range(100, 130)]
+    expected = [(node, 0, node) for node in range(40)] + [
+        (node, 100, int(node > 100)) for node in range(100, 130)
+    ]
     assert rows(found, "node", "root", "depth") == expected
 
 

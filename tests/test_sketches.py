@@ -29,7 +29,9 @@ def test_frequent_word_pairs(spark, data_dir):
 
 
 def test_frequent_items_among_far_more_values_than_counters(spark):
-    item = F.expr("CASE WHEN id < 3000 THEN 'early' WHEN id % 3 = 0 THEN 'spread' WHEN id % 7 > 0 THEN string(id) END")
+    item = F.expr(
+        "CASE WHEN id < 3000 THEN 'early' WHEN id % 3 = 0 THEN 'spread' WHEN id % 7 > 0 THEN string(id) END"
+    )
     table = spark.range(0, 60_000, numPartitions=6).select(item.alias("item"))
     reported = rows(sketches.frequent_items(table, "item", share=0.05, error=0.02))
     assert [row[0] for row in reported] == ["early", "spread"]
@@ -40,15 +42,20 @@ def test_frequent_items_among_far_more_values_than_counters(spark):
 def test_distinct_repos_per_day_and_overall(spark, data_dir):
     mentions = inputs.mentions(spark, data_dir).dropna(subset=["repo"])
     period = F.explode(F.array(utc_date("logged_at").cast("string"), F.lit("all")))
-    exact = mentions.withColumn("period", period).groupBy("download_id", "period").agg(F.count("*"), F.count_distinct("repo"))
+    exact = mentions.withColumn("period", period).groupBy("download_id", "period").agg(
+        F.count("*"), F.count_distinct("repo")
+    )
     assert rows(logs.approx_distinct_repos(spark, data_dir)) == rows(exact)
 
 
 def test_a_full_summary_is_close_and_ignores_repeats(spark):
-    mentions = spark.range(100_000).selectExpr("'c' AS download_id", "timestamp_seconds(id * 2) AS logged_at", "string(id) AS repo")
+    mentions = spark.range(100_000).selectExpr(
+        "'c' AS download_id", "timestamp_seconds(id * 2) AS logged_at", "string(id) AS repo"
+    )
 
     def estimate(table):
         merged = sketches.merge_repo_summaries(sketches.daily_repo_summaries(table), "download_id")
         return sketches.estimate_repos(merged).first().repos
 
-    assert estimate(mentions) == estimate(mentions.union(mentions).repartition(5)) == pytest.approx(100_000, rel=0.05)
+    doubled = mentions.union(mentions).repartition(5)
+    assert estimate(mentions) == estimate(doubled) == pytest.approx(100_000, rel=0.05)

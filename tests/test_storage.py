@@ -19,7 +19,9 @@ TOTALS = "key string, n bigint"
 
 
 def totals_table(spark, folder):
-    return MergedTable(spark, str(folder), TOTALS, lambda table: table.groupBy("key").agg(F.sum("n").alias("n")))
+    return MergedTable(
+        spark, str(folder), TOTALS, lambda table: table.groupBy("key").agg(F.sum("n").alias("n"))
+    )
 
 
 def failing(spark):
@@ -40,7 +42,9 @@ def test_a_stopped_write_leaves_nothing_and_a_finished_one_is_kept(spark, tmp_pa
 def test_ingesting_a_log_again_doubles_nothing(spark, data_dir, tmp_path):
     first = logs.log_ingest(spark, data_dir, f"{tmp_path}/log").count()
     assert logs.log_ingest(spark, data_dir, f"{tmp_path}/log").count() == first
-    quarantine = spark.read.parquet(f"{tmp_path}/log/sink=quarantine").dropna(subset=["line_id", "line", "reason"])
+    quarantine = spark.read.parquet(f"{tmp_path}/log/sink=quarantine").dropna(
+        subset=["line_id", "line", "reason"]
+    )
     assert [(first + quarantine.count(),)] == rows(logs.count_lines(spark, data_dir))
     assert len(list(tmp_path.glob("log/sink=records/log_date=2*"))) > 1
 
@@ -48,9 +52,12 @@ def test_ingesting_a_log_again_doubles_nothing(spark, data_dir, tmp_path):
 def test_a_merged_table_takes_each_batch_once_and_keeps_few_folders_live(spark, tmp_path):
     assert rows(totals_table(spark, tmp_path).read()) == []
     for batch in range(7):
-        table, changes = totals_table(spark, tmp_path), small_table(spark, [("all", 1), (str(batch), 1)], TOTALS)
+        table, changes = totals_table(spark, tmp_path), small_table(
+            spark, [("all", 1), (str(batch), 1)], TOTALS
+        )
         assert table.add(batch, changes) and not table.add(batch, changes)
-        assert rows(table.read()) == [(str(earlier), 1) for earlier in range(batch + 1)] + [("all", batch + 1)]
+        own_keys = [(str(earlier), 1) for earlier in range(batch + 1)]
+        assert rows(table.read()) == [*own_keys, ("all", batch + 1)]
     assert [int(folder[-1]) for folder in table.absorbed_folders()] == [0, 1, 2, 4]
     with pytest.raises(ValueError, match="expects batch 7"):
         table.add(9, changes)

@@ -6,11 +6,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from lodeworks.operators import catalog, log_parsing, log_statistics
-from lodeworks.operators.centroids import Centroids
-from lodeworks.operators.cluster_model import ClusterModel
-from lodeworks.operators.features import assemble_features
-from lodeworks.operators.pca import fit_pca
+from lodeworks.operators.catalog.exports import catalog_entries
+from lodeworks.operators.clustering.centroids import Centroids
+from lodeworks.operators.clustering.features import assemble_features
+from lodeworks.operators.clustering.model import ClusterModel
+from lodeworks.operators.clustering.pca import fit_pca
+from lodeworks.operators.logs import parsing, statistics
 from lodeworks.sources.tables import SCHEMAS, small_table
 from lodeworks.streaming import logs
 from lodeworks.streaming.arrivals import arriving_lines, arriving_rows
@@ -53,25 +54,28 @@ def deliver_lines(live, *deliveries):
 def deliver_points(live, *deliveries):
     inbox = f"{live.folder}/inbox"
     for feed in deliveries:
-        small_table(live.spark, feed, SCHEMAS["measurement_feed"]).coalesce(1).write.parquet(inbox, mode="append")
+        delivery = small_table(live.spark, feed, SCHEMAS["measurement_feed"])
+        delivery.coalesce(1).write.parquet(inbox, mode="append")
         run_twice(live, assemble_features(arriving_rows(live.spark, inbox, "measurement_feed"), FEATURES))
     return live.read()
 
 
 def test_ingest_stores_each_line_once(spark, tmp_path):
-    expected = log_parsing.route_log_lines(lines_table(spark, LOG)).drop("line_id")
+    expected = parsing.route_log_lines(lines_table(spark, LOG)).drop("line_id")
     stored = deliver_lines(logs.LogIngest(spark, str(tmp_path)), *LOG_DELIVERIES)
     assert rows(stored, *expected.columns) == rows(expected)
 
 
 def test_late_lines_count_in_their_hour(spark, tmp_path):
-    expected = log_statistics.clock_hour_counts(log_parsing.log_records(lines_table(spark, LOG)))
+    expected = statistics.clock_hour_counts(parsing.log_records(lines_table(spark, LOG)))
     assert rows(deliver_lines(logs.HourlyActivity(spark, str(tmp_path)), *LOG_DELIVERIES)) == rows(expected)
 
 
 def test_late_lines_raise_and_withdraw_alerts(spark, tmp_path):
     live = logs.FailureAlerts(spark, str(tmp_path))
-    failure, success = (request_line("2024-03-04T10:05:00Z", "a/b", failed=failed) for failed in (True, False))
+    failure, success = (
+        request_line("2024-03-04T10:05:00Z", "a/b", failed=failed) for failed in (True, False)
+    )
     earlier, later = (("crawler-1", datetime(2024, 3, 4, 10, minute), 6, 3) for minute in (0, 5))
     assert rows(deliver_lines(live, [failure] * 3 + [request_line("2024-04-01T00:00:00Z", "a/b")])) == []
     assert rows(deliver_lines(live, [success] * 3)) == [earlier, later]
@@ -79,7 +83,7 @@ def test_late_lines_raise_and_withdraw_alerts(spark, tmp_path):
 
 
 def test_catalog_totals(spark, tmp_path):
-    entries = catalog.catalog_entries(lines_table(spark, [*CATALOG, CATALOG[1]]))
+    entries = catalog_entries(lines_table(spark, [*CATALOG, CATALOG[1]]))
     assert rows(deliver_lines(logs.CatalogActivity(spark, str(tmp_path), entries), *LOG_DELIVERIES)) == [
         ("ann/alpha", 6, 2, datetime(2017, 3, 23, 10, 15)),
         ("bob/beta", 1, 0, datetime(2017, 3, 23, 11, 30)),
@@ -91,12 +95,18 @@ def test_the_index_holds_a_record_once_whatever_its_offset_or_batch(spark, tmp_p
     live = logs.ClientIndex(spark, str(tmp_path))
     same_instant = LOG[0].replace("10:00:01+00:00", "15:30:01+0530")
     summary = deliver_lines(live, LOG, [same_instant], ["no record"])
-    assert [row[:3] for row in rows(summary)] == [("crawler-13", 2, 2), ("crawler-22", 4, 2), ("crawler-7", 2, 2)]
+    assert [row[:3] for row in rows(summary)] == [
+        ("crawler-13", 2, 2),
+        ("crawler-22", 4, 2),
+        ("crawler-7", 2, 2),
+    ]
     assert live.lookup("crawler-22").count() == 4
 
 
 def test_word_pairs_add_up_over_batches(spark, tmp_path):
-    counts = deliver_lines(WordPairCounts(spark, str(tmp_path)), ["1\ta b c"], ["no tab"], ["1\ta b", "2\tB a"])
+    counts = deliver_lines(
+        WordPairCounts(spark, str(tmp_path)), ["1\ta b c"], ["no tab"], ["1\ta b", "2\tB a"]
+    )
     assert rows(counts) == [("a b", 2), ("a c", 1), ("b a", 1)]
 
 
@@ -106,7 +116,8 @@ def test_a_point_is_scored_once_however_often_it_is_sent(spark, tmp_path):
     model.save(spark, f"{tmp_path}/model.json")
     unusable = (99, date(2024, 3, 4), 1.0, None, 1.0, float("nan"))
     live = ScoredPoints(spark, str(tmp_path), f"{tmp_path}/model.json")
-    assert rows(deliver_points(live, FEED[20:] + FEED[50:], [*FEED[:30], unusable])) == rows(model.score(points))
+    scored = deliver_points(live, FEED[20:] + FEED[50:], [*FEED[:30], unusable])
+    assert rows(scored) == rows(model.score(points))
 
 
 @pytest.mark.parametrize(

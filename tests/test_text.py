@@ -8,7 +8,15 @@ from lodeworks.plans import corpus
 from lodeworks.sources.text import read_tab_separated
 from tests.support import lines_table, rows
 
-SENTENCES = ["1\tThe cat, the CAT!", "2\tthe dog", "3\tsolo", "4\tcafé au lait\tignored field", "5\t?!", "no tab", None]
+SENTENCES = [
+    "1\tThe cat, the CAT!",
+    "2\tthe dog",
+    "3\tsolo",
+    "4\tcafé au lait\tignored field",
+    "5\t?!",
+    "no tab",
+    None,
+]
 
 
 def tokenized(spark, lines):
@@ -32,8 +40,16 @@ def test_no_character_outside_ascii_makes_a_token(spark):
 def test_anchored_and_adjacent_pairs(spark):
     sentences = tokenized(spark, SENTENCES)
     shared = {"the cat": 2, "the dog": 1, "caf au": 1}
-    assert dict(rows(text.count_pairs(text.anchored_pairs(sentences)))) == {**shared, "the the": 1, "caf lait": 1}
-    assert dict(rows(text.count_pairs(text.adjacent_pairs(sentences)))) == {**shared, "cat the": 1, "au lait": 1}
+    assert dict(rows(text.count_pairs(text.anchored_pairs(sentences)))) == {
+        **shared,
+        "the the": 1,
+        "caf lait": 1,
+    }
+    assert dict(rows(text.count_pairs(text.adjacent_pairs(sentences)))) == {
+        **shared,
+        "cat the": 1,
+        "au lait": 1,
+    }
 
 
 def test_word_counts(spark):
@@ -44,7 +60,7 @@ def test_word_counts(spark):
 def test_vocabulary_is_numbered_without_gaps_across_partitions(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     words = [f"w{number}" for number in range(300)]
-    vocabulary = text.number_vocabulary(tokenized(spark, [f"1\t{word} w0" for word in words]))
+    vocabulary, _ = text.bigram_matrix(tokenized(spark, [f"1\t{word} w0" for word in words]))
     assert rows(vocabulary) == list(enumerate(sorted(words)))
 
 
