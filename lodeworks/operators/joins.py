@@ -8,7 +8,7 @@ joins here count the rows that each key will produce, and cut the busy keys into
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,15 +62,15 @@ def tiled_join(
 
 
 def busiest_keys(sizes: DataFrame) -> tuple[list[Row], float]:
-    """The rows with most ``work``, and the work of all rows. One shuffle serves both.
+    """The rows with most ``work``, and the work of all rows. One pass serves both.
 
     Only a few rows per core are collected. Any other row has less than a core's even share of the work,
     so it cannot hold a stage up.
     """
-    most = full_width(sizes.sparkSession) * PIECES_PER_TASK
-    total = sizes.agg(F.sum("work")).scalar()
-    busiest = sizes.orderBy(F.desc("work")).limit(most).withColumn("total", total).collect()
-    return busiest, busiest[0].total if busiest else 0
+    all_keys = Observation()
+    ranked = sizes.observe(all_keys, F.sum("work").alias("work")).orderBy(F.desc("work"))
+    busiest = ranked.take(full_width(sizes.sparkSession) * PIECES_PER_TASK)
+    return busiest, all_keys.get["work"] if busiest else 0
 
 
 def _key_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -23,7 +23,7 @@ INDEX_FIELDS = ("debug_level", "timestamp", "download_id", "retrieval_stage")
 _TEXT_FIELDS = ("debug_level", "download_id", "retrieval_stage", "rest")
 _MANIFEST = "_index.json"
 _MOST_BUCKETS = 1024
-_SALTS_PER_BUCKET = 4
+_SALTS_PER_BUCKET = 8
 
 
 def check_fields(fields: Sequence[str]) -> None:

@@ -97,6 +97,11 @@ def reaching(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.where(rounded_cosine() >= threshold).select("i", "j", "cosine")
 
 
+def smaller_first(pairs: DataFrame) -> DataFrame:
+    """The pairs ``(i, other)`` with the smaller row as ``i``."""
+    return pairs.select(F.least("i", "other").alias("i"), F.greatest("i", "other").alias("other"))
+
+
 def both_orders(pairs: DataFrame) -> DataFrame:
     """Each pair ``(i, j)`` and, unless it pairs a row with itself, its mirror image."""
     i, j, mirrored = F.col("i"), F.col("j"), F.col("mirrored")

@@ -39,9 +39,8 @@ def _sketch_rows(cells: DataFrame, draws: int, seed: int) -> DataFrame:
     value = F.col("v").cast("double")
     tokens = cells.withColumns({"token": F.xxhash64(F.lit(seed), "j", value > 0), "mass": value * value})
     uniform = f"(shiftrightunsigned(xxhash64(token, {{}}), {64 - _UNIFORM_BITS}) + 1) / {2**_UNIFORM_BITS}"
-    waits = [f"-ln({uniform.format(draw)}) / mass AS wait_{draw}" for draw in range(draws)]
-    picks = [F.expr(f"min_by(token, wait_{draw})") for draw in range(draws)]
-    drawn = tokens.selectExpr("i", "token", *waits).groupBy("i").agg(F.array(*picks).alias("picks"))
+    picks = [F.expr(f"min_by(token, -ln({uniform.format(draw)}) / mass)") for draw in range(draws)]
+    drawn = tokens.groupBy("i").agg(F.array(*picks).alias("picks"))
     return drawn.withColumn("sketch", F.xxhash64("picks"))
 
 
@@ -70,4 +69,4 @@ def _row_pairs(sketch_pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     from_rows = balanced_join(sketch_pairs, members, ["sketch"])
     pairs = tiled_join(from_rows, dots.as_other(members), ["other_sketch"])
     once = pairs.where((F.col("sketch") != F.col("other_sketch")) | (F.col("i") < F.col("other")))
-    return once.select(F.least("i", "other").alias("i"), F.greatest("i", "other").alias("other"))
+    return dots.smaller_first(once)

@@ -8,7 +8,7 @@ from lodeworks.operators.matrices.rows import Rows
 from lodeworks.operators.ranking import top_per_group
 from lodeworks.operators.similarity import pruning
 from lodeworks.operators.similarity.all_pairs import upper_cosines
-from lodeworks.operators.similarity.dots import both_orders, rounded_cosine
+from lodeworks.operators.similarity.dots import both_orders, rounded_cosine, smaller_first
 from lodeworks.operators.similarity.pruning import PAIRS_PER_CELL, SLACK, SplitRows
 from lodeworks.sources.workspace import materialize
 
@@ -28,7 +28,8 @@ def nearest_rows(cells: DataFrame, k: int = 10, pairs_per_cell: int = PAIRS_PER_
 
 
 def _best(cosines: DataFrame, k: int) -> DataFrame:
-    ranked = top_per_group(cosines.where(F.col("cosine") > 0), ["i"], [rounded_cosine().desc(), "j"], k)
+    positive = cosines.where(F.col("cosine") > 0).withColumn("rounded", rounded_cosine())
+    ranked = top_per_group(positive, ["i"], [F.desc("rounded"), "j"], k)
     return ranked.select("i", "place", "j", "cosine", "shared")
 
 
@@ -56,7 +57,7 @@ def _shortlists(split: SplitRows, length: int) -> DataFrame:
     earliest_twins = materialize(top_per_group(split.twins, ["first"], ["i"], length))
 
     def shortlist(pairs: DataFrame) -> DataFrame:
-        best_firsts = materialize(_best(split.popular_cosines(pairs), length))
+        best_firsts = materialize(_best(both_orders(split.popular_cosines(smaller_first(pairs))), length))
         return _best(pruning.for_all_twins(best_firsts, "j", earliest_twins), length)
 
     heaviest = top_per_group(cells, ["i"], [F.abs("weight").desc(), "j"], _COLUMNS_TRIED_FIRST)

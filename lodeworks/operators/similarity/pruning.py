@@ -25,6 +25,7 @@ PAIRS_PER_CELL = 256
 # Bounds are lowered by this much, which covers rounding in the square roots and in the cosines.
 SLACK = 1e-7
 
+_MOST_CELLS_IF_RARE = 32
 _GRADES_PER_DOUBLING = 8
 _LEVELS_PER_GRADE = 16
 _RARE_LEVEL = -1
@@ -43,7 +44,7 @@ def is_crowded(rows: Rows, pairs_per_cell: int) -> bool:
 
 
 class SplitRows:
-    """A matrix split into its rare columns, which have at most ``most_rare`` cells, and its popular ones.
+    """A matrix split into rare columns, which stay within ``pairs_per_cell``, and popular ones.
 
     ``popular``
         The cells of popular columns, with their ``weight`` in the unit row, whether that is ``positive``,
@@ -53,8 +54,8 @@ class SplitRows:
         cells.
     """
 
-    def __init__(self, rows: Rows, most_rare: int):
-        graded = materialize(_with_level(rows.cells, most_rare))
+    def __init__(self, rows: Rows, pairs_per_cell: int):
+        graded = materialize(_with_level(rows.cells, min(pairs_per_cell, _MOST_CELLS_IF_RARE)))
         levels = materialize(_row_levels(graded))
         tails = levels.select("i", "level", "tail", "reach")
         cells = materialize(balanced_join(graded, tails, ["i", "level"]))
