@@ -23,9 +23,10 @@ def load_starts(data_dir):
 
 
 def load_embeddings(data_dir):
-    """The embeddings in order of id."""
+    """The embeddings with 64 finite values, in order of id."""
     frame = pd.read_parquet(f"{data_dir}/embeddings.parquet").dropna(subset="embedding").sort_values("vec_id")
-    return np.stack(frame.embedding).astype(float)
+    usable = [vector for vector in frame.embedding if len(vector) == 64 and np.isfinite(vector).all()]
+    return np.stack(usable).astype(float)
 
 
 def squared_distances(points, centroids):
@@ -61,6 +62,19 @@ def unsettled_share(points, labels, distances, tolerance):
     return np.mean(to_own - to_means.min(axis=1) > tolerance)
 
 
+def silhouettes(points, labels):
+    """``(cluster, size, mean silhouette)`` from the squared distances between all pairs of points."""
+    scores = np.zeros(len(points))
+    members = {label: labels == label for label in set(labels)}
+    for at, own in enumerate(labels):
+        distances = np.square(points - points[at]).sum(axis=1)
+        if members[own].sum() > 1:
+            inside = distances[members[own]].sum() / (members[own].sum() - 1)
+            outside = min(distances[members[other]].mean() for other in members.keys() - {own})
+            scores[at] = (outside - inside) / max(inside, outside)
+    return [(label, member.sum(), scores[member].mean()) for label, member in members.items()]
+
+
 def principal_components(points):
     """The three leading components, by singular value decomposition, with their largest weight positive."""
     components = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)[2][:3]

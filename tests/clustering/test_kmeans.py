@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from lodeworks.operators.clustering import features, fitting, kmeans, reports, seeding
+from lodeworks.operators.clustering.blocks import cached_blocks
 from lodeworks.operators.clustering.centroids import Centroids, assign_clusters, update_centroids
 from lodeworks.plans import clusters, logs
 from lodeworks.sources.filesystem import read_document
@@ -60,6 +61,15 @@ def test_a_fit_does_not_depend_on_the_number_of_partitions(spark):
     np.testing.assert_allclose(fit.centroids.positions, brute_force.lloyd(vectors, vectors[:3], 2)[0])
 
 
+def test_a_fit_goes_on_after_its_cached_points_are_lost(spark):
+    vectors = np.random.default_rng(0).normal(size=(300, 4))
+    with cached_blocks(points_table(spark, vectors), width=4) as blocks:
+        fits = kmeans.lloyd(blocks, [kmeans.Fit(Centroids.numbered(vectors[:3]))], max_iterations=2)
+        spark.catalog.clearCache()
+        [fit] = kmeans.lloyd(blocks, fits, max_iterations=4)
+    np.testing.assert_allclose(fit.centroids.positions, brute_force.lloyd(vectors, vectors[:3], 4)[0])
+
+
 def test_fit_from_the_given_start_and_what_it_stores(spark, data_dir, measurements, tmp_path):
     frame, points, centroids = measurements
     result = clusters.kmeans_from_given_start(spark, data_dir, f"{tmp_path}/fit")
@@ -152,18 +162,28 @@ def test_silhouettes_equal_those_from_all_pairs(spark):
     vectors = np.vstack([np.random.default_rng(1).normal(size=(60, 2)), [[3, 3], [3, 3], [50, 50]]])
     centroids = Centroids.numbered([[-1, 0], [1, 0], [3, 3], [40, 40], [-99, -99]])
     labels = brute_force.squared_distances(vectors, centroids.positions).argmin(axis=1)
-    between, scores = brute_force.squared_distances(vectors, vectors), np.zeros(len(vectors))
-    for at, own in enumerate(labels):
-        if (labels == own).sum() > 1:
-            inside = between[at, labels == own].sum() / ((labels == own).sum() - 1)
-            outside = min(between[at, labels == other].mean() for other in set(labels) - {own})
-            scores[at] = (outside - inside) / max(inside, outside)
     assigned = assign_clusters(points_table(spark, vectors), centroids)
-    expected = [(own, (labels == own).sum(), scores[labels == own].mean()) for own in set(labels)]
+    expected = brute_force.silhouettes(vectors, labels)
     assert_same_rows(reports.silhouettes(assigned, centroids).collect(), expected)
     assert rows(reports.silhouettes(assigned.where("cluster_no = 0"), centroids), "silhouette") == [(0.0,)]
 
 
+def test_silhouettes_of_the_fitted_clusters(spark, data_dir, measurements):
+    frame, points, _ = measurements
+    expected = brute_force.silhouettes(points, frame.cluster.to_numpy())
+    assert_same_rows(clusters.cluster_silhouette(spark, data_dir).collect(), expected)
+
+
+def test_labels_of_the_fitted_clusters(spark, data_dir, measurements):
+    expected = [
+        (cluster, label, count, count / counts.sum(), label == counts.idxmax())
+        for cluster, members in measurements[0].groupby("cluster")
+        for counts in [members.label.value_counts().sort_index()]
+        for label, count in counts.items()
+    ]
+    assert_same_rows(clusters.cluster_label_agreement(spark, data_dir).collect(), expected)
+
+
 def test_label_agreement_skips_missing_labels_and_breaks_ties_by_name(spark):
     labelled = [(0, "b"), (0, "B"), (0, None), (1, "a"), (1, "b"), (1, "b"), (1, "b"), (2, None)]
     assert rows(reports.label_agreement(small_table(spark, labelled, "cluster_no bigint, label string"))) == [

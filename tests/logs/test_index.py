@@ -34,6 +34,20 @@ def test_a_stored_index_answers_like_a_filter(spark, tmp_path):
     assert rows(stored.lookup("timestamp", "2017-03-23T10:00:00Z"), "line_id") == [(5,)]
 
 
+def test_copies_of_one_record_are_written_by_several_tasks_and_counted_once(spark, setting, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = lines_table(spark, [log_line()] * 400 + [log_line(level="WARN")]).repartition(8)
+    stored = StoredIndexes.build(
+        parsing.log_records(lines), ["download_id", "debug_level"], f"{tmp_path}/index"
+    )
+    assert len(list(tmp_path.glob("index/field_name=download_id/*/part-*"))) >= 3
+    assert rows(stored.key_sizes()) == [
+        ("debug_level", "INFO", 400, 1),
+        ("debug_level", "WARN", 1, 1),
+        ("download_id", "crawler-1", 401, 2),
+    ]
+
+
 def test_an_index_of_nothing_can_be_stored_and_read(mentions, tmp_path):
     stored = StoredIndexes.build(mentions.limit(0), ["download_id"], f"{tmp_path}/index")
     assert rows(stored.key_sizes()) == rows(stored.lookup("download_id", "crawler-22")) == []

@@ -1,5 +1,7 @@
 """Cutting log lines into records, and finding the repository in a message."""
 
+import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -91,6 +93,28 @@ def test_either_separator_cuts_and_later_ones_stay(spark):
     ]
 
 
+def test_scrambled_lines_are_cut_as_a_regular_expression_cuts_them(spark):
+    # Random text made up for this test, dense in separators and near misses.
+    chance, parts = random.Random(0), [", ", " -- ", ": ", ",", " ", "-", "--", ":", "a", "é", "🌍"]
+    lines = ["".join(chance.choices(parts, k=chance.randrange(1, 20))) for _ in range(3000)]
+    expected = []
+    for line_id, line in enumerate(lines):
+        pieces = re.split(", | -- ", line, maxsplit=3)
+        pieces[3:] = pieces[3].split(": ", 1) if len(pieces) == 4 else []
+        level, _, *others = pieces + [None] * (5 - len(pieces))
+        expected.append((line_id, level, None, *others))
+    assert rows(parsing.parse_logs_lenient(lines_table(spark, lines))) == expected
+
+
+def test_sifting_lines_first_changes_no_result(spark):
+    misplaced = [log_line(client="Repo repos Failed request", rest=f"api_client.rb {API[:8]}")]
+    lines = lines_table(spark, [*LOG, *misplaced, None])
+    records = parsing.log_records(lines)
+    assert rows(parsing.log_requests(lines)) == rows(parsing.http_requests(records))
+    assert rows(parsing.log_failures(lines)) == rows(parsing.failed_requests(records))
+    assert rows(parsing.log_mentions(lines)) == rows(parsing.repo_mentions(records))
+
+
 def test_lenient_parsing_keeps_what_strict_parsing_blanks(spark):
     # Damaged lines, made up for this test.
     lines = lines_table(

@@ -104,3 +104,13 @@ def test_hashing_finds_nine_in_ten_similar_pairs_and_no_others(spark, data_dir):
     found = rows(matrices.approx_similar_pairs(spark, data_dir))
     assert set(found) <= exact
     assert len(set(found)) == len(found) >= 0.9 * len(exact)
+
+
+def test_hashing_pairs_all_multiples_of_a_row_and_no_opposites(spark):
+    cells = crowded_cells(5)
+    exact = {pair: cosine for pair, cosine in brute_force.cosines(cells).items() if pair[0] < pair[1]}
+    likely = similarity.likely_similar_pairs(table_of(spark, cells))
+    found = {(i, j): cosine for i, j, cosine in likely.collect()}
+    assert {pair for pair, cosine in exact.items() if round(cosine, 9) == 1} <= found.keys()
+    assert found == pytest.approx({pair: exact[pair] for pair in found})
+    assert round(min(found.values()), 9) >= 0.8

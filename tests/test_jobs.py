@@ -8,6 +8,7 @@ import pytest
 
 from lodeworks.cli import main
 from lodeworks.jobs import catalogs, features, logs
+from lodeworks.streaming.word_pairs import WordPairCounts
 from tests import brute_force
 from tests.samples import CATALOG, LOG
 from tests.support import rows
@@ -109,3 +110,35 @@ def test_clustering_a_feature_file(spark, data_dir, tmp_path):
 def test_too_few_points_fail_the_command(file_of, tmp_path):
     assert main(["cluster", file_of("features.csv", ["x,y,kind", "1,2,a", "3,4,b"]), f"{tmp_path}/out"]) == 1
     assert not (tmp_path / "out").exists()
+
+
+def test_a_saved_model_scores_new_points_of_the_same_width(spark, file_of, tmp_path):
+    fitted_on = file_of("features.csv", ["x,y,kind", "0,0,a", "10,0,b"])
+    assert main(["cluster", fitted_on, f"{tmp_path}/fit", "--clusters", "2"]) == 0
+    model = f"{tmp_path}/fit/model.json"
+    assert main(["score", model, file_of("narrow.csv", ["x,kind", "1,a"]), f"{tmp_path}/out"]) == 1
+    assert main(["score", model, file_of("new.csv", ["x,y,kind", "9,2,"]), f"{tmp_path}/out"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "sq_dist", "pc1") == [(5.0, 4.0)]
+
+
+def test_two_matrices_are_checked_and_multiplied(file_of, tmp_path, capsys):
+    left, right = file_of("left.tsv", ["0\t1\t2", "0\t2\t1"]), file_of("right.tsv", ["1\t0\t3", "2\t0\t4"])
+    assert main(["matrix-check", left, "2"]) == 0
+    assert "|2|0|2|0|0|0|0|2|1|2|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["matrix-product", left, right, f"{tmp_path}/out"]) == 0
+    assert written(tmp_path / "out") == ["0\t0\t10"]
+
+
+def test_a_ready_made_query_is_stored_by_its_name(spark, data_dir, tmp_path):
+    assert main(["query", "hourly_activity", data_dir, f"{tmp_path}/out"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "hour") == [(hour,) for hour in range(24)]
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "no_such_query", data_dir, f"{tmp_path}/other"])
+
+
+def test_following_a_folder_takes_each_file_once(spark, file_of, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in ("monday.txt", "tuesday.txt.gz"):
+        file_of(f"inbox/{name}", ["1\ta b"])
+        assert main(["follow", "word-pairs", f"{tmp_path}/inbox", f"{tmp_path}/live"]) == 0
+    assert rows(WordPairCounts(spark, f"{tmp_path}/live").read()) == [("a b", 2)]

@@ -30,7 +30,17 @@ def test_a_key_with_a_third_of_both_sides_is_shared_among_the_tasks(spark):
     assert max(per_task) < 2.5 * sum(per_task) / 8
 
 
-def test_roots_of_a_deep_chain_a_star_and_cycles(spark):
+def test_exact_copies_are_shared_among_the_tasks(spark):
+    copies = spark.range(0, 600_000, numPartitions=24).selectExpr("id div 600000 AS key")
+    joined = tiled_join(copies, spark.range(1).toDF("key"), ["key"])
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600_000
+    assert max(per_task) < sum(per_task) / 2
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_roots_of_a_deep_chain_a_star_and_cycles(spark, setting, threshold):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
     parents = {0: None, **{node: node - 1 for node in range(1, 40)}}
     parents |= {100: 999, **dict.fromkeys(range(101, 130), 100)}
     parents |= {200: 200, 201: 200, 300: 301, 301: 302, 302: 300, 303: 302}
