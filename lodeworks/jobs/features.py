@@ -10,7 +10,7 @@ from lodeworks.operators.clustering.fitting import random_start_kmeans
 from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS
 from lodeworks.operators.clustering.model import ClusterModel
 from lodeworks.operators.clustering.pca import fit_pca
-from lodeworks.sources.filesystem import publishing
+from lodeworks.sources.filesystem import publishing, require_vacant
 from lodeworks.sources.stored import publish_table
 from lodeworks.sources.text import read_feature_csv
 from lodeworks.sources.workspace import materialize
@@ -26,12 +26,15 @@ class ClusterMap(NamedTuple):
 
 
 def ingest_features(spark: SparkSession, input_path: str, output: str, multiline: bool = False) -> DataFrame:
-    """Store a feature file as ``points`` beside a ``quarantine`` of its unusable rows; return the points."""
-    with publishing(spark, output) as staging:
-        table, names = _read_features(spark, input_path, multiline)
-        publish_table(_points(table, names), f"{staging}/points")
-        publish_table(table.where(~features.is_point(names)), f"{staging}/quarantine")
-    return spark.read.parquet(f"{output}/points")
+    """Store a feature file as vectors without their label, and return the stored points.
+
+    They go to ``sink=points``. Rows with a feature that is no finite number go to ``sink=quarantine``.
+    """
+    require_vacant(spark, output)
+    table, names = _read_features(spark, input_path, multiline)
+    routed = features.route_feature_rows(table, ID_COLUMN, names)
+    stored = publish_table(routed, output, partition_by=["sink"])
+    return stored.where(F.col("sink") == features.POINTS).select(ID_COLUMN, "features")
 
 
 def cluster_features(
@@ -72,10 +75,9 @@ def score_features(
 def _read_features(spark: SparkSession, path: str, multiline: bool) -> tuple[DataFrame, list[str]]:
     """The table and the names of its features. Rows are numbered if the file has no ids."""
     table = read_feature_csv(spark, path, multiline)
-    if ID_COLUMN not in table.columns:
-        table = table.select(F.monotonically_increasing_id().alias(ID_COLUMN), "*")
-    return table, features.feature_columns(table, ID_COLUMN)
+    ids = F.col(ID_COLUMN).cast("bigint") if ID_COLUMN in table.columns else F.monotonically_increasing_id()
+    return table.withColumn(ID_COLUMN, ids), features.feature_columns(table, ID_COLUMN)
 
 
 def _points(table: DataFrame, names: list[str]) -> DataFrame:
-    return features.assemble_features(table, names).select(F.col(ID_COLUMN).cast("bigint"), "features")
+    return features.assemble_features(table, names).select(ID_COLUMN, "features")

@@ -7,7 +7,8 @@ from lodeworks.functions.messages import DEFAULT_HOST
 from lodeworks.functions.strings import null_if_empty
 from lodeworks.functions.times import parse_utc
 from lodeworks.operators.columns import with_columns_once
-from lodeworks.operators.logs.parsing import QUARANTINE, TOO_FEW_FIELDS, drop_empty_lines, with_repo_key
+from lodeworks.operators.logs.parsing import TOO_FEW_FIELDS, drop_empty_lines, with_repo_key
+from lodeworks.sources.stored import QUARANTINE
 
 # The fields of a catalog line, in order, with their types.
 _FIELD_TYPES = {

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.functions.vectors import is_finite
+from lodeworks.sources.stored import QUARANTINE
+
+POINTS = "points"
 
 
 def feature_columns(table: DataFrame, id_column: str) -> list[str]:
@@ -24,8 +27,22 @@ def is_point(names: Sequence[str]) -> Column:
 
 def assemble_features(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Gather the named columns into ``features``, keeping only the rows in which all are finite."""
-    features = F.array(*map(_number, names))
-    return table.where(is_point(names)).withColumn("features", features).drop(*set(names) - {"features"})
+    points = table.where(is_point(names)).withColumn("features", _vector(names))
+    return points.drop(*set(names) - {"features"})
+
+
+def route_feature_rows(table: DataFrame, id_column: str, names: Sequence[str]) -> DataFrame:
+    """Send every row to a ``sink``: the points with their ``features``, or the quarantine.
+
+    A rejected row keeps all its values, as JSON in ``rejected``.
+    """
+    usable = is_point(names)
+    return table.select(
+        id_column,
+        F.when(usable, _vector(names)).alias("features"),
+        F.when(~usable, F.to_json(F.struct("*"))).alias("rejected"),
+        F.when(usable, POINTS).otherwise(QUARANTINE).alias("sink"),
+    )
 
 
 def vector_points(table: DataFrame, column: str, width: int) -> DataFrame:
@@ -39,5 +56,9 @@ def vector_points(table: DataFrame, column: str, width: int) -> DataFrame:
     return vectors.where((F.size("features") == width) & extremes_finite & has_no_null)
 
 
+def _vector(names: Sequence[str]) -> Column:
+    return F.array(*map(_number, names))
+
+
 def _number(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`").try_cast("double")

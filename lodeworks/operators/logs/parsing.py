@@ -12,15 +12,16 @@ from lodeworks.functions.messages import DEFAULT_HOST
 from lodeworks.functions.strings import before, contains_any, skip_bytes
 from lodeworks.functions.times import parse_instant, utc_date
 from lodeworks.operators.columns import with_columns_once
+from lodeworks.sources.stored import QUARANTINE
 
 RECORD_FIELDS = ("debug_level", "logged_at", "download_id", "retrieval_stage", "rest")
 RECORD_SCHEMA = (
     "debug_level string, logged_at timestamp, download_id string, retrieval_stage string, rest string"
 )
 
-# Where a line is stored, and the reasons for which it may be set aside.
 RECORDS = "records"
-QUARANTINE = "quarantine"
+
+# The reasons for which a line is no record.
 EMPTY_LINE = "empty_line"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lodeworks.sources.filesystem import entries, exists, last_number, publishing
 from lodeworks.sources.tables import small_table
 
+# The partition of an ingested table that holds what could not be used.
+QUARANTINE = "quarantine"
+
 _BATCH = "batch-"
 
 

@@ -20,7 +20,7 @@ from lodeworks.operators.clustering.pca import coordinate_names
 from lodeworks.sources.filesystem import entries, read_document, write_document
 from lodeworks.sources.stored import BatchTable
 from lodeworks.sources.tables import small_table
-from lodeworks.streaming.live_table import LiveTable, add_unseen, distinct_dates
+from lodeworks.streaming.live_table import LiveTable, add_unseen
 
 _STEP = "step-"
 
@@ -93,7 +93,8 @@ class LearningCentroids(LiveTable):
 
     def _learn(self, points: DataFrame, batch: int) -> None:
         add_unseen(self.points, batch, points, "point_id", "file_date")
-        new_dates = distinct_dates(self.points.read_batch(batch), "file_date")
+        new_points = self.points.read_batch(batch)
+        new_dates = sorted(row.file_date for row in new_points.select("file_date").distinct().collect())
         if not new_dates:
             return
         steps, stored_points = self._steps(), self.points.read()

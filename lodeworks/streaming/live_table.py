@@ -1,6 +1,5 @@
 """What the streaming jobs share: one folder, one query, and a result that can be read at any time."""
 
-import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -79,11 +78,8 @@ def add_unseen(
         return
     fresh = rows.dropDuplicates([key])
     if batch > 0:
-        seen = table.read().where(F.col(date).isin(distinct_dates(rows, date)))
+        # Days are collected as numbers, because a damaged line can hold a date that Python cannot.
+        days = [day for (day,) in rows.select(F.unix_date(date)).distinct().collect()]
+        seen = table.read().where(F.col(date).isin([F.date_from_unix_date(F.lit(day)) for day in days]))
         fresh = fresh.join(seen.select(key), key, "left_anti")
     table.add(batch, fresh.sortWithinPartitions(date, *order))
-
-
-def distinct_dates(rows: DataFrame, column: str) -> list[datetime.date]:
-    """The dates in a column, in order. The calendar bounds their number, whatever the size of the data."""
-    return sorted(row[column] for row in rows.select(column).distinct().collect())

@@ -1,6 +1,7 @@
 """The jobs on real files, through their functions and the command line."""
 
 import gzip
+import json
 
 import numpy as np
 import pandas as pd
@@ -90,7 +91,9 @@ def test_a_feature_file_of_any_width_without_ids(spark, file_of, tmp_path):
     ]
     points = features.ingest_features(spark, file_of("features.csv", lines), f"{tmp_path}/out")
     assert rows(points) == [(0, [1.0, 2.5]), (1, [3.0, 0.001])]
-    assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), "point_id") == [(2,), (3,), (4,), (5,)]
+    quarantine = dict(rows(spark.read.parquet(f"{tmp_path}/out/sink=quarantine"), "point_id", "rejected"))
+    assert list(quarantine) == [2, 3, 4, 5]
+    assert json.loads(quarantine[5]) == {"point_id": 5, "petal.length": "long", "width": 1, "kind": "a"}
 
 
 def test_clustering_a_feature_file(spark, data_dir, tmp_path):

@@ -20,7 +20,7 @@ from lodeworks.streaming.word_pairs import WordPairCounts
 from tests import brute_force
 from tests.brute_force import FEATURES
 from tests.samples import CATALOG, LOG
-from tests.support import assert_same_rows, lines_table, points_table, request_line, rows
+from tests.support import assert_same_rows, lines_table, log_line, points_table, request_line, rows
 
 LOG_DELIVERIES = [LOG[6:], LOG[1:6], LOG[:1]]
 VECTORS = np.random.default_rng(0).normal(size=(60, 4))
@@ -103,6 +103,16 @@ def test_the_index_holds_a_record_once_whatever_its_offset_or_batch(spark, tmp_p
     assert live.lookup("crawler-22").count() == 4
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_stream(spark, tmp_path):
+    extremes = [log_line("0001-01-01T00:00:00+02"), log_line("9999-12-31T23:59:59-05:00")]
+    for name in ("index", "ingest"):
+        (tmp_path / name).mkdir()
+    summary = deliver_lines(logs.ClientIndex(spark, f"{tmp_path}/index"), extremes, extremes)
+    assert rows(summary, "distinct_records") == [(2,)]
+    stored = deliver_lines(logs.LogIngest(spark, f"{tmp_path}/ingest"), extremes)
+    assert rows(stored.dropna(subset=["log_date"]), "sink") == [("records",)] * 2
+
+
 def test_word_pairs_add_up_over_batches(spark, tmp_path):
     counts = deliver_lines(
         WordPairCounts(spark, str(tmp_path)), ["1\ta b c"], ["no tab"], ["1\ta b", "2\tB a"]
