@@ -1,10 +1,21 @@
-"""Kinds of log message, found from the words that stay the same from one message to the next."""
+"""Kinds of log message, found from the words that stay the same from one message to the next.
 
-from pyspark.sql import DataFrame
+=========  ================================
+message    ``Saved 12 issues of Repo a/b``
+shape      ``Saved <*> issues of Repo <*>``
+template   ``Saved <*> <*> of Repo <*>``
+=========  ================================
+
+Only the first step reads the log. The others work on its distinct shapes.
+"""
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lodeworks.functions.aggregates import sum_each, sum_if, sum_or_zero
 from lodeworks.functions.times import DAY
 from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.ranking import first_per_group
 from lodeworks.sources.workspace import materialize
 
 WILDCARD = "<*>"
@@ -16,6 +27,32 @@ _PROBLEM_LEVELS = ("WARN", "ERROR", "FATAL")
 _PROBLEM_WORDS = r"(?i)fail|error"
 
 
+def message_kinds(
+    records: DataFrame, variants: int = 4, rare_share: float = 0.002, new_seconds: int = DAY
+) -> DataFrame:
+    """One row per kind of message, with what makes it worth a look.
+
+    ``problems`` counts its records that have a warning or error level or speak of a failure, and
+    ``cut_short`` those that end early. A kind ``is_rare`` below ``rare_share`` of all records, and
+    ``is_new`` if it first appeared in the last ``new_seconds`` of the log. ``kind_id`` depends on the
+    template alone, so it holds from run to run.
+    """
+    whole_log = Observation()
+    extent = [sum_or_zero("records").alias("records"), F.max(F.unix_seconds("last_at")).alias("end")]
+    shapes = materialize(message_shapes(records).observe(whole_log, *extent))
+    total, log_end = whole_log.get["records"], whole_log.get["end"]
+
+    templated = materialize(message_templates(shapes, variants))
+    return (
+        _complete_cut_messages(templated, rare_share * total)
+        .groupBy(F.xxhash64("template").alias("kind_id"), "template")
+        .agg(*_summary(), sum_if(F.col("is_cut"), "records").alias("cut_short"))
+        .withColumn("share", F.col("records") / total)
+        .withColumn("is_rare", F.col("share") < rare_share)
+        .withColumn("is_new", F.unix_seconds("first_at") > F.lit(log_end) - new_seconds)
+    )
+
+
 def message_shapes(records: DataFrame) -> DataFrame:
     """Sum the records up by ``shape``: the message with numbers, paths and any payload in braces masked.
 
@@ -26,18 +63,15 @@ def message_shapes(records: DataFrame) -> DataFrame:
     each = records.select(
         shortened.alias("shape"),
         F.lit(1).alias("records"),
-        F.upper(F.trim("debug_level")).isin(*_PROBLEM_LEVELS).cast("int").alias("at_problem_level"),
+        F.upper(F.trim("debug_level")).isin(*_PROBLEM_LEVELS).cast("int").alias("problems"),
         F.col("logged_at").alias("first_at"),
         F.col("logged_at").alias("last_at"),
         F.col("line_id").alias("example_line_id"),
     )
-    summary = [
-        *[F.sum(name).alias(name) for name in ("records", "at_problem_level")],
-        *[F.min(name).alias(name) for name in ("first_at", "example_line_id")],
-        F.max("last_at").alias("last_at"),
-    ]
     shape = F.trim(F.regexp_replace(F.regexp_replace("shape", _WORD_WITH_VALUE, WILDCARD), r"\s+", " "))
-    return each.groupBy("shape").agg(*summary).groupBy(shape.alias("shape")).agg(*summary)
+    problems = F.when(F.col("shape").rlike(_PROBLEM_WORDS), F.col("records")).otherwise(F.col("problems"))
+    distinct_texts = each.groupBy("shape").agg(*_summary())
+    return distinct_texts.groupBy(shape.alias("shape")).agg(*_summary()).withColumn("problems", problems)
 
 
 def message_templates(shapes: DataFrame, variants: int = 4) -> DataFrame:
@@ -46,54 +80,74 @@ def message_templates(shapes: DataFrame, variants: int = 4) -> DataFrame:
     A word is variable if at least ``variants`` shapes differ in that word alone. An account name is, and
     the choice between "Successful" and "Failed" is not. Shapes are never compared with each other: they
     are counted by a hash of their other words, so the work is linear in the number of words.
+
+    Variants of a last word must be equally long, or one word cut off at several places would pass for many.
     """
-    hashed = shapes.select(
-        F.xxhash64("shape").alias("shape_id"),
-        F.transform(F.split("shape", " "), lambda word, at: F.xxhash64(word, at)).alias("hashes"),
-    ).withColumn("whole", F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
-    words = hashed.select("shape_id", "whole", F.posexplode("hashes").alias("at", "word")).select(
-        "shape_id", "at", F.col("whole").bitwiseXOR(F.col("word")).alias("context")
-    )
-    slots = materialize(words.groupBy("context").count().where(F.col("count") >= variants).drop("count"))
-    variable = (
-        balanced_join(words, slots, ["context"]).groupBy("shape_id").agg(F.collect_set("at").alias("slots"))
+    shapes = shapes.withColumns({"shape_id": F.xxhash64("shape"), "words": F.split("shape", " ")})
+    contexts = _word_contexts(shapes.where(F.size("words") > 1))
+    varying = contexts.groupBy("context", "length_if_last").count().where(F.col("count") >= variants)
+    variable = balanced_join(contexts, materialize(varying.select("context").distinct()), ["context"])
+    slots = variable.groupBy("shape_id").agg(F.collect_set("at").alias("slots"))
+
+    def mask(word: Column, at: Column) -> Column:
+        return F.when(F.array_contains("slots", at), WILDCARD).otherwise(word)
+
+    return (
+        shapes.join(slots, "shape_id", "left")
+        .withColumn("template", F.array_join(F.transform("words", mask), " "))
+        .drop("shape_id", "words", "slots")
     )
-    masked = F.transform(
-        F.split("shape", " "),
-        lambda word, at: F.when(F.array_contains("slots", at), WILDCARD).otherwise(word),
+
+
+def _summary() -> list[Column]:
+    return [
+        *sum_each("records", "problems"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.min("example_line_id").alias("example_line_id"),
+    ]
+
+
+def _word_contexts(shapes: DataFrame) -> DataFrame:
+    """One row per word of a shape, with its ``context``: a hash of all the other words in their places."""
+    hashes = F.transform("words", lambda word, at: F.xxhash64(word, at))
+    all_words = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(word))
+    words = shapes.withColumns({"all_words": all_words, "last": F.size("words") - 1}).select(
+        "shape_id", "all_words", "last", F.posexplode("words").alias("at", "word")
     )
-    return (
-        shapes.withColumn("shape_id", F.xxhash64("shape"))
-        .join(variable, "shape_id", "left")
-        .select(*shapes.columns, F.array_join(masked, " ").alias("template"))
+    return words.select(
+        "shape_id",
+        "at",
+        F.col("all_words").bitwiseXOR(F.xxhash64("word", "at")).alias("context"),
+        F.when(F.col("at") == F.col("last"), F.length("word")).alias("length_if_last"),
     )
 
 
-def message_kinds(
-    records: DataFrame, variants: int = 4, rare_share: float = 0.002, new_seconds: int = DAY
-) -> DataFrame:
-    """One row per kind of message, with what makes it worth a look.
+def _complete_cut_messages(shapes: DataFrame, fewest_records: float) -> DataFrame:
+    """Give a rare shape the template of the commonest kind that it is the beginning of; add ``is_cut``.
 
-    ``problems`` counts its records that have a warning or error level or speak of a failure. A kind
-    ``is_rare`` below ``rare_share`` of all records, and ``is_new`` if it first appeared in the last
-    ``new_seconds`` of the log. ``kind_id`` depends on the template alone, so it holds from run to run.
+    Otherwise every place at which a line was cut off would stand out as a rare kind. Only kinds with
+    ``fewest_records`` are tried, which is a fixed share of the log, so their number is bounded.
     """
-    shapes = materialize(message_shapes(records))
-    total, log_end = shapes.agg(F.sum("records"), F.max(F.unix_seconds("last_at"))).first()
-    names_a_problem = F.col("shape").rlike(_PROBLEM_WORDS)
-    problems = F.when(names_a_problem, F.col("records")).otherwise(F.col("at_problem_level"))
-    share = F.sum("records") / F.lit(total)
-    return (
-        message_templates(shapes, variants)
-        .groupBy(F.xxhash64("template").alias("kind_id"), "template")
-        .agg(
-            F.sum("records").alias("records"),
-            share.alias("share"),
-            F.sum(problems).alias("problems"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.min("example_line_id").alias("example_line_id"),
-            (share < rare_share).alias("is_rare"),
-            (F.unix_seconds(F.min("first_at")) > F.lit(log_end) - new_seconds).alias("is_new"),
-        )
+    initial = F.left("template", F.lit(1)).alias("initial")
+    common = materialize(
+        shapes.groupBy(initial, F.col("template").alias("kind"))
+        .agg(F.sum("records").alias("kind_records"))
+        .where(F.col("kind_records") >= fewest_records)
+    )
+    is_own = F.col("kind") == F.col("template")
+    tried = balanced_join(shapes.select("*", initial), common, ["initial"], "left").withColumns(
+        {"is_own": is_own, "is_cut": ~is_own & _begins(F.split("shape", " "), F.split("kind", " "))}
     )
+    order = [F.desc("is_own"), F.desc("is_cut"), F.desc("kind_records"), "kind"]
+    template = F.when(F.col("is_cut"), F.col("kind")).otherwise(F.col("template"))
+    return first_per_group(tried, ["shape"], order).withColumn("template", template)
+
+
+def _begins(words: Column, template: Column) -> Column:
+    """Whether the words are how a template's words begin. The last may stop halfway."""
+    last = F.size(words) - 1
+    pairs = F.arrays_zip(words.alias("word"), F.slice(template, 1, last + 1).alias("wanted"))
+    fits = F.forall(F.slice(pairs, 1, last), lambda pair: pair.wanted.isin(pair.word, WILDCARD))
+    ending = F.get(template, last)
+    return fits & ((ending == WILDCARD) | ending.startswith(F.get(words, last))) & ending.isNotNull()

@@ -37,6 +37,16 @@ def test_each_form_becomes_one_kind_and_a_new_failure_stands_out(spark):
     assert rows(kinds.where("problems > 0"), "problems") == [(1,), (90,)]
 
 
+def test_cut_messages_join_their_kind_and_single_words_stay_apart(spark):
+    whole, alone = "Batch closed after 12 ms", ["Abort", "Batch lost", "Halt", "Panic", "Timeout"]
+    # The cuts are deliberate damage, made up for this test.
+    messages = [whole] * 100 + [whole[:end] for end in range(1, len(whole))] + alone
+    records = log_records(lines_table(spark, [log_line(rest=message) for message in messages]))
+    expected = [("Batch closed after <*> ms", 123, 23), *[(message, 1, 0) for message in alone]]
+    kinds = message_kinds(records, rare_share=0.2)
+    assert rows(kinds, "template", "records", "cut_short") == sorted(expected)
+
+
 def test_an_empty_log_has_no_kinds(spark):
     assert rows(message_kinds(log_records(lines_table(spark, [None, ""])))) == []
 
