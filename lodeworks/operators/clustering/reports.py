@@ -10,6 +10,7 @@ from lodeworks.operators.ranking import first_per_group, top_per_group
 from lodeworks.sources.workspace import materialize
 
 _RADII = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_MOST_SUMMARIES = 10_000
 
 
 def silhouettes(assigned: DataFrame, centroids: Centroids) -> DataFrame:
@@ -52,11 +53,18 @@ def outliers(assigned: DataFrame, id_column: str, k: int = 20) -> DataFrame:
 
 
 def radii(assigned: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Each cluster's size and three quantiles of its squared distances, within ``1 / accuracy`` in rank."""
+    """Each cluster's size and three quantiles of its squared distances, within ``1 / accuracy`` in rank.
+
+    Every task sends each cluster one summary to merge, so very many input splits are read by fewer tasks.
+    """
     quantiles = F.percentile_approx("sq_dist", list(_RADII.values()), accuracy).alias("quantiles")
     named = [F.col("quantiles")[at].alias(name) for at, name in enumerate(_RADII)]
-    clusters = assigned.groupBy("cluster_no").agg(F.count("*").alias("points"), quantiles)
-    return clusters.select("cluster_no", "points", *named)
+    return (
+        assigned.coalesce(_MOST_SUMMARIES)
+        .groupBy("cluster_no")
+        .agg(F.count("*").alias("points"), quantiles)
+        .select("cluster_no", "points", *named)
+    )
 
 
 def _with_mean_distances(assigned: DataFrame, clusters: list[Row]) -> DataFrame:

@@ -8,10 +8,11 @@ joins here count the rows that each key will produce, and cut the busy keys into
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodeworks.functions.aggregates import sum_or_zero
 from lodeworks.sources.sizing import FEWEST_ROWS_PER_TASK, fits_broadcast, full_width, tasks_for
 from lodeworks.sources.tables import small_table
 
@@ -62,15 +63,14 @@ def tiled_join(
 
 
 def busiest_keys(sizes: DataFrame) -> tuple[list[Row], float]:
-    """The rows with most ``work``, and the work of all rows. One pass serves both.
+    """The rows whose ``work`` could hold a stage up, and the work of all rows. One shuffle serves both.
 
-    Only a few rows per core are collected. Any other row has less than a core's even share of the work,
-    so it cannot hold a stage up.
+    Fewer than n rows can each have over 1/n of the work, so only a few rows per core are ever collected.
     """
-    all_keys = Observation()
-    ranked = sizes.observe(all_keys, F.sum("work").alias("work")).orderBy(F.desc("work"))
-    busiest = ranked.take(full_width(sizes.sparkSession) * PIECES_PER_TASK)
-    return busiest, all_keys.get["work"] if busiest else 0
+    even_piece = sizes.agg(F.sum("work")).scalar() / (full_width(sizes.sparkSession) * PIECES_PER_TASK)
+    if_busy = F.when(F.col("work") > even_piece, F.struct(*sizes.columns))
+    busiest, total = sizes.agg(F.collect_list(if_busy), sum_or_zero("work")).first()
+    return busiest, total
 
 
 def _key_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lodeworks.operators.joins import PIECES_PER_TASK, busiest_keys
 from lodeworks.sources.sizing import FEWEST_ROWS_PER_TASK, shuffle_partitions, tasks_for
+from lodeworks.sources.tables import small_table
 
 
 class SparseMap:
@@ -31,10 +32,10 @@ class SparseMap:
         self._tasks = min(wanted, shuffle_partitions(spark))
 
         per_slice = max(smallest_slice, total / (self._tasks * PIECES_PER_TASK))
-        self._slices = {row.idx: math.ceil(row.work / per_slice) for row in busiest if row.work > per_slice}
+        self._slices = [(row.idx, math.ceil(row.work / per_slice)) for row in busiest if row.work > per_slice]
         self._keys = ["idx", "slice"] if self._slices else ["idx"]
         if self._slices:
-            edges = edges.withColumn("slice", F.pmod(F.hash("target"), self._slice_count()))
+            edges = self._with_slice(edges, F.pmod(F.hash("target"), "slices"))
         self._edges = edges.repartition(self._tasks, *self._keys).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> "SparseMap":
@@ -49,7 +50,7 @@ class SparseMap:
         """One row per cell: its target as ``idx``, its ``weight``, and the values at its source."""
         names = vectors.drop("idx").columns
         if self._slices:
-            vectors = vectors.withColumn("slice", F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
+            vectors = self._with_slice(vectors, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         met = self._edges.join(vectors.repartition(self._tasks, *self._keys).hint("merge"), self._keys)
         return met.select(F.col("target").alias("idx"), "weight", *names)
 
@@ -62,7 +63,8 @@ class SparseMap:
         sums = [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in terms.columns[1:]]
         return terms.groupBy("idx").agg(*sums)
 
-    def _slice_count(self) -> Column:
-        """The number of slices of a row's ``idx``."""
-        lookup = F.map_from_arrays(F.lit(list(self._slices)), F.lit(list(self._slices.values())))
-        return F.coalesce(F.try_element_at(lookup.cast("map<bigint, int>"), F.col("idx")), F.lit(1))
+    def _with_slice(self, table: DataFrame, choice: Column) -> DataFrame:
+        """Add a ``slice``, chosen from the number of ``slices`` that each row's ``idx`` is cut into."""
+        busy_sources = small_table(table.sparkSession, self._slices, "idx bigint, slices int")
+        counted = table.join(F.broadcast(busy_sources), "idx", "left").fillna({"slices": 1})
+        return counted.withColumn("slice", choice).drop("slices")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodeworks.operators.graphs import connected_components, find_roots
-from lodeworks.operators.joins import tiled_join
+from lodeworks.operators.joins import busiest_keys, tiled_join
 from lodeworks.sources.tables import small_table
 from tests import brute_force
 from tests.support import rows
@@ -30,6 +30,13 @@ def test_a_key_with_a_third_of_both_sides_is_shared_among_the_tasks(spark):
     assert max(per_task) < 2.5 * sum(per_task) / 8
 
 
+def test_only_keys_with_a_large_share_are_collected(spark):
+    sizes = spark.range(10_000).selectExpr("id AS key", "if(id < 2, 5000, 1) AS work")
+    busiest, total = busiest_keys(sizes)
+    assert (sorted(busiest), total) == ([(0, 5000), (1, 5000)], 19_998)
+    assert busiest_keys(sizes.where("work = 0")) == ([], 0)
+
+
 def test_exact_copies_are_shared_among_the_tasks(spark):
     copies = spark.range(0, 600_000, numPartitions=24).selectExpr("id div 600000 AS key")
     joined = tiled_join(copies, spark.range(1).toDF("key"), ["key"])
