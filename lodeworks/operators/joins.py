@@ -68,8 +68,8 @@ def busiest_keys(sizes: DataFrame) -> tuple[list[Row], float]:
     Fewer than n rows can each have over 1/n of the work, so only a few rows per core are ever collected.
     """
     even_piece = sizes.agg(F.sum("work")).scalar() / (full_width(sizes.sparkSession) * PIECES_PER_TASK)
-    if_busy = F.when(F.col("work") > even_piece, F.struct(*sizes.columns))
-    busiest, total = sizes.agg(F.collect_list(if_busy), sum_or_zero("work")).first()
+    marked = sizes.withColumn("if_busy", F.when(F.col("work") > even_piece, F.struct(*sizes.columns)))
+    busiest, total = marked.agg(F.collect_list("if_busy"), sum_or_zero("work")).first()
     return busiest, total
 
 

@@ -22,6 +22,13 @@ def test_tiled_join_equals_a_plain_join(spark, how):
     assert rows(tiled_join(left.limit(0), right, ["key"], how)) == []
 
 
+def test_the_result_of_a_tiled_join_can_be_tiled_again(spark):
+    side = spark.range(300).selectExpr("if(id < 9, id, 0) AS key", "id")
+    keys = spark.range(9).toDF("key")
+    once = tiled_join(side, keys, ["key"], smallest_tile=10)
+    assert rows(tiled_join(once, keys, ["key"], smallest_tile=10)) == rows(side)
+
+
 def test_a_key_with_a_third_of_both_sides_is_shared_among_the_tasks(spark):
     side = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     joined = tiled_join(side, side.withColumnRenamed("id", "other"), ["key"])
