@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 
 from lodeworks.operators.clustering import seeding
 from lodeworks.operators.clustering.blocks import Blocks, cached_blocks
-from lodeworks.operators.clustering.centroids import Centroids, assign_clusters, distance_to_own
+from lodeworks.operators.clustering.centroids import (
+    MOST_CENTROIDS,
+    Centroids,
+    assign_clusters,
+    distance_to_own,
+)
 from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS, Fit, kmeans, lloyd
 
 _SEEDING_POINTS_PER_CLUSTER = 200
@@ -21,8 +26,8 @@ def random_start_kmeans(
     seed: int = 0,
 ) -> Fit:
     """Lloyd's k-means from ``k`` points drawn uniformly. Fewer than ``k`` points are an error."""
-    if k < 1:
-        raise ValueError("there must be at least one cluster")
+    if not 1 <= k <= MOST_CENTROIDS:
+        raise ValueError(f"there must be between 1 and {MOST_CENTROIDS} clusters")
     drawn = sorted(seeding.sample_centroids(points, id_column, k, seed).collect())
     if len(drawn) < k:
         raise ValueError(f"{k} clusters need at least {k} points, but there are {len(drawn)}")

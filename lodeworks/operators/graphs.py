@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.joins import balanced_join, look_up_each
 from lodeworks.sources.workspace import LoopState, materialize
 
 
@@ -87,11 +87,12 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges between different components, once every node is merged into its own."""
-    for end in ("i", "j"):
-        renamed = balanced_join(edges, merged.withColumnRenamed("node", end), [end])
-        edges = renamed.withColumn(end, F.col("component")).drop("component")
-    between = edges.where(F.col("i") != F.col("j"))
-    return between.select(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).distinct()
+    return (
+        look_up_each(edges, (merged.toDF("i", "of_i"), ["i"]), (merged.toDF("j", "of_j"), ["j"]))
+        .where(F.col("of_i") != F.col("of_j"))
+        .select(F.least("of_i", "of_j").alias("i"), F.greatest("of_i", "of_j").alias("j"))
+        .distinct()
+    )
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -30,23 +30,39 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     return tiled_join(left, right, on, how)
 
 
+def look_up_each(table: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Like one inner :func:`balanced_join` after another, for ``(right, on)`` with one row per key.
+
+    Busy keys are counted in ``table`` itself, so no join has to run twice for the sake of the next.
+    """
+    joined = table
+    for right, on in lookups:
+        if fits_broadcast(right):
+            joined = joined.join(F.broadcast(right), list(on))
+        else:
+            joined = tiled_join(joined, right, on, count_left_in=table)
+    return joined
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     smallest_tile: int = FEWEST_ROWS_PER_TASK,
+    count_left_in: DataFrame | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join in which every task produces about the same number of rows.
 
     The rows of a busy key form a grid: left rows are hashed to a grid row and copied along it, right
     rows to a grid column. Each pair meets in exactly one tile, and the result is that of a plain join.
-    The keys of both sides are read once more to count them.
+    The keys of both sides are read once more to count them; ``count_left_in`` may name a cheaper table with
+    the same keys as ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot tile a {how} join")
     spark, keys = left.sparkSession, list(on)
-    sizes = _key_sizes(left, right, keys)
+    sizes = _key_sizes(left if count_left_in is None else count_left_in, right, keys)
     busiest, total = busiest_keys(sizes.dropna(subset=keys) if how == "inner" else sizes)
     tasks = tasks_for(spark, total)
     tile = max(smallest_tile, total / (tasks * PIECES_PER_TASK))

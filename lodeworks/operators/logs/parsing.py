@@ -50,12 +50,9 @@ def lines_containing(lines: DataFrame, *texts: str) -> DataFrame:
 
 def with_log_fields(lines: DataFrame) -> DataFrame:
     """Add the five fields to every line. A missing piece or an invalid time is null."""
-    cut = lines.withColumn("tail", F.col("line"))
-    for piece in _LEADING_PIECES:
-        cut = _cut_off(cut, piece)
     level, time, client, stage, tail = map(F.col, (*_LEADING_PIECES, "stage_piece", "tail"))
     return with_columns_once(
-        cut.withColumn("stage_piece", before(tail, _COLON)),
+        _cut_leading_pieces(lines).withColumn("stage_piece", before(tail, _COLON)),
         debug_level=level,
         logged_at=parse_instant(time),
         download_id=client,
@@ -167,18 +164,24 @@ def keyed(mentions: DataFrame) -> DataFrame:
     return mentions.where(F.col("repo").isNotNull())
 
 
-def _cut_off(lines: DataFrame, piece: str) -> DataFrame:
-    """Move what precedes the first separator from ``tail``, which is null without one, to a new column.
+def _cut_leading_pieces(lines: DataFrame) -> DataFrame:
+    """Add the three pieces before the stage, and the ``tail`` after them, which is null for a short line.
 
-    Two literal searches take a fraction of the time of one regular expression.
+    Each cut takes two literal searches, in a fraction of the time of one regular expression.
     """
-    tail, to_comma, length = F.col("tail"), F.col("to_comma"), F.octet_length(piece)
+    tail, to_comma, length = F.col("tail"), F.col("to_comma"), F.octet_length("piece")
     separator = F.when(length < F.octet_length(to_comma), len(_DASHES)).otherwise(len(_COMMA))
-    return (
-        lines.withColumn("to_comma", before(tail, _COMMA))
-        .withColumn(piece, before(to_comma, _DASHES))
-        .withColumn("tail", skip_bytes(tail, length + separator))
-    )
+    before_comma, before_either = before(tail, _COMMA), before(to_comma, _DASHES)
+    after_either = skip_bytes(tail, length + separator)
+
+    cut = lines.withColumn("tail", F.col("line"))
+    for name in _LEADING_PIECES:
+        cut = (
+            cut.withColumn("to_comma", before_comma)
+            .withColumn("piece", before_either)
+            .withColumns({name: F.col("piece"), "tail": after_either})
+        )
+    return cut
 
 
 def _blank_malformed(parsed: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from lodeworks.functions import messages
 from lodeworks.functions.aggregates import sum_each
 from lodeworks.functions.messages import DEFAULT_HOST
 from lodeworks.functions.times import DAY, time_slot
-from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.joins import balanced_join, look_up_each
 from lodeworks.operators.logs.parsing import http_requests, keyed, repo_mentions, with_mentioned_repo
 from lodeworks.sources.workspace import materialize
 
 _CLIENT_SLOT = ["download_id", "slot"]
+_REPO_DAY = ["repo", "day"]
+_REPO_SECOND = ["repo", "day", "logged_at"]
 
 
 def client_sessions(records: DataFrame, gap_seconds: int = 1800, host: str = DEFAULT_HOST) -> DataFrame:
@@ -56,9 +58,11 @@ def failure_recovery(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
         F.when(messages.is_failed_request(), F.col("line_id")).alias("failed_line"),
     )
     requests = materialize(requests)
-    failures = requests.where(F.col("failed_line").isNotNull())
-    for name, slot in (("same_day", ["repo", "day", "logged_at"]), ("later_day", ["repo", "day"])):
-        failures = balanced_join(failures, materialize(_next_success(requests, slot, name)), slot)
+    failures = look_up_each(
+        requests.where(F.col("failed_line").isNotNull()),
+        (materialize(_next_success(requests, _REPO_SECOND, "same_day")), _REPO_SECOND),
+        (materialize(_next_success(requests, _REPO_DAY, "later_day")), _REPO_DAY),
+    )
     recovered_at = F.coalesce("same_day", "later_day")
     return failures.select(
         F.col("failed_line").alias("line_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.functions.integers import ExactDot
-from lodeworks.operators.joins import balanced_join, tiled_join
+from lodeworks.operators.joins import balanced_join, look_up_each, tiled_join
 
 DEFAULT_THRESHOLD = 0.8
 
@@ -50,7 +50,7 @@ def probed_terms(pairs: DataFrame, cells: DataFrame, norms: DataFrame, dot: Exac
     partners do.
     """
     norms = norms.select("i", "length", "squares")
-    sized = balanced_join(balanced_join(pairs, norms, ["i"]), as_other(norms), ["other"])
+    sized = look_up_each(pairs, (norms, ["i"]), (as_other(norms), ["other"]))
     first_is_shorter = F.col("length") <= F.col("other_length")
     oriented = sized.select(
         "i",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodeworks.functions.strings import after, before, words
 from lodeworks.operators.columns import with_columns_once
-from lodeworks.operators.joins import balanced_join
+from lodeworks.operators.joins import look_up_each
 from lodeworks.operators.ranking import top_per_group
 from lodeworks.sources.tables import small_table
 from lodeworks.sources.workspace import materialize
@@ -88,10 +88,11 @@ def likeliest_next_words(bigrams: DataFrame, k: int = 3) -> DataFrame:
 def collocations(bigrams: DataFrame, min_count: int = 5) -> DataFrame:
     """The pointwise mutual information, in bits, of the bigrams seen at least ``min_count`` times."""
     bigrams = materialize(bigrams)
-    scored = bigrams.where(F.col("n") >= min_count)
-    for side, name in (("word", "starting"), ("next_word", "ending")):
-        margin = materialize(_margin(bigrams, side, name).where(F.col(name) >= min_count))
-        scored = balanced_join(scored, margin, [side])
+    starting = materialize(_margin(bigrams, "word", "starting").where(F.col("starting") >= min_count))
+    ending = materialize(_margin(bigrams, "next_word", "ending").where(F.col("ending") >= min_count))
+    scored = look_up_each(
+        bigrams.where(F.col("n") >= min_count), (starting, ["word"]), (ending, ["next_word"])
+    )
     total = bigrams.agg(F.sum("n").cast("double")).scalar()
     lift = F.col("n") * total / (F.col("starting").cast("double") * F.col("ending"))
     return scored.select("word", "next_word", "n", F.log2(lift).alias("pmi"))
@@ -124,10 +125,11 @@ def bigram_matrix(tokenized: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     counts = materialize(_with_next_word(tokenized).groupBy("word", "next_word").agg(F.count("*").alias("v")))
     vocabulary = materialize(number_vocabulary(counts))
-    cells = counts.where(F.col("next_word").isNotNull())
-    for side, index in (("word", "i"), ("next_word", "j")):
-        numbers = vocabulary.select(F.col("word").alias(side), F.col("number").alias(index))
-        cells = balanced_join(cells, numbers, [side])
+    cells = look_up_each(
+        counts.where(F.col("next_word").isNotNull()),
+        (vocabulary.toDF("i", "word"), ["word"]),
+        (vocabulary.toDF("j", "next_word"), ["next_word"]),
+    )
     return vocabulary, cells.select("i", "j", "v", "word", "next_word")
 
 

@@ -54,6 +54,13 @@ def test_huge_values_neither_wrap_nor_hide_a_dot_product_of_one(spark):
     assert_same_rows(similarity.row_cosine(table_of(spark, cells)).collect(), as_rows(expected))
 
 
+def test_cosines_use_whole_norms_and_skip_rows_without_a_shared_column(spark):
+    cells = table_of(spark, [(0, 0, 1), (0, 1, 2), (1, 1, 3), (1, 2, 4), (2, 0, 5)])
+    upper = [(0, 1, 6 / (5 * 5**0.5)), (0, 2, 1 / 5**0.5)]
+    expected = [*upper, *[(j, i, cosine) for i, j, cosine in upper], *[(i, i, 1.0) for i in range(3)]]
+    assert_same_rows(similarity.row_cosine(cells).collect(), expected)
+
+
 def test_rows_against_columns(spark):
     cells = table_of(spark, [(0, 0, 1), (0, 1, 2), (1, 1, 3), (1, 2, 4), (2, 0, 5)])
     second_row = [cosine for _, _, cosine in rows(similarity.row_column_cosine(cells).where("i = 1"))]

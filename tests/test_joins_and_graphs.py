@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodeworks.operators.graphs import connected_components, find_roots
-from lodeworks.operators.joins import busiest_keys, tiled_join
+from lodeworks.operators.joins import busiest_keys, look_up_each, tiled_join
 from lodeworks.sources.tables import small_table
 from tests import brute_force
 from tests.support import rows
@@ -29,6 +29,14 @@ def test_the_result_of_a_tiled_join_can_be_tiled_again(spark):
     assert rows(tiled_join(once, keys, ["key"], smallest_tile=10)) == rows(side)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_lookups_with_a_busy_key_in_each_keep_every_row_once(spark):
+    table = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS a", "if(id % 3 = 1, 7, id) AS b")
+    doubles = spark.range(90_000).selectExpr("id", "2 * id")
+    found = look_up_each(table, (doubles.toDF("a", "of_a"), ["a"]), (doubles.toDF("b", "of_b"), ["b"]))
+    assert rows(found.selectExpr("count(*)", "count_if(of_a = 2 * a AND of_b = 2 * b)")) == [(90_000, 90_000)]
+
+
 def test_a_key_with_a_third_of_both_sides_is_shared_among_the_tasks(spark):
     side = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     joined = tiled_join(side, side.withColumnRenamed("id", "other"), ["key"])
