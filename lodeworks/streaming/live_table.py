@@ -36,8 +36,11 @@ class LiveTable(ABC):
         """The query that turns the stream into the stored table."""
 
 
-class MergingLiveTable(LiveTable):
-    """A live table with one row per key, into which each batch's changes are merged."""
+class RunningTotals(LiveTable):
+    """Totals per key over a stream of lines, kept in a stored table instead of in streaming state.
+
+    Only a watermark could bound such state, and it would drop the lines that come later still.
+    """
 
     schema: str
 
@@ -46,24 +49,22 @@ class MergingLiveTable(LiveTable):
         self.table = MergedTable(spark, self.table_path, self.schema, self._merge)
 
     def read(self) -> DataFrame:
-        """The result as of the last finished batch."""
+        """The totals as of the last finished batch."""
         return self.table.read()
 
     @abstractmethod
-    def _changes(self, stream: DataFrame) -> DataFrame:
-        """What each batch hands to ``_store``; by default, rows of the table's schema."""
+    def _totals(self, lines: DataFrame) -> DataFrame:
+        """What one batch adds, in the table's schema."""
 
     @abstractmethod
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """Stored rows and changes, reduced to one row per key."""
+    def _merge(self, totals: DataFrame) -> DataFrame:
+        """The totals of several batches, reduced to one row per key."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._changes(stream).writeStream.outputMode("update").foreachBatch(self._store)
+        return stream.select("line").writeStream.foreachBatch(self._store)
 
-    def _store(self, changes: DataFrame, batch: int) -> None:
-        if not self.table.add(batch, changes):
-            # The batch is a repeat after a stop. It must still run, or its state would not be committed.
-            changes.write.format("noop").mode("append").save()
+    def _store(self, lines: DataFrame, batch: int) -> None:
+        self.table.add(batch, self._totals(lines))
 
 
 def add_unseen(

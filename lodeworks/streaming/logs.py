@@ -1,7 +1,6 @@
 """Tables that follow the crawl log as it arrives. Each takes a stream with a column ``line``.
 
-Lines arrive days late, and still count. Totals that grow with the data are therefore kept in stored tables
-rather than in streaming state, which only a watermark could bound.
+Lines may arrive days late and in any order, and still count at the time that they were logged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from lodeworks.functions.times import utc_date
 from lodeworks.operators.logs import parsing, statistics
 from lodeworks.operators.logs.index import record_digest
 from lodeworks.operators.logs.parsing import RECORD_FIELDS, RECORD_SCHEMA
-from lodeworks.sources.stored import BatchTable
+from lodeworks.sources.stored import BatchTable, MergedTable
 from lodeworks.sources.workspace import materialize
-from lodeworks.streaming.live_table import LiveTable, MergingLiveTable, add_unseen
+from lodeworks.streaming.live_table import LiveTable, RunningTotals, add_unseen
 
 
 class LogIngest(LiveTable):
@@ -36,86 +35,90 @@ class LogIngest(LiveTable):
         return writer.partitionBy("sink", "log_date").option("path", self.table_path)
 
 
-class HourlyActivity(MergingLiveTable):
-    """Records, warnings, requests and failures per clock hour. Its state is 24 rows a day."""
+class HourlyActivity(RunningTotals):
+    """Records, warnings, requests and failures per UTC clock hour."""
 
     schema = "hour_start timestamp, records bigint, warnings bigint, requests bigint, failures bigint"
 
-    def _changes(self, stream: DataFrame) -> DataFrame:
-        return statistics.clock_hour_counts(parsing.log_records(stream))
+    def _totals(self, lines: DataFrame) -> DataFrame:
+        return statistics.clock_hour_counts(parsing.log_records(lines))
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return _latest_counts(rows, "hour_start")
+    def _merge(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy("hour_start").agg(*sum_each("records", "warnings", "requests", "failures"))
 
 
-class FailureAlerts(MergingLiveTable):
+class CatalogActivity(RunningTotals):
+    """Running totals per repository of the matches between the log and a fixed catalog's ``entries``."""
+
+    schema = "repo string, joined bigint, joined_failed bigint, last_at timestamp"
+
+    def __init__(self, spark: SparkSession, folder: str, entries: DataFrame, host: str = DEFAULT_HOST):
+        super().__init__(spark, folder)
+        self.host = host
+        self._listed = materialize(entries.groupBy("repo").agg(F.count("*").alias("entries")))
+
+    def _totals(self, lines: DataFrame) -> DataFrame:
+        """Count per repository before the join, so that neither side has a busy key."""
+        return (
+            parsing.log_mentions(lines, self.host)
+            .groupBy("repo")
+            .agg(*messages.mention_counters(), F.max("logged_at").alias("last_at"))
+            .join(self._listed, "repo")
+            .select(
+                "repo",
+                (F.col("entries") * F.col("mentions")).alias("joined"),
+                (F.col("entries") * F.col("failed")).alias("joined_failed"),
+                "last_at",
+            )
+        )
+
+    def _merge(self, totals: DataFrame) -> DataFrame:
+        latest = F.max("last_at").alias("last_at")
+        return totals.groupBy("repo").agg(*sum_each("joined", "joined_failed"), latest)
+
+
+class FailureAlerts(LiveTable):
     """Ten-minute windows, one every five minutes, in which at least half of a client's requests failed.
 
-    A late line may raise an alert or withdraw one. The state is a pair of counts per client and window;
-    giving a ``lateness`` such as ``"7 days"`` lets Spark forget older windows and ignore later lines.
+    A late line may raise an alert or withdraw one. The streaming state is a pair of counts per client and
+    window; giving a ``lateness`` such as ``"7 days"`` lets Spark forget older windows and ignore later lines.
     """
 
-    schema = "download_id string, window_start timestamp, requests bigint, failures bigint"
-
     def __init__(self, spark: SparkSession, folder: str, min_requests: int = 5, lateness: str | None = None):
         super().__init__(spark, folder)
         self.min_requests = min_requests
         self.lateness = lateness
+        schema = "download_id string, window_start timestamp, requests bigint, failures bigint"
+        self.table = MergedTable(spark, self.table_path, schema, self._latest_counts)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
         return self.table.read().where(2 * F.col("failures") >= F.col("requests"))
 
-    def _changes(self, stream: DataFrame) -> DataFrame:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         requests = parsing.log_requests(stream)
         if self.lateness:
             requests = requests.withWatermark("logged_at", self.lateness)
-        windows = requests.groupBy("download_id", F.window("logged_at", "10 minutes", "5 minutes"))
         # Counts only grow, so a window that was ever an alert passes this test with all its later counts.
         may_have_alerted = F.least("requests", 2 * F.col("failures")) >= self.min_requests
-        return (
-            windows.agg(*messages.request_counters())
+        changed_windows = (
+            requests.groupBy("download_id", F.window("logged_at", "10 minutes", "5 minutes"))
+            .agg(*messages.request_counters())
             .where(may_have_alerted)
             .select("download_id", F.col("window.start").alias("window_start"), "requests", "failures")
         )
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return _latest_counts(rows, "download_id", "window_start")
-
-
-class CatalogActivity(MergingLiveTable):
-    """Running totals per repository of the matches between the log and a fixed catalog's ``entries``."""
-
-    schema = "repo string, joined bigint, joined_failed bigint, last_at timestamp"
-
-    def __init__(self, spark: SparkSession, folder: str, entries: DataFrame, host: str = DEFAULT_HOST):
-        super().__init__(spark, folder)
-        self.host = host
-        self._listed = materialize(entries.groupBy("repo").agg(F.count("*").alias("entries")))
-
-    def _changes(self, stream: DataFrame) -> DataFrame:
-        return parsing.log_mentions(stream, self.host).select(
-            "repo", messages.reports_failure().alias("is_failure"), "logged_at"
-        )
-
-    def _store(self, changes: DataFrame, batch: int) -> None:
-        """Count each batch per repository before the join, so that neither side has a busy key."""
-        counts = changes.groupBy("repo").agg(
-            F.count("*").alias("mentions"),
-            F.count_if("is_failure").alias("failed"),
-            F.max("logged_at").alias("last_at"),
-        )
-        matches = counts.join(self._listed, "repo").select(
-            "repo",
-            (F.col("entries") * F.col("mentions")).alias("joined"),
-            (F.col("entries") * F.col("failed")).alias("joined_failed"),
-            "last_at",
-        )
-        self.table.add(batch, matches)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("repo").agg(
-            *sum_each("joined", "joined_failed"), F.max("last_at").alias("last_at")
+        return changed_windows.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def _store(self, windows: DataFrame, batch: int) -> None:
+        if not self.table.add(batch, windows):
+            # The batch is a repeat after a stop. It must still run, or its state would not be committed.
+            windows.write.format("noop").mode("append").save()
+
+    @staticmethod
+    def _latest_counts(versions: DataFrame) -> DataFrame:
+        """Counts never fall, so the latest version of a window has the largest of each."""
+        return versions.groupBy("download_id", "window_start").agg(
+            F.max("requests").alias("requests"), F.max("failures").alias("failures")
         )
 
 
@@ -151,8 +154,3 @@ class ClientIndex(LiveTable):
 
     def _store(self, records: DataFrame, batch: int) -> None:
         add_unseen(self.table, batch, records, "digest", "log_date", order=["download_id"])
-
-
-def _latest_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    """Running counts never fall, so the latest of a key's versions has the largest of each."""
-    return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.drop(*keys).columns])

@@ -1,24 +1,19 @@
 """Word-pair counts that follow a growing corpus."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lodeworks.functions.aggregates import sum_each
 from lodeworks.operators import text
-from lodeworks.streaming.live_table import MergingLiveTable
+from lodeworks.streaming.live_table import RunningTotals
 
 
-class WordPairCounts(MergingLiveTable):
-    """How often each opening word comes with each later word, from a stream of indexed sentences.
-
-    The number of pairs keeps growing with the corpus, so the counts live in the table and not in memory.
-    """
+class WordPairCounts(RunningTotals):
+    """How often each opening word comes with each later word, from a stream of indexed sentences."""
 
     schema = "pair string, n bigint"
 
-    def _changes(self, stream: DataFrame) -> DataFrame:
-        pairs = text.anchored_pairs(text.tokenize(text.parse_sentences(stream)))
-        return pairs.select(text.pair_text(), F.lit(1).alias("n"))
+    def _totals(self, lines: DataFrame) -> DataFrame:
+        return text.count_pairs(text.anchored_pairs(text.tokenize(text.parse_sentences(lines))))
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("pair").agg(*sum_each("n"))
+    def _merge(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy("pair").agg(*sum_each("n"))

@@ -82,6 +82,13 @@ def test_late_lines_raise_and_withdraw_alerts(spark, tmp_path):
     assert rows(deliver_lines(live, [request_line("2024-03-04T10:10:00Z", "a/b")])) == [earlier]
 
 
+def test_lines_beyond_a_given_lateness_raise_no_alert(spark, tmp_path):
+    live = logs.FailureAlerts(spark, str(tmp_path), min_requests=1, lateness="2 days")
+    too_late, late = (request_line(f"2024-03-0{day}T10:05:00Z", "a/b", failed=True) for day in (4, 8))
+    alerts = deliver_lines(live, [request_line("2024-03-09T00:00:00Z", "a/b")], [too_late, late])
+    assert rows(alerts, "window_start") == [(datetime(2024, 3, 8, 10, minute),) for minute in (0, 5)]
+
+
 def test_catalog_totals(spark, tmp_path):
     entries = catalog_entries(lines_table(spark, [*CATALOG, CATALOG[1]]))
     assert rows(deliver_lines(logs.CatalogActivity(spark, str(tmp_path), entries), *LOG_DELIVERIES)) == [
