@@ -10,14 +10,14 @@ from lodeworks.operators.ranking import first_per_group
 from lodeworks.operators.similarity import pruning
 from lodeworks.operators.similarity.all_pairs import upper_cosines
 from lodeworks.operators.similarity.dots import DEFAULT_THRESHOLD, check_threshold, reaching
-from lodeworks.operators.similarity.pruning import PAIRS_PER_CELL, SplitRows
+from lodeworks.operators.similarity.pruning import DEFAULT_BUDGET, PairBudget, SplitRows
 from lodeworks.sources.workspace import materialize
 
 _LEADERS_TRIED_FIRST = 4
 
 
 def similarity_groups(
-    cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, pairs_per_cell: int = PAIRS_PER_CELL
+    cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, budget: PairBudget = DEFAULT_BUDGET
 ) -> DataFrame:
     """``i, group_id, group_size``: the rows connected by cosines that reach a positive threshold.
 
@@ -25,10 +25,10 @@ def similarity_groups(
     """
     check_threshold(threshold)
     rows = Rows.of(cells)
-    if pruning.is_crowded(rows, pairs_per_cell):
-        links = _spanning_links(SplitRows(rows, pairs_per_cell), threshold)
-    else:
+    if budget.covers(rows):
         links = reaching(upper_cosines(rows), threshold)
+    else:
+        links = _spanning_links(SplitRows(rows, budget.per_cell), threshold)
     members = connected_components(links).withColumnRenamed("node", "i")
     groups = members.groupBy("component").agg(F.min("i").alias("group_id"), F.count("*").alias("group_size"))
     grouped = balanced_join(members, materialize(groups), ["component"])

@@ -9,21 +9,21 @@ from lodeworks.operators.ranking import top_per_group
 from lodeworks.operators.similarity import pruning
 from lodeworks.operators.similarity.all_pairs import upper_cosines
 from lodeworks.operators.similarity.dots import both_orders, rounded_cosine, smaller_first
-from lodeworks.operators.similarity.pruning import PAIRS_PER_CELL, SLACK, SplitRows
+from lodeworks.operators.similarity.pruning import DEFAULT_BUDGET, SLACK, PairBudget, SplitRows
 from lodeworks.sources.workspace import materialize
 
 _COLUMNS_TRIED_FIRST = 2
 
 
-def nearest_rows(cells: DataFrame, k: int = 10, pairs_per_cell: int = PAIRS_PER_CELL) -> DataFrame:
+def nearest_rows(cells: DataFrame, k: int = 10, budget: PairBudget = DEFAULT_BUDGET) -> DataFrame:
     """``i, place, j, cosine, shared``: each row's ``k`` most similar other rows with a positive cosine.
 
     Ties go to the smallest ``j``. ``shared`` counts the columns that both rows have.
     """
     rows = Rows.of(cells)
-    if not pruning.is_crowded(rows, pairs_per_cell):
+    if budget.covers(rows):
         return _best(both_orders(upper_cosines(rows)), k)
-    split = SplitRows(rows, pairs_per_cell)
+    split = SplitRows(rows, budget.per_cell)
     return _best(both_orders(split.rare_cosines(floor=0)).unionByName(_popular_neighbours(split, k)), k)
 
 

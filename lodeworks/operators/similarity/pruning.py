@@ -10,6 +10,8 @@ Bounds cannot tell equal rows apart. Rows with the same weights in all popular c
 as *twins*, and the first of them searches on behalf of all.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,9 @@ from lodeworks.operators.ranking import top_per_group
 from lodeworks.operators.similarity import dots
 from lodeworks.sources.workspace import materialize
 
-PAIRS_PER_CELL = 256
-
 # Bounds are lowered by this much, which covers rounding in the square roots and in the cosines.
 SLACK = 1e-7
 
-_MOST_CELLS_IF_RARE = 32
 _GRADES_PER_DOUBLING = 8
 _LEVELS_PER_GRADE = 16
 _RARE_LEVEL = -1
@@ -34,17 +33,31 @@ _FINEST_GAP = 2.0**-24
 _COLUMN_AND_SIGN = ["j", "positive"]
 
 
-def is_crowded(rows: Rows, pairs_per_cell: int) -> bool:
-    """Whether the rows that share a column may make more than ``pairs_per_cell`` pairs per cell."""
-    affordable = pairs_per_cell * rows.cell_count
-    if rows.row_count**2 <= affordable:
-        return False
-    column_sizes = rows.cells.groupBy("j").count()
-    return column_sizes.agg(F.sum(F.pow("count", 2))).first()[0] > affordable
+@dataclass(frozen=True)
+class PairBudget:
+    """How many pairs a search may form outright: ``per_cell`` of the matrix, and ``at_least`` in all.
+
+    Pruning shuffles the cells a few more times and takes dozens of small jobs. The defaults are about where
+    each of these costs starts to pay off.
+    """
+
+    per_cell: int = 32
+    at_least: int = 50_000_000
+
+    def covers(self, rows: Rows) -> bool:
+        """Whether all pairs of rows that share a column are within the budget."""
+        affordable = max(self.per_cell * rows.cell_count, self.at_least)
+        if rows.row_count**2 <= affordable:
+            return True
+        column_sizes = rows.cells.groupBy("j").count()
+        return column_sizes.agg(F.sum(F.pow("count", 2))).first()[0] <= affordable
+
+
+DEFAULT_BUDGET = PairBudget()
 
 
 class SplitRows:
-    """A matrix split into rare columns, which stay within ``pairs_per_cell``, and popular ones.
+    """A matrix split into its rare columns, which have at most ``most_rare`` cells, and its popular ones.
 
     ``popular``
         The cells of popular columns, with their ``weight`` in the unit row, whether that is ``positive``,
@@ -54,8 +67,8 @@ class SplitRows:
         cells.
     """
 
-    def __init__(self, rows: Rows, pairs_per_cell: int):
-        graded = materialize(_with_level(rows.cells, min(pairs_per_cell, _MOST_CELLS_IF_RARE)))
+    def __init__(self, rows: Rows, most_rare: int):
+        graded = materialize(_with_level(rows.cells, most_rare))
         levels = materialize(_row_levels(graded))
         tails = levels.select("i", "level", "tail", "reach")
         cells = materialize(balanced_join(graded, tails, ["i", "level"]))

@@ -8,19 +8,19 @@ from lodeworks.operators.matrices.rows import Rows
 from lodeworks.operators.similarity import pruning
 from lodeworks.operators.similarity.all_pairs import upper_cosines
 from lodeworks.operators.similarity.dots import DEFAULT_THRESHOLD, both_orders, check_threshold, reaching
-from lodeworks.operators.similarity.pruning import PAIRS_PER_CELL, SplitRows
+from lodeworks.operators.similarity.pruning import DEFAULT_BUDGET, PairBudget, SplitRows
 from lodeworks.sources.workspace import materialize
 
 
 def similar_pairs(
-    cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, pairs_per_cell: int = PAIRS_PER_CELL
+    cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, budget: PairBudget = DEFAULT_BUDGET
 ) -> DataFrame:
     """``i, j, cosine`` for all rows ``i < j`` whose cosine reaches a positive threshold."""
     check_threshold(threshold)
     rows = Rows.of(cells)
-    if not pruning.is_crowded(rows, pairs_per_cell):
+    if budget.covers(rows):
         return reaching(upper_cosines(rows), threshold)
-    split = SplitRows(rows, pairs_per_cell)
+    split = SplitRows(rows, budget.per_cell)
     return reaching(split.rare_cosines(threshold), threshold).unionByName(_popular_pairs(split, threshold))
 
 

@@ -1,4 +1,4 @@
-"""Queries that cluster the measurements and the embeddings, and judge the clusters."""
+"""Queries that cluster the measurements and the embeddings, and assess the clusters."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -34,6 +34,10 @@ def table_of(spark, cells):
     return materialize(small_table(spark, cells, CELL_SCHEMA))
 
 
+def budget_of(pairs_per_cell):
+    return similarity.PairBudget(per_cell=pairs_per_cell, at_least=0)
+
+
 def as_rows(cosines):
     return [(i, j, cosine) for (i, j), cosine in cosines.items()]
 
@@ -72,9 +76,8 @@ def test_similar_pairs(spark, pairs_per_cell, threshold):
     cells = crowded_cells(1)
     cosines = as_rows(brute_force.cosines(cells))
     expected = [(i, j, cos) for i, j, cos in cosines if i < j and round(cos, 9) >= threshold]
-    assert_same_rows(
-        similarity.similar_pairs(table_of(spark, cells), threshold, pairs_per_cell).collect(), expected
-    )
+    found = similarity.similar_pairs(table_of(spark, cells), threshold, budget_of(pairs_per_cell))
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize(("pairs_per_cell", "k"), [(ALL_PAIRS, 3), (PRUNED, 2), (PRUNED, 10), (0, 3)])
@@ -88,7 +91,7 @@ def test_nearest_rows(spark, pairs_per_cell, k):
         for i, found in partners.items()
         for place, (_, j, cosine) in enumerate(sorted(found)[:k], start=1)
     ]
-    nearest = similarity.nearest_rows(table_of(spark, cells), k, pairs_per_cell)
+    nearest = similarity.nearest_rows(table_of(spark, cells), k, budget_of(pairs_per_cell))
     assert_same_rows(nearest.drop("shared").collect(), expected)
 
 
@@ -97,7 +100,7 @@ def test_similarity_groups(spark, pairs_per_cell):
     cells = crowded_cells(4)
     links = [pair for pair, cosine in brute_force.cosines(cells).items() if round(cosine, 9) >= 0.8]
     groups = brute_force.components({i for i, _, _ in cells}, links)
-    found = similarity.similarity_groups(table_of(spark, cells), pairs_per_cell=pairs_per_cell)
+    found = similarity.similarity_groups(table_of(spark, cells), budget=budget_of(pairs_per_cell))
     assert rows(found) == sorted((i, min(group), len(group)) for i, group in groups.items())
 
 

@@ -42,9 +42,8 @@ def test_frequent_items_among_far_more_values_than_counters(spark):
 def test_distinct_repos_per_day_and_overall(spark, data_dir):
     mentions = inputs.mentions(spark, data_dir).dropna(subset=["repo"])
     period = F.explode(F.array(utc_date("logged_at").cast("string"), F.lit("all")))
-    exact = mentions.withColumn("period", period).groupBy("download_id", "period").agg(
-        F.count("*"), F.count_distinct("repo")
-    )
+    periods = mentions.withColumn("period", period).groupBy("download_id", "period")
+    exact = periods.agg(F.count("*"), F.count_distinct("repo"))
     assert rows(logs.approx_distinct_repos(spark, data_dir)) == rows(exact)
 
 
