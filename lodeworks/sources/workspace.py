@@ -4,14 +4,25 @@ A written table cuts lineage, survives the loss of any executor, and has a known
 later joins check before they broadcast it.
 """
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodeworks.sources.filesystem import resolve
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_Arguments = ParamSpec("_Arguments")
+_Written = list[tuple[SparkSession, str]]
+
 _scratch_folders: dict[tuple[str, str], str] = {}
+_written_in_block: ContextVar[_Written | None] = ContextVar("written_in_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lodeworks-"))
     return context.getCheckpointDir()
@@ -45,8 +56,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once, for results that are read repeatedly or feed the next pass of a loop."""
-    return _write_and_read(table, scratch_path(table.sparkSession, "table"))
+    """Compute a table once, for results that are read repeatedly or feed the next pass of a loop.
+
+    It lasts until the enclosing :func:`temporary_tables` block ends, or else as long as the application.
+    """
+    return _write_and_read(table, scratch_path(table.sparkSession, "table"), _written_in_block.get())
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that a block materialises when it ends.
+
+    The block is given a function that materialises a result for the code around it.
+    """
+    outer, written = _written_in_block.get(), []
+    token = _written_in_block.set(written)
+    try:
+        yield lambda table: _write_and_read(table, scratch_path(table.sparkSession, "table"), outer)
+    finally:
+        _written_in_block.reset(token)
+        for spark, path in written:
+            _remove(spark, path)
+
+
+def stored_result(step: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Let a function materialise the table that it returns, and free the tables that it used on the way."""
+
+    @functools.wraps(step)
+    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        with temporary_tables() as keep:
+            return keep(step(*arguments, **options))
+
+    return run
 
 
 class LoopState:
@@ -54,19 +95,32 @@ class LoopState:
 
     def __init__(self) -> None:
         self._path: str | None = None
+        self._block = _written_in_block.get()
 
     def advance(self, table: DataFrame) -> DataFrame:
         """Materialise the next state, then remove the one that this object wrote before it."""
-        spark = table.sparkSession
-        path = scratch_path(spark, "state")
-        stored = _write_and_read(table, path)
+        path = scratch_path(table.sparkSession, "state")
+        stored = _write_and_read(table, path, self._block)
         if self._path:
-            system, obsolete = resolve(spark, self._path)
-            system.delete(obsolete, True)
+            _remove(table.sparkSession, self._path)
         self._path = path
         return stored
 
 
-def _write_and_read(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+def _write_and_read(table: DataFrame, path: str, block: _Written | None) -> DataFrame:
+    """Once the table is on disk nothing needs its shuffle files, so Spark is asked to drop them."""
+    spark = table.sparkSession
+    if block is not None:
+        block.append((spark, path))
+    original = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, original)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    system, location = resolve(spark, own_path)
+    system.delete(location, True)
