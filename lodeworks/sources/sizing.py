@@ -44,9 +44,10 @@ def tasks_for(spark: SparkSession, rows: float) -> int:
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Deal the rows of a scan out evenly if its files give too few tasks, as one gzip file does.
 
-    Input that splits well is returned as it is. A unique key makes the shuffle cheaper.
+    Input that splits well is returned as it is, and so is anything but a plain scan, whose size is unknown. A
+    unique key makes the shuffle cheaper.
     """
-    size = estimated_bytes(scan)
+    size = _scanned_bytes(scan)
     if size < _SMALLEST_SPREAD_BYTES:
         return scan
     spark = scan.sparkSession
@@ -54,3 +55,11 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     if 2 * scan.rdd.getNumPartitions() > wanted:
         return scan
     return scan.repartition(wanted, *unique_key)
+
+
+def _scanned_bytes(table: DataFrame) -> int:
+    """The size of the files that a table only filters and projects; 0 for any other table."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return int(str(plan.stats().sizeInBytes())) if plan.nodeName() == "LogicalRelation" else 0

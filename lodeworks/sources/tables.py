@@ -11,6 +11,7 @@ _FEATURES = "f0 double, f1 double, f2 double, f3 double"
 
 SCHEMAS = {
     "crawl_log": "line_id bigint, machine string, file_date date, line string",
+    "worker_log": "line_id bigint, machine string, file_date date, line string",
     "repo_catalog": "line string",
     "repo_catalog_delta": "file_date date, line string",
     "sentence_lines": "line string",
@@ -20,6 +21,9 @@ SCHEMAS = {
     "measurement_feed": f"point_id bigint, file_date date, {_FEATURES}",
     "start_centroids": f"start_set string, cluster_no bigint, {_FEATURES}",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
 }
 
 
