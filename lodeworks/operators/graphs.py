@@ -1,15 +1,13 @@
-"""Roots of a forest and connected components, in a logarithmic number of passes.
+"""Roots of a forest and connected components, in a number of passes that grows with the logarithm of their size.
 
 Each pass is written to the shared folder, so the plan does not grow and a lost executor costs part of
 one pass.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lodeworks.operators.joins import balanced_join, look_up_each
+from lodeworks.operators.joins import balanced_join
 from lodeworks.sources.workspace import LoopState, materialize
 
 
@@ -31,18 +29,28 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for both ends of the edges ``(i, j)``; a component is named by a member.
+    """``node, component`` for the ends of the edges ``(i, j)``; a component is named by its smallest member.
 
-    Each pass merges every node into whichever of itself and its neighbours hashes lowest, and goes on
-    with the edges between the merged nodes. That removes a constant share of the nodes on average, on a
-    long chain as on a star (Boegeholz, Brand and Todor, "In-database connected component analysis").
+    That member itself has no row. In each pass every node takes its smallest neighbour as its parent, points on
+    to its grandparent, and hands its other edges to the parent (Liu and Tarjan, "Simple concurrent labeling
+    algorithms for connected components"). Chains shrink geometrically, and stars are done at once.
     """
-    merges, passes = [], LoopState()
-    edges = passes.advance(edges.select("i", "j"))
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        edges = passes.advance(_contract(edges, merges[-1]))
-    return reduce(_follow, reversed(merges))
+    link_passes, parent_passes = LoopState(), LoopState()
+    links = link_passes.advance(_downwards(edges))
+    while True:
+        parents = parent_passes.advance(links.groupBy("node").agg(F.min("lower").alias("parent")))
+        joined = balanced_join(links, parents.toDF("lower", "beyond"), ["lower"], "left").join(parents, "node")
+        is_other_edge, progress = F.col("lower") != F.col("parent"), Observation()
+        start = F.when(is_other_edge, F.col("parent")).otherwise(F.col("node"))
+        moved = joined.select(
+            start.alias("i"),
+            F.coalesce("beyond", "lower").alias("j"),
+            (is_other_edge | F.col("beyond").isNotNull()).alias("has_moved"),
+        )
+        moved = link_passes.advance(moved.distinct().observe(progress, F.bool_or("has_moved").alias("any")))
+        if not progress.get["any"]:
+            return parents.toDF("node", "component")
+        links = _downwards(moved)
 
 
 def _point_at_parents(nodes: DataFrame) -> DataFrame:
@@ -76,27 +84,6 @@ def _store_pass(pointers: DataFrame) -> tuple[DataFrame, bool]:
     return stored, bool(progress.get["is_advancing"])
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """``node, component``: for each node, whichever of itself and its neighbours hashes lowest."""
-    i, j = F.col("i"), F.col("j")
-    lower_end = F.when(F.xxhash64(F.lit(seed), i) < F.xxhash64(F.lit(seed), j), i).otherwise(j)
-    choices = edges.select(F.explode(F.array(i, j)).alias("node"), lower_end.alias("choice"))
-    lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
-    return choices.groupBy("node").agg(lowest.alias("component"))
-
-
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """The distinct edges between different components, once every node is merged into its own."""
-    return (
-        look_up_each(edges, (merged.toDF("i", "of_i"), ["i"]), (merged.toDF("j", "of_j"), ["j"]))
-        .where(F.col("of_i") != F.col("of_j"))
-        .select(F.least("of_i", "of_j").alias("i"), F.greatest("of_i", "of_j").alias("j"))
-        .distinct()
-    )
-
-
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Carry the nodes of an earlier pass to the components that the later passes found."""
-    onward = later.select(F.col("node").alias("component"), F.col("component").alias("final"))
-    followed = balanced_join(earlier, onward, ["component"], "left")
-    return materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
+def _downwards(edges: DataFrame) -> DataFrame:
+    """``node, lower``: the edges between different nodes, each from its larger end."""
+    return edges.where("i != j").select(F.greatest("i", "j").alias("node"), F.least("i", "j").alias("lower"))

@@ -30,13 +30,10 @@ def similarity_groups(
     else:
         links = _spanning_links(SplitRows(rows, budget.per_cell), threshold)
     members = connected_components(links).withColumnRenamed("node", "i")
-    groups = members.groupBy("component").agg(F.min("i").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = balanced_join(members, materialize(groups), ["component"])
-    return rows.norms.join(grouped, "i", "left").select(
-        "i",
-        F.coalesce("group_id", "i").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    sizes = members.groupBy(F.col("component").alias("group_id")).agg((F.count("*") + 1).alias("size"))
+    placed = rows.norms.join(members, "i", "left").select("i", F.coalesce("component", "i").alias("group_id"))
+    sized = balanced_join(placed, materialize(sizes), ["group_id"], "left")
+    return sized.select("i", "group_id", F.coalesce("size", F.lit(1)).alias("group_size"))
 
 
 def _spanning_links(split: SplitRows, threshold: float) -> DataFrame:

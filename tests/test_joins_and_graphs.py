@@ -77,9 +77,6 @@ def test_components_of_a_chain_a_star_and_random_edges(spark):
     chance = random.Random(3)
     edges = [(node, node + 1) for node in range(100)] + [(200, node) for node in range(200, 260)]
     edges += [(chance.randrange(300, 400), chance.randrange(300, 400)) for _ in range(50)]
-    members = {}
-    for node, component in connected_components(small_table(spark, edges, "i bigint, j bigint")).collect():
-        members.setdefault(component, set()).add(node)
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
-    assert sum(map(len, members.values())) == len(expected)
-    assert all(group == expected[component] for component, group in members.items())
+    found = connected_components(small_table(spark, edges, "i bigint, j bigint"))
+    assert rows(found) == sorted((node, min(group)) for node, group in expected.items() if node > min(group))
