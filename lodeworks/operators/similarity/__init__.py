@@ -3,22 +3,17 @@
 Cells are ``(i, j, v)`` with a bigint ``v``; rows and columns may be numbers or names. The operators read
 their cells several times, so pass a stored or materialised table.
 
-The exact searches (``threshold``, ``neighbours`` and ``groups``) first measure the matrix. While the pairs
-of rows that share a column are within a ``PairBudget``, forming them all is linear work and the fastest way.
-A more crowded matrix is searched with the bounds in ``pruning``, which leave out only pairs that cannot be
-in the result.
+The searches (``threshold``, ``neighbours`` and ``groups``) are exact. They form all pairs that share a rare
+column, which is linear work, and search the popular columns with the bounds in ``pruning``, which leave out
+only pairs that cannot be in the result.
 """
 
 from lodeworks.operators.similarity.all_pairs import row_column_cosine, row_cosine
 from lodeworks.operators.similarity.groups import similarity_groups
-from lodeworks.operators.similarity.hashing import likely_similar_pairs
 from lodeworks.operators.similarity.neighbours import nearest_rows
-from lodeworks.operators.similarity.pruning import PairBudget
 from lodeworks.operators.similarity.threshold import similar_pairs
 
 __all__ = [
-    "PairBudget",
-    "likely_similar_pairs",
     "nearest_rows",
     "row_column_cosine",
     "row_cosine",

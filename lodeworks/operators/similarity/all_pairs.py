@@ -9,19 +9,15 @@ from lodeworks.operators.matrices.rows import Rows
 from lodeworks.operators.similarity.dots import both_orders, cosines, shared_column_dots
 
 
-def upper_cosines(rows: Rows, diagonal: bool = False) -> DataFrame:
-    """The cosines above the diagonal of the cosine matrix, and on it if asked."""
-    dot = ExactDot.for_vectors(rows.largest_squares)
-    wanted = F.col("i") <= F.col("other") if diagonal else F.col("i") < F.col("other")
-    return cosines(shared_column_dots(rows.cells, rows.cells, dot, wanted), dot)
-
-
 def row_cosine(cells: DataFrame) -> DataFrame:
     """``i, j, cosine`` for all ordered pairs of rows whose dot product is not 0.
 
     Only one triangle is summed and shuffled; the other is its mirror image.
     """
-    return both_orders(upper_cosines(Rows.of(cells), diagonal=True).drop("shared"))
+    rows = Rows.of(cells)
+    dot = ExactDot.for_vectors(rows.largest_squares)
+    triangle = shared_column_dots(rows.cells, rows.cells, dot, F.col("i") <= F.col("other"))
+    return both_orders(cosines(triangle, dot).drop("shared"))
 
 
 def row_column_cosine(cells: DataFrame) -> DataFrame:

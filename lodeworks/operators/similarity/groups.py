@@ -8,16 +8,16 @@ from lodeworks.operators.joins import balanced_join
 from lodeworks.operators.matrices.rows import Rows
 from lodeworks.operators.ranking import first_per_group
 from lodeworks.operators.similarity import pruning
-from lodeworks.operators.similarity.all_pairs import upper_cosines
 from lodeworks.operators.similarity.dots import DEFAULT_THRESHOLD, check_threshold, reaching
-from lodeworks.operators.similarity.pruning import DEFAULT_BUDGET, PairBudget, SplitRows
-from lodeworks.sources.workspace import materialize
+from lodeworks.operators.similarity.pruning import PAIRS_PER_CELL, SplitRows
+from lodeworks.sources.workspace import materialize, stored_result
 
 _LEADERS_TRIED_FIRST = 4
 
 
+@stored_result
 def similarity_groups(
-    cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, budget: PairBudget = DEFAULT_BUDGET
+    cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, pairs_per_cell: float = PAIRS_PER_CELL
 ) -> DataFrame:
     """``i, group_id, group_size``: the rows connected by cosines that reach a positive threshold.
 
@@ -25,10 +25,10 @@ def similarity_groups(
     """
     check_threshold(threshold)
     rows = Rows.of(cells)
-    if budget.covers(rows):
-        links = reaching(upper_cosines(rows), threshold)
-    else:
-        links = _spanning_links(SplitRows(rows, budget.per_cell), threshold)
+    split = SplitRows(rows, pairs_per_cell)
+    links = reaching(split.rare_cosines(threshold), threshold)
+    if split.has_popular:
+        links = _spanning_links(split, links, threshold)
     members = connected_components(links).withColumnRenamed("node", "i")
     sizes = members.groupBy(F.col("component").alias("group_id")).agg((F.count("*") + 1).alias("size"))
     placed = rows.norms.join(members, "i", "left").select("i", F.coalesce("component", "i").alias("group_id"))
@@ -36,7 +36,7 @@ def similarity_groups(
     return sized.select("i", "group_id", F.coalesce("size", F.lit(1)).alias("group_size"))
 
 
-def _spanning_links(split: SplitRows, threshold: float) -> DataFrame:
+def _spanning_links(split: SplitRows, rare_links: DataFrame, threshold: float) -> DataFrame:
     """Enough links ``(i, j)`` to connect every group, without comparing all members of a large one.
 
     1. Multiples of one row are linked to the first of them and take no further part.
@@ -52,7 +52,6 @@ def _spanning_links(split: SplitRows, threshold: float) -> DataFrame:
 
     cells = split.seekers(split.twins.where(~is_multiple), threshold)
     tried = pruning.pair_with_leaders(cells, cells, F.xxhash64("i", "j"), _LEADERS_TRIED_FIRST)
-    rare_links = reaching(split.rare_cosines(threshold), threshold)
     parts = connected_components(popular_links(tried).unionByName(rare_links))
 
     missing = popular_links(_pairs_between_parts(cells, parts))

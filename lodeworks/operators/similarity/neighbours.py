@@ -1,5 +1,7 @@
 """Each row's most similar other rows."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,24 +9,25 @@ from lodeworks.operators.joins import balanced_join
 from lodeworks.operators.matrices.rows import Rows
 from lodeworks.operators.ranking import top_per_group
 from lodeworks.operators.similarity import pruning
-from lodeworks.operators.similarity.all_pairs import upper_cosines
 from lodeworks.operators.similarity.dots import both_orders, rounded_cosine, smaller_first
-from lodeworks.operators.similarity.pruning import DEFAULT_BUDGET, SLACK, PairBudget, SplitRows
-from lodeworks.sources.workspace import materialize
+from lodeworks.operators.similarity.pruning import PAIRS_PER_CELL, SLACK, SplitRows
+from lodeworks.sources.workspace import materialize, stored_result
 
 _COLUMNS_TRIED_FIRST = 2
+_SHORTLIST_GROWTH = 4
 
 
-def nearest_rows(cells: DataFrame, k: int = 10, budget: PairBudget = DEFAULT_BUDGET) -> DataFrame:
+@stored_result
+def nearest_rows(cells: DataFrame, k: int = 10, pairs_per_cell: float = PAIRS_PER_CELL) -> DataFrame:
     """``i, place, j, cosine, shared``: each row's ``k`` most similar other rows with a positive cosine.
 
     Ties go to the smallest ``j``. ``shared`` counts the columns that both rows have.
     """
-    rows = Rows.of(cells)
-    if budget.covers(rows):
-        return _best(both_orders(upper_cosines(rows)), k)
-    split = SplitRows(rows, budget.per_cell)
-    return _best(both_orders(split.rare_cosines(floor=0)).unionByName(_popular_neighbours(split, k)), k)
+    split = SplitRows(Rows.of(cells), pairs_per_cell)
+    partners = [both_orders(split.rare_cosines(floor=0))]
+    if split.has_popular:
+        partners += _popular_neighbours(split, k)
+    return _best(reduce(DataFrame.unionByName, partners), k)
 
 
 def _best(cosines: DataFrame, k: int) -> DataFrame:
@@ -33,27 +36,32 @@ def _best(cosines: DataFrame, k: int) -> DataFrame:
     return ranked.select("i", "place", "j", "cosine", "shared")
 
 
-def _popular_neighbours(split: SplitRows, k: int) -> DataFrame:
+def _popular_neighbours(split: SplitRows, k: int) -> list[DataFrame]:
     """Among each row's partners that share no rare column with it: all that may be of its ``k`` nearest.
 
-    A row's shortlist has ``k`` partners beside itself, and all other rows rank below them by the popular
-    columns. That settles it unless rare columns hold one of them back; such a row meets all its partners.
+    All rows outside a row's shortlist rank below it by the popular columns. That settles the row if rare
+    columns lower so few on the list that ``k`` remain. Only the other rows go on to a longer list.
     """
-    partners = materialize(pruning.for_all_twins(_shortlists(split, k + 1), "i", split.twins))
-    held_back = materialize(split.opposed_pairs(partners).select("i").distinct())
-    if not held_back.isEmpty():
-        everyone = pruning.reachable_pairs(split.seekers(held_back, floor=0), split.popular)
-        partners = partners.join(held_back, "i", "left_anti").unionByName(split.popular_cosines(everyone))
-    return split.without_rare_pairs(partners.where(F.col("i") != F.col("j")), floor=0)
-
-
-def _shortlists(split: SplitRows, length: int) -> DataFrame:
-    """For the first of all twins: the ``length`` rows that rank highest by the popular columns alone.
-
-    A row first tries a few leaders in its heaviest columns. The last cosine on that provisional list is a
-    floor for the true list, and the exact search looks only above it.
+    settled, open_rows, length = [], split.twins, k + 1 + k // 2
+    while not open_rows.isEmpty():
+        partners = materialize(pruning.for_all_twins(_shortlists(split, open_rows, length), "i", open_rows))
+        lowered = split.opposed_pairs(partners).groupBy("i").count()
+        open_rows = materialize(open_rows.join(lowered.where(F.col("count") >= length - k), "i", "left_semi"))
+        decided = partners.where(F.col("i") != F.col("j")).join(open_rows, "i", "left_anti")
+        settled.append(split.without_rare_pairs(decided, floor=0))
+        length *= _SHORTLIST_GROWTH
+    return settled
+
+
+@stored_result
+def _shortlists(split: SplitRows, twins: DataFrame, length: int) -> DataFrame:
+    """For the first of the given twins: the ``length`` rows that rank highest by the popular columns alone.
+
+    A row first tries a few leaders at angles like its own in its heaviest columns. The last cosine on that
+    provisional list is a floor for the true list, and the exact search looks only above it.
     """
-    cells = split.seekers(split.first_twins(), floor=0).drop("floor")
+    targets = split.seekers(split.first_twins(), floor=0).drop("floor")
+    cells = balanced_join(targets, materialize(twins.select(F.col("first").alias("i")).distinct()), ["i"])
     earliest_twins = materialize(top_per_group(split.twins, ["first"], ["i"], length))
 
     def shortlist(pairs: DataFrame) -> DataFrame:
@@ -61,7 +69,8 @@ def _shortlists(split: SplitRows, length: int) -> DataFrame:
         return _best(pruning.for_all_twins(best_firsts, "j", earliest_twins), length)
 
     heaviest = top_per_group(cells, ["i"], [F.abs("weight").desc(), "j"], _COLUMNS_TRIED_FIRST)
-    provisional = shortlist(pruning.pair_with_leaders(heaviest, cells, F.desc("tail"), length))
+    sides = (pruning.in_sectors(side, 2 * length) for side in (heaviest, targets))
+    provisional = shortlist(pruning.pair_with_leaders(*sides, F.desc("tail"), length, within=["sector"]))
     floors = provisional.where(F.col("place") == length).select("i", (F.col("cosine") - SLACK).alias("floor"))
     seekers = balanced_join(cells, materialize(floors), ["i"], "left").fillna({"floor": -SLACK})
-    return shortlist(pruning.reachable_pairs(seekers, cells)).drop("place")
+    return shortlist(pruning.reachable_pairs(seekers, targets)).drop("place")

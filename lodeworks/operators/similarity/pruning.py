@@ -10,7 +10,9 @@ Bounds cannot tell equal rows apart. Rows with the same weights in all popular c
 as *twins*, and the first of them searches on behalf of all.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,73 +26,40 @@ from lodeworks.sources.workspace import materialize
 
 # Bounds are lowered by this much, which covers rounding in the square roots and in the cosines.
 SLACK = 1e-7
+# Forming this many pairs per cell costs about as much as the shuffles that pruning adds.
+PAIRS_PER_CELL = 32
 
 _GRADES_PER_DOUBLING = 8
 _LEVELS_PER_GRADE = 16
 _RARE_LEVEL = -1
 _BANDS_PER_HALVING = 2
 _FINEST_GAP = 2.0**-24
+_ANGLES_PER_SECTOR = 8
 _COLUMN_AND_SIGN = ["j", "positive"]
 
 
-@dataclass(frozen=True)
-class PairBudget:
-    """How many pairs a search may form outright: ``per_cell`` of the matrix, and ``at_least`` in all.
-
-    Pruning shuffles the cells a few more times and takes dozens of small jobs. The defaults are about where
-    each of these costs starts to pay off.
-    """
-
-    per_cell: int = 32
-    at_least: int = 50_000_000
-
-    def covers(self, rows: Rows) -> bool:
-        """Whether all pairs of rows that share a column are within the budget."""
-        affordable = max(self.per_cell * rows.cell_count, self.at_least)
-        if rows.row_count**2 <= affordable:
-            return True
-        column_sizes = rows.cells.groupBy("j").count()
-        return column_sizes.agg(F.sum(F.pow("count", 2))).first()[0] <= affordable
-
-
-DEFAULT_BUDGET = PairBudget()
-
-
 class SplitRows:
-    """A matrix split into its rare columns, which have at most ``most_rare`` cells, and its popular ones.
+    """A matrix split into rare columns, which together make at most ``pairs_per_cell``, and popular ones.
+
+    The split depends on the shape of the matrix and not on its size. If it ``has_popular`` columns, it offers:
 
     ``popular``
         The cells of popular columns, with their ``weight`` in the unit row, whether that is ``positive``,
-        the row's ``tail`` there, and ``beyond``, the tail without the cell itself.
+        the row's ``tail`` there, ``beyond`` (the tail without the cell itself), the ``angle`` between
+        tail and column, and roughly the ``column_size``.
     ``twins``
         Each row ``i`` with popular cells, the ``first`` of its twins, and whether it has ``only_popular``
         cells.
     """
 
-    def __init__(self, rows: Rows, most_rare: int):
-        graded = materialize(_with_level(rows.cells, most_rare))
-        levels = materialize(_row_levels(graded))
-        tails = levels.select("i", "level", "tail", "reach")
-        cells = materialize(balanced_join(graded, tails, ["i", "level"]))
-        is_rare = F.col("level") == _RARE_LEVEL
-        weight, tail = F.col("v") / F.sqrt("squares"), F.col("tail")
-
-        self.popular = cells.where(~is_rare).select(
-            "i",
-            "j",
-            "v",
-            weight.alias("weight"),
-            (F.col("v") > 0).alias("positive"),
-            tail,
-            F.sqrt(F.greatest(tail * tail - weight * weight, F.lit(0.0))).alias("beyond"),
-        )
-        self._popular_rows = levels.where(F.col("is_top") & ~is_rare)
-        self.twins = materialize(_find_twins(self._popular_rows))
-
-        rare = cells.where(is_rare).select("i", "j", "v", "squares", "reach")
-        upper = F.col("i") < F.col("other")
+    def __init__(self, rows: Rows, pairs_per_cell: float):
+        column_levels = _popular_columns(rows, pairs_per_cell)
+        self.has_popular = column_levels is not None
         self._dot = ExactDot.for_vectors(rows.largest_squares)
-        self._rare_dots = materialize(dots.shared_column_dots(rare, rare, self._dot, upper, ["reach"]))
+        if self.has_popular:
+            self._rare_dots = materialize(self._dots_of(self._split_off(rows.cells, column_levels)))
+        else:
+            self._rare_dots = self._dots_of(rows.cells.withColumn("reach", F.lit(0.0)))
 
     def first_twins(self) -> DataFrame:
         """The rows that search on behalf of their twins."""
@@ -103,6 +72,8 @@ class SplitRows:
 
     def rare_cosines(self, floor: float) -> DataFrame:
         """The whole cosines of the pairs ``i < j`` that share a rare column and might reach the floor."""
+        if not self.has_popular:
+            return dots.cosines(self._rare_dots, self._dot)
         promising = self._rare_dots.where(dots.cosine(self._dot) + F.col("reach") >= floor - SLACK)
         popular = self._popular_terms(promising.where(F.col("reach") > 0).select("i", "other"))
         return self._cosines(popular.unionByName(promising.drop("reach")))
@@ -124,6 +95,32 @@ class SplitRows:
         opposed = self._rare_pairs((F.col("reach") > 0) & (self._dot.value() < 0))
         return popular_cosines.join(opposed, _is_same_pair(), "left_semi")
 
+    def _split_off(self, all_cells: DataFrame, column_levels: DataFrame) -> DataFrame:
+        """Prepare the popular cells for searching, and return the rare ones with their rows' ``reach``."""
+        graded = materialize(balanced_join(all_cells, column_levels, ["j"], "left").fillna({"level": _RARE_LEVEL}))
+        levels = materialize(_row_levels(graded))
+        cells = materialize(balanced_join(graded, levels.select("i", "level", "tail", "reach"), ["i", "level"]))
+        is_rare = F.col("level") == _RARE_LEVEL
+        weight, tail = F.col("v") / F.sqrt("squares"), F.col("tail")
+        beyond = F.sqrt(F.greatest(tail * tail - weight * weight, F.lit(0.0)))
+        self.popular = cells.where(~is_rare).select(
+            "i",
+            "j",
+            "v",
+            weight.alias("weight"),
+            (F.col("v") > 0).alias("positive"),
+            tail,
+            beyond.alias("beyond"),
+            F.atan2(beyond, weight).alias("angle"),
+            F.pow(2, F.col("level") / (_GRADES_PER_DOUBLING * _LEVELS_PER_GRADE)).alias("column_size"),
+        )
+        self._popular_rows = levels.where(F.col("is_top") & ~is_rare)
+        self.twins = materialize(_find_twins(self._popular_rows))
+        return cells.where(is_rare).select("i", "j", "v", "squares", "reach")
+
+    def _dots_of(self, rare: DataFrame) -> DataFrame:
+        return dots.shared_column_dots(rare, rare, self._dot, F.col("i") < F.col("other"), ["reach"])
+
     def _rare_pairs(self, condition: Column) -> DataFrame:
         return self._rare_dots.where(condition).select(F.col("i").alias("low"), F.col("other").alias("high"))
 
@@ -140,30 +137,59 @@ def for_all_twins(cosines: DataFrame, end: str, twins: DataFrame) -> DataFrame:
     return balanced_join(cosines.withColumnRenamed(end, "first"), members, ["first"]).drop("first")
 
 
-def pair_with_leaders(seekers: DataFrame, targets: DataFrame, order: Column, count: int) -> DataFrame:
-    """Pair popular cells with the first ``count`` targets, in some order, of the same column and sign.
+def pair_with_leaders(
+    seekers: DataFrame, targets: DataFrame, order: Column, count: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Pair popular cells with the first ``count`` targets, in some order, of the same column, sign and ``within``.
 
     These pairs are only a first guess, which makes the exact search that follows cheaper.
     """
-    leaders = top_per_group(targets, _COLUMN_AND_SIGN, [order, "i"], count)
-    leaders = materialize(leaders.select(*_COLUMN_AND_SIGN, F.col("i").alias("other")))
-    return balanced_join(seekers.select("i", *_COLUMN_AND_SIGN), leaders, _COLUMN_AND_SIGN)
+    keys = [*_COLUMN_AND_SIGN, *within]
+    leaders = top_per_group(targets, keys, [order, "i"], count).select(*keys, F.col("i").alias("other"))
+    return balanced_join(seekers.select("i", *keys), materialize(leaders), keys)
+
+
+def in_sectors(cells: DataFrame, size: int) -> DataFrame:
+    """Each popular cell in a ``sector`` of angles with about ``size`` cells, a wider one, and its whole column."""
+    sectors = F.array_distinct(F.array(F.lit(1), *[F.ceil(F.col("column_size") / size / n) for n in (1, 16)]))
+    places = F.transform(sectors, lambda n: F.xxhash64(n, F.floor(F.col("angle") / (math.pi / 2) * n)))
+    return cells.withColumn("sector", F.explode(places))
 
 
 def reachable_pairs(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     """Pair popular cells with the ``targets`` in their column that could reach the seeker's ``floor``.
 
-    The targets of a column are put into bands by their tail. A seeker is joined only to the bands whose
-    best member could be enough.
+    The bound on a pair is the product of the tails and the cosine between the angles. The targets of a column
+    are put into bands by their tail, and those into sectors by their angle. A seeker is joined only to the
+    sectors in which the band's longest tail could be enough.
     """
-    band = ["j", "other_positive", "band"]
-    banded = materialize(dots.as_other(_with_band(targets).drop("v", "floor"), "j", "band"))
-    bands = materialize(banded.groupBy(*band).agg(F.max("other_tail").alias("best_tail")))
-    # A cell of the opposite sign lowers the dot product, so only what lies beyond it can help.
-    usable = F.when(F.col("positive") == F.col("other_positive"), F.col("tail")).otherwise(F.col("beyond"))
-    visits = balanced_join(seekers, bands, ["j"]).where(usable * F.col("best_tail") >= F.col("floor"))
+    band, angle = [*_COLUMN_AND_SIGN, "band"], F.col("angle")
+    banded = materialize(_with_band(targets).drop("v", "floor"))
+    bands = materialize(
+        banded.groupBy(*band).agg(
+            F.max("tail").alias("best_tail"),
+            F.min(angle).alias("low"),
+            (F.max(angle) + SLACK).alias("high"),
+            F.ceil(F.approx_count_distinct(F.round(angle, 4)) / _ANGLES_PER_SECTOR).alias("sectors"),
+        )
+    )
+
+    def sector(of: Column) -> Column:
+        inside = F.least(F.greatest(of, "low"), "high")
+        return F.floor((inside - F.col("low")) / (F.col("high") - F.col("low")) * F.col("sectors"))
+
+    placed = balanced_join(banded, bands, band).select(*banded.columns, sector(angle).alias("sector"))
+    needed = F.greatest("floor", F.lit(0.0)) / (F.col("tail") * F.col("best_tail"))
+    first, last = angle - F.acos(needed) - SLACK, angle + F.acos(needed) + SLACK
+    visits = (
+        balanced_join(seekers, bands.withColumnRenamed("positive", "other_positive"), ["j"])
+        .where((needed <= 1) & (first <= F.col("high")) & (last >= F.col("low")))
+        .withColumn("sector", F.explode(F.sequence(sector(first), sector(last))))
+        .select(*seekers.drop("v").columns, "other_positive", "band", "sector")
+    )
+    met = tiled_join(visits, dots.as_other(placed, "j", "band", "sector"), ["j", "other_positive", "band", "sector"])
     bound = F.col("weight") * F.col("other_weight") + F.col("beyond") * F.col("other_beyond")
-    return tiled_join(visits.drop("best_tail", "v"), banded, band).where(bound >= F.col("floor"))
+    return met.where(bound >= F.col("floor"))
 
 
 def _is_same_pair() -> Column:
@@ -178,16 +204,20 @@ def _with_band(cells: DataFrame) -> DataFrame:
     return balanced_join(cells, longest, _COLUMN_AND_SIGN).withColumn("band", band).drop("longest")
 
 
-def _with_level(cells: DataFrame, most_rare: int) -> DataFrame:
-    """Add each column's ``level``, which rises with its popularity. All rare columns share the lowest.
+def _popular_columns(rows: Rows, pairs_per_cell: float) -> DataFrame | None:
+    """``j, level`` of the columns left once the smaller ones have used the pairs up; None if none is left.
 
-    Columns of about equal popularity are ordered by hash: the fewer share a level, the shorter the tails.
+    The level rises with popularity. Columns of about equal popularity are ordered by hash: the fewer share a
+    level, the shorter the tails. One total per grade of popularity is collected, so a few hundred at most.
     """
-    counted = cells.groupBy("j").count().where(F.col("count") > most_rare)
-    grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
-    level = grade * _LEVELS_PER_GRADE + F.pmod(F.hash("j"), F.lit(_LEVELS_PER_GRADE))
-    popular = materialize(counted.select("j", level.alias("level")))
-    return balanced_join(cells, popular, ["j"], "left").fillna({"level": _RARE_LEVEL})
+    size = F.col("count").cast("double")
+    columns = rows.cells.groupBy("j").count().withColumn("grade", F.floor(F.log2(size) * _GRADES_PER_DOUBLING))
+    grades = sorted(columns.groupBy("grade").agg(F.sum(size * (size - 1) / 2)).collect())
+    for (grade, _), pairs in zip(grades, accumulate(pairs for _, pairs in grades)):
+        if pairs > pairs_per_cell * rows.cell_count:
+            level = F.col("grade") * _LEVELS_PER_GRADE + F.pmod(F.hash("j"), F.lit(_LEVELS_PER_GRADE))
+            return materialize(columns.where(F.col("grade") >= grade).select("j", level.alias("level")))
+    return None
 
 
 def _row_levels(cells: DataFrame) -> DataFrame:

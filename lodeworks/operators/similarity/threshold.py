@@ -6,22 +6,20 @@ from pyspark.sql import functions as F
 from lodeworks.operators.joins import tiled_join
 from lodeworks.operators.matrices.rows import Rows
 from lodeworks.operators.similarity import pruning
-from lodeworks.operators.similarity.all_pairs import upper_cosines
 from lodeworks.operators.similarity.dots import DEFAULT_THRESHOLD, both_orders, check_threshold, reaching
-from lodeworks.operators.similarity.pruning import DEFAULT_BUDGET, PairBudget, SplitRows
-from lodeworks.sources.workspace import materialize
+from lodeworks.operators.similarity.pruning import PAIRS_PER_CELL, SplitRows
+from lodeworks.sources.workspace import materialize, stored_result
 
 
+@stored_result
 def similar_pairs(
-    cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, budget: PairBudget = DEFAULT_BUDGET
+    cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, pairs_per_cell: float = PAIRS_PER_CELL
 ) -> DataFrame:
     """``i, j, cosine`` for all rows ``i < j`` whose cosine reaches a positive threshold."""
     check_threshold(threshold)
-    rows = Rows.of(cells)
-    if budget.covers(rows):
-        return reaching(upper_cosines(rows), threshold)
-    split = SplitRows(rows, budget.per_cell)
-    return reaching(split.rare_cosines(threshold), threshold).unionByName(_popular_pairs(split, threshold))
+    split = SplitRows(Rows.of(cells), pairs_per_cell)
+    rare = reaching(split.rare_cosines(threshold), threshold)
+    return rare.unionByName(_popular_pairs(split, threshold)) if split.has_popular else rare
 
 
 def _popular_pairs(split: SplitRows, threshold: float) -> DataFrame:

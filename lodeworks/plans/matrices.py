@@ -68,9 +68,12 @@ def matrix_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_pairs(inputs.cells(spark, data_dir))
 
 
-def approx_similar_pairs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Most pairs of rows with a cosine of at least 0.8, found by hashing."""
-    return similarity.likely_similar_pairs(inputs.cells(spark, data_dir), seed=seed)
+def approx_similar_pairs(spark: SparkSession, data_dir: str, pairs_per_cell: float = 4) -> DataFrame:
+    """The pairs of rows with a cosine of at least 0.8, where few pairs per cell can be afforded.
+
+    All but the smallest columns go through the prefix filter. It needs no seed and misses no pair.
+    """
+    return similarity.similar_pairs(inputs.cells(spark, data_dir), pairs_per_cell=pairs_per_cell)
 
 
 def matrix_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from lodeworks.operators import similarity
 from lodeworks.operators.matrices.algebra import CELL_SCHEMA
-from lodeworks.plans import matrices
+from lodeworks.operators.similarity.pruning import SplitRows
+from lodeworks.plans import matrices, matrices_sql
 from lodeworks.sources.tables import small_table
 from lodeworks.sources.workspace import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, rows
 
-ALL_PAIRS, PRUNED = 10_000, 6
+ALL_PAIRS, PRUNED = 10_000, 1
 
 
 def crowded_cells(seed):
@@ -34,10 +36,6 @@ def table_of(spark, cells):
     return materialize(small_table(spark, cells, CELL_SCHEMA))
 
 
-def budget_of(pairs_per_cell):
-    return similarity.PairBudget(per_cell=pairs_per_cell, at_least=0)
-
-
 def as_rows(cosines):
     return [(i, j, cosine) for (i, j), cosine in cosines.items()]
 
@@ -76,7 +74,7 @@ def test_similar_pairs(spark, pairs_per_cell, threshold):
     cells = crowded_cells(1)
     cosines = as_rows(brute_force.cosines(cells))
     expected = [(i, j, cos) for i, j, cos in cosines if i < j and round(cos, 9) >= threshold]
-    found = similarity.similar_pairs(table_of(spark, cells), threshold, budget_of(pairs_per_cell))
+    found = similarity.similar_pairs(table_of(spark, cells), threshold, pairs_per_cell)
     assert_same_rows(found.collect(), expected)
 
 
@@ -91,7 +89,7 @@ def test_nearest_rows(spark, pairs_per_cell, k):
         for i, found in partners.items()
         for place, (_, j, cosine) in enumerate(sorted(found)[:k], start=1)
     ]
-    nearest = similarity.nearest_rows(table_of(spark, cells), k, budget_of(pairs_per_cell))
+    nearest = similarity.nearest_rows(table_of(spark, cells), k, pairs_per_cell)
     assert_same_rows(nearest.drop("shared").collect(), expected)
 
 
@@ -100,7 +98,7 @@ def test_similarity_groups(spark, pairs_per_cell):
     cells = crowded_cells(4)
     links = [pair for pair, cosine in brute_force.cosines(cells).items() if round(cosine, 9) >= 0.8]
     groups = brute_force.components({i for i, _, _ in cells}, links)
-    found = similarity.similarity_groups(table_of(spark, cells), budget=budget_of(pairs_per_cell))
+    found = similarity.similarity_groups(table_of(spark, cells), pairs_per_cell=pairs_per_cell)
     assert rows(found) == sorted((i, min(group), len(group)) for i, group in groups.items())
 
 
@@ -109,18 +107,37 @@ def test_a_threshold_must_be_positive(spark):
         similarity.similar_pairs(table_of(spark, []), threshold=0)
 
 
-def test_hashing_finds_nine_in_ten_similar_pairs_and_no_others(spark, data_dir):
-    exact = set(rows(matrices.matrix_similar_pairs(spark, data_dir)))
-    found = rows(matrices.approx_similar_pairs(spark, data_dir))
-    assert set(found) <= exact
-    assert len(set(found)) == len(found) >= 0.9 * len(exact)
+def test_few_pairs_per_cell_lose_no_similar_pair(spark, data_dir):
+    assert_matches_sql(matrices.approx_similar_pairs(spark, data_dir), matrices_sql.SIMILAR_PAIRS, data_dir)
+
+
+@pytest.fixture
+def candidates(monkeypatch):
+    """The number of pairs in each table that a search hands on to be scored."""
+    counts, score = [], SplitRows.popular_cosines
+
+    def count_and_score(split, pairs):
+        counts.append(pairs.count())
+        return score(split, pairs)
+
+    monkeypatch.setattr(SplitRows, "popular_cosines", count_and_score)
+    return counts
+
+
+def test_copies_at_the_threshold_all_pair_up_and_a_weak_shared_column_adds_no_candidates(spark, candidates):
+    matrix = [{4: 1, 5: 2}] * 10 + [{4: 2, 5: 1}] * 10 + [{0: 1000, 10 + at: 1000 + at} for at in range(2000)]
+    cells = [(i, j, value) for i, row in enumerate(matrix) for j, value in row.items()]
+    assert similarity.similar_pairs(table_of(spark, cells), pairs_per_cell=0).count() == 190
+    assert sum(candidates) < 10
 
 
-def test_hashing_pairs_all_multiples_of_a_row_and_no_opposites(spark):
-    cells = crowded_cells(5)
-    exact = {pair: cosine for pair, cosine in brute_force.cosines(cells).items() if pair[0] < pair[1]}
-    likely = similarity.likely_similar_pairs(table_of(spark, cells))
-    found = {(i, j): cosine for i, j, cosine in likely.collect()}
-    assert {pair for pair, cosine in exact.items() if round(cosine, 9) == 1} <= found.keys()
-    assert found == pytest.approx({pair: exact[pair] for pair in found})
-    assert round(min(found.values()), 9) >= 0.8
+def test_doubling_the_rows_under_full_columns_does_not_quadruple_the_candidates(spark, candidates):
+    chance, totals = random.Random(0), []
+    for size in (600, 1200):
+        cells = [(i, j, chance.choice([-1, 1, 1]) * chance.randrange(1, 9999)) for i in range(size) for j in (0, 1)]
+        nearest = similarity.nearest_rows(table_of(spark, cells), k=3)
+        totals.append(sum(candidates) - sum(totals))
+    unit = brute_force.unit_rows(cells)
+    expected = -np.sort(-unit @ unit.T)[:, 1:4]
+    assert [cosine for *_, cosine in rows(nearest, "i", "place", "cosine")] == pytest.approx(expected.ravel(), abs=2e-9)
+    assert totals[1] < 2.5 * totals[0]
