@@ -45,8 +45,10 @@ def cluster_totals(
     """One row per position: its points, their cost, those that ``previous`` put elsewhere, their sums.
 
     A point whose nearest position leads by more than twice the longest move cannot have been elsewhere,
-    so only the others are measured against ``previous``.
+    so only the others are measured against ``previous``. If the block has one more row than there are
+    features, that row says how many points each column stands for.
     """
+    block, stands_for = np.split(block, [positions.shape[1]])
     labels, least, second_least = nearest(block, positions)
     arrived = np.ones(len(labels), dtype=bool)
     if previous is not None:
@@ -54,8 +56,10 @@ def cluster_totals(
         arrived = np.sqrt(second_least) * (1 - _ROUNDING) <= np.sqrt(least) + 2 * longest_move
         unsure = np.flatnonzero(arrived)
         arrived[unsure] = nearest(block.take(unsure, axis=1), previous)[0] != labels[unsure]
-    totals = [np.bincount(labels, weights, len(positions)) for weights in (None, least, arrived, *block)]
-    return np.stack(totals, axis=1)
+    summed = [None, least, arrived, *block]
+    if len(stands_for):
+        summed = [stands_for[0], least * stands_for[0], arrived, *block * stands_for]
+    return np.stack([np.bincount(labels, values, len(positions)) for values in summed], axis=1)
 
 
 def totals_for_models(models: Sequence[tuple], block: np.ndarray) -> np.ndarray:

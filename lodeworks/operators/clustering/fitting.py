@@ -13,9 +13,8 @@ from lodeworks.operators.clustering.centroids import (
     assign_clusters,
     distance_to_own,
 )
-from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS, Fit, kmeans, lloyd
-
-_SEEDING_POINTS_PER_CLUSTER = 200
+from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS, Fit, iterate, kmeans, lloyd
+from lodeworks.sources.workspace import materialize, temporary_tables
 
 
 def random_start_kmeans(
@@ -42,14 +41,14 @@ def cluster_points(
     At most ``unsettled_share`` of the points are nearer to the mean of another cluster. With fewer than
     ``k`` distinct points, each gets a cluster of its own.
     """
-    sample = seeding.sample_block(points, id_column, k * _SEEDING_POINTS_PER_CLUSTER, seed)
-    if sample is None:
+    candidates = seeding.oversample(points, id_column, k, seed)
+    if candidates is None:
         return points.selectExpr("*", "bigint(NULL) AS cluster_no", "double(NULL) AS sq_dist")
 
     def is_settled(fit: Fit) -> bool:
         return len(fit.history) > 1 and fit.history[-1].reassigned <= unsettled_share * sum(fit.sizes)
 
-    start = seeding.spread_start(points, sample, k, seed)
+    start = seeding.spread_start(points, candidates, k, seed)
     with cached_blocks(points, start.width) as blocks:
         [fit] = _fit_without_gaps(points, blocks, [start], is_settled)
     # The last iteration counted the unsettled points of the assignment before it, so that one is returned.
@@ -65,16 +64,16 @@ def fit_each_k(
     ``tolerance`` of its mean. A fit that costs more than a smaller one starts again from the centroids of
     that one, so the costs never rise.
     """
-    sample = seeding.sample_block(points, id_column, max(counts) * _SEEDING_POINTS_PER_CLUSTER, seed)
-    if sample is None:
+    candidates = seeding.oversample(points, id_column, max(counts), seed)
+    if candidates is None:
         return {}
 
     def is_settled(fit: Fit) -> bool:
         return fit.largest_shift() <= tolerance
 
-    starts = {k: seeding.spread_start(points, sample, k, seed) for k in sorted(counts)}
+    starts = {k: seeding.spread_start(points, candidates, k, seed) for k in sorted(counts)}
     starts = {k: start for k, start in starts.items() if len(start.numbers) == k}
-    with cached_blocks(points, len(sample)) as blocks:
+    with cached_blocks(points, len(candidates) - 1) as blocks:
         fits = dict(zip(starts, _fit_without_gaps(points, blocks, list(starts.values()), is_settled)))
         for smaller, k in zip(starts, list(starts)[1:]):
             if sum(fits[k].costs) > sum(fits[smaller].costs):
@@ -87,26 +86,38 @@ def quick_kmeans(
     points: DataFrame,
     id_column: str,
     start: Centroids,
-    sample_size: int = 4096,
+    coreset_size: int = 50_000,
     seed: int = 0,
     tolerance: float = 0.001,
 ) -> Centroids:
-    """Centroids nearly as good as a full fit's, in a few passes.
+    """Centroids nearly as good as a full fit's, in a few passes over the points.
 
-    The many early iterations run on a sample of fixed size. Passes over all points follow until one lowers
-    the cost by less than ``tolerance`` of it, which takes one or two unless the sample misled.
+    One pass weighs the points, and the next draws a coreset. That stays on the executors and takes the many
+    iterations to convergence. Passes over all points follow until one lowers the cost by less than
+    ``tolerance`` of it, which is usually the first.
     """
-    sample = seeding.sample_block(points, id_column, sample_size, seed)
-    if sample is None:
+    everything = Blocks(points.select("features"), start.width)
+    weighed = iterate(everything, [Fit(start)])
+    if weighed is None:
         return start
+    with temporary_tables():
+        coreset = materialize(seeding.coreset(points, id_column, weighed[0], coreset_size, seed))
+        with cached_blocks(coreset, start.width + 1) as blocks:
+            [warm] = lloyd(blocks, [Fit(weighed[0].centroids)])
 
     def has_levelled_off(fit: Fit) -> bool:
         shifts = np.square(fit.centroids.positions - fit.previous.positions).sum(axis=1)
-        return np.dot(fit.sizes, shifts) <= tolerance * sum(fit.costs)
+        return np.dot(fit.sizes, shifts) <= tolerance * sum(fit.costs) or fit.has_converged()
+
+    return _settle(everything, [warm.centroids], has_levelled_off)[0].centroids
 
-    warm_start = Fit(seeding.fit_sample(sample, start, MAX_ITERATIONS).centroids)
-    [fit] = lloyd(Blocks(points.select("features"), start.width), [warm_start], is_done=has_levelled_off)
-    return fit.centroids
+
+def _settle(blocks: Blocks, starts: Sequence[Centroids], is_done: Callable[[Fit], bool]) -> list[Fit]:
+    """Iterate from each start until it is done, and raise if the iterations run out first."""
+    fits = lloyd(blocks, [Fit(start) for start in starts], MAX_ITERATIONS, is_done)
+    if not all(map(is_done, fits)):
+        raise RuntimeError(f"k-means did not settle in {MAX_ITERATIONS} iterations")
+    return fits
 
 
 def _fit_without_gaps(
@@ -120,7 +131,7 @@ def _fit_without_gaps(
     def fill_gaps(fit: Fit) -> Fit:
         while 0 in fit.sizes:
             kept = fit.centroids.positions[np.array(fit.sizes) > 0]
-            [fit] = lloyd(blocks, [Fit(seeding.topped_up(points, kept, len(fit.sizes)))], is_done=is_done)
+            [fit] = _settle(blocks, [seeding.topped_up(points, kept, len(fit.sizes))], is_done)
         return fit
 
-    return [fill_gaps(fit) for fit in lloyd(blocks, [Fit(start) for start in starts], is_done=is_done)]
+    return [fill_gaps(fit) for fit in _settle(blocks, starts, is_done)]

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from lodeworks.functions import kernels
 from lodeworks.operators.clustering.blocks import Blocks, cached_blocks
 from lodeworks.operators.clustering.centroids import Centroids
-from lodeworks.sources.filesystem import last_number, read_document, write_document
+from lodeworks.sources.filesystem import exists, last_number, read_document, write_document
+from lodeworks.sources.stored import fingerprint
 
 DEFAULT_CLUSTERS = 5
 MAX_ITERATIONS = 500
@@ -126,15 +127,22 @@ def kmeans(points: DataFrame, start: Centroids, max_iterations: int = MAX_ITERAT
 def resumable_kmeans(
     points: DataFrame, start: Centroids, folder: str, max_iterations: int = MAX_ITERATIONS
 ) -> Fit:
-    """Like :func:`kmeans`, but store the fit after every iteration and go on from the last one stored."""
+    """Like :func:`kmeans`, but store the fit after every iteration and go on from the last one stored.
+
+    A folder that was begun with other points or another start is refused.
+    """
     spark = points.sparkSession
 
     def stored(iteration: int) -> Fit:
         return Fit.from_document(read_document(spark, f"{folder}/{_ITERATION}{iteration}"))
 
+    given = {"starting centroids": start.to_document(), "points": fingerprint(points.select("features"))}
+    if not exists(spark, f"{folder}/input"):
+        write_document(spark, f"{folder}/input", given)
+    for name, original in read_document(spark, f"{folder}/input").items():
+        if given[name] != original:
+            raise ValueError(f"{folder} holds a fit from other {name}")
     reached = last_number(spark, folder, _ITERATION)
-    if reached and stored(1).previous.to_document() != start.to_document():
-        raise ValueError(f"{folder} holds a fit from other starting centroids")
     fit = stored(min(reached, max_iterations)) if reached else Fit(start)
     with cached_blocks(points, start.width) as blocks:
         while _goes_on(fit, max_iterations, Fit.has_converged) and (advanced := iterate(blocks, [fit])):

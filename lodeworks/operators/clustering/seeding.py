@@ -5,9 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.functions import kernels
-from lodeworks.operators.clustering.centroids import Centroids, assign_clusters
-from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, Fit
+from lodeworks.operators.clustering.blocks import Blocks
+from lodeworks.operators.clustering.centroids import Centroids, assign_clusters, of_own_cluster
+from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, Fit, iterate
 
+_ROUNDS = 3
+_DRAWS_PER_CLUSTER = 3
 _ATTEMPTS = 4
 _TRIAL_ITERATIONS = 15
 _HASH_RANGE = 2**64
@@ -31,43 +34,51 @@ def sample_centroids(
     )
 
 
-def sample_block(points: DataFrame, id_column: str, size: int, seed: int) -> np.ndarray | None:
-    """A uniform sample of about ``size`` points, and never more, as a block; None without points.
+def oversample(points: DataFrame, id_column: str, k: int, seed: int) -> np.ndarray | None:
+    """At most ``12 * k`` candidate centroids by k-means|| (Bahmani et al.), or None without points.
 
-    A threshold on the hash thins the points out first, so that tasks do not each hand on a whole sample.
+    Each round draws from all points, with chances in proportion to their squared distance from the candidates
+    so far. The result is a block whose last row counts the points that are nearest to each candidate.
     """
-    count = points.count()
-    if not count:
+    vectors, draws = points.select(id_column, "features"), k * _DRAWS_PER_CLUSTER
+    drawn = {tuple(row.features) for row in vectors.orderBy(_lot(id_column, seed), id_column).take(draws)}
+    if not drawn:
         return None
-    lot = _lot(id_column, seed)
-    threshold = min(2 * size * _HASH_RANGE // count, _HASH_RANGE - 1) - _HASH_RANGE // 2
-    rows = points.where(lot <= threshold).orderBy(lot, id_column).select("features").take(size)
-    return np.array([row.features for row in rows]).T
+    for number in range(1, _ROUNDS + 1):
+        apart = assign_clusters(vectors, Centroids.numbered(sorted(drawn)))
+        urgency = F.col("sq_dist") / -F.log(_uniform(id_column, seed, number))
+        winners = apart.withColumn("urgency", urgency).orderBy(F.desc("urgency"), id_column).take(draws)
+        drawn |= {tuple(row.features) for row in winners}
+    candidates = Centroids.numbered(sorted(drawn))
+    [weighed] = iterate(Blocks(points.select("features"), candidates.width), [Fit(candidates)])
+    return np.vstack([candidates.positions.T, weighed.sizes])
 
 
-def fit_sample(sample: np.ndarray, start: Centroids, max_iterations: int) -> Fit:
-    """Try a start out on a sample, which costs no pass over the points."""
-    fit = Fit(start)
-    for _ in range(max_iterations):
-        fit = fit.advanced(kernels.cluster_totals(sample, fit.centroids.positions))
-        if fit.largest_shift() == 0:
-            break
-    return fit
+def spread_start(points: DataFrame, candidates: np.ndarray, k: int, seed: int) -> Centroids:
+    """``k`` well-spread centroids, or one per distinct point if there are fewer.
 
+    The best of a few k-means++ draws from the weighted candidates is taken. If there are too few of them, the
+    farthest of all points make up the number.
+    """
+    if candidates.shape[1] <= k:
+        return topped_up(points, candidates[:-1].T, k)
+    generator = np.random.default_rng([seed % _HASH_RANGE, k])
+    trials = [_fit_candidates(candidates, _kmeans_plus_plus(candidates, k, generator)) for _ in range(_ATTEMPTS)]
+    return min(trials, key=lambda trial: trial.history[-1].cost).centroids
 
-def spread_start(points: DataFrame, sample: np.ndarray, k: int, seed: int) -> Centroids:
-    """``k`` well-spread centroids, or one per distinct point if there are fewer.
 
-    The best of a few k-means++ draws from the sample is taken. If the sample has too few distinct points,
-    the farthest of all points make up the number.
+def coreset(points: DataFrame, id_column: str, fit: Fit, size: int, seed: int) -> DataFrame:
+    """About ``size`` points whose ``features`` end in the number of points that each stands for.
+
+    A point's chance grows with its share of its cluster's cost and size in the last iteration of ``fit``, so
+    far points and small clusters are kept however large the table is (Bachem, Lucic and Krause).
     """
-    distinct = np.unique(sample.T, axis=0)
-    if len(distinct) > k:
-        generator = np.random.default_rng([seed % _HASH_RANGE, k])
-        draws = [Centroids.numbered(_kmeans_plus_plus(sample, k, generator)) for _ in range(_ATTEMPTS)]
-        trials = [fit_sample(sample, draw, _TRIAL_ITERATIONS) for draw in draws]
-        return min(trials, key=lambda trial: trial.history[-1].cost).centroids
-    return topped_up(points, distinct, k)
+    members, cost = (of_own_cluster(fit.previous, F.lit(list(each))) for each in (fit.sizes, fit.costs))
+    importance = 1 / members + F.coalesce(F.try_divide(F.col("sq_dist"), cost), 1 / members)
+    chance = F.least(importance * size / (2 * len(fit.sizes)), F.lit(1.0))
+    assigned = assign_clusters(points.select(id_column, "features"), fit.previous)
+    kept = assigned.where(_uniform(id_column, seed, 0) < chance)
+    return kept.select(F.array_append("features", 1 / chance).alias("features"))
 
 
 def topped_up(points: DataFrame, positions: np.ndarray, k: int) -> Centroids:
@@ -82,13 +93,26 @@ def topped_up(points: DataFrame, positions: np.ndarray, k: int) -> Centroids:
     return centroids
 
 
-def _kmeans_plus_plus(sample: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
-    """Draw each further point with a chance proportional to its squared distance from those drawn."""
-    chosen = [generator.integers(sample.shape[1])]
+def _kmeans_plus_plus(candidates: np.ndarray, k: int, generator: np.random.Generator) -> Centroids:
+    """Draw each candidate with a chance of its weight times its squared distance from those drawn."""
+    block, weights = candidates[:-1], candidates[-1]
+    chosen, distances = [], np.ones(len(weights))
     while len(chosen) < k:
-        _, distances, _ = kernels.nearest(sample, sample.T[chosen])
-        chosen.append(np.argmax(distances / generator.exponential(size=len(distances))))
-    return sample.T[chosen]
+        chosen.append(np.argmax(weights * distances / generator.exponential(size=len(weights))))
+        _, distances, _ = kernels.nearest(block, block.T[chosen])
+    return Centroids.numbered(block.T[chosen])
+
+
+def _fit_candidates(candidates: np.ndarray, start: Centroids) -> Fit:
+    fit = Fit(start)
+    for _ in range(_TRIAL_ITERATIONS):
+        fit = fit.advanced(kernels.cluster_totals(candidates, fit.centroids.positions))
+    return fit
+
+
+def _uniform(id_column: str, seed: int, draw: int) -> Column:
+    """Strictly between 0 and 1."""
+    return (F.shiftrightunsigned(F.xxhash64(_lot(id_column, seed), F.lit(draw)), 12) + 0.5) / 2**52
 
 
 def _lot(id_column: str, seed: int) -> Column:

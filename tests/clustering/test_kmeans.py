@@ -9,6 +9,7 @@ from lodeworks.operators.clustering.centroids import Centroids, assign_clusters,
 from lodeworks.plans import clusters, logs
 from lodeworks.sources.filesystem import read_document
 from lodeworks.sources.tables import small_table
+from lodeworks.sources.workspace import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, points_table, rows
 
@@ -86,7 +87,7 @@ def test_a_resumed_fit_has_the_history_of_an_unbroken_one(spark, data_dir, measu
     assert_same_rows(clusters.kmeans_resume(spark, data_dir).collect(), expected)
 
 
-def test_resuming_ignores_a_half_written_iteration_and_refuses_another_start(spark, tmp_path):
+def test_resuming_ignores_a_half_written_iteration_and_refuses_other_input(spark, tmp_path):
     points, start = points_table(spark, CORNERS_AND_MIDDLE), Centroids.numbered([[0, 0], [1, 0]])
     kmeans.resumable_kmeans(points, start, str(tmp_path), max_iterations=1)
     # What a run leaves when it is killed in the middle of a write; made up for this test.
@@ -95,6 +96,8 @@ def test_resuming_ignores_a_half_written_iteration_and_refuses_another_start(spa
     assert resumed.history == kmeans.kmeans(points, start).history
     with pytest.raises(ValueError, match="other starting centroids"):
         kmeans.resumable_kmeans(points, Centroids.numbered([[0, 0], [2, 0]]), str(tmp_path))
+    with pytest.raises(ValueError, match="other points"):
+        kmeans.resumable_kmeans(points_table(spark, CORNERS_AND_MIDDLE * 3), start, str(tmp_path))
 
 
 def test_starts_compared_in_shared_passes_end_as_they_do_alone(spark, data_dir, measurements, tmp_path):
@@ -142,6 +145,33 @@ def test_a_quick_fit_is_within_two_percent(spark, data_dir, measurements):
     assert sum(row[-1] for row in result) <= 1.02 * frame.distance.sum()
 
 
+@pytest.fixture(scope="module")
+def far_points(spark):
+    """Many points around the origin and ten far away, as an array and as a table."""
+    vectors = np.random.default_rng(0).normal(size=(200_000, 4))
+    vectors[-10:, 0] = 2000
+    return vectors, materialize(points_table(spark, vectors).coalesce(2))
+
+
+def test_a_quick_fit_keeps_a_few_far_points_whatever_the_seed(far_points):
+    vectors, points = far_points
+    start = Centroids.numbered([[0, 1, 0, 0], [0, -1, 0, 0], [0, 0, 1, 0], [0, 0, -1, 0], [5, 0, 0, 0]])
+    weighed = kmeans.kmeans(points, start, max_iterations=1)
+    for seed in range(10):
+        assert seeding.coreset(points, "point_id", weighed, 1000, seed).where("features[0] = 2000").count() == 10
+    quick = fitting.quick_kmeans(points, "point_id", start, coreset_size=4000).positions
+    full, _ = brute_force.lloyd(vectors, start.positions, 40)
+    costs = [brute_force.squared_distances(vectors, each).min(axis=1).sum() for each in (quick, full)]
+    assert costs[0] <= 1.02 * costs[1]
+
+
+def test_seeding_sees_all_points_and_collects_few(far_points):
+    vectors, points = far_points
+    candidates = seeding.oversample(points, "point_id", k=5, seed=0)
+    assert candidates.shape[1] <= 60 and candidates[-1].sum() == len(vectors)
+    assert seeding.spread_start(points, candidates, k=5, seed=0).positions[:, 0].max() == 2000
+
+
 def test_a_seed_repeats_the_draw_however_the_points_are_split(spark):
     points = points_table(spark, [[at, -at] for at in range(200)])
     drawn = rows(seeding.sample_centroids(points, "point_id", seed=1))
