@@ -40,7 +40,8 @@ def centred_dots(column: str, centre: np.ndarray, directions: np.ndarray) -> Col
 
 def weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> Column:
     """The sum of scalar columns, each times its fixed weight."""
-    return F.expr(" + ".join(_weighted([f"`{name}`" for name in columns], weights)))
+    terms = [f"`{name}` * {_double(weight)}" for name, weight in zip(columns, weights) if weight]
+    return F.expr(" + ".join(terms) or _double(0))
 
 
 def _in_numpy(column: str, width: int, measure: Callable[[np.ndarray], np.ndarray]) -> Column:

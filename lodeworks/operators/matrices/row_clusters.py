@@ -11,11 +11,12 @@ from lodeworks.functions.aggregates import sum_if
 from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS
 from lodeworks.operators.matrices.linear_maps import SparseMap
 from lodeworks.operators.matrices.rows import Rows
-from lodeworks.sources.workspace import LoopState
+from lodeworks.sources.workspace import LoopState, stored_result
 
 _NEGLIGIBLE_DISTANCE = 1e-13
 
 
+@stored_result
 def cluster_rows(
     cells: DataFrame,
     k: int = DEFAULT_CLUSTERS,
@@ -27,7 +28,8 @@ def cluster_rows(
 
     The fit ends when few rows are nearer to another cluster's mean: at most ``unsettled_share`` of those
     outside the largest cluster, which in a sparse matrix often holds nearly all. An empty cluster takes
-    over the row that is worst served, so all ``k`` are used if the rows allow it.
+    over the row that is worst served, so all ``k`` are used if the rows allow it. A fit that
+    runs out of iterations raises.
     """
     if k < 1 or max_iterations < 1:
         raise ValueError("there must be at least one cluster and one iteration")
@@ -39,9 +41,9 @@ def cluster_rows(
             placed = _place(to_rows.apply(cluster_sums, beside=members), k, passes)
             moved = _next_move(placed, k, unsettled_share)
             if moved is None:
-                break
+                return placed.select(F.col("idx").alias("i"), "cluster_no", "sq_dist")
             members = placed.select("idx", moved.alias("cluster_no"))
-    return placed.select(F.col("idx").alias("i"), "cluster_no", "sq_dist")
+    raise RuntimeError(f"the clusters did not settle in {max_iterations} iterations")
 
 
 def _starting_members(unit_cells: DataFrame, k: int, seed: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The strongest directions of a sparse matrix of any width, by subspace iteration.
+"""The strongest directions of a sparse matrix of any width, by block conjugate gradients (Knyazev's LOBPCG).
 
 The directions are as long as the matrix is wide, so they stay a distributed table with one row per matrix
 column. Only their small Gram matrices are collected.
@@ -13,38 +13,44 @@ from lodeworks.functions.vectors import weighted_sum
 from lodeworks.operators.clustering.blocks import Blocks
 from lodeworks.operators.joins import balanced_join
 from lodeworks.operators.matrices.linear_maps import SparseMap
-from lodeworks.sources.workspace import LoopState, materialize
+from lodeworks.sources.workspace import LoopState, stored_result
 
-_SPARE_DIRECTIONS = 9
-_NEGLIGIBLE_SHARE = 1e-12
+_SPARE_DIRECTIONS = 1
+_EXACT_RESIDUAL = 1e-7
+_NEGLIGIBLE_SHARE = 1e-10
 
 
+@stored_result
 def strongest_directions(
-    unit_cells: DataFrame, count: int = 3, seed: int = 0, tolerance: float = 0.002, max_iterations: int = 100
+    unit_cells: DataFrame, count: int = 3, seed: int = 0, tolerance: float = 0.01, max_iterations: int = 200
 ) -> DataFrame:
     """``j, c1, c2, ...``: orthonormal directions that capture nearly as much of the rows as any can.
 
-    ``unit_cells`` has ``i, j, weight``. A few spare directions are iterated along, which speeds the wanted
-    ones up. The fit ends when an iteration adds less than ``tolerance`` to what these capture. If the matrix
-    has fewer than ``count`` independent directions, the remaining ones are 0.
+    ``unit_cells`` has ``i, j, weight``. The start is random and favours no column, so a strong direction has a
+    share of about 1 / columns in it and needs log(columns) iterations to grow. After those, the fit ends when
+    every wanted direction's residual is within ``tolerance`` of the top strength, and raises if that does not
+    happen. If the matrix has fewer than ``count`` independent directions, the remaining ones are 0.
     """
-    width = count + _SPARE_DIRECTIONS
+    kept = count + _SPARE_DIRECTIONS
+    width = 3 * kept
     basis_names = [f"basis_{at}" for at in range(width)]
     image_names = [f"image_{at}" for at in range(width)]
-    basis = _starting_basis(unit_cells, basis_names, seed)
-    passes, captured = LoopState(), 0.0
+    passes = LoopState()
+    basis = passes.advance(_random_basis(unit_cells, basis_names, seed))
+    fewest_iterations = basis.count().bit_length()
     with SparseMap(unit_cells, "j", "i") as to_rows, SparseMap(unit_cells, "i", "j") as to_columns:
-        for _ in range(max_iterations):
+        for iteration in range(1, max_iterations + 1):
             coordinates = to_rows.apply(basis.toDF("idx", *image_names))
             both = passes.advance(to_columns.apply(coordinates, beside=basis))
             gram = _gram(both, basis_names + image_names)
             strengths, best = _best_mixtures(gram[:width, :width], gram[:width, width:])
-            previous, captured = captured, strengths[:count].sum()
-            if captured <= previous * (1 + tolerance):
-                break
-            basis = _mix(both, image_names, _orthonormaliser(gram[width:, width:]), basis_names)
-    names = [f"c{at + 1}" for at in range(count)]
-    return _mix(both, basis_names, best, names).withColumnRenamed("idx", "j")
+            residuals = np.vstack([-best * strengths, best])[:, :kept]
+            error = np.sqrt(np.diag(residuals.T @ gram @ residuals)[:count].max(initial=0))
+            if error <= strengths[0] * (tolerance if iteration >= fewest_iterations else _EXACT_RESIDUAL):
+                names = [f"c{at + 1}" for at in range(count)]
+                return _mix(both, basis_names, best, names).withColumnRenamed("idx", "j")
+            basis = _mix(both, basis_names + image_names, _next_basis(best[:, :kept], residuals), basis_names)
+    raise RuntimeError(f"the directions did not settle in {max_iterations} iterations")
 
 
 def project_rows(unit_cells: DataFrame, directions: DataFrame) -> DataFrame:
@@ -53,14 +59,16 @@ def project_rows(unit_cells: DataFrame, directions: DataFrame) -> DataFrame:
     return balanced_join(unit_cells, directions, ["j"], "left").groupBy("i").agg(*coordinates).fillna(0.0)
 
 
-def _starting_basis(unit_cells: DataFrame, names: list[str], seed: int) -> DataFrame:
-    """Half the start is the heaviest columns themselves; the rest is random and favours heavy columns."""
-    mass = F.sum(F.col("weight") * F.col("weight")).alias("mass")
-    masses = materialize(unit_cells.groupBy(F.col("j").alias("idx")).agg(mass))
-    heaviest = masses.orderBy(F.col("mass").cast("float").desc(), "idx").take(len(names) // 2)
-    starts = [f"double(idx = {row.idx})" for row in heaviest]
-    starts += [f"mass * xxhash64({seed}, {at}, idx) / {2.0**63}" for at in range(len(starts), len(names))]
-    return masses.selectExpr("idx", *starts).toDF("idx", *names)
+def _random_basis(unit_cells: DataFrame, names: list[str], seed: int) -> DataFrame:
+    starts = [f"xxhash64({seed}, {at}, j) / {2.0**63}" for at in range(len(names))]
+    return unit_cells.select("j").distinct().selectExpr("j", *starts).toDF("idx", *names)
+
+
+def _next_basis(best: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Mixtures of a basis and its images: the best directions, the steps that led to them, their residuals."""
+    steps = best.copy()
+    steps[: best.shape[1]] = 0
+    return np.hstack([np.pad(np.hstack([best, steps]), ((0, len(best)), (0, 0))), residuals])
 
 
 def _gram(vectors: DataFrame, names: list[str]) -> np.ndarray:

@@ -68,3 +68,22 @@ def test_a_matrix_with_one_direction_has_one_coordinate(spark):
     unit = Rows.of(small_table(spark, [(0, 0, 3), (0, 9, 4), (5, 0, 6), (5, 9, 8)], CELL_SCHEMA)).unit_cells()
     projected = np.array(rows(project_rows(unit, strongest_directions(unit))))
     np.testing.assert_allclose(np.abs(projected), [[0, 1, 0, 0], [5, 1, 0, 0]], atol=1e-7)
+
+
+HEAVY_COLUMNS = [(10 * j + row, j, 1) for j in range(20) for row in range(10)]
+LIGHT_BLOCK = [(200 + row, 100 + j, 1) for row in range(20) for j in range(200)]
+
+
+@pytest.mark.parametrize(("cells", "best"), [(HEAVY_COLUMNS + LIGHT_BLOCK, 40), (HEAVY_COLUMNS, 30)])
+def test_a_direction_over_light_columns_is_found_and_a_flat_spectrum_settles(spark, cells, best):
+    unit = Rows.of(small_table(spark, cells, CELL_SCHEMA)).unit_cells()
+    coordinates = np.array(rows(project_rows(unit, strongest_directions(unit))))[:, 1:]
+    assert np.square(coordinates).sum() == pytest.approx(best, rel=1e-3)
+
+
+def test_fits_that_run_out_of_iterations_raise(spark):
+    cells = small_table(spark, HEAVY_COLUMNS + LIGHT_BLOCK, CELL_SCHEMA)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        strongest_directions(Rows.of(cells).unit_cells(), max_iterations=1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_rows(small_table(spark, [(0, 0, 1), (1, 0, -1)], CELL_SCHEMA), max_iterations=1)
