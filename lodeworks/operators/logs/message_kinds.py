@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodeworks.functions.aggregates import sum_each, sum_if, sum_or_zero
+from lodeworks.functions.strings import contains_any
 from lodeworks.functions.times import DAY
 from lodeworks.operators.joins import balanced_join
 from lodeworks.operators.ranking import first_per_group
@@ -20,11 +21,20 @@ from lodeworks.sources.workspace import materialize
 
 WILDCARD = "<*>"
 
-_PAYLOAD = r"(?s)\{(?:.*\}|.*)"
+# Balanced braces up to eight deep, or the keys and values with which a line breaks off.
+_BALANCED = r"\{(?:[^{}]++|" * 7 + r"\{[^{}]*+\}" + r")*+\}" * 7
+_PAYLOAD = rf"(?:{_BALANCED}|\{{(?:\S|(?<=[:,]) )*+\z)"
+# A labelled payload that is tacked on to a whole message, as in "... ? body: {...}".
+_ATTACHMENT = rf" \p{{Punct}} \w++: {_PAYLOAD}\s*+\z"
 _FROM_VALUE_TO_WORD_END = r"[/0123456789]\p{Graph}*+"
 _WORD_WITH_VALUE = r"(?<!\S)[^\s/]*+/\S*+"
 _PROBLEM_LEVELS = ("WARN", "ERROR", "FATAL")
-_PROBLEM_WORDS = r"(?i)fail|error"
+_PROBLEM_STEMS = ("fail", "error", "exception")
+# Such a word counts unless it is part of a path, or a key whose value says that there was none.
+_PATH = r"(?<![\w.-])[\w.-]*+/[\w./-]*+"
+_PROBLEM_WORD = rf"""(?:{"|".join(_PROBLEM_STEMS)})\w*+(?!"? ?[:=] ?(?:0\b|null|false|\[\]))"""
+# With this many times the fewest variants, new ones are expected however often each recurs.
+_OPEN_VOCABULARY = 8
 
 
 def message_kinds(
@@ -33,60 +43,67 @@ def message_kinds(
     """One row per kind of message, with what makes it worth a look.
 
     ``problems`` counts its records that have a warning or error level or speak of a failure, and
-    ``cut_short`` those that end early. A kind ``is_rare`` below ``rare_share`` of all records, and
-    ``is_new`` if it first appeared in the last ``new_seconds`` of the log. ``kind_id`` depends on the
-    template alone, so it holds from run to run.
+    ``cut_short`` those that end early. Problems never join a healthy kind: theirs ``is_failure``. A kind
+    ``is_rare`` below ``rare_share`` of all records, and ``is_new`` if it first appeared in the last
+    ``new_seconds`` of the log. ``kind_id`` depends only on the template and ``is_failure``, so it holds from
+    run to run.
     """
     whole_log = Observation()
     extent = [sum_or_zero("records").alias("records"), F.max(F.unix_seconds("last_at")).alias("end")]
     shapes = materialize(message_shapes(records).observe(whole_log, *extent))
     total, log_end = whole_log.get["records"], whole_log.get["end"]
 
-    templated = materialize(message_templates(shapes, variants))
+    is_new = F.unix_seconds("first_at") > F.lit(log_end) - new_seconds
+    templated = materialize(message_templates(shapes.withColumn("is_new", is_new), variants))
     return (
         _complete_cut_messages(templated, rare_share * total)
-        .groupBy(F.xxhash64("template").alias("kind_id"), "template")
+        .groupBy(F.xxhash64("template", "is_failure").alias("kind_id"), "template", "is_failure")
         .agg(*_summary(), sum_if(F.col("is_cut"), "records").alias("cut_short"))
         .withColumn("share", F.col("records") / total)
         .withColumn("is_rare", F.col("share") < rare_share)
-        .withColumn("is_new", F.unix_seconds("first_at") > F.lit(log_end) - new_seconds)
+        .withColumn("is_new", is_new)
     )
 
 
 def message_shapes(records: DataFrame) -> DataFrame:
-    """Sum the records up by ``shape``: the message with numbers, paths and any payload in braces masked.
+    """Sum the records up by ``is_failure`` and ``shape``: the message with numbers, paths and payloads masked.
 
-    Every record only has its values shortened to a slash, which is cheap and leaves few distinct texts.
-    The costlier search for whole words runs on those.
+    Failure is judged on the whole message. Then every record only has its values shortened to a slash, which
+    is cheap and leaves few distinct texts. The costlier search for whole words runs on those.
     """
-    shortened = F.regexp_replace(F.regexp_replace("rest", _PAYLOAD, "/"), _FROM_VALUE_TO_WORD_END, "/")
+    rest = F.col("rest")
+    masked = F.regexp_replace(F.regexp_replace(rest, _ATTACHMENT, ""), _PAYLOAD, "/")
+    prose = F.when(rest.contains("{"), masked).otherwise(rest)
     each = records.select(
-        shortened.alias("shape"),
+        F.regexp_replace(prose, _FROM_VALUE_TO_WORD_END, "/").alias("shape"),
+        _is_problem().alias("is_failure"),
         F.lit(1).alias("records"),
-        F.upper(F.trim("debug_level")).isin(*_PROBLEM_LEVELS).cast("int").alias("problems"),
         F.col("logged_at").alias("first_at"),
         F.col("logged_at").alias("last_at"),
         F.col("line_id").alias("example_line_id"),
-    )
+    ).withColumn("problems", F.col("is_failure").cast("int"))
     shape = F.trim(F.regexp_replace(F.regexp_replace("shape", _WORD_WITH_VALUE, WILDCARD), r"\s+", " "))
-    problems = F.when(F.col("shape").rlike(_PROBLEM_WORDS), F.col("records")).otherwise(F.col("problems"))
-    distinct_texts = each.groupBy("shape").agg(*_summary())
-    return distinct_texts.groupBy(shape.alias("shape")).agg(*_summary()).withColumn("problems", problems)
+    distinct_texts = each.groupBy("shape", "is_failure").agg(*_summary())
+    return distinct_texts.groupBy(shape.alias("shape"), "is_failure").agg(*_summary())
 
 
 def message_templates(shapes: DataFrame, variants: int = 4) -> DataFrame:
     """Add a ``template`` to each distinct ``shape``: the shape with its variable words masked too.
 
-    A word is variable if at least ``variants`` shapes differ in that word alone. An account name is, and
-    the choice between "Successful" and "Failed" is not. Shapes are never compared with each other: they
-    are counted by a hash of their other words, so the work is linear in the number of words.
+    A word is variable if at least ``variants`` shapes differ in that word alone. A shape that ``is_new`` takes
+    part only where the variants are many for their number of records: a new account name is to be expected,
+    but a newcomer among a few much-used verbs stands out. Shapes are never compared with each other. They are
+    counted by a hash of their other words, so the work is linear in the number of words.
 
     Variants of a last word must be equally long, or one word cut off at several places would pass for many.
     """
-    shapes = shapes.withColumns({"shape_id": F.xxhash64("shape"), "words": F.split("shape", " ")})
+    shapes = shapes.withColumns({"shape_id": F.xxhash64("shape", "is_failure"), "words": F.split("shape", " ")})
     contexts = _word_contexts(shapes.where(F.size("words") > 1))
-    varying = contexts.groupBy("context", "length_if_last").count().where(F.col("count") >= variants)
-    variable = balanced_join(contexts, materialize(varying.select("context").distinct()), ["context"])
+    is_open = F.count("*") >= F.least(F.sqrt(F.sum("records")), F.lit(_OPEN_VOCABULARY * variants))
+    taking_part = F.when(is_open, F.count("*")).otherwise(F.count_if(~F.col("is_new")))
+    counted = contexts.groupBy("context", "length_if_last").agg(is_open.alias("is_open"), taking_part.alias("n"))
+    varying = counted.where(F.col("n") >= variants).groupBy("context").agg(F.bool_or("is_open").alias("is_open"))
+    variable = balanced_join(contexts, materialize(varying), ["context"]).where("is_open OR NOT is_new")
     slots = variable.groupBy("shape_id").agg(F.collect_set("at").alias("slots"))
 
     def mask(word: Column, at: Column) -> Column:
@@ -99,6 +116,12 @@ def message_templates(shapes: DataFrame, variants: int = 4) -> DataFrame:
     )
 
 
+def _is_problem() -> Column:
+    text = F.lower("rest")
+    says_so = contains_any(text, *_PROBLEM_STEMS) & F.regexp_replace(text, _PATH, "").rlike(_PROBLEM_WORD)
+    return F.upper(F.trim("debug_level")).isin(*_PROBLEM_LEVELS) | says_so
+
+
 def _summary() -> list[Column]:
     return [
         *sum_each("records", "problems"),
@@ -111,12 +134,14 @@ def _summary() -> list[Column]:
 def _word_contexts(shapes: DataFrame) -> DataFrame:
     """One row per word of a shape, with its ``context``: a hash of all the other words in their places."""
     hashes = F.transform("words", lambda word, at: F.xxhash64(word, at))
-    all_words = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(word))
+    all_words = F.aggregate(hashes, F.xxhash64("is_failure"), lambda total, word: total.bitwiseXOR(word))
     words = shapes.withColumns({"all_words": all_words, "last": F.size("words") - 1}).select(
-        "shape_id", "all_words", "last", F.posexplode("words").alias("at", "word")
+        "shape_id", "records", "is_new", "all_words", "last", F.posexplode("words").alias("at", "word")
     )
     return words.select(
         "shape_id",
+        "records",
+        "is_new",
         "at",
         F.col("all_words").bitwiseXOR(F.xxhash64("word", "at")).alias("context"),
         F.when(F.col("at") == F.col("last"), F.length("word")).alias("length_if_last"),
@@ -131,17 +156,18 @@ def _complete_cut_messages(shapes: DataFrame, fewest_records: float) -> DataFram
     """
     initial = F.left("template", F.lit(1)).alias("initial")
     common = materialize(
-        shapes.groupBy(initial, F.col("template").alias("kind"))
+        shapes.groupBy(initial, F.col("template").alias("kind"), F.col("is_failure").alias("kind_fails"))
         .agg(F.sum("records").alias("kind_records"))
         .where(F.col("kind_records") >= fewest_records)
     )
     is_own = F.col("kind") == F.col("template")
-    tried = balanced_join(shapes.select("*", initial), common, ["initial"], "left").withColumns(
-        {"is_own": is_own, "is_cut": ~is_own & _begins(F.split("shape", " "), F.split("kind", " "))}
-    )
-    order = [F.desc("is_own"), F.desc("is_cut"), F.desc("kind_records"), "kind"]
-    template = F.when(F.col("is_cut"), F.col("kind")).otherwise(F.col("template"))
-    return first_per_group(tried, ["shape"], order).withColumn("template", template)
+    hides_failure = F.col("is_failure") & ~F.col("kind_fails")
+    is_cut = ~is_own & ~hides_failure & _begins(F.split("shape", " "), F.split("kind", " "))
+    tried = balanced_join(shapes.select("*", initial), common, ["initial"], "left")
+    order = [F.desc("is_own"), F.desc("is_cut"), F.desc("kind_records"), "kind", "kind_fails"]
+    best = first_per_group(tried.withColumns({"is_own": is_own, "is_cut": is_cut}), ["shape", "is_failure"], order)
+    completed = {"template": "IF(is_cut, kind, template)", "is_failure": "IF(is_cut, kind_fails, is_failure)"}
+    return best.withColumns({name: F.expr(choice) for name, choice in completed.items()})
 
 
 def _begins(words: Column, template: Column) -> Column:

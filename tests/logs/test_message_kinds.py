@@ -57,3 +57,23 @@ def test_a_few_kinds_cover_the_whole_log(spark, data_dir):
     )
     assert sum(sizes) == inputs.records(spark, data_dir).count()
     assert sum(sizes[:25]) > 0.99 * sum(sizes)
+
+
+def test_failures_stand_out_among_healthy_variants_and_between_or_inside_payloads(spark):
+    usual = [f"Sync of mirror {verb} today" for verb in ("started", "finished", "queued")]
+    usual += [f"Lease failed while {verb}" for verb in ("waiting", "writing", "reading")]
+    usual += ["Job {id=1} done {ok}", 'Run {"errors": 0, "at": {"x": 1}}', "Fetched ann/error-pages"]
+    failures = ["Sync of mirror failed today", "Lease failed while closing", "Run {state=failed}"]
+    failures += ["Job {id=2} Failed with disk error {code=5}"]
+    attached = ['Sync of mirror queued today ? body: {"a": 1}', 'Fetched a/b ? body: {"a": 1, "cut']
+    lines = [log_line(rest=message) for message in usual * 700]
+    lines += [log_line("2024-03-17T10:00:00Z", rest=message) for message in failures + attached]
+    kinds = message_kinds(log_records(lines_table(spark, lines))).collect()
+    assert len(kinds) == len(usual) + len(failures)
+    assert sum(kind.is_failure for kind in kinds) == 3 + len(failures)
+    assert {kind.template: kind.problems for kind in kinds if kind.is_rare and kind.is_new} == {
+        "Sync of mirror failed today": 1,
+        "Lease failed while closing": 1,
+        "Run <*>": 1,
+        "Job <*> Failed with disk error <*>": 1,
+    }
