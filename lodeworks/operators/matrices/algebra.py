@@ -7,7 +7,7 @@ from lodeworks.functions.integers import checked_product, checked_sum
 from lodeworks.operators.columns import one_row_each
 from lodeworks.operators.joins import tiled_join
 from lodeworks.sources.filesystem import last_number
-from lodeworks.sources.stored import publish_table
+from lodeworks.sources.stored import fingerprint, publish_table
 
 CELL_SCHEMA = "i bigint, j bigint, v bigint"
 
@@ -59,7 +59,7 @@ def matrix_power(matrix: DataFrame, exponent: int, folder: str) -> DataFrame:
     reached = last_number(spark, folder, _POWER)
     if reached is None:
         publish_table(matrix, f"{folder}/{_POWER}1")
-    elif _fingerprint(stored(1)) != _fingerprint(matrix):
+    elif fingerprint(stored(1)) != fingerprint(matrix):
         raise ValueError(f"{folder} holds the powers of another matrix")
     for power in range((reached or 1) + 1, exponent + 1):
         publish_table(multiply(stored(power - 1), stored(1)), f"{folder}/{_POWER}{power}")
@@ -75,7 +75,3 @@ def matrix_norms(matrix: DataFrame) -> DataFrame:
         .groupBy("axis", "idx")
         .agg(F.count("*").alias("cells"), F.sqrt(F.sum(value * value)).alias("norm"))
     )
-
-
-def _fingerprint(matrix: DataFrame) -> tuple:
-    return tuple(matrix.agg(F.count("*"), F.bit_xor(F.xxhash64("i", "j", "v"))).first())

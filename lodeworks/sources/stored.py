@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodeworks.sources.filesystem import entries, exists, last_number, publishing
 from lodeworks.sources.tables import small_table
+from lodeworks.sources.workspace import materialize, temporary_tables
 
 # The partition of an ingested table that holds what could not be used.
 QUARANTINE = "quarantine"
 
 _BATCH = "batch-"
+_DAY_SLOTS = 512
 
 
 def publish_table(
@@ -18,13 +21,23 @@ def publish_table(
 ) -> DataFrame:
     """Write a table to a new folder, all or nothing, and return what was stored.
 
-    A folder that exists is an error, unless ``keep_finished`` accepts it as the work of an earlier run.
+    A folder that exists is an error, unless ``keep_finished`` is set and an earlier run stored the same rows.
     """
     spark = table.sparkSession
-    if not (keep_finished and exists(spark, f"{path}/_SUCCESS")):
+    is_rerun = keep_finished and exists(spark, f"{path}/_SUCCESS")
+    if not is_rerun:
         with publishing(spark, path) as staging:
             table.write.partitionBy(*partition_by).parquet(staging)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    if is_rerun and fingerprint(stored.select(*table.columns)) != fingerprint(table):
+        raise FileExistsError(f"{path} was made from other input and will not be overwritten")
+    return stored
+
+
+def fingerprint(table: DataFrame) -> str:
+    """A short text that tells tables apart by their rows, repeats included, in whatever order they come."""
+    hashes = F.xxhash64(*table.columns, *map(F.isnull, table.columns)).cast("decimal(38)")
+    return "{}:{}".format(*table.agg(F.count("*"), F.sum(hashes)).first())
 
 
 class BatchTable:
@@ -51,27 +64,29 @@ class BatchTable:
             raise ValueError(f"{self.path} expects batch {expected}, not {batch}")
         if batch == expected:
             with publishing(self.spark, self._folder(batch)) as staging:
-                self._content(batch, rows).write.parquet(staging)
+                self._write(self._content(batch, rows), staging)
         return batch == expected
 
     def read(self) -> DataFrame:
         """The table as of its last whole batch."""
         return self._scan(range(self.next_batch()))
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows in one batch's folder."""
-        return self._scan([batch])
-
     def _content(self, batch: int, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _write(self, content: DataFrame, folder: str) -> None:
+        content.write.parquet(folder)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_BATCH}{batch:010d}"
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
+        return self._open([self._folder(batch) for batch in batches])
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class MergedTable(BatchTable):
@@ -103,6 +118,51 @@ class MergedTable(BatchTable):
         return self.merge(self._scan(absorbed).unionByName(rows) if absorbed else rows)
 
 
+class DistinctTable(MergedTable):
+    """A table that takes each ``key`` once, however often and however late it is sent.
+
+    The table is its own memory of what was seen. A copy has the ``date`` of its original, and every batch's
+    folder is split by day, so a new batch opens only its own days in a logarithmic number of folders. Days
+    that are 512 apart share a partition, which bounds what damaged dates can cost. Files are sorted by ``order``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, date: str, order: Sequence[str] = ()):
+        super().__init__(spark, path, f"{schema}, added_by bigint", merge=lambda rows: rows)
+        self.key, self.date, self.order = key, date, order
+
+    def add(self, batch: int, rows: DataFrame) -> bool:
+        """Store one row for each new key of a batch unless it is there already, and say whether it was new."""
+        if batch < self.next_batch():
+            return False
+        with temporary_tables():
+            arrived = materialize(rows.dropDuplicates([self.key]))
+            unseen = arrived.join(self.on_days_of(arrived).select(self.key), self.key, "left_anti")
+            return super().add(batch, unseen.withColumn("added_by", F.lit(batch).cast("bigint")))
+
+    def read(self) -> DataFrame:
+        """The table as of its last whole batch."""
+        return super().read().drop("added_by")
+
+    def added_by(self, batch: int) -> DataFrame:
+        """The rows that were new in one batch."""
+        return self._scan([batch]).where(F.col("added_by") == batch).drop("added_by")
+
+    def on_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored partitions in which copies of these rows would lie."""
+        slots = {str(slot) for (slot,) in rows.select(self._slot()).distinct().collect()}
+        folders = map(self._folder, _live_batches(self.next_batch()))
+        return self._open(
+            [f"{folder}/day={slot}" for folder in folders for slot in slots & {*entries(self.spark, folder, "day=")}]
+        )
+
+    def _write(self, content: DataFrame, folder: str) -> None:
+        by_day = content.withColumn("day", self._slot()).hint("rebalance", "day")
+        by_day.sortWithinPartitions("day", *self.order).write.partitionBy("day").parquet(folder)
+
+    def _slot(self) -> Column:
+        return F.coalesce(F.pmod(F.unix_date(self.date), F.lit(_DAY_SLOTS)), F.lit(0))
+
+
 def _live_batches(count: int) -> list[int]:
     """The batches whose folders together hold the first ``count`` batches: one per set bit."""
     live = []

@@ -5,6 +5,7 @@ point again at any time, as an exact copy.
 """
 
 import datetime
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +19,9 @@ from lodeworks.operators.clustering.kmeans import Fit, iterate
 from lodeworks.operators.clustering.model import ClusterModel
 from lodeworks.operators.clustering.pca import coordinate_names
 from lodeworks.sources.filesystem import entries, read_document, write_document
-from lodeworks.sources.stored import BatchTable
+from lodeworks.sources.stored import DistinctTable
 from lodeworks.sources.tables import small_table
-from lodeworks.streaming.live_table import LiveTable, add_unseen
+from lodeworks.streaming.live_table import LiveTable
 
 _STEP = "step-"
 
@@ -34,7 +35,7 @@ class ScoredPoints(LiveTable):
         names = coordinate_names(len(self.model.projection.components))
         coordinates = ", ".join(f"{name} double" for name in names)
         schema = f"point_id bigint, file_date date, cluster_no bigint, sq_dist double, {coordinates}"
-        self.table = BatchTable(spark, self.table_path, schema)
+        self.table = DistinctTable(spark, self.table_path, schema, "point_id", "file_date")
 
     def read(self) -> DataFrame:
         """The scored points."""
@@ -44,7 +45,7 @@ class ScoredPoints(LiveTable):
         return self.model.score(stream).writeStream.foreachBatch(self._store)
 
     def _store(self, scored: DataFrame, batch: int) -> None:
-        add_unseen(self.table, batch, scored, "point_id", "file_date")
+        self.table.add(batch, scored)
 
 
 class WeightedCentroids(NamedTuple):
@@ -66,15 +67,14 @@ class LearningCentroids(LiveTable):
     """Centroids that take one step per date, to the mean of all points ever assigned to them.
 
     A date's points are assigned to the centroids as they stood before that date, and the step needs only
-    those centroids and their weights. Earlier points are not read again while dates arrive in order. If new
-    points do arrive for a past date, the steps from that date on are taken again, so the history is the same
-    however the feed was cut into batches.
+    those centroids and their weights. No point is ever assigned again. Points that come after their
+    date's step make one further step from the latest centroids, and count towards the latest date.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: Centroids):
         super().__init__(spark, folder)
         schema = "point_id bigint, file_date date, features array<double>"
-        self.points = BatchTable(spark, self.table_path, schema)
+        self.points = DistinctTable(spark, self.table_path, schema, "point_id", "file_date")
         self._untrained = WeightedCentroids(start, [0] * len(start.numbers))
         self._steps_path = f"{folder}/steps"
 
@@ -92,26 +92,23 @@ class LearningCentroids(LiveTable):
         return stream.select("point_id", "file_date", "features").writeStream.foreachBatch(self._learn)
 
     def _learn(self, points: DataFrame, batch: int) -> None:
-        add_unseen(self.points, batch, points, "point_id", "file_date")
-        new_points = self.points.read_batch(batch)
-        new_dates = sorted(row.file_date for row in new_points.select("file_date").distinct().collect())
-        if not new_dates:
-            return
-        steps, stored_points = self._steps(), self.points.read()
-        last_valid = max((date for date in steps if date < new_dates[0]), default=None)
-        model = self._load(last_valid, steps[last_valid]) if last_valid else self._untrained
-        for date in sorted(date for date in {*new_dates, *steps} if date >= new_dates[0]):
-            if steps.get(date) == batch:
+        self.points.add(batch, points)
+        earlier, taken = self._steps(before=batch), self._steps()
+        latest = max(earlier, default=None)
+        model = self._load(latest, earlier[latest]) if latest else self._untrained
+        arrived = self.points.added_by(batch).withColumn("step", F.greatest("file_date", F.lit(latest)))
+        for (date,) in sorted(arrived.select("step").distinct().collect()):
+            if taken.get(date) == batch:
                 # This batch took the step before it was stopped.
                 model = self._load(date, batch)
             else:
-                model = model.after_learning(stored_points.where(F.col("file_date") == date))
+                model = model.after_learning(arrived.where(F.col("step") == date))
                 self._save(date, batch, model)
 
-    def _steps(self) -> dict[datetime.date, int]:
-        """For each date, the latest batch that took its step."""
+    def _steps(self, before: float = math.inf) -> dict[datetime.date, int]:
+        """For each date, the latest batch that took a step for it."""
         names = (name.split("_") for name in entries(self.spark, self._steps_path, _STEP))
-        return {datetime.date.fromisoformat(date): int(batch) for date, batch in names}
+        return {datetime.date.fromisoformat(date): int(batch) for date, batch in names if int(batch) < before}
 
     def _step_path(self, date: datetime.date, batch: int) -> str:
         return f"{self._steps_path}/{_STEP}{date.isoformat()}_{batch:010d}"

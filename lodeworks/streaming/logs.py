@@ -14,9 +14,11 @@ from lodeworks.functions.times import utc_date
 from lodeworks.operators.logs import parsing, statistics
 from lodeworks.operators.logs.index import record_digest
 from lodeworks.operators.logs.parsing import RECORD_FIELDS, RECORD_SCHEMA
-from lodeworks.sources.stored import BatchTable, MergedTable
-from lodeworks.sources.workspace import materialize
-from lodeworks.streaming.live_table import LiveTable, RunningTotals, add_unseen
+from lodeworks.sources.stored import DistinctTable, MergedTable
+from lodeworks.sources.workspace import materialize, temporary_tables
+from lodeworks.streaming.live_table import LiveTable, RunningTotals
+
+_WINDOW = ["download_id", "window_start"]
 
 
 class LogIngest(LiveTable):
@@ -77,49 +79,46 @@ class CatalogActivity(RunningTotals):
         return totals.groupBy("repo").agg(*sum_each("joined", "joined_failed"), latest)
 
 
-class FailureAlerts(LiveTable):
+class FailureAlerts(RunningTotals):
     """Ten-minute windows, one every five minutes, in which at least half of a client's requests failed.
 
-    A late line may raise an alert or withdraw one. The streaming state is a pair of counts per client and
-    window; giving a ``lateness`` such as ``"7 days"`` lets Spark forget older windows and ignore later lines.
+    The totals of all windows are kept in ``table``. After each batch, the windows that it touched are looked up
+    there to update the far smaller table of ``alerts``. A line may raise or withdraw one however late it comes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_requests: int = 5, lateness: str | None = None):
+    schema = "download_id string, window_start timestamp, requests bigint, failures bigint"
+
+    def __init__(self, spark: SparkSession, folder: str, min_requests: int = 5):
         super().__init__(spark, folder)
         self.min_requests = min_requests
-        self.lateness = lateness
-        schema = "download_id string, window_start timestamp, requests bigint, failures bigint"
-        self.table = MergedTable(spark, self.table_path, schema, self._latest_counts)
+        self.alerts = MergedTable(spark, f"{folder}/alerts", self.schema, self._latest_counts)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        return self.table.read().where(2 * F.col("failures") >= F.col("requests"))
+        return self.alerts.read().where(2 * F.col("failures") >= F.col("requests"))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        requests = parsing.log_requests(stream)
-        if self.lateness:
-            requests = requests.withWatermark("logged_at", self.lateness)
-        # Counts only grow, so a window that was ever an alert passes this test with all its later counts.
-        may_have_alerted = F.least("requests", 2 * F.col("failures")) >= self.min_requests
-        changed_windows = (
-            requests.groupBy("download_id", F.window("logged_at", "10 minutes", "5 minutes"))
-            .agg(*messages.request_counters())
-            .where(may_have_alerted)
-            .select("download_id", F.col("window.start").alias("window_start"), "requests", "failures")
-        )
-        return changed_windows.writeStream.outputMode("update").foreachBatch(self._store)
+    def _totals(self, lines: DataFrame) -> DataFrame:
+        window = F.window("logged_at", "10 minutes", "5 minutes")
+        counted = parsing.log_requests(lines).groupBy("download_id", window).agg(*messages.request_counters())
+        return counted.selectExpr("download_id", "window.start AS window_start", "requests", "failures")
 
-    def _store(self, windows: DataFrame, batch: int) -> None:
-        if not self.table.add(batch, windows):
-            # The batch is a repeat after a stop. It must still run, or its state would not be committed.
-            windows.write.format("noop").mode("append").save()
+    def _merge(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*_WINDOW).agg(*sum_each("requests", "failures"))
+
+    def _store(self, lines: DataFrame, batch: int) -> None:
+        with temporary_tables():
+            added = materialize(self._totals(lines))
+            self.table.add(batch, added)
+            # Counts only grow, so a window that was ever an alert passes this test with all its later counts.
+            may_have_alerted = F.least("requests", 2 * F.col("failures")) >= self.min_requests
+            earliest = added.agg(F.unix_seconds(F.min("window_start"))).first()[0]
+            recent = self.table.read().where(F.col("window_start") >= F.timestamp_seconds(F.lit(earliest)))
+            self.alerts.add(batch, recent.where(may_have_alerted).join(added, _WINDOW, "left_semi"))
 
     @staticmethod
     def _latest_counts(versions: DataFrame) -> DataFrame:
         """Counts never fall, so the latest version of a window has the largest of each."""
-        return versions.groupBy("download_id", "window_start").agg(
-            F.max("requests").alias("requests"), F.max("failures").alias("failures")
-        )
+        return versions.groupBy(*_WINDOW).agg(*[F.max(name).alias(name) for name in ("requests", "failures")])
 
 
 class ClientIndex(LiveTable):
@@ -128,7 +127,8 @@ class ClientIndex(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, host: str = DEFAULT_HOST):
         super().__init__(spark, folder)
         self.host = host
-        self.table = BatchTable(spark, self.table_path, f"{RECORD_SCHEMA}, log_date date, digest binary")
+        schema = f"{RECORD_SCHEMA}, log_date date, digest binary"
+        self.table = DistinctTable(spark, self.table_path, schema, "digest", "log_date", order=["download_id"])
 
     def read(self) -> DataFrame:
         """Per client: its distinct records, the repositories that they mention, and its latest time."""
@@ -153,4 +153,4 @@ class ClientIndex(LiveTable):
         return records.writeStream.foreachBatch(self._store)
 
     def _store(self, records: DataFrame, batch: int) -> None:
-        add_unseen(self.table, batch, records, "digest", "log_date", order=["download_id"])
+        self.table.add(batch, records)

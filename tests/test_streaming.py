@@ -11,7 +11,6 @@ from lodeworks.operators.clustering.centroids import Centroids
 from lodeworks.operators.clustering.features import assemble_features
 from lodeworks.operators.clustering.model import ClusterModel
 from lodeworks.operators.clustering.pca import fit_pca
-from lodeworks.operators.logs import parsing, statistics
 from lodeworks.sources.tables import SCHEMAS, small_table
 from lodeworks.streaming import logs
 from lodeworks.streaming.arrivals import arriving_lines, arriving_rows
@@ -61,14 +60,28 @@ def deliver_points(live, *deliveries):
 
 
 def test_ingest_stores_each_line_once(spark, tmp_path):
-    expected = parsing.route_log_lines(lines_table(spark, LOG)).drop("line_id")
     stored = deliver_lines(logs.LogIngest(spark, str(tmp_path)), *LOG_DELIVERIES)
-    assert rows(stored, *expected.columns) == rows(expected)
+    assert rows(stored.where("sink = 'quarantine'"), "reason", "line") == [
+        ("bad_time", LOG[9]),
+        ("too_few_fields", LOG[10]),
+        ("too_few_fields", LOG[11]),
+    ]
+    assert rows(stored.where("sink = 'records'").groupBy("log_date", "download_id").count()) == [
+        (date(2017, 3, 23), "crawler-13", 2),
+        (date(2017, 3, 23), "crawler-22", 4),
+        (date(2017, 3, 23), "crawler-7", 1),
+        (date(2017, 3, 24), "crawler-22", 1),
+        (date(2017, 3, 24), "crawler-7", 1),
+    ]
 
 
 def test_late_lines_count_in_their_hour(spark, tmp_path):
-    expected = statistics.clock_hour_counts(parsing.log_records(lines_table(spark, LOG)))
-    assert rows(deliver_lines(logs.HourlyActivity(spark, str(tmp_path)), *LOG_DELIVERIES)) == rows(expected)
+    assert rows(deliver_lines(logs.HourlyActivity(spark, str(tmp_path)), *LOG_DELIVERIES)) == [
+        (datetime(2017, 3, 23, 10), 4, 1, 4, 1),
+        (datetime(2017, 3, 23, 11), 2, 1, 1, 1),
+        (datetime(2017, 3, 23, 23), 1, 0, 0, 0),
+        (datetime(2017, 3, 24, 0), 2, 0, 0, 0),
+    ]
 
 
 def test_late_lines_raise_and_withdraw_alerts(spark, tmp_path):
@@ -82,11 +95,12 @@ def test_late_lines_raise_and_withdraw_alerts(spark, tmp_path):
     assert rows(deliver_lines(live, [request_line("2024-03-04T10:10:00Z", "a/b")])) == [earlier]
 
 
-def test_lines_beyond_a_given_lateness_raise_no_alert(spark, tmp_path):
-    live = logs.FailureAlerts(spark, str(tmp_path), min_requests=1, lateness="2 days")
-    too_late, late = (request_line(f"2024-03-0{day}T10:05:00Z", "a/b", failed=True) for day in (4, 8))
-    alerts = deliver_lines(live, [request_line("2024-03-09T00:00:00Z", "a/b")], [too_late, late])
-    assert rows(alerts, "window_start") == [(datetime(2024, 3, 8, 10, minute),) for minute in (0, 5)]
+def test_alerts_take_lines_of_any_age_and_hold_no_streaming_state(spark, tmp_path):
+    live = logs.FailureAlerts(spark, str(tmp_path), min_requests=1)
+    years_late = request_line("2020-03-04T10:05:00Z", "a/b", failed=True)
+    alerts = deliver_lines(live, [request_line("2024-03-09T00:00:00Z", "a/b")], [years_late], ["no record"])
+    assert rows(alerts, "window_start") == [(datetime(2020, 3, 4, 10, minute),) for minute in (0, 5)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_catalog_totals(spark, tmp_path):
@@ -129,7 +143,7 @@ def test_word_pairs_add_up_over_batches(spark, tmp_path):
 
 def test_a_point_is_scored_once_however_often_it_is_sent(spark, tmp_path):
     points = points_table(spark, VECTORS)
-    model = ClusterModel(START, fit_pca(points, width=4))
+    model = ClusterModel(START, fit_pca(points, width=4), tuple(FEATURES))
     model.save(spark, f"{tmp_path}/model.json")
     unusable = (99, date(2024, 3, 4), 1.0, None, 1.0, float("nan"))
     live = ScoredPoints(spark, str(tmp_path), f"{tmp_path}/model.json")
@@ -138,12 +152,15 @@ def test_a_point_is_scored_once_however_often_it_is_sent(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "deliveries",
-    [[FEED[:30] + FEED[:5], FEED[30:] + FEED[:5]], [FEED[:20] + FEED[45:], FEED[20:45], FEED[:5]]],
-    ids=["whole dates in order", "split and late dates"],
+    ("deliveries", "steps"),
+    [
+        ([FEED[:30] + FEED[:5], FEED[30:] + FEED[:5]], [(4, 0, 15), (5, 15, 30), (6, 30, 45), (7, 45, 60)]),
+        ([FEED[:20] + FEED[45:], FEED[20:45], FEED[:5]], [(4, 0, 15), (5, 15, 20), (7, 45, 60), (7, 20, 45)]),
+    ],
+    ids=["whole dates in order", "late points step forward"],
 )
-def test_centroids_learn_each_date_once(spark, tmp_path, deliveries):
-    days = [(date(2024, 3, 4 + at), points) for at, points in enumerate(np.split(VECTORS, 4))]
+def test_centroids_learn_each_point_once(spark, tmp_path, deliveries, steps):
+    days = [(date(2024, 3, day), VECTORS[first:end]) for day, first, end in steps]
+    latest = {row[:2]: row for row in brute_force.learn_daily(days, START.positions)}
     history = deliver_points(LearningCentroids(spark, str(tmp_path), START), *deliveries)
-    flat = [(*row[:3], *row.features) for row in history.collect()]
-    assert_same_rows(flat, brute_force.learn_daily(days, START.positions))
+    assert_same_rows([(*row[:3], *row.features) for row in history.collect()], latest.values())
