@@ -6,13 +6,12 @@ from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lodeworks.functions.messages import DEFAULT_HOST
 from lodeworks.jobs import catalogs, features, logs, matrices, queries, streams, word_pairs
 from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS
-
-_MOST_ROWS_SHOWN = 100
+from lodeworks.operators.logs.index import INDEX_FIELDS
 
 AddCommand = Callable[..., ArgumentParser]
 
@@ -20,31 +19,43 @@ AddCommand = Callable[..., ArgumentParser]
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 on success, 1 if the job failed and 2 for bad usage."""
     options = vars(_parser().parse_args(arguments))
-    job, is_report = options.pop("job"), options.pop("is_report")
+    job, show = options.pop("job"), options.pop("show")
     spark = SparkSession.builder.appName(f"lodeworks {options.pop('command')}").getOrCreate()
     try:
         result = job(spark, **options)
-        if is_report:
-            result.sort(*result.columns).show(_MOST_ROWS_SHOWN, truncate=False)
-    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
+        if show:
+            show(result)
+    except (OSError, ValueError, RuntimeError, PySparkException, Py4JJavaError) as error:
         print(f"lodeworks: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _print(table: DataFrame) -> None:
+    """Rows are fetched a partition at a time, so there may be any number."""
+    print("", *table.columns, "", sep="|")
+    for row in table.select(*[table[name].cast("string") for name in table.columns]).toLocalIterator():
+        print("", *row, "", sep="|")
+
+
+def _print_sorted(table: DataFrame) -> None:
+    _print(table.sort(*table.columns))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lodeworks", description="Data mining jobs for Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add(name: str, job: Callable, *positional: str, is_report: bool = False) -> ArgumentParser:
+    def add(name: str, job: Callable, *positional: str, show: Callable | None = None) -> ArgumentParser:
         summary = job.__doc__.splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(job=job, is_report=is_report)
+        command.set_defaults(job=job, show=show)
         for argument in positional:
             command.add_argument(argument)
         return command
 
     _add_log_commands(add)
+    _add_index_commands(add)
     _add_text_commands(add)
     _add_matrix_commands(add)
     _add_feature_commands(add)
@@ -53,22 +64,33 @@ def _parser() -> ArgumentParser:
 
 
 def _add_log_commands(add: AddCommand) -> None:
-    statistics = add("log-statistics", logs.log_statistics, "log_path", is_report=True)
-    index = add("log-index", logs.index_log, "log_path", "client", is_report=True)
+    statistics = add("log-statistics", logs.log_statistics, "log_path", show=_print_sorted)
+    index = add("log-index", logs.index_log, "log_path", "client", show=_print_sorted)
     index.add_argument("--index-path", help="keep the index in this new folder")
-    join = add("catalog-join", catalogs.count_catalog_matches, "log_path", "catalog_path", is_report=True)
+    join = add("catalog-join", catalogs.count_catalog_matches, "log_path", "catalog_path", show=_print_sorted)
     ingest = add("catalog-ingest", catalogs.ingest_catalog, "catalog_path", "output")
-    for command in (statistics, index, join, ingest):
+    export = add("catalog-export", catalogs.export_catalog_matches, "log_path", "catalog_path", "output")
+    export.add_argument("--match-null-keys", action="store_true", help="pair up the rows without a key too")
+    for command in (statistics, index, join, ingest, export):
         command.add_argument("--host", default=DEFAULT_HOST, help="the site whose repositories are crawled")
 
 
+def _add_index_commands(add: AddCommand) -> None:
+    build = add("index-build", logs.build_field_index, "log_path", "index_path")
+    build.add_argument("fields", nargs="+", choices=INDEX_FIELDS)
+    build.add_argument("--distinct", action="store_true", help="keep repeated records once")
+    add("index-lookup", logs.look_up_records, "index_path", "field", "key", show=_print)
+    preview = add("index-preview", logs.preview_log, "log_path", "field", show=_print)
+    preview.add_argument("--count", type=int, default=10)
+
+
 def _add_text_commands(add: AddCommand) -> None:
     pairs = add("word-pairs", word_pairs.count_word_pairs, "input_path", "output")
     pairs.add_argument("--adjacent", action="store_true", help="pair each word with the next one")
 
 
 def _add_matrix_commands(add: AddCommand) -> None:
-    check = add("matrix-check", matrices.check_matrix, "input_path", is_report=True)
+    check = add("matrix-check", matrices.check_matrix, "input_path", show=_print_sorted)
     check.add_argument("size", type=int)
     square = add("matrix-square", matrices.square_matrix, "input_path", "output")
     product = add("matrix-product", matrices.multiply_matrices, "left_path", "right_path", "output")

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from lodeworks.functions.messages import DEFAULT_HOST
 from lodeworks.operators.catalog import exports
-from lodeworks.operators.catalog.matching import join_counts
+from lodeworks.operators.catalog.matching import join_catalog, join_counts
 from lodeworks.operators.logs.parsing import log_mentions
+from lodeworks.sources.filesystem import require_vacant
 from lodeworks.sources.stored import publish_table
 from lodeworks.sources.text import read_lines
+from lodeworks.sources.workspace import materialize, temporary_tables
 
 
 def ingest_catalog(
@@ -29,3 +31,19 @@ def count_catalog_matches(
     """Count the matches between a log and a catalog, and those that report a failure."""
     entries = exports.catalog_entries(read_lines(spark, catalog_path), host)
     return join_counts(entries, log_mentions(read_lines(spark, log_path), host))
+
+
+def export_catalog_matches(
+    spark: SparkSession,
+    log_path: str,
+    catalog_path: str,
+    output: str,
+    match_null_keys: bool = False,
+    host: str = DEFAULT_HOST,
+) -> DataFrame:
+    """Store every pair of a catalog entry and a log record about the same repository."""
+    require_vacant(spark, output)
+    with temporary_tables():
+        entries = exports.catalog_entries(read_lines(spark, catalog_path), host)
+        mentions = materialize(log_mentions(read_lines(spark, log_path), host))
+        return publish_table(join_catalog(entries, mentions, match_null_keys), output)

@@ -1,19 +1,23 @@
 """Jobs on a feature table in CSV files: a header, numeric columns, and a label in the last."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodeworks.operators.clustering import features
+from lodeworks.operators.clustering.centroids import Centroids
 from lodeworks.operators.clustering.fitting import random_start_kmeans
-from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS
+from lodeworks.operators.clustering.kmeans import DEFAULT_CLUSTERS, MAX_ITERATIONS, kmeans
 from lodeworks.operators.clustering.model import ClusterModel
 from lodeworks.operators.clustering.pca import fit_pca
+from lodeworks.operators.ranking import number_rows
 from lodeworks.sources.filesystem import publishing, require_vacant
+from lodeworks.sources.sizing import spread
 from lodeworks.sources.stored import publish_table
-from lodeworks.sources.text import read_feature_csv
-from lodeworks.sources.workspace import materialize
+from lodeworks.sources.text import file_split, read_feature_csv
+from lodeworks.sources.workspace import materialize, temporary_tables
 
 ID_COLUMN = "point_id"
 
@@ -31,8 +35,8 @@ def ingest_features(spark: SparkSession, input_path: str, output: str, multiline
     They go to ``sink=points``. Rows with a feature that is no finite number go to ``sink=quarantine``.
     """
     require_vacant(spark, output)
-    table, names = _read_features(spark, input_path, multiline)
-    routed = features.route_feature_rows(table, ID_COLUMN, names)
+    table = _read_with_ids(spark, input_path, multiline)
+    routed = features.route_feature_rows(table, ID_COLUMN, features.feature_columns(table, ID_COLUMN))
     stored = publish_table(routed, output, partition_by=["sink"])
     return stored.where(F.col("sink") == features.POINTS).select(ID_COLUMN, "features")
 
@@ -45,16 +49,22 @@ def cluster_features(
     max_iterations: int = MAX_ITERATIONS,
     seed: int = 0,
     multiline: bool = False,
+    start: Centroids | None = None,
 ) -> ClusterMap:
     """Cluster a feature file from a random start, and place points and centroids in three dimensions.
 
-    The output holds both tables and a ``model.json`` with which new points can be scored.
+    The output holds both tables and a ``model.json`` with which new points can be scored. Given
+    ``start`` centroids take the place of the random ones.
     """
-    with publishing(spark, output) as staging:
-        table, names = _read_features(spark, input_path, multiline)
+    with publishing(spark, output) as staging, temporary_tables():
+        table = _read_with_ids(spark, input_path, multiline)
+        names = features.feature_columns(table, ID_COLUMN)
         points = materialize(_points(table, names))
-        fit = random_start_kmeans(points, ID_COLUMN, clusters, max_iterations, seed)
-        model = ClusterModel(fit.centroids, fit_pca(points, len(names)))
+        if start:
+            fit = kmeans(points, start, max_iterations)
+        else:
+            fit = random_start_kmeans(points, ID_COLUMN, clusters, max_iterations, seed)
+        model = ClusterModel(fit.centroids, fit_pca(points, len(names)), tuple(names))
         publish_table(model.score(points), f"{staging}/points")
         publish_table(model.placed_centroids(spark), f"{staging}/centroids")
         model.save(spark, f"{staging}/model.json")
@@ -64,20 +74,25 @@ def cluster_features(
 def score_features(
     spark: SparkSession, model_path: str, input_path: str, output: str, multiline: bool = False
 ) -> DataFrame:
-    """Store the cluster and coordinates that a saved model gives each point of a feature file."""
+    """Store the cluster and coordinates that a saved model gives each point of a feature file.
+
+    The file needs the model's features by name, in any order. It needs no label; other columns are ignored.
+    """
+    require_vacant(spark, output)
     model = ClusterModel.load(spark, model_path)
-    table, names = _read_features(spark, input_path, multiline)
-    if len(names) != model.centroids.width:
-        raise ValueError(f"the model needs {model.centroids.width} features, but the input has {len(names)}")
-    return publish_table(model.score(_points(table, names)), output)
+    table = _read_with_ids(spark, input_path, multiline)
+    if missing := [name for name in model.features if name not in table.columns]:
+        raise ValueError(f"{input_path} lacks the model's features {', '.join(missing)}")
+    return publish_table(model.score(_points(table, model.features)), output)
 
 
-def _read_features(spark: SparkSession, path: str, multiline: bool) -> tuple[DataFrame, list[str]]:
-    """The table and the names of its features. Rows are numbered if the file has no ids."""
+def _read_with_ids(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """A file without ids has its rows numbered in file order, so a seed draws the same ones under any splits."""
     table = read_feature_csv(spark, path, multiline)
-    ids = F.col(ID_COLUMN).cast("bigint") if ID_COLUMN in table.columns else F.monotonically_increasing_id()
-    return table.withColumn(ID_COLUMN, ids), features.feature_columns(table, ID_COLUMN)
+    if ID_COLUMN not in table.columns:
+        return number_rows(table, ID_COLUMN, file_split())
+    return spread(table.withColumn(ID_COLUMN, F.col(ID_COLUMN).cast("bigint")), ID_COLUMN)
 
 
-def _points(table: DataFrame, names: list[str]) -> DataFrame:
+def _points(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return features.assemble_features(table, names).select(ID_COLUMN, "features")

@@ -1,4 +1,6 @@
-"""Reports on raw crawler logs in plain or compressed text files."""
+"""Reports and indexes on raw crawler logs in plain or compressed text files."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +8,9 @@ from pyspark.sql import functions as F
 from lodeworks.functions.aggregates import sum_or_zero
 from lodeworks.functions.messages import DEFAULT_HOST
 from lodeworks.operators.logs import parsing
-from lodeworks.operators.logs.index import StoredIndexes, record_digest
+from lodeworks.operators.logs.index import StoredIndexes, check_fields, preview_keyed, record_digest
 from lodeworks.operators.logs.statistics import log_report
-from lodeworks.sources.text import read_lines
+from lodeworks.sources.text import read_lines, read_placed_lines
 from lodeworks.sources.workspace import materialize, scratch_path
 
 
@@ -24,7 +26,7 @@ def index_log(
 
     The two counts must agree, which checks the index. The index is kept if it is given a path.
     """
-    mentions = parsing.log_mentions(read_lines(spark, log_path), host)
+    mentions = materialize(parsing.log_mentions(read_lines(spark, log_path), host))
     index = StoredIndexes.build(mentions, ["download_id"], index_path or scratch_path(spark, "index"))
     from_index = (
         index.lookup("download_id", client)
@@ -51,3 +53,23 @@ def index_log(
         top.select("repo").scalar().alias("top_repo"),
         top.select("n").scalar().alias("top_repo_mentions"),
     )
+
+
+def build_field_index(
+    spark: SparkSession, log_path: str, index_path: str, fields: Sequence[str], distinct: bool = False
+) -> StoredIndexes:
+    """Store an index of all a log's records by each given field, with repeats or as a set."""
+    check_fields(fields)
+    records = parsing.log_records(read_lines(spark, log_path))
+    return StoredIndexes.build(records.distinct() if distinct else records, fields, index_path)
+
+
+def look_up_records(spark: SparkSession, index_path: str, field: str, key: str) -> DataFrame:
+    """Fetch the records under one key of a stored index, without the log."""
+    return StoredIndexes(spark, index_path).lookup(field, key)
+
+
+def preview_log(spark: SparkSession, log_path: str, field: str, count: int = 10) -> DataFrame:
+    """Show a log's first records in file order, with the key that an index by a field would give them."""
+    check_fields([field])
+    return preview_keyed(parsing.log_records(read_placed_lines(spark, log_path)), field, count).drop("line_id")

@@ -11,10 +11,11 @@ from lodeworks.sources.filesystem import read_document, write_document
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """Fitted ``centroids`` and a fitted ``projection``, stored as one JSON document."""
+    """Fitted ``centroids`` and a fitted ``projection`` of the named ``features``, stored as one JSON document."""
 
     centroids: Centroids
     projection: PcaModel
+    features: tuple[str, ...]
 
     def __post_init__(self) -> None:
         if self.projection is None:
@@ -25,12 +26,12 @@ class ClusterModel:
         """Read a saved model."""
         document = read_document(spark, path)
         centroids = Centroids.from_document(document["centroids"])
-        return cls(centroids, PcaModel.from_document(document["projection"]))
+        return cls(centroids, PcaModel.from_document(document["projection"]), tuple(document["features"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new file."""
         document = {"centroids": self.centroids.to_document(), "projection": self.projection.to_document()}
-        write_document(spark, path, document)
+        write_document(spark, path, document | {"features": self.features})
 
     def score(self, points: DataFrame) -> DataFrame:
         """Replace each point's ``features`` by its ``cluster_no``, its ``sq_dist`` and its coordinates."""

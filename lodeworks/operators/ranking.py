@@ -1,10 +1,14 @@
-"""The first rows of every group."""
+"""The first rows of every group, and numbers for the rows of a whole table."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodeworks.sources.tables import small_table
+from lodeworks.sources.workspace import materialize
+
 
 def top_per_group(table: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
@@ -19,3 +23,21 @@ def top_per_group(table: DataFrame, group: Sequence[str], order: Sequence[Column
 def first_per_group(table: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The one row of each group that comes first in the given order."""
     return top_per_group(table, group, order, 1).drop("place")
+
+
+def number_rows(table: DataFrame, name: str, stretch: Column) -> DataFrame:
+    """Add a column that numbers the rows from 0, by ``stretch`` and then in their present order.
+
+    A stretch is a run of rows within one partition, such as a sorted range or a split of a file. Only the size
+    of each is collected, to shift its numbers into place.
+    """
+    place = F.struct(stretch.alias("stretch"), F.monotonically_increasing_id().alias("serial"))
+    placed, place = materialize(table.withColumn(name, place)), F.col(name)
+    extents = placed.groupBy(place["stretch"], F.xxhash64(place["stretch"]))
+    extents = sorted(extents.agg(F.min(place["serial"]), F.count("*")).collect())
+    starts = accumulate((size for *_, size in extents), initial=0)
+    shifts = [({"key": key, "by": start - first},) for (_, key, first, _), start in zip(extents, starts)]
+    per_stretch = small_table(table.sparkSession, shifts, f"{name}_shift struct<key: bigint, by: bigint>")
+    shift = F.col(f"{name}_shift")
+    joined = placed.join(F.broadcast(per_stretch), F.xxhash64(place["stretch"]) == shift["key"])
+    return joined.withColumn(name, place["serial"] + shift["by"]).drop(f"{name}_shift")

@@ -1,15 +1,12 @@
 """Tokens, word pairs and their statistics."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.functions.strings import after, before, words
 from lodeworks.operators.columns import with_columns_once
 from lodeworks.operators.joins import look_up_each
-from lodeworks.operators.ranking import top_per_group
-from lodeworks.sources.tables import small_table
+from lodeworks.operators.ranking import number_rows, top_per_group
 from lodeworks.sources.workspace import materialize
 
 
@@ -99,23 +96,9 @@ def collocations(bigrams: DataFrame, min_count: int = 5) -> DataFrame:
 
 
 def number_vocabulary(occurrences: DataFrame) -> DataFrame:
-    """``number, word``: the distinct values of ``word``, numbered from 0 in code point order.
-
-    The words are sorted in ranges and numbered within each. Only the size of each range is collected,
-    to shift its numbers into place.
-    """
-    ranges = materialize(
-        occurrences.select("word")
-        .distinct()
-        .orderBy("word")
-        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
-    extents = sorted(ranges.groupBy("range").agg(F.min("serial"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in extents), initial=0)
-    shifts = [(number, start - first) for (number, first, _), start in zip(extents, starts)]
-    one_row_per_range = small_table(ranges.sparkSession, shifts, "range int, shift bigint")
-    number = F.col("serial") + F.col("shift")
-    return ranges.join(F.broadcast(one_row_per_range), "range").select(number.alias("number"), "word")
+    """``number, word``: the distinct values of ``word``, numbered from 0 in code point order."""
+    ranges = occurrences.select("word").distinct().orderBy("word")
+    return number_rows(ranges, "number", F.spark_partition_id()).select("number", "word")
 
 
 def bigram_matrix(tokenized: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodeworks.sources.filesystem import publishing
@@ -14,6 +14,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.text(path).toDF("line"))
 
 
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, with a ``line_id`` that sorts by file name and then by place in the file."""
+    place = F.struct(file_split(), F.monotonically_increasing_id())
+    return spark.read.text(path).select(place.alias("line_id"), F.col("value").alias("line"))
+
+
+def file_split() -> Column:
+    """The file of a scanned row and the offset of its split, which sort in the order of the input."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start")
+
+
 def read_feature_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """CSV files with a header, with the column types inferred.
 

@@ -9,10 +9,11 @@ import pytest
 
 from lodeworks.cli import main
 from lodeworks.jobs import catalogs, features, logs
+from lodeworks.sources.text import read_feature_csv
 from lodeworks.streaming.word_pairs import WordPairCounts
 from tests import brute_force
 from tests.samples import CATALOG, LOG
-from tests.support import rows
+from tests.support import log_line, rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +44,40 @@ def test_the_index_and_the_log_give_the_same_count(spark, file_of):
     assert rows(logs.index_log(spark, file_of("empty.txt", [""]), "x")) == [("x", 0, 0, 0, 0, None, None)]
 
 
+def test_a_log_is_indexed_by_any_field_and_looked_up_later(spark, file_of, tmp_path, capsys):
+    path = file_of("log.txt", LOG)
+    assert main(["index-build", path, f"{tmp_path}/bag", "debug_level", "timestamp"]) == 0
+    assert main(["index-build", path, f"{tmp_path}/set", "timestamp", "--distinct"]) == 0
+    assert logs.look_up_records(spark, f"{tmp_path}/bag", "timestamp", "2017-03-23T10:00:01Z").count() == 2
+    assert logs.look_up_records(spark, f"{tmp_path}/set", "timestamp", "2017-03-23T10:00:01Z").count() == 1
+    assert main(["index-lookup", f"{tmp_path}/bag", "debug_level", "ERROR"]) == 0
+    assert "|crawler-7|retriever.rb|Failed to load Repo cy/gamma|" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="cannot index by"):
+        logs.build_field_index(spark, f"{tmp_path}/no-such-log", f"{tmp_path}/other", ["rest"])
+
+
+def test_a_preview_follows_the_files_and_their_splits_in_order(spark, file_of, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "300")
+    lines = [log_line(rest=f"step {99 - at}") for at in range(30)]
+    file_of("b.log", lines[3:])
+    file_of("a.log.gz", ["no record", *lines[:3]])
+    preview = logs.preview_log(spark, str(tmp_path), "download_id").collect()
+    assert [(row.index_key, row.rest) for row in preview] == [("crawler-1", f"step {99 - at}") for at in range(10)]
+
+
+def test_joined_records_are_exported(spark, file_of, tmp_path):
+    paths = file_of("log.gz", LOG), file_of("catalog.csv", CATALOG)
+    assert rows(catalogs.export_catalog_matches(spark, *paths, f"{tmp_path}/keyed"), "id", "download_id") == [
+        ("1", "crawler-13"),
+        ("1", "crawler-22"),
+        ("1", "crawler-22"),
+        ("2", "crawler-22"),
+        ("3", "crawler-7"),
+    ]
+    assert main(["catalog-export", *paths, f"{tmp_path}/all", "--match-null-keys"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/all").count() == 6
+
+
 def test_catalog_jobs(spark, file_of, tmp_path):
     path = file_of("catalog.csv", CATALOG)
     matches = catalogs.count_catalog_matches(spark, file_of("log.gz", LOG), path)
@@ -110,17 +145,28 @@ def test_clustering_a_feature_file(spark, data_dir, tmp_path):
     )
 
 
+def test_a_file_without_ids_gives_the_same_clusters_under_any_splits(spark, file_of, tmp_path, setting):
+    path, results = file_of("features.csv", ["x,y,kind", *[f"{at},{at * at % 17},a" for at in range(100)]]), []
+    for split_bytes in ("100000", "100"):
+        setting("spark.sql.files.maxPartitionBytes", split_bytes)
+        fitted = features.cluster_features(spark, path, f"{tmp_path}/{split_bytes}", max_iterations=1)
+        results.append(rows(fitted.points, "point_id", "cluster_no"))
+    assert read_feature_csv(spark, path).rdd.getNumPartitions() > 5
+    assert results[0] == results[1]
+    assert [point_id for point_id, _ in results[0]] == list(range(100))
+
+
 def test_too_few_points_fail_the_command(file_of, tmp_path):
     assert main(["cluster", file_of("features.csv", ["x,y,kind", "1,2,a", "3,4,b"]), f"{tmp_path}/out"]) == 1
     assert not (tmp_path / "out").exists()
 
 
-def test_a_saved_model_scores_new_points_of_the_same_width(spark, file_of, tmp_path):
+def test_a_saved_model_scores_new_points_by_the_names_of_its_features(spark, file_of, tmp_path):
     fitted_on = file_of("features.csv", ["x,y,kind", "0,0,a", "10,0,b"])
     assert main(["cluster", fitted_on, f"{tmp_path}/fit", "--clusters", "2"]) == 0
     model = f"{tmp_path}/fit/model.json"
-    assert main(["score", model, file_of("narrow.csv", ["x,kind", "1,a"]), f"{tmp_path}/out"]) == 1
-    assert main(["score", model, file_of("new.csv", ["x,y,kind", "9,2,"]), f"{tmp_path}/out"]) == 0
+    assert main(["score", model, file_of("other.csv", ["x,z,kind", "1,2,a"]), f"{tmp_path}/out"]) == 1
+    assert main(["score", model, file_of("new.csv", ["y,x", "2,9"]), f"{tmp_path}/out"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/out"), "sq_dist", "pc1") == [(5.0, 4.0)]
 
 
