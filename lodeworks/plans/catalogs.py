@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodeworks.operators.catalog import matching
+from lodeworks.operators.catalog import history, matching
+from lodeworks.operators.catalog.exports import catalog_entries
 from lodeworks.operators.catalog.forks import fork_families
 from lodeworks.operators.catalog.versions import CurrentCatalog
 from lodeworks.plans import inputs
@@ -30,6 +31,16 @@ def catalog_log_join(spark: SparkSession, data_dir: str, match_null_keys: bool =
     return matching.join_catalog(entries, mentions, match_null_keys)
 
 
+def catalog_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mention with the version of its repository that held when it was logged, by all exports."""
+    original, later = (inputs.raw_lines(spark, data_dir, name) for name in ("repo_catalog", "repo_catalog_delta"))
+    versions = history.version_history(catalog_entries(original.unionByName(later, allowMissingColumns=True)))
+    described = ["id", "owner_id", "name", "language", "forked_from", "deleted", "valid_from", "valid_to"]
+    mentions = inputs.mentions(spark, data_dir).select("line_id", "logged_at", "repo")
+    joined = history.join_as_logged(mentions, versions.select("repo", *described))
+    return joined.select(*mentions.columns, *described)
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed repositories were never crawled, and which crawled ones are not listed."""
     return matching.coverage(inputs.entries(spark, data_dir), inputs.mentions(spark, data_dir))

@@ -41,3 +41,17 @@ family AS (
 )
 SELECT root_id, count(DISTINCT id) AS members, max(depth) AS max_depth, count(DISTINCT line_id) AS mentions
 FROM family LEFT JOIN mentions USING (repo) GROUP BY root_id"""
+
+MENTIONS_WITH_VERSIONS = f"""WITH {LOG}, {catalog_entries(_ALL_EXPORTS)},
+winners AS (
+    FROM entries
+    QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY file_date DESC NULLS LAST, line DESC) = 1
+),
+versions AS (
+    SELECT *, updated_at AS valid_from,
+        lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at NULLS FIRST) AS valid_to
+    FROM winners
+)
+SELECT line_id, logged_at, repo, id, owner_id, name, language, forked_from, deleted, valid_from, valid_to
+FROM mentions JOIN versions USING (repo)
+WHERE coalesce(valid_from <= logged_at, true) AND coalesce(logged_at < valid_to, true)"""

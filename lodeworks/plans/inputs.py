@@ -20,7 +20,7 @@ WATCHED_CLIENT = "crawler-22"
 
 
 def raw_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of unnumbered lines, with enough partitions to parse it on all cores."""
+    """A table of lines, with enough partitions to parse it on all cores."""
     return spread(read_table(spark, data_dir, table))
 
 

@@ -9,6 +9,7 @@ from lodeworks.operators.clustering.fitting import cluster_points
 from lodeworks.operators.logs import clients, parsing, repositories, statistics, timelines
 from lodeworks.operators.logs.deliveries import delivery_quality
 from lodeworks.operators.logs.message_kinds import message_kinds
+from lodeworks.operators.logs.outages import outages
 from lodeworks.operators.similarity import nearest_rows
 from lodeworks.plans import inputs
 from lodeworks.sources.stored import publish_table
@@ -19,7 +20,8 @@ def log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Store typed records by UTC date and malformed lines with a reason, and return the stored records.
 
     Both appear at ``output`` in one step, under ``sink=records`` and ``sink=quarantine``. A rerun after a
-    stop starts afresh, and one after success returns what is stored, so no line is ever doubled.
+    stop starts afresh, and one after success returns what is stored, so no line is ever doubled. A folder
+    that was made from other lines is refused.
     """
     routed = parsing.route_log_lines(inputs.log_lines(spark, data_dir))
     path = output or output_path(spark, "log")
@@ -164,6 +166,16 @@ def log_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_kinds(inputs.records(spark, data_dir))
 
 
+def worker_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of message in the workers' log, where a release shows up as new kinds of failure."""
+    return message_kinds(parsing.log_records(inputs.raw_lines(spark, data_dir, "worker_log")))
+
+
+def log_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which requests failed across many clients at once, and how much each one hit."""
+    return outages(inputs.requests(spark, data_dir))
+
+
 def approx_distinct_repos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each client's distinct repositories per day and overall, from stored daily summaries."""
     daily = sketches.daily_repo_summaries(inputs.mentions(spark, data_dir))

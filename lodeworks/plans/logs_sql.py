@@ -135,3 +135,14 @@ SELECT retrieval_stage,
     (row_number() OVER (PARTITION BY retrieval_stage ORDER BY count(*) DESC, pair))::INT AS place,
     pair, count(*) AS n
 FROM pairs GROUP BY retrieval_stage, pair QUALIFY place <= 20"""
+
+OUTAGES = f"""WITH {LOG},
+slotted AS (SELECT *, time_bucket(INTERVAL 10 MINUTES, logged_at) AS slot FROM records WHERE is_request),
+down AS (
+    SELECT slot, slot - to_minutes(10 * row_number() OVER (ORDER BY slot)) AS run FROM slotted GROUP BY slot
+    HAVING 2 * count(*) FILTER (is_failure) >= count(*) AND count(DISTINCT download_id) FILTER (is_failure) >= 3
+)
+SELECT min(slot) AS started_at, max(slot) + INTERVAL 10 MINUTES AS ended_at, count(*) AS requests,
+    count(*) FILTER (is_failure) AS failures, count(DISTINCT download_id) FILTER (is_failure) AS clients,
+    count(DISTINCT repo) FILTER (is_failure) AS repos
+FROM slotted JOIN down USING (slot) GROUP BY run"""

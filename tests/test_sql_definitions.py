@@ -44,6 +44,7 @@ DEFINITIONS = {
     logs.repo_failure_recovery: logs_sql.FAILURE_RECOVERY,
     logs.client_similarity: logs_sql.CLIENT_SIMILARITY,
     logs.log_message_word_pairs: logs_sql.MESSAGE_WORD_PAIRS,
+    logs.log_outage_report: logs_sql.OUTAGES,
     indexes.log_index_build: indexes_sql.INDEX_KEY_SIZES,
     indexes.log_index_lookup: indexes_sql.WATCHED_CLIENT_MENTIONS,
     indexes.log_index_distinct: indexes_sql.RECORDS_BY_SECOND,
@@ -52,6 +53,7 @@ DEFINITIONS = {
     indexes.inverted_index_distinct: indexes_sql.DISTINCT_CLIENT_POSTINGS,
     catalogs.catalog_upsert: catalogs_sql.NEWEST_VERSIONS,
     catalogs.catalog_log_join: catalogs_sql.CATALOGUED_MENTIONS,
+    catalogs.catalog_history_join: catalogs_sql.MENTIONS_WITH_VERSIONS,
     catalogs.catalog_coverage: catalogs_sql.CATALOG_COVERAGE,
     catalogs.language_activity: catalogs_sql.LANGUAGE_ACTIVITY,
     catalogs.fork_family_activity: catalogs_sql.FORK_FAMILY_ACTIVITY,
