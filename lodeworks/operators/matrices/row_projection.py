@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.functions import kernels
-from lodeworks.functions.vectors import weighted_sum
+from lodeworks.functions.vectors import centred_dots
 from lodeworks.operators.clustering.blocks import Blocks
 from lodeworks.operators.joins import balanced_join
 from lodeworks.operators.matrices.linear_maps import SparseMap
@@ -96,5 +96,6 @@ def _best_mixtures(gram: np.ndarray, with_images: np.ndarray) -> tuple[np.ndarra
 
 def _mix(vectors: DataFrame, columns: list[str], mixtures: np.ndarray, names: list[str]) -> DataFrame:
     """New vectors with the given ``names``, each a weighted sum of ``columns``."""
-    mixed = [weighted_sum(columns, mixture).alias(name) for mixture, name in zip(mixtures.T, names)]
-    return vectors.select("idx", *mixed)
+    packed = vectors.select("idx", F.array(*columns).alias("values"))
+    mixed = packed.withColumn("values", centred_dots("values", np.zeros(len(columns)), mixtures.T[: len(names)]))
+    return mixed.selectExpr("idx", *[f"values[{at}] AS {name}" for at, name in enumerate(names)])
