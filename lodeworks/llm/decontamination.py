@@ -14,6 +14,7 @@ from lodeworks.llm import spans
 from lodeworks.llm.buffers import Words, changes, chunks, ranges
 from lodeworks.llm.columns import let, unused_name, with_fields
 from lodeworks.llm.shingles import Windows
+from lodeworks.llm.shipping import ship_library
 from lodeworks.llm.wu_manber import WuManber
 from lodeworks.sources.sizing import spread
 from lodeworks.sources.workspace import LoopState
@@ -107,6 +108,7 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes
 
 
 def _overlap(docs: DataFrame, part: _Part) -> Column:
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(part)
 
     def search(texts: pa.Array) -> pa.Array:

@@ -13,6 +13,7 @@ from lodeworks.llm import byte_gru
 from lodeworks.llm.buffers import ranges, text_bytes
 from lodeworks.llm.byte_gru import PADDING, ByteGru
 from lodeworks.llm.columns import with_fields
+from lodeworks.llm.shipping import ship_library
 from lodeworks.sources.sizing import spread
 from lodeworks.sources.tables import small_table
 
@@ -103,6 +104,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Nothing but the text counts. A text that is null or has no letter gets ``und`` and 0, as do all texts if
     the model saw no example. Ties go to the language that sorts first. Other columns stay.
     """
+    ship_library(docs.sparkSession)
     return with_fields(spread(docs), _prediction(model))
 
 
@@ -110,6 +112,7 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.35, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, whose language is determined with at least that score and among those wanted."""
+    ship_library(docs.sparkSession)
     prediction = _prediction(model)
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     return spread(docs).where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))

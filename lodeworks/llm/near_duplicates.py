@@ -25,6 +25,7 @@ from lodeworks.llm import setsketch
 from lodeworks.llm.buffers import RangeHasher, chunks, runs, whole_groups
 from lodeworks.llm.columns import unused_name
 from lodeworks.llm.shingles import ShingleSets
+from lodeworks.llm.shipping import ship_library
 from lodeworks.operators.graphs import connected_components
 from lodeworks.operators.joins import balanced_join
 from lodeworks.sources.sizing import full_width, spread
@@ -79,6 +80,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     shingle; a null text or one without words has none and is linked with nothing. Rows that share an id are
     one document with the links of all their texts. A row without an id is kept, in no component.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     schema = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
     sketches = materialize(spread(texts, "doc_id").mapInArrow(partial(_sketch, similarity), schema))

@@ -25,6 +25,7 @@ from lodeworks.llm import spans
 from lodeworks.llm.buffers import RangeHasher, changes, chunks, ranges, text_bytes, whole_groups
 from lodeworks.llm.burrows_wheeler import later_occurrences
 from lodeworks.llm.columns import attach, document_key
+from lodeworks.llm.shipping import ship_library
 from lodeworks.sources.sizing import full_width, spread
 from lodeworks.sources.workspace import materialize, stored_result
 
@@ -56,6 +57,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, sharding: Sharding = S
     """
     if min_bytes < 1:
         raise ValueError("a repeat needs at least one byte")
+    ship_library(docs.sparkSession)
     marked = attach(docs, _removed_spans(docs, min_bytes, sharding), "removed", F.array().cast(spans.SPANS))
     remaining = spans.outside(F.coalesce("text", F.lit("")).cast("binary"), F.col("removed"))
     return marked.withColumn("kept", F.array_join(remaining.cast("array<string>"), "").cast("binary"))

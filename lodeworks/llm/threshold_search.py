@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lodeworks.functions.vectors import is_finite
 from lodeworks.llm.buffers import ranges
+from lodeworks.llm.shipping import ship_library
 from lodeworks.operators.ranking import top_per_group
 from lodeworks.sources.sizing import full_width
 
@@ -52,6 +53,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    ship_library(vectors.sparkSession)
     queries, vectors = _usable(queries).distinct(), _usable(vectors)
     blocks, shards = _groups_for(queries, block_rows), _groups_for(vectors, shard_rows)
     tiles = _place(queries, "block", blocks, "shard", shards).withColumn("is_query", F.lit(True))

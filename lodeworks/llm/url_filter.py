@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lodeworks.functions.strings import after, before
 from lodeworks.llm.boosting import BoostedTrees, Boosting
 from lodeworks.llm.columns import ascii_lower, let, unused_name, with_fields
+from lodeworks.llm.shipping import ship_library
 from lodeworks.operators.joins import balanced_join
 from lodeworks.sources.workspace import materialize
 
@@ -101,6 +102,7 @@ def fit_url_model(
 
 def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
     """Add ``block_score``, the model's probability that ``url`` should be blocked. Null counts as empty."""
+    ship_library(pages.sparkSession)
     trees, features = model.trees, unused_name(pages, "features")
 
     def score(rows: pa.Array) -> pa.Array:

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodeworks.llm.buffers import chunks
+from lodeworks.llm.shipping import ship_library
 from lodeworks.llm.warc_records import info_record, page_record, read_records
 from lodeworks.operators.joins import balanced_join
 from lodeworks.sources.filesystem import exists, require_vacant, resolve
@@ -74,6 +75,7 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
     """
     spark = pages.sparkSession
     require_vacant(spark, folder)
+    ship_library(spark)
     rows = _keyed(pages)
     with temporary_tables():
         index = materialize(rows.withColumn("bytes", F.length("payload")).drop("payload"))
@@ -99,6 +101,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not exists(spark, f"{folder}/manifest"):
         raise FileNotFoundError(f"{folder} has no manifest")
+    ship_library(spark)
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     bounds = F.arrays_zip(F.array_prepend("cuts", 0).alias("start"), F.col("cuts").alias("end"))
     splits = manifest.select("file", F.inline(bounds)).where("end > start")
