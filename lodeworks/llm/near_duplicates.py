@@ -86,7 +86,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sketches = materialize(spread(texts, "doc_id").mapInArrow(partial(_sketch, similarity), schema))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     copies = _links_to_equal_sets(linkable)
-    distinct = linkable.join(copies.selectExpr("j AS doc_id", "digest"), ["doc_id", "digest"], "anti")
+    later = copies.selectExpr("j AS doc_id", "digest").hint("merge")
+    distinct = linkable.join(later, ["doc_id", "digest"], "anti")
     components = _components(_candidates(distinct, texts, similarity), copies.drop("digest"), similarity)
     component_id = F.coalesce("component", "doc_id")
     return sketches.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
@@ -128,7 +129,8 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     skips its fullest, which are those that a common passage fills with unrelated texts.
     """
     width = similarity.band_registers * setsketch.REGISTER.itemsize
-    bands = sketches.select("doc_id", "registers", F.explode(F.lit(list(range(similarity.bands)))).alias("band"))
+    registers = materialize(sketches.select("doc_id", "registers"))
+    bands = registers.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64("band", F.substr("registers", F.col("band") * width + 1, F.lit(width)))
     entries = bands.select("doc_id", bucket.alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("smallest"))
