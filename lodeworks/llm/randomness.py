@@ -32,9 +32,9 @@ def infer_encoding(token: Column) -> Column:
 def p_value(token: Column, encoding: Column) -> Column:
     """How often a random token of this length and encoding would look at least as orderly.
 
-    The token needs two characters or more. Four scores are close to standard normal for random tokens: chi-squared uniformity of the symbols and of
+    Four scores are close to standard normal for random tokens: chi-squared uniformity of the symbols and of
     their classes, the number of runs of a class, and the correlation of neighbours. The sum of their squares
-    is taken as chi-squared with four degrees of freedom.
+    is taken as chi-squared with four degrees of freedom. The token needs two characters or more.
     """
 
     def battery(classes: Column) -> Column:

@@ -12,8 +12,8 @@ from tests.support import rows
 
 def test_known_formats_equal_their_definitions(spark):
     generator = random.Random(0)
-    parts = ["a", "@", "b.example", ".", ".", "1", "25", "256", "007", "1.2", " ", "-", "+", "(", "é", "😀", "_", "\n"]
-    parts += ["4111 1111 1111 1111", "+1 (555) 010-0000"]
+    parts = ["a", "@", "b.example", ".", ".", "1", "25", "256", "007", "1.2", " ", "-", "+", "("]
+    parts += ["é", "😀", "_", "\n", "4111 1111 1111 1111", "+1 (555) 010-0000"]
     texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "4111111111111111@a.b"]
     texts += ["".join(generator.choices(parts, k=20)) for _ in range(1000)]
     found = found_spans(find_personal_data(documents(spark, texts)), "personal_data")

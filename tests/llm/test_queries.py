@@ -23,7 +23,10 @@ def sha256(value):
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.archived_pages, queries_sql.ARCHIVED_PAGES), (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS)],
+    [
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+        (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+    ],
     ids=["archive", "search"],
 )
 def test_queries_equal_their_sql(spark, data_dir, query, sql):

@@ -27,8 +27,8 @@ def names(length, count):
 
 def test_known_formats_equal_their_definitions(spark):
     generator = random.Random(0)
-    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', "'", " ", "\n", "😀", "é", "AKIA", ACCESS_KEY]
-    parts += ["abcdef01", "0123456789ab", "Z", "secret = "]
+    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', "'", " ", "\n", "😀", "é"]
+    parts += ["AKIA", ACCESS_KEY, "abcdef01", "0123456789ab", "Z", "secret = "]
     texts = [None, "", "token: secret: abcdefghijklmn", "é" * 300_000 + " 0123456789abcdef" * 20_000]
     texts += ["".join(generator.choices(parts, k=25)) for _ in range(400)]
     found = found_spans(find_secrets(documents(spark, texts)), "secrets")
