@@ -8,6 +8,7 @@ from lodeworks.operators.matrices.random_walk import random_walk_rank
 from lodeworks.operators.matrices.row_clusters import cluster_rows
 from lodeworks.operators.matrices.row_projection import project_rows, strongest_directions
 from lodeworks.operators.matrices.rows import Rows
+from lodeworks.operators.similarity.pruning import PAIRS_PER_CELL
 from lodeworks.plans import inputs
 from lodeworks.sources.filesystem import publishing
 from lodeworks.sources.stored import publish_table
@@ -68,10 +69,10 @@ def matrix_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_pairs(inputs.cells(spark, data_dir))
 
 
-def approx_similar_pairs(spark: SparkSession, data_dir: str, pairs_per_cell: float = 4) -> DataFrame:
-    """The pairs of rows with a cosine of at least 0.8, where few pairs per cell can be afforded.
+def approx_similar_pairs(spark: SparkSession, data_dir: str, pairs_per_cell: float = PAIRS_PER_CELL) -> DataFrame:
+    """The pairs of rows with a cosine of at least 0.8, with a choice of how many pairs are formed outright.
 
-    All but the smallest columns go through the prefix filter. It needs no seed and misses no pair.
+    The columns beyond that allowance go through the prefix filter, which needs no seed and misses no pair.
     """
     return similarity.similar_pairs(inputs.cells(spark, data_dir), pairs_per_cell=pairs_per_cell)
 

@@ -108,7 +108,8 @@ def test_a_threshold_must_be_positive(spark):
 
 
 def test_few_pairs_per_cell_lose_no_similar_pair(spark, data_dir):
-    assert_matches_sql(matrices.approx_similar_pairs(spark, data_dir), matrices_sql.SIMILAR_PAIRS, data_dir)
+    found = matrices.approx_similar_pairs(spark, data_dir, pairs_per_cell=4)
+    assert_matches_sql(found, matrices_sql.SIMILAR_PAIRS, data_dir)
 
 
 @pytest.fixture
