@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from lodeworks.functions.aggregates import sum_or_zero
 from lodeworks.sources.sizing import FEWEST_ROWS_PER_TASK, fits_broadcast, full_width, tasks_for
@@ -124,8 +124,17 @@ def _place(table: DataFrame, grids: DataFrame, keys: list[str], hashed: str, cop
     grids = grids.withColumnsRenamed({key: f"busy_{key}" for key in keys})
     same_key = [F.col(key).eqNullSafe(F.col(f"busy_{key}")) for key in keys]
     hashed_extent, copied_extent = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (hashed, copied))
+    content = [field.name for field in table.schema if _is_hashable(field.dataType)]
     return table.join(F.broadcast(grids), same_key, "left").select(
         *table.columns,
-        F.pmod(F.xxhash64(F.spark_partition_id(), *table.columns), hashed_extent).alias(hashed),
+        F.pmod(F.xxhash64(F.spark_partition_id(), *content), hashed_extent).alias(hashed),
         F.explode(F.sequence(F.lit(0), copied_extent - 1)).alias(copied),
     )
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

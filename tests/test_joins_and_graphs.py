@@ -29,6 +29,12 @@ def test_the_result_of_a_tiled_join_can_be_tiled_again(spark):
     assert rows(tiled_join(once, keys, ["key"], smallest_tile=10)) == rows(side)
 
 
+def test_a_busy_key_is_tiled_beside_columns_that_cannot_be_hashed(spark):
+    side = spark.range(300).selectExpr("0L AS key", "id", "array(struct(map('id', id) AS tags)) AS extra")
+    joined = tiled_join(side, spark.range(1).toDF("key"), ["key"], smallest_tile=10)
+    assert rows(joined.selectExpr("id", "extra[0].tags['id']")) == [(at, at) for at in range(300)]
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_lookups_with_a_busy_key_in_each_keep_every_row_once(spark):
     table = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS a", "if(id % 3 = 1, 7, id) AS b")
