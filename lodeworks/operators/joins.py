@@ -6,9 +6,9 @@ joins here count the rows that each key will produce, and cut the busy keys into
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
@@ -124,7 +124,7 @@ def _place(table: DataFrame, grids: DataFrame, keys: list[str], hashed: str, cop
     grids = grids.withColumnsRenamed({key: f"busy_{key}" for key in keys})
     same_key = [F.col(key).eqNullSafe(F.col(f"busy_{key}")) for key in keys]
     hashed_extent, copied_extent = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (hashed, copied))
-    content = [field.name for field in table.schema if _is_hashable(field.dataType)]
+    content = [part for field in table.schema for part in _hashable_parts(F.col(field.name), field.dataType)]
     return table.join(F.broadcast(grids), same_key, "left").select(
         *table.columns,
         F.pmod(F.xxhash64(F.spark_partition_id(), *content), hashed_extent).alias(hashed),
@@ -132,6 +132,15 @@ def _place(table: DataFrame, grids: DataFrame, keys: list[str], hashed: str, cop
     )
 
 
+def _hashable_parts(value: Column, kind: DataType) -> Iterator[Column]:
+    """As much of a value as Spark will hash, which leaves out maps and variants."""
+    if _is_hashable(kind):
+        yield value
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _hashable_parts(value[field.name], field.dataType)
+
+
 def _is_hashable(kind: DataType) -> bool:
     if isinstance(kind, StructType):
         return all(_is_hashable(field.dataType) for field in kind)
