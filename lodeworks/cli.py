@@ -17,8 +17,36 @@ AddCommand = Callable[..., ArgumentParser]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one of the data mining commands."""
+    parser, add = command_parser("lodeworks", "Data mining jobs for Spark.")
+    _add_log_commands(add)
+    _add_index_commands(add)
+    _add_text_commands(add)
+    _add_matrix_commands(add)
+    _add_feature_commands(add)
+    _add_table_commands(add)
+    return run_command(parser, arguments)
+
+
+def command_parser(program: str, description: str) -> tuple[ArgumentParser, AddCommand]:
+    """A parser, and a function that adds a job to it as a command with some positional arguments."""
+    parser = ArgumentParser(prog=program, description=description)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(name: str, job: Callable, *positional: str, show: Callable | None = None) -> ArgumentParser:
+        summary = job.__doc__.splitlines()[0].replace("``", "")
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(job=job, show=show)
+        for argument in positional:
+            command.add_argument(argument)
+        return command
+
+    return parser, add
+
+
+def run_command(parser: ArgumentParser, arguments: Sequence[str] | None) -> int:
     """Run one command. The exit status is 0 on success, 1 if the job failed and 2 for bad usage."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     job, show = options.pop("job"), options.pop("show")
     spark = SparkSession.builder.appName(f"lodeworks {options.pop('command')}").getOrCreate()
     try:
@@ -42,27 +70,6 @@ def _print_sorted(table: DataFrame) -> None:
     _print(table.sort(*table.columns))
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="lodeworks", description="Data mining jobs for Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    def add(name: str, job: Callable, *positional: str, show: Callable | None = None) -> ArgumentParser:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(job=job, show=show)
-        for argument in positional:
-            command.add_argument(argument)
-        return command
-
-    _add_log_commands(add)
-    _add_index_commands(add)
-    _add_text_commands(add)
-    _add_matrix_commands(add)
-    _add_feature_commands(add)
-    _add_table_commands(add)
-    return parser
-
-
 def _add_log_commands(add: AddCommand) -> None:
     statistics = add("log-statistics", logs.log_statistics, "log_path", show=_print_sorted)
     index = add("log-index", logs.index_log, "log_path", "client", show=_print_sorted)
