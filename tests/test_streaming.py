@@ -148,7 +148,13 @@ def test_a_point_is_scored_once_however_often_it_is_sent(spark, tmp_path):
     unusable = (99, date(2024, 3, 4), 1.0, None, 1.0, float("nan"))
     live = ScoredPoints(spark, str(tmp_path), f"{tmp_path}/model.json")
     scored = deliver_points(live, FEED[20:] + FEED[50:], [*FEED[:30], unusable])
-    assert rows(scored) == rows(model.score(points))
+
+    distances = ((VECTORS[:, None] - START.positions) ** 2).sum(axis=2)
+    centred = VECTORS - VECTORS.mean(axis=0)
+    directions = np.linalg.svd(centred)[2][:2]
+    directions *= np.sign([max(direction, key=abs) for direction in directions])[:, None]
+    expected = zip(range(len(VECTORS)), distances.argmin(axis=1), distances.min(axis=1), *directions @ centred.T)
+    assert_same_rows(rows(scored, "point_id", "cluster_no", "sq_dist", "pc1", "pc2"), expected)
 
 
 @pytest.mark.parametrize(
