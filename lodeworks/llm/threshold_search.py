@@ -1,14 +1,15 @@
 """Exact top-k search by inner product, with the threshold algorithm of Fagin, Lotem and Naor (2003).
 
 The vectors are hashed into shards and the queries into blocks, both of bounded size. A task searches one shard
-for one block and returns only ``k`` rows per query, so no pair of vectors is ever shuffled.
+for one block and returns only ``k`` rows per query, so no pair of vectors is ever shuffled. A vector is copied
+once for each block, so blocks are as large as shards, and a task works through its block in batches.
 
 The stopping rule saves most on few or unevenly weighted dimensions. Among many dimensions of equal weight the
 bound stays loose, and a search reads nearly all rows.
 """
 
 import math
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ from lodeworks.llm.shipping import ship_library
 from lodeworks.operators.ranking import top_per_group
 from lodeworks.sources.sizing import full_width
 
+_QUERIES_AT_ONCE = 1024
 _ROWS_SCORED_AT_ONCE = 1024
 _NO_SCORE = np.iinfo(np.int64).min
 
 
-@dataclass(frozen=True)
-class Neighbours:
+class Neighbours(NamedTuple):
     """(query, place) arrays of the best ``scores`` and their ``rows``, and how many scores it took."""
 
     scores: np.ndarray
@@ -42,7 +43,7 @@ def quantize(vector: Column, scale: float) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 1024, shard_rows: int = 16_384
+    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 16_384, shard_rows: int = 16_384
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best vectors of each query, or all if there are fewer.
 
@@ -62,9 +63,12 @@ def top_inner_products(
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k)
 
+    tasks = min(blocks * shards, full_width(tiles.sparkSession))
+    in_turn = (F.col("block").cast("bigint") * shards + F.col("shard")) % tasks
     found = (
-        tiles.repartition(full_width(tiles.sparkSession), "block", "shard")
-        .groupBy("block", "shard")
+        tiles.withColumn("task", in_turn.cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "block", "shard")
         .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -78,28 +82,50 @@ def threshold_algorithm(
 
     Each dimension is a sorted list, read from the top for a positive weight and from the bottom for a negative
     one. Rows are scored when a list first shows them. No unseen row can beat the weighted sum of the values
-    under the cursors, so a query stops once its k-th score exceeds that. The open queries share their cursors.
+    under the cursors, so a query stops once its k-th score exceeds that.
     """
     queries, vectors = _in_exact_type(queries, vectors)
-    ascending = np.argsort(vectors, axis=0)
-    values = np.take_along_axis(vectors, ascending, axis=0)
-    scores, rows = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
-    is_seen, active, depth, scored = np.zeros(len(vectors), bool), np.arange(len(queries)), 0, 0
-    while len(active) and not is_seen.all():
-        weights, reach = queries[active], min(2 * depth + 1, len(vectors))
-        from_top = (weights > 0).any(axis=0) | (~weights.any(axis=1)).any()
-        shown = ascending[::-1][depth:reach, from_top], ascending[depth:reach, (weights < 0).any(axis=0)]
-        new = np.unique(np.concatenate(shown, axis=None))
-        new = new[~is_seen[new]]
-        is_seen[new], depth, scored = True, reach, scored + len(new) * len(active)
-        for first in range(0, len(new), _ROWS_SCORED_AT_ONCE):
-            some = new[first : first + _ROWS_SCORED_AT_ONCE]
-            products = (weights @ vectors[some].T).astype(np.int64)
-            products[query_ids[active, None] == ids[some]] = _NO_SCORE
-            scores[active], rows[active] = _keep_best(scores[active], rows[active], products, some)
-        bounds = weights.clip(min=0) @ values[-depth] + weights.clip(max=0) @ values[depth - 1]
-        active = active[scores[active, -1] <= bounds.astype(np.int64)]
-    return Neighbours(scores, rows, scored)
+    lists = _SortedLists(vectors, ids)
+    batches = np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1)
+    scores, rows, scored = zip(*[lists.search(queries[some], query_ids[some], k) for some in batches])
+    return Neighbours(np.vstack(scores), np.vstack(rows), sum(scored))
+
+
+class _SortedLists:
+    """The rows of some vectors in the order of each dimension."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
+        self._vectors, self._ids = vectors, ids
+        self._ascending = np.argsort(vectors, axis=0)
+        self._values = np.take_along_axis(vectors, self._ascending, axis=0)
+
+    def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> Neighbours:
+        """The open queries share their cursors, whose depth doubles from one test of the bound to the next."""
+        scores, rows = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
+        is_seen, active, depth, scored = np.zeros(len(self._ids), bool), np.arange(len(queries)), 0, 0
+        while len(active) and not is_seen.all():
+            weights, reach = queries[active], min(2 * depth + 1, len(is_seen))
+            new = self._shown(weights, slice(depth, reach))
+            new = new[~is_seen[new]]
+            is_seen[new], depth, scored = True, reach, scored + len(new) * len(active)
+            for first in range(0, len(new), _ROWS_SCORED_AT_ONCE):
+                some = new[first : first + _ROWS_SCORED_AT_ONCE]
+                products = (weights @ self._vectors[some].T).astype(np.int64)
+                products[query_ids[active, None] == self._ids[some]] = _NO_SCORE
+                scores[active], rows[active] = _keep_best(scores[active], rows[active], products, some)
+            active = active[scores[active, -1] <= self._bounds(weights, depth)]
+        return Neighbours(scores, rows, scored)
+
+    def _shown(self, weights: np.ndarray, depths: slice) -> np.ndarray:
+        """The rows at some depths of the lists that the queries read. A query of zeros reads all from the top."""
+        from_top, from_bottom = (weights > 0).any(axis=0) | (~weights.any(axis=1)).any(), (weights < 0).any(axis=0)
+        shown = self._ascending[::-1][depths, from_top], self._ascending[depths, from_bottom]
+        return np.unique(np.concatenate(shown, axis=None))
+
+    def _bounds(self, weights: np.ndarray, depth: int) -> np.ndarray:
+        """For each query, the highest score of a row that no list has shown down to this depth."""
+        highest, lowest = self._values[-depth], self._values[depth - 1]
+        return (weights.clip(min=0) @ highest + weights.clip(max=0) @ lowest).astype(np.int64)
 
 
 def _keep_best(

@@ -36,6 +36,18 @@ def test_the_bound_stops_the_search_early_in_few_dimensions():
     assert found.scored < len(matrix) / 5
 
 
+def test_more_queries_than_fit_one_batch_keep_their_order():
+    matrix, ids = np.random.default_rng(0).integers(-9, 10, (2500, 5)), np.arange(2500)
+    found = threshold_algorithm(matrix, ids + len(ids), matrix[:50], ids[:50], 3)
+    assert np.array_equal(found.rows, np.argsort(-matrix @ matrix[:50].T, axis=1, kind="stable")[:, :3])
+
+
+def test_vectors_are_shuffled_once(spark):
+    table = vectors(spark, [(at, [at]) for at in range(20)])
+    plan = top_inner_products(table, table, 1, block_rows=8, shard_rows=8)._jdf.queryExecution().executedPlan()
+    assert "hashpartitioning(task" not in plan.toString()
+
+
 def test_huge_scores_are_exact_or_refused():
     ids, matrix = np.arange(2), np.array([[2**30, 0], [2**30, 1]])
     found = threshold_algorithm(matrix[1:], np.array([-1]), matrix, ids, 2)
