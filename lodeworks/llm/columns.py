@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodeworks.operators.joins import balanced_join
+
 _LAST_ID = (1 << 63) - 1
 
 
@@ -28,6 +30,17 @@ def with_fields(table: DataFrame, row: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def look_up(table: DataFrame, key: Column, values: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with what a stored table ``key, value`` has for their key, or null, and the name of that column.
+
+    Busy keys are split. A row passes the join as one struct, so the names of its columns cannot interfere.
+    """
+    name = unused_name(table, "value")
+    packed = table.select(key.alias("key"), F.struct("*").alias("row"))
+    joined = balanced_join(packed, values.toDF("key", "value"), ["key"], "left")
+    return joined.select("row.*", F.col("value").alias(name)), name
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, which Spark does not see to inside array functions."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

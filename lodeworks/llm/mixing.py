@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodeworks.functions.aggregates import sum_if
-from lodeworks.llm.columns import unused_name
+from lodeworks.llm.columns import look_up
 from lodeworks.operators.joins import balanced_join
 from lodeworks.operators.text import number_vocabulary
 from lodeworks.sources.sizing import spread
 from lodeworks.sources.workspace import materialize, stored_result
 
+MAX_EPOCHS = 2.0
+
 # A source is cut into 2 ** _SLICE_BITS slices by the leading bits of its documents' draws.
 _SLICE_BITS = 12
 
@@ -36,7 +38,7 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def plan_mix(
-    docs: DataFrame, weights: DataFrame, scale: float = 1.0, max_epochs: float = 2.0, seed: int = 0
+    docs: DataFrame, weights: DataFrame, scale: float = 1.0, max_epochs: float = MAX_EPOCHS, seed: int = 0
 ) -> DataFrame:
     """``doc_id, source, size, source_size, target, repeats`` for every row of ``doc_id, source, text``.
 
@@ -59,14 +61,12 @@ def plan_mix(
 
 
 def mix(
-    docs: DataFrame, weights: DataFrame, scale: float = 1.0, max_epochs: float = 2.0, seed: int = 0
+    docs: DataFrame, weights: DataFrame, scale: float = 1.0, max_epochs: float = MAX_EPOCHS, seed: int = 0
 ) -> DataFrame:
     """Every row as often as :func:`plan_mix` repeats it, with the number of its ``epoch`` from 1."""
-    key, quota = unused_name(docs, "key"), unused_name(docs, "quota")
-    quotas = _quotas(_document_sizes(docs), weights, scale, max_epochs, seed).toDF(key, quota)
+    planned, quota = look_up(docs, _source_key(), _quotas(_document_sizes(docs), weights, scale, max_epochs, seed))
     repeats = _repeats(F.col(quota), seed)
-    planned = balanced_join(docs.withColumn(key, _source_key()), quotas, [key]).where(repeats > 0)
-    return planned.withColumn("epoch", F.explode(F.sequence(F.lit(1), repeats))).drop(key, quota)
+    return planned.where(repeats > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), repeats))).drop(quota)
 
 
 def water_fill(sources: DataFrame, budget: float) -> DataFrame:

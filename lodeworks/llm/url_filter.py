@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from lodeworks.functions.strings import after, before
 from lodeworks.llm.boosting import BoostedTrees, Boosting
-from lodeworks.llm.columns import ascii_lower, let, unused_name, with_fields
+from lodeworks.llm.columns import ascii_lower, let, look_up, unused_name, with_fields
 from lodeworks.llm.shipping import ship_library
-from lodeworks.operators.joins import balanced_join
 from lodeworks.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -70,7 +69,7 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     judged = with_fields(pages, _host_and_path(F.col("url")))
     judged = judged.withColumn(fitting, F.array().cast(by_host.schema["rules"].dataType))
     for depth in sorted(depths):
-        judged, found = _look_up(judged, F.substring_index("host", ".", -depth), by_host)
+        judged, found = look_up(judged, F.substring_index("host", ".", -depth), by_host)
         on_path = F.filter(found, lambda rule: F.col("path").startswith(rule["path"]))
         judged = judged.withColumn(fitting, F.coalesce(F.concat(fitting, on_path), fitting)).drop(found)
     winner = F.array_max(fitting)
@@ -149,8 +148,8 @@ def _suffixes(url: Column) -> Column:
 def _with_features(pages: DataFrame, suffixes: DataFrame, name: str) -> DataFrame:
     """Add an array of the ``FEATURES`` of ``url``."""
     url = F.coalesce("url", F.lit(""))
-    pages, of_host = _look_up(pages, _suffixes(url)[0], suffixes)
-    pages, of_file = _look_up(pages, _suffixes(url)[1], suffixes)
+    pages, of_host = look_up(pages, _suffixes(url)[0], suffixes)
+    pages, of_file = look_up(pages, _suffixes(url)[1], suffixes)
     statistics = [F.coalesce(found, F.lit([0.0, 0.5])) for found in (of_host, of_file)]
     lexical = let(_host_and_path(url), lambda parts: _lexical_features(url, parts["host"], parts["path"]))
     return pages.withColumn(name, F.concat(lexical, *statistics)).drop(of_host, of_file)
@@ -177,12 +176,5 @@ def _count_parts(text: Column, separator: str) -> Column:
     return F.size(F.array_remove(F.split(text, separator), ""))
 
 
-def _look_up(pages: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, str]:
-    """The pages with the value that a table of two columns has for their key, and the name of its column."""
-    key_name, value_name = unused_name(pages, "key"), unused_name(pages, "value")
-    joined = balanced_join(pages.withColumn(key_name, key), table.toDF(key_name, value_name), [key_name], "left")
-    return joined.drop(key_name), value_name
-
-
 def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(features).to_numpy().reshape(-1, len(FEATURES))

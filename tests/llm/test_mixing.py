@@ -61,6 +61,16 @@ def test_the_mix_carries_clashing_columns_and_repeated_rows_and_runs_no_python(s
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_hot_source_is_split_whatever_the_other_columns_are(spark, no_broadcast):
+    odd = ["id AS tile_row", "id AS `a.b`", "map('id', id) AS tags"]
+    docs = spark.range(150_001).selectExpr("id AS doc_id", "if(id > 0, 'hot', 'rare') AS source", "'w' AS text", *odd)
+    mixed = mixing.mix(docs, weights(spark, [("hot", 1.0)]))
+    intact = mixed.where("doc_id = tile_row AND doc_id = `a.b` AND doc_id = tags['id']")
+    per_task = [count for _, count in intact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == docs.count()
+    assert max(per_task) < 0.6 * sum(per_task)
+
+
 def test_no_documents_give_an_empty_mix(spark):
     docs = corpus(spark, [])
     assert rows(mixing.plan_mix(docs, mixing.repeating_weights(docs, [1]))) == []
