@@ -54,11 +54,12 @@ def ascii_lower(text: Column) -> Column:
 def document_key() -> list[Column]:
     """``doc, variant``: a key that is never null, and tells apart different texts under one ``doc_id``.
 
-    It sorts by ``doc_id``, with null last. Repeated rows have the same key.
+    It sorts by ``doc_id``, with null last. Repeated rows have the same key. The variant has 64 bits, since it
+    alone tells apart all the texts without an id.
     """
     return [
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc"),
-        F.hash("text").alias("variant"),
+        F.xxhash64("text").alias("variant"),
     ]
 
 

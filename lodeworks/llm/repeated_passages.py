@@ -18,17 +18,19 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodeworks.llm import spans
 from lodeworks.llm.buffers import RangeHasher, changes, chunks, ranges, text_bytes, whole_groups
 from lodeworks.llm.burrows_wheeler import later_occurrences
-from lodeworks.llm.columns import attach, document_key
+from lodeworks.llm.columns import attach, document_key, let, unused_name
 from lodeworks.llm.shipping import ship_library
 from lodeworks.sources.sizing import full_width, spread
 from lodeworks.sources.workspace import materialize, stored_result
 
+MIN_BYTES = 100
+
 _PIECE = ["doc", "variant", "offset"]
 
 
@@ -45,7 +47,7 @@ class Sharding:
     crowd: int = 256
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sharding: Sharding = Sharding()) -> DataFrame:
     """Add ``removed``, the maximal byte spans of ``text`` that repeat, and ``kept``, the bytes that remain.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts earlier: under
@@ -55,12 +57,48 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, sharding: Sharding = S
     A null text is empty, and a null id comes last. Repeated rows are one document and get the same result;
     different texts under one id follow each other in a fixed order. Other columns stay.
     """
-    if min_bytes < 1:
+    kept = _without(F.coalesce("text", F.lit("")).cast("binary"), F.col("removed")).cast("binary")
+    return _with_spans(docs, min_bytes, sharding, "removed").withColumn("kept", kept)
+
+
+def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sharding: Sharding = Sharding()) -> DataFrame:
+    """The same rows and columns, with all that :func:`remove_repeats` removes cut out of ``text``.
+
+    A character goes as a whole if any of its bytes does, so the rest is valid text. Null stays null.
+    """
+    name = unused_name(docs, "removed")
+
+    def cut(data: Column) -> Column:
+        return let(_whole_characters(data, F.col(name)), lambda widened: _without(data, widened))
+
+    remaining = F.when(F.size(name) > 0, let(F.col("text").cast("binary"), cut)).otherwise(F.col("text"))
+    return _with_spans(docs, min_bytes, sharding, name).withColumn("text", remaining).drop(name)
+
+
+def _with_spans(docs: DataFrame, length: int, sharding: Sharding, name: str) -> DataFrame:
+    if length < 1:
         raise ValueError("a repeat needs at least one byte")
     ship_library(docs.sparkSession)
-    marked = attach(docs, _removed_spans(docs, min_bytes, sharding), "removed", F.array().cast(spans.SPANS))
-    remaining = spans.outside(F.coalesce("text", F.lit("")).cast("binary"), F.col("removed"))
-    return marked.withColumn("kept", F.array_join(remaining.cast("array<string>"), "").cast("binary"))
+    found = _removed_spans(docs, length, sharding).withColumnRenamed("removed", name)
+    return attach(docs, found, name, F.array().cast(spans.SPANS))
+
+
+def _without(data: Column, removed: Column) -> Column:
+    return F.array_join(spans.outside(data, removed).cast("array<string>"), "")
+
+
+def _whole_characters(data: Column, removed: Column) -> Column:
+    """Byte spans of UTF-8, widened until no end lies before a continuation byte."""
+
+    def boundary(at: Column, step: int) -> Column:
+        nearby = F.sequence(at, at + 3 * step)
+        starts = F.filter(nearby, lambda each: ~F.substr(data, each + 1, F.lit(1)).between(b"\x80", b"\xbf"))
+        return F.coalesce(F.get(starts, 0), at)
+
+    def widen(span: Column) -> Column:
+        return F.struct(boundary(span["start"], -1).alias("start"), boundary(span["end"], 1).alias("end"))
+
+    return spans.merge(F.transform(removed, widen))
 
 
 @stored_result
@@ -105,7 +143,7 @@ def _shared_passages(pieces: DataFrame, length: int, anchor_bytes: int, sharding
 @stored_result
 def _routes(pieces: DataFrame, length: int, anchor_bytes: int, sharding: Sharding) -> DataFrame:
     """For each piece that may repeat, ``routes``: which ``start, end`` of it goes to which ``home``."""
-    schema = "doc bigint, variant int, offset int, start int, end int, anchor bigint"
+    schema = "doc bigint, variant bigint, offset int, start int, end int, anchor bigint"
     segments = materialize(pieces.mapInArrow(partial(_anchor_segments, length, anchor_bytes), schema))
     stretch = F.xxhash64(*_PIECE, F.floor(F.col("start") / sharding.stretch_bytes))
     anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min(stretch).alias("stretch"))
@@ -125,7 +163,7 @@ def _routes(pieces: DataFrame, length: int, anchor_bytes: int, sharding: Shardin
 def _repeats_within_homes(passages: DataFrame, length: int) -> DataFrame:
     """``doc, variant, start, end`` of what repeats an earlier string of the same home."""
     shards = passages.repartition(full_width(passages.sparkSession), "home").sortWithinPartitions("home")
-    return shards.mapInArrow(partial(_index_shards, length), "doc bigint, variant int, start int, end int")
+    return shards.mapInArrow(partial(_index_shards, length), "doc bigint, variant bigint, start int, end int")
 
 
 def _anchor_segments(

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lodeworks.llm.burrows_wheeler import common_prefixes, sort_rotations
-from lodeworks.llm.repeated_passages import Sharding, remove_repeats
+from lodeworks.llm.repeated_passages import Sharding, cut_repeats, remove_repeats
 from lodeworks.sources.tables import small_table
 from tests.llm import definitions
 from tests.llm.corpus import by_id, documents, edited, found_spans, prose
@@ -54,5 +54,19 @@ def test_repeated_rows_agree_null_ids_come_last_and_other_columns_stay(spark):
     ]
 
 
+def test_texts_without_an_id_stay_apart_although_their_short_hashes_collide(spark):
+    texts = spark.range(300_000).selectExpr("concat('a shared opening ', md5(string(id))) AS text")
+    by_hash = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    colliding = by_hash.where("size(texts) = 2").first().texts
+    docs = small_table(spark, [(None, text) for text in colliding], "doc_id bigint, text string")
+    assert rows(remove_repeats(docs, min_bytes=16).select(F.size("removed"))) == [(0,), (1,)]
+
+
+def test_cutting_takes_a_divided_character_away_whole(spark):
+    texts = ["éabcde😀", "<©abcde😁>", "©abcde😁", None, "", "abcde-abcde"]
+    cut = cut_repeats(documents(spark, texts).withColumn("removed", F.lit(1)), min_bytes=5)
+    assert rows(cut) == [(doc, text, 1) for doc, text in enumerate([texts[0], "<>", "", None, "", "-"])]
+
+
 def test_no_documents_have_no_repeats(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
