@@ -99,10 +99,22 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
-    name = unused_name(docs, "dropped_id")
-    dropped = near_duplicate_groups(docs, similarity).where("NOT kept").select(F.col("doc_id").alias(name))
-    return docs.join(dropped.hint("merge"), F.col("doc_id") == F.col(name), "anti")
+    """The documents that :func:`near_duplicate_groups` keeps, with all their columns.
+
+    Of the rows with the same id and text one stays, and always the same. Rows without an id all stay.
+    """
+    name = unused_name(docs, "listed_id")
+    groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
+    listed = materialize(groups.groupBy(F.col("doc_id").alias(name), "kept").count().where("NOT kept OR count > 1"))
+    is_listed, repeated = F.col("doc_id") == F.col(name), listed.where("kept").select(name)
+    single = docs.join(listed.select(name).hint("merge"), is_listed, "anti")
+    return single if repeated.isEmpty() else single.union(_once_each(docs.join(repeated, is_listed, "semi")))
+
+
+def _once_each(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id, text``. Every task reduces its own copies before any is shuffled."""
+    packed = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    return packed.groupBy("doc_id", "digest").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
 @stored_result

@@ -65,11 +65,13 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, similarity):
     assert rows(found) == definitions.near_duplicate_groups(texts, similarity.shingle_words)
 
 
-def test_dropping_keeps_other_columns_repeated_rows_and_rows_without_an_id(spark):
-    given = [(5, "a b c"), (5, "a b c"), (7, "A b c"), (None, "a b c"), (9, None)]
-    docs = small_table(spark, given, "doc_id bigint, text string")
-    clashing = docs.withColumns({name: F.lit("x") for name in ("dropped_id", "kept", "component")})
-    assert rows(drop_near_duplicates(clashing)) == rows(clashing.where("doc_id IS DISTINCT FROM 7"))
+def test_dropping_keeps_a_repeated_row_once_and_all_rows_without_an_id(spark):
+    staying = [(5, "a b c"), (5, "other"), (None, "a b c"), (None, "a b c"), (9, None), (10, None)]
+    going = [(5, "a b c"), (5, "a b c"), (7, "A b c"), (7, "A b c"), (9, None)]
+    given = [(*row, "2nd") for row in going] + [(*row, "1st") for row in staying]
+    docs = small_table(spark, given, "doc_id bigint, text string, source string")
+    clashing = docs.withColumns({name: F.lit("x") for name in ("listed_id", "kept", "component", "row", "digest")})
+    assert rows(drop_near_duplicates(clashing)) == rows(clashing.where("source = '1st'"))
 
 
 def test_no_documents_give_no_groups(spark):
