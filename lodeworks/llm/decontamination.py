@@ -1,9 +1,12 @@
 """Passages of a benchmark in a corpus, found by Wu-Manber search where the documents lie.
 
-No text is shuffled. The benchmark is broadcast in parts of bounded size, with one pass over the corpus for each.
+The benchmark is broadcast in parts of bounded size, and the corpus is read once for each. Between those passes only
+the hits are stored. No text is shuffled, unless the hits of several parts are too many to broadcast.
 """
 
 import math
+from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,26 +15,28 @@ from pyspark.sql import functions as F
 
 from lodeworks.llm import spans
 from lodeworks.llm.buffers import Words, changes, chunks, ranges
-from lodeworks.llm.columns import let, unused_name, with_fields
+from lodeworks.llm.columns import let, look_up, unused_name, with_fields
 from lodeworks.llm.shingles import Windows
 from lodeworks.llm.shipping import ship_library
 from lodeworks.llm.wu_manber import WuManber
 from lodeworks.sources.sizing import spread
-from lodeworks.sources.workspace import LoopState
+from lodeworks.sources.workspace import materialize, stored_result
 
 WINDOW_WORDS = 13
+MIN_PERCENT = 5
 PART_BYTES = 4 << 20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _CHUNK_BYTES = 1 << 20
 _OVERLAP = f"n_words bigint, hits {spans.SPANS}, items array<string>"
+_FINDINGS = ("hits", "items")
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    min_percent: float = 5,
+    min_percent: float = MIN_PERCENT,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Add what each ``text`` shares with the ``item_id, text`` of a benchmark.
@@ -53,7 +58,7 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    min_percent: float = 5,
+    min_percent: float = MIN_PERCENT,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` does not find contaminated."""
@@ -100,11 +105,27 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes
     def overlap_with(part: int) -> Column:
         return _overlap(docs, _Part(items.where(part_of_item == part).distinct().toArrow(), window))
 
-    name, passes = unused_name(docs, "overlap"), LoopState()
-    searched = spread(docs).withColumn(name, F.explode(F.array(overlap_with(0))))
-    for part in range(1, parts):
-        searched = passes.advance(searched).withColumn(name, _both(F.col(name), overlap_with(part)))
-    return searched, name
+    docs, name = spread(docs), unused_name(docs, "overlap")
+    if parts == 1:
+        return docs.withColumn(name, F.explode(F.array(overlap_with(0)))), name
+    docs, further = look_up(docs, _text_digest(), _findings_by_text(docs, map(overlap_with, range(1, parts))))
+    return docs.withColumn(name, F.explode(F.array(_both(overlap_with(0), F.col(further))))).drop(further), name
+
+
+@stored_result
+def _findings_by_text(docs: DataFrame, overlaps: Iterable[Column]) -> DataFrame:
+    """The ``digest`` of each text that has any of some overlaps, and a struct of all its ``hits, items``."""
+
+    def one_pass(overlap: Column) -> DataFrame:
+        found = docs.select("text", F.inline(F.array(overlap))).where(F.size("hits") > 0)
+        return materialize(found.select(_text_digest(), spans.merge(F.col("hits")).alias("hits"), "items"))
+
+    pooled = F.struct(*[F.flatten(F.collect_set(name)).alias(name) for name in _FINDINGS])
+    return reduce(DataFrame.unionByName, map(one_pass, overlaps)).groupBy("digest").agg(pooled.alias("findings"))
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
 
 
 def _overlap(docs: DataFrame, part: _Part) -> Column:
@@ -117,9 +138,9 @@ def _overlap(docs: DataFrame, part: _Part) -> Column:
     return F.arrow_udf(search, _OVERLAP)("text")
 
 
-def _both(first: Column, second: Column) -> Column:
-    lists = [F.concat(first[name], second[name]).alias(name) for name in ("hits", "items")]
-    return F.struct(first["n_words"].alias("n_words"), *lists)
+def _both(overlap: Column, further: Column) -> Column:
+    lists = [F.flatten(F.array_compact(F.array(overlap[name], further[name]))).alias(name) for name in _FINDINGS]
+    return F.struct(overlap["n_words"].alias("n_words"), *lists)
 
 
 def _judge(overlap: Column, min_percent: float) -> Column:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lodeworks.llm.buffers import Words
@@ -63,3 +64,18 @@ def test_dropping_leaves_clean_rows_and_their_columns_as_they_are(spark):
     assert rows(drop_contaminated(twice, benchmark(spark, [(1, "The answer")]))) == rows(twice.where("doc_id > 0"))
     assert rows(drop_contaminated(twice, benchmark(spark, []))) == rows(twice)
     assert rows(find_contamination(documents(spark, []), benchmark(spark, [(1, "a")]))) == []
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_passes_over_a_large_benchmark_store_no_text(spark, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def note_columns(writer, path):
+        stored.extend(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_columns)
+    items = benchmark(spark, [(at, f"question {at}") for at in range(8)])
+    docs = documents(spark, [f"Question {at}?" for at in range(10)] * 2 + [None])
+    assert rows(drop_contaminated(docs, items, part_bytes=32), "doc_id") == [(8,), (9,), (18,), (19,), (20,)]
+    assert stored and "text" not in stored
