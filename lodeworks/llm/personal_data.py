@@ -1,8 +1,9 @@
 """Personal data in texts: known formats, and identifiers found by the company that they keep.
 
-The matches of the known formats are seeds. The words around them are patterns, and patterns and identifiers form
-a bipartite graph over the whole corpus. Confidence flows through it in rounds: a pattern is trusted if enough of
-its identifiers are, and then vouches for its others, which in turn may raise further patterns.
+The matches of the known formats are seeds, and so are any examples that the caller lists. The words around them
+are patterns, and patterns and identifiers form a bipartite graph over the whole corpus. Confidence flows through
+it in rounds: a pattern is trusted if enough of its identifiers are, and then vouches for its others, which in
+turn may raise further patterns.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from lodeworks.llm.columns import attach, document_key, let, unused_name
 from lodeworks.llm.spans import Detector
 from lodeworks.operators.joins import balanced_join
 from lodeworks.sources.sizing import spread
+from lodeworks.sources.tables import small_table
 from lodeworks.sources.workspace import materialize, stored_result
 
 LIKELY = "likely_"
@@ -83,26 +85,34 @@ class Bootstrapping:
     decay: float = 0.95
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), examples: DataFrame | None = None
+) -> DataFrame:
     """Add ``personal_data``, the spans ``kind, start, end`` of each ``doc_id, text`` in order.
 
     The kinds are those of ``KNOWN_FORMATS``, which may overlap, and the same with ``likely_`` in front for
     discovered identifiers. Those are marked wherever they occur, also outside a trusted pattern. Of equally
     likely kinds the one that sorts last wins.
 
+    ``examples`` (``value, kind``) teach further kinds, such as patient numbers. They are matched in either case
+    among the tokens that could be identifiers. Those with a null are ignored, and repeats count once.
+
     A null or empty text has no spans. Copies of a text add no evidence, and all get the same spans whatever
     their ids. Other columns stay.
     """
-    return _with_spans(docs, settings, "personal_data")
+    return _with_spans(docs, settings, examples, "personal_data")
 
 
 def redact_personal_data(
-    docs: DataFrame, placeholder: str = "<PERSONAL>", settings: Bootstrapping = Bootstrapping()
+    docs: DataFrame,
+    placeholder: str = "<PERSONAL>",
+    settings: Bootstrapping = Bootstrapping(),
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """The same rows and columns, with a placeholder in ``text`` for all that is found."""
     name = unused_name(docs, "personal_data")
     redacted = spans.redact(F.col("text"), F.col(name), placeholder)
-    return _with_spans(docs, settings, name).withColumn("text", redacted).drop(name)
+    return _with_spans(docs, settings, examples, name).withColumn("text", redacted).drop(name)
 
 
 @stored_result
@@ -151,20 +161,23 @@ def _vouched_instances(edges: DataFrame, trusted: DataFrame, decay: float) -> Da
     return best.select("instance", "best.kind", "best.confidence")
 
 
-def _with_spans(docs: DataFrame, settings: Bootstrapping, name: str) -> DataFrame:
-    found = _spans_by_document(docs, settings).withColumnRenamed("spans", name)
+def _with_spans(docs: DataFrame, settings: Bootstrapping, examples: DataFrame | None, name: str) -> DataFrame:
+    if examples is None:
+        examples = small_table(docs.sparkSession, [], "value string, kind string")
+    listed = examples.select("value", "kind").dropna().select(_instance().alias("instance"), "kind").distinct()
+    found = _spans_by_document(docs, listed, settings).withColumnRenamed("spans", name)
     return attach(docs, found, name, F.array().cast(spans.KIND_SPANS))
 
 
 @stored_result
-def _spans_by_document(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
+def _spans_by_document(docs: DataFrame, listed: DataFrame, settings: Bootstrapping) -> DataFrame:
     """``doc, variant, spans`` for the documents that have any."""
     mentions = materialize(_mentions(docs))
     is_seed = F.col("kind") != _CANDIDATES.kind
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance")
-    known = bootstrap(edges, mentions.where(is_seed), settings)
+    known = bootstrap(edges, mentions.where(is_seed).select("instance", "kind").union(listed), settings)
     discovered = known.where("round > 0").select("instance", F.concat(F.lit(LIKELY), "kind").alias("kind"))
-    added = balanced_join(mentions.where(~is_seed).drop("kind"), materialize(discovered), ["instance"])
+    added = balanced_join(mentions.where(~is_seed).drop("kind"), materialize(discovered.union(listed)), ["instance"])
     everything = mentions.where(is_seed).unionByName(added).groupBy("doc", "variant")
     unordered = everything.agg(F.collect_set(F.struct("kind", "start", "end")).alias("spans"))
     return unordered.withColumn("spans", spans.in_order(F.col("spans"), [each.kind for each in KNOWN_FORMATS]))
@@ -183,11 +196,16 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return (
         texts.select(*document_key(), "text")
         .select("doc", "variant", F.inline(found))
-        .withColumns({"instance": F.xxhash64(F.lower("value")), "left": left, "right": right})
+        .withColumns({"instance": _instance(), "left": left, "right": right})
         .select("doc", "variant", "kind", "start", "end", "instance", _patterns().alias("patterns"))
     )
 
 
+def _instance() -> Column:
+    """The node of the graph that stands for a ``value`` in any case."""
+    return F.xxhash64(F.lower("value"))
+
+
 def _context_words(context: Column) -> Column:
     return F.regexp_extract_all(F.lower(context), F.lit(r"\p{L}+"), 0)
 

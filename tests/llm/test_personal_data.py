@@ -47,6 +47,15 @@ def test_identifiers_in_the_company_of_seeds_are_found_everywhere(spark):
     ]
 
 
+def test_listed_examples_teach_a_kind_that_has_no_format(spark):
+    texts = ["Admitted patient px-9999 today", "PX-0001", "Order px-7777 left"]
+    texts += [f"Admitted patient px-{n:04d} today" for n in range(30)]
+    listed = [(f"Px-{n:04d}", "patient") for n in (1, *range(30))] + [(None, "patient"), ("px-7777", None)]
+    examples = small_table(spark, listed, "value string, kind string")
+    found = find_personal_data(documents(spark, texts), examples=examples)
+    assert found_spans(found, "personal_data")[:3] == [[("likely_patient", 17, 24)], [("patient", 0, 7)], []]
+
+
 def test_discoveries_raise_patterns_that_no_seed_has(spark):
     graph = [(pattern, n) for pattern in ("to _", "write to _", "to _ today") for n in range(60)]
     graph += [("from _", n) for n in range(45, 62)] + [("the _", n) for n in (0, 1, 2, 3, 97, 98, 99)]
