@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodeworks.llm import byte_gru
@@ -14,10 +14,12 @@ from lodeworks.llm.buffers import ranges, text_bytes
 from lodeworks.llm.byte_gru import PADDING, ByteGru
 from lodeworks.llm.columns import with_fields
 from lodeworks.llm.shipping import ship_library
+from lodeworks.sources.filesystem import read_document, write_document
 from lodeworks.sources.sizing import spread
 from lodeworks.sources.tables import small_table
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.35
 
 _LETTER = r"\pL"
 _MOST_LANGUAGES = 1000
@@ -48,6 +50,18 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteGru
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read a saved model."""
+        document = read_document(spark, path)
+        weights = {name: np.array(values, np.float32) for name, values in document["network"].items()}
+        return cls(tuple(document["languages"]), ByteGru(**weights))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        weights = {name: values.tolist() for name, values in self.network._asdict().items()}
+        write_document(spark, path, {"languages": self.languages, "network": weights})
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """``lang_pred, score`` for each text."""
         pooled = self.probabilities(texts)
@@ -109,7 +123,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.35, languages: Collection[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, whose language is determined with at least that score and among those wanted."""
     ship_library(docs.sparkSession)
