@@ -14,8 +14,7 @@ from lodeworks.functions.integers import ExactDot
 from lodeworks.operators.joins import balanced_join, look_up_each, tiled_join
 
 DEFAULT_THRESHOLD = 0.8
-
-_DECIMALS = 9
+DECIMALS = 9
 
 
 def as_other(table: DataFrame, *unchanged: str) -> DataFrame:
@@ -83,7 +82,7 @@ def cosines(dots: DataFrame, dot: ExactDot) -> DataFrame:
 
 def rounded_cosine() -> Column:
     """The cosine as it is compared: to nine decimals, so that rounding noise decides nothing."""
-    return F.floor(F.col("cosine") * 10**_DECIMALS + 0.5) / 10**_DECIMALS
+    return F.floor(F.col("cosine") * 10**DECIMALS + 0.5) / 10**DECIMALS
 
 
 def check_threshold(threshold: float) -> None:
@@ -97,11 +96,6 @@ def reaching(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.where(rounded_cosine() >= threshold).select("i", "j", "cosine")
 
 
-def smaller_first(pairs: DataFrame) -> DataFrame:
-    """The pairs ``(i, other)`` with the smaller row as ``i``."""
-    return pairs.select(F.least("i", "other").alias("i"), F.greatest("i", "other").alias("other"))
-
-
 def both_orders(pairs: DataFrame) -> DataFrame:
     """Each pair ``(i, j)`` and, unless it pairs a row with itself, its mirror image."""
     i, j, mirrored = F.col("i"), F.col("j"), F.col("mirrored")

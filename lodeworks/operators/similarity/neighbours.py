@@ -9,24 +9,27 @@ from lodeworks.operators.joins import balanced_join
 from lodeworks.operators.matrices.rows import Rows
 from lodeworks.operators.ranking import top_per_group
 from lodeworks.operators.similarity import pruning
-from lodeworks.operators.similarity.dots import both_orders, rounded_cosine, smaller_first
+from lodeworks.operators.similarity.dots import both_orders, rounded_cosine
 from lodeworks.operators.similarity.pruning import PAIRS_PER_CELL, SLACK, SplitRows
+from lodeworks.operators.similarity.row_blocks import BLOCK_CELLS, RowBlocks
 from lodeworks.sources.workspace import materialize, stored_result
 
-_COLUMNS_TRIED_FIRST = 2
 _SHORTLIST_GROWTH = 4
 
 
 @stored_result
-def nearest_rows(cells: DataFrame, k: int = 10, pairs_per_cell: float = PAIRS_PER_CELL) -> DataFrame:
+def nearest_rows(
+    cells: DataFrame, k: int = 10, pairs_per_cell: float = PAIRS_PER_CELL, block_cells: int = BLOCK_CELLS
+) -> DataFrame:
     """``i, place, j, cosine, shared``: each row's ``k`` most similar other rows with a positive cosine.
 
-    Ties go to the smallest ``j``. ``shared`` counts the columns that both rows have.
+    Ties go to the smallest ``j``. ``shared`` counts the columns that both rows have. ``pairs_per_cell`` and
+    ``block_cells`` divide the work and never change the result.
     """
     split = SplitRows(Rows.of(cells), pairs_per_cell)
     partners = [both_orders(split.rare_cosines(floor=0))]
     if split.has_popular:
-        partners += _popular_neighbours(split, k)
+        partners += _popular_neighbours(split, RowBlocks(split, block_cells), k)
     return _best(reduce(DataFrame.unionByName, partners), k)
 
 
@@ -36,7 +39,7 @@ def _best(cosines: DataFrame, k: int) -> DataFrame:
     return ranked.select("i", "place", "j", "cosine", "shared")
 
 
-def _popular_neighbours(split: SplitRows, k: int) -> list[DataFrame]:
+def _popular_neighbours(split: SplitRows, blocks: RowBlocks, k: int) -> list[DataFrame]:
     """Among each row's partners that share no rare column with it: all that may be of its ``k`` nearest.
 
     All rows outside a row's shortlist rank below it by the popular columns. That settles the row if rare
@@ -44,7 +47,7 @@ def _popular_neighbours(split: SplitRows, k: int) -> list[DataFrame]:
     """
     settled, open_rows, length = [], split.twins, k + 1 + k // 2
     while not open_rows.isEmpty():
-        partners = materialize(pruning.for_all_twins(_shortlists(split, open_rows, length), "i", open_rows))
+        partners = materialize(pruning.for_all_twins(_shortlists(split, blocks, open_rows, length), "i", open_rows))
         lowered = split.opposed_pairs(partners).groupBy("i").count()
         open_rows = materialize(open_rows.join(lowered.where(F.col("count") >= length - k), "i", "left_semi"))
         decided = partners.where(F.col("i") != F.col("j")).join(open_rows, "i", "left_anti")
@@ -54,23 +57,24 @@ def _popular_neighbours(split: SplitRows, k: int) -> list[DataFrame]:
 
 
 @stored_result
-def _shortlists(split: SplitRows, twins: DataFrame, length: int) -> DataFrame:
+def _shortlists(split: SplitRows, blocks: RowBlocks, twins: DataFrame, length: int) -> DataFrame:
     """For the first of the given twins: the ``length`` rows that rank highest by the popular columns alone.
 
-    A row first tries a few leaders at angles like its own in its heaviest columns. The last cosine on that
-    provisional list is a floor for the true list, and the exact search looks only above it.
+    A row first searches the blocks that promise most. The last cosine on that provisional list is a floor for
+    the true list, and the rest of the search looks only above it.
     """
-    targets = split.seekers(split.first_twins(), floor=0).drop("floor")
-    cells = balanced_join(targets, materialize(twins.select(F.col("first").alias("i")).distinct()), ["i"])
-    earliest_twins = materialize(top_per_group(split.twins, ["first"], ["i"], length))
+    cells = balanced_join(blocks.cells, materialize(twins.select(F.col("first").alias("i")).distinct()), ["i"])
+    tried = materialize(blocks.first_visits(cells))
+    provisional = materialize(_best(blocks.search(tried, length), length))
+    floors = provisional.where(F.col("place") == length).select("i", (F.col("cosine") - SLACK).alias("floor"))
+    seekers = balanced_join(cells, floors, ["i"], "left").fillna({"floor": -SLACK})
 
-    def shortlist(pairs: DataFrame) -> DataFrame:
-        best_firsts = materialize(_best(both_orders(split.popular_cosines(smaller_first(pairs))), length))
-        return _best(pruning.for_all_twins(best_firsts, "j", earliest_twins), length)
+    found = provisional.drop("place")
+    further = materialize(blocks.needed_visits(seekers).join(tried, ["i", "block"], "left_anti"))
+    if not further.isEmpty():
+        found = found.unionByName(blocks.search(further, length))
+    if not blocks.long_rows.isEmpty():
+        found = found.unionByName(split.popular_cosines(pruning.reachable_pairs(seekers, blocks.long_rows)))
 
-    heaviest = top_per_group(cells, ["i"], [F.abs("weight").desc(), "j"], _COLUMNS_TRIED_FIRST)
-    sides = (pruning.in_sectors(side, 2 * length) for side in (heaviest, targets))
-    provisional = shortlist(pruning.pair_with_leaders(*sides, F.desc("tail"), length, within=["sector"]))
-    floors = provisional.where(F.col("place") == length).select("i", (F.col("cosine") - SLACK).alias("floor"))
-    seekers = balanced_join(cells, materialize(floors), ["i"], "left").fillna({"floor": -SLACK})
-    return shortlist(pruning.reachable_pairs(seekers, targets)).drop("place")
+    earliest_twins = materialize(top_per_group(split.twins, ["first"], ["i"], length))
+    return _best(pruning.for_all_twins(materialize(_best(found, length)), "j", earliest_twins), length).drop("place")

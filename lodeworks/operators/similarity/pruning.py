@@ -11,7 +11,6 @@ as *twins*, and the first of them searches on behalf of all.
 """
 
 import math
-from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,8 +44,8 @@ class SplitRows:
 
     ``popular``
         The cells of popular columns, with their ``weight`` in the unit row, whether that is ``positive``,
-        the row's ``tail`` there, ``beyond`` (the tail without the cell itself), the ``angle`` between
-        tail and column, and roughly the ``column_size``.
+        the row's ``squares``, its ``tail`` there, ``beyond`` (the tail without the cell itself), and the
+        ``angle`` between tail and column.
     ``twins``
         Each row ``i`` with popular cells, the ``first`` of its twins, and whether it has ``only_popular``
         cells.
@@ -55,7 +54,7 @@ class SplitRows:
     def __init__(self, rows: Rows, pairs_per_cell: float):
         column_levels = _popular_columns(rows, pairs_per_cell)
         self.has_popular = column_levels is not None
-        self._dot = ExactDot.for_vectors(rows.largest_squares)
+        self.dot = ExactDot.for_vectors(rows.largest_squares)
         if self.has_popular:
             self._rare_dots = materialize(self._dots_of(self._split_off(rows.cells, column_levels)))
         else:
@@ -73,8 +72,8 @@ class SplitRows:
     def rare_cosines(self, floor: float) -> DataFrame:
         """The whole cosines of the pairs ``i < j`` that share a rare column and might reach the floor."""
         if not self.has_popular:
-            return dots.cosines(self._rare_dots, self._dot)
-        promising = self._rare_dots.where(dots.cosine(self._dot) + F.col("reach") >= floor - SLACK)
+            return dots.cosines(self._rare_dots, self.dot)
+        promising = self._rare_dots.where(dots.cosine(self.dot) + F.col("reach") >= floor - SLACK)
         popular = self._popular_terms(promising.where(F.col("reach") > 0).select("i", "other"))
         return self._cosines(popular.unionByName(promising.drop("reach")))
 
@@ -92,7 +91,7 @@ class SplitRows:
 
     def opposed_pairs(self, popular_cosines: DataFrame) -> DataFrame:
         """The given pairs whose rare columns lower their cosine."""
-        opposed = self._rare_pairs((F.col("reach") > 0) & (self._dot.value() < 0))
+        opposed = self._rare_pairs((F.col("reach") > 0) & (self.dot.value() < 0))
         return popular_cosines.join(opposed, _is_same_pair(), "left_semi")
 
     def _split_off(self, all_cells: DataFrame, column_levels: DataFrame) -> DataFrame:
@@ -107,28 +106,28 @@ class SplitRows:
             "i",
             "j",
             "v",
+            "squares",
             weight.alias("weight"),
             (F.col("v") > 0).alias("positive"),
             tail,
             beyond.alias("beyond"),
             F.atan2(beyond, weight).alias("angle"),
-            F.pow(2, F.col("level") / (_GRADES_PER_DOUBLING * _LEVELS_PER_GRADE)).alias("column_size"),
         )
         self._popular_rows = levels.where(F.col("is_top") & ~is_rare)
         self.twins = materialize(_find_twins(self._popular_rows))
         return cells.where(is_rare).select("i", "j", "v", "squares", "reach")
 
     def _dots_of(self, rare: DataFrame) -> DataFrame:
-        return dots.shared_column_dots(rare, rare, self._dot, F.col("i") < F.col("other"), ["reach"])
+        return dots.shared_column_dots(rare, rare, self.dot, F.col("i") < F.col("other"), ["reach"])
 
     def _rare_pairs(self, condition: Column) -> DataFrame:
         return self._rare_dots.where(condition).select(F.col("i").alias("low"), F.col("other").alias("high"))
 
     def _popular_terms(self, pairs: DataFrame) -> DataFrame:
-        return dots.probed_terms(pairs, self.popular, self._popular_rows, self._dot)
+        return dots.probed_terms(pairs, self.popular, self._popular_rows, self.dot)
 
     def _cosines(self, terms: DataFrame) -> DataFrame:
-        return dots.cosines(dots.add_dots(terms, self._dot), self._dot)
+        return dots.cosines(dots.add_dots(terms, self.dot), self.dot)
 
 
 def for_all_twins(cosines: DataFrame, end: str, twins: DataFrame) -> DataFrame:
@@ -137,25 +136,16 @@ def for_all_twins(cosines: DataFrame, end: str, twins: DataFrame) -> DataFrame:
     return balanced_join(cosines.withColumnRenamed(end, "first"), members, ["first"]).drop("first")
 
 
-def pair_with_leaders(
-    seekers: DataFrame, targets: DataFrame, order: Column, count: int, within: Sequence[str] = ()
-) -> DataFrame:
-    """Pair popular cells with the first ``count`` targets, in some order, of the same column, sign and ``within``.
+def pair_with_leaders(seekers: DataFrame, targets: DataFrame, order: Column, count: int) -> DataFrame:
+    """Pair popular cells with the first ``count`` targets, in some order, of the same column and sign.
 
     These pairs are only a first guess, which makes the exact search that follows cheaper.
     """
-    keys = [*_COLUMN_AND_SIGN, *within]
+    keys = _COLUMN_AND_SIGN
     leaders = top_per_group(targets, keys, [order, "i"], count).select(*keys, F.col("i").alias("other"))
     return balanced_join(seekers.select("i", *keys), materialize(leaders), keys)
 
 
-def in_sectors(cells: DataFrame, size: int) -> DataFrame:
-    """Each popular cell in a ``sector`` of angles with about ``size`` cells, a wider one, and its whole column."""
-    sectors = F.array_distinct(F.array(F.lit(1), *[F.ceil(F.col("column_size") / size / n) for n in (1, 16)]))
-    places = F.transform(sectors, lambda n: F.xxhash64(n, F.floor(F.col("angle") / (math.pi / 2) * n)))
-    return cells.withColumn("sector", F.explode(places))
-
-
 def reachable_pairs(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     """Pair popular cells with the ``targets`` in their column that could reach the seeker's ``floor``.
 
@@ -164,7 +154,7 @@ def reachable_pairs(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     sectors in which the band's longest tail could be enough.
     """
     band, angle = [*_COLUMN_AND_SIGN, "band"], F.col("angle")
-    banded = materialize(_with_band(targets).drop("v", "floor"))
+    banded = materialize(_with_band(targets).drop("v", "squares", "floor"))
     bands = materialize(
         banded.groupBy(*band).agg(
             F.max("tail").alias("best_tail"),
@@ -185,7 +175,7 @@ def reachable_pairs(seekers: DataFrame, targets: DataFrame) -> DataFrame:
         balanced_join(seekers, bands.withColumnRenamed("positive", "other_positive"), ["j"])
         .where((needed <= 1) & (first <= F.col("high")) & (last >= F.col("low")))
         .withColumn("sector", F.explode(F.sequence(sector(first), sector(last))))
-        .select(*seekers.drop("v").columns, "other_positive", "band", "sector")
+        .select(*seekers.drop("v", "squares").columns, "other_positive", "band", "sector")
     )
     met = tiled_join(visits, dots.as_other(placed, "j", "band", "sector"), ["j", "other_positive", "band", "sector"])
     bound = F.col("weight") * F.col("other_weight") + F.col("beyond") * F.col("other_beyond")

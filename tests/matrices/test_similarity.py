@@ -8,6 +8,7 @@ import pytest
 from lodeworks.operators import similarity
 from lodeworks.operators.matrices.algebra import CELL_SCHEMA
 from lodeworks.operators.similarity.pruning import SplitRows
+from lodeworks.operators.similarity.row_blocks import RowBlocks
 from lodeworks.plans import matrices, matrices_sql
 from lodeworks.sources.tables import small_table
 from lodeworks.sources.workspace import materialize
@@ -40,6 +41,18 @@ def as_rows(cosines):
     return [(i, j, cosine) for (i, j), cosine in cosines.items()]
 
 
+def nearest_of_all(cells, k):
+    partners = {}
+    for (i, j), cosine in brute_force.cosines(cells).items():
+        if i != j and cosine > 0:
+            partners.setdefault(i, []).append((-round(cosine, 9), j, cosine))
+    return [
+        (i, place, j, cosine)
+        for i, found in partners.items()
+        for place, (_, j, cosine) in enumerate(sorted(found)[:k], start=1)
+    ]
+
+
 def test_row_cosine(spark):
     cells = crowded_cells(0)
     assert_same_rows(
@@ -80,17 +93,16 @@ def test_similar_pairs(spark, pairs_per_cell, threshold):
 
 @pytest.mark.parametrize(("pairs_per_cell", "k"), [(ALL_PAIRS, 3), (PRUNED, 2), (PRUNED, 10), (0, 3)])
 def test_nearest_rows(spark, pairs_per_cell, k):
-    cells, partners = crowded_cells(k), {}
-    for (i, j), cosine in brute_force.cosines(cells).items():
-        if i != j and cosine > 0:
-            partners.setdefault(i, []).append((-round(cosine, 9), j, cosine))
-    expected = [
-        (i, place, j, cosine)
-        for i, found in partners.items()
-        for place, (_, j, cosine) in enumerate(sorted(found)[:k], start=1)
-    ]
+    cells = crowded_cells(k)
     nearest = similarity.nearest_rows(table_of(spark, cells), k, pairs_per_cell)
-    assert_same_rows(nearest.drop("shared").collect(), expected)
+    assert_same_rows(nearest.drop("shared").collect(), nearest_of_all(cells, k))
+
+
+def test_nearest_rows_across_small_blocks_and_beside_rows_too_long_for_one(spark):
+    top = 2**63 - 1
+    cells = crowded_cells(5) + [(900, 900, top), (900, 901, top - 1), (901, 900, 2 - top), (901, 901, top - 1)]
+    nearest = similarity.nearest_rows(table_of(spark, cells), k=3, pairs_per_cell=0, block_cells=24)
+    assert_same_rows(nearest.drop("shared").collect(), nearest_of_all(cells, 3))
 
 
 @pytest.mark.parametrize("pairs_per_cell", [ALL_PAIRS, PRUNED])
@@ -132,13 +144,38 @@ def test_copies_at_the_threshold_all_pair_up_and_a_weak_shared_column_adds_no_ca
     assert sum(candidates) < 10
 
 
-def test_doubling_the_rows_under_full_columns_does_not_quadruple_the_candidates(spark, candidates):
-    chance, totals = random.Random(0), []
-    for size in (600, 1200):
-        cells = [(i, j, chance.choice([-1, 1, 1]) * chance.randrange(1, 9999)) for i in range(size) for j in (0, 1)]
-        nearest = similarity.nearest_rows(table_of(spark, cells), k=3)
-        totals.append(sum(candidates) - sum(totals))
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of rows that each search sends to a block."""
+    counts, search = [], RowBlocks.search
+
+    def count_and_search(blocks, sent, k):
+        counts.append(sent.count())
+        return search(blocks, sent, k)
+
+    monkeypatch.setattr(RowBlocks, "search", count_and_search)
+    return counts
+
+
+def search_full_columns(spark, size, width, block_cells):
+    chance = random.Random(size)
+    cells = [(i, j, chance.choice([-1, 1, 1]) * chance.randrange(1, 9999)) for i in range(size) for j in range(width)]
+    nearest = similarity.nearest_rows(table_of(spark, cells), k=3, block_cells=block_cells)
     unit = brute_force.unit_rows(cells)
     expected = -np.sort(-unit @ unit.T)[:, 1:4]
     assert [cosine for *_, cosine in rows(nearest, "i", "place", "cosine")] == pytest.approx(expected.ravel(), abs=2e-9)
+    assert rows(nearest.select("shared").distinct()) == [(width,)]
+
+
+def test_doubling_the_rows_under_full_columns_does_not_quadruple_the_candidates(spark, candidates, visits):
+    totals = []
+    for size in (600, 1200):
+        search_full_columns(spark, size, width=2, block_cells=64)
+        totals.append(sum(candidates) + sum(visits) - sum(totals))
     assert totals[1] < 2.5 * totals[0]
+
+
+def test_no_pair_is_shuffled_where_the_bounds_rule_nothing_out(spark, candidates, visits):
+    search_full_columns(spark, size=1200, width=16, block_cells=16 * 400)
+    assert not candidates
+    assert sum(visits) <= 1200 * 3
