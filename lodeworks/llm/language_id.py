@@ -1,4 +1,8 @@
-"""The language of whole texts, from a recurrent network that labels each of their bytes."""
+"""The language of whole texts, from a recurrent network that labels each of their bytes.
+
+Besides the languages the network has a label for foreign scripts. Without it, a text unlike any example would
+still be given to one of the languages, often with a high score.
+"""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -26,6 +30,10 @@ _MOST_LANGUAGES = 1000
 _WINDOW_BYTES, _WINDOWS_AT_ONCE = 128, 384
 _TRAINING_WINDOW_BYTES, _TRAINING_WINDOWS = 48, 64
 
+# The code points from Greek to the end of Hangul, and the size of an alphabet that is drawn from among them.
+_FOREIGN_CODE_POINTS, _FOREIGN_ALPHABET = (0x0370, 0xD7A3), 64
+_FOREIGN_TEXTS, _FOREIGN_CHARS = 1000, 64
+
 
 @dataclass(frozen=True)
 class Training:
@@ -45,7 +53,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the language of each of its labels."""
+    """A network and the language of each of its labels but the last, which stands for foreign scripts."""
 
     languages: tuple[str, ...]
     network: ByteGru
@@ -74,7 +82,8 @@ class LanguageModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """(text, language): the mean over all bytes of a text of their probabilities.
 
-        A text is read in consecutive windows, which makes long texts as parallel as short ones.
+        What they leave of 1 is the share of foreign script. A text is read in consecutive windows, which makes
+        long texts as parallel as short ones.
         """
         data, offsets = text_bytes(texts)
         counts = -(-np.diff(offsets) // _WINDOW_BYTES)
@@ -84,7 +93,7 @@ class LanguageModel:
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             some = slice(first, first + _WINDOWS_AT_ONCE)
             windows = _windows(data, starts[some], offsets[owners[some] + 1], _WINDOW_BYTES)
-            per_position = self.network.probabilities(windows) * (windows != PADDING)
+            per_position = self.network.probabilities(windows)[:-1] * (windows != PADDING)
             np.add.at(totals, owners[some], per_position.sum(axis=1).T)
         return totals / np.maximum(np.diff(offsets), 1)[:, None]
 
@@ -97,17 +106,18 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     sample = _sample(labelled, training)
     languages, sizes = np.unique(sample["lang"].to_numpy(), return_counts=True)
     generator = np.random.default_rng(training.seed)
-    network = ByteGru.random(training.units, len(languages), generator)
-    data, offsets = text_bytes(sample["excerpt"])
+    sizes = np.append(sizes, _FOREIGN_TEXTS)
+    network = ByteGru.random(training.units, len(sizes), generator)
+    data, offsets = text_bytes(pa.array(sample["excerpt"].cast(pa.binary()).to_pylist() + _foreign_texts(generator)))
 
     def draw_batch() -> tuple[np.ndarray, np.ndarray]:
-        labels = generator.integers(len(languages), size=_TRAINING_WINDOWS)
+        labels = generator.integers(len(sizes), size=_TRAINING_WINDOWS)
         rows = (np.cumsum(sizes) - sizes)[labels] + generator.integers(sizes[labels])
         starts = generator.integers(offsets[rows], offsets[rows + 1])
         ends = np.minimum(offsets[rows + 1], starts + generator.integers(1, 4 * _WINDOW_BYTES, len(rows)))
         return _windows(data, starts, ends, _TRAINING_WINDOW_BYTES), labels
 
-    if len(languages) > 1:
+    if len(languages):
         byte_gru.train(network, draw_batch, training.steps, training.rate)
     return LanguageModel(tuple(languages), network)
 
@@ -116,7 +126,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the most probable language of ``text``, and that probability as ``score``.
 
     Nothing but the text counts. A text that is null or has no letter gets ``und`` and 0, as do all texts if
-    the model saw no example. Ties go to the language that sorts first. Other columns stay.
+    the model saw no example. One in a script that no example has gets a score near 0. Ties go to the language
+    that sorts first. Other columns stay.
     """
     ship_library(docs.sparkSession)
     return with_fields(spread(docs), _prediction(model))
@@ -162,6 +173,15 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     return chosen.orderBy(*chosen.columns).limit(training.max_rows).toArrow().sort_by("lang")
 
 
+def _foreign_texts(generator: np.random.Generator) -> list[bytes]:
+    """Random words in random alphabets. Low code points are drawn more often, as their scripts are smaller."""
+    shape = (_FOREIGN_TEXTS, _FOREIGN_CHARS)
+    firsts = np.geomspace(*_FOREIGN_CODE_POINTS, _FOREIGN_TEXTS, dtype=int)[:, None]
+    is_space = generator.random(shape) < generator.uniform(0, 0.25, firsts.shape)
+    characters = np.where(is_space, ord(" "), firsts + generator.integers(_FOREIGN_ALPHABET, size=shape))
+    return ["".join(map(chr, text)).encode() for text in characters]
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """(time, window): so many bytes from each start, with padding from its end on."""
     positions = starts + np.arange(length)[:, None]

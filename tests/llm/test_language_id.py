@@ -70,6 +70,25 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
     assert rows(keep_identified(docs, model, languages=["en"])) == []
 
 
+def test_texts_in_a_script_that_no_example_has_are_dropped(spark, model):
+    foreign = ["Сегодня хорошая погода", "Καλημέρα σε όλους", "صباح الخير يا صديقي", "今天天气很好", "오늘 날씨가 좋다"]
+    docs = documents(spark, [*foreign, f"{prose(random.Random(3), 40)} {foreign[0]}"])
+    assert max(by_id(identify_languages(docs, model), "score")[:-1]) < 0.2
+    assert rows(keep_identified(docs, model), "doc_id") == [(len(foreign),)]
+
+
+def test_a_labelled_language_is_kept_whatever_its_script(spark):
+    generator = random.Random(4)
+    scripts = {"ru": "тхеингрвалоуы", "zh": "的一是不了人我在有他这中大"}
+
+    def written_in(lang):
+        return prose(generator, 40).translate(str.maketrans("theingrwalouy", scripts[lang]))
+
+    model = fit_language_model(labelled(spark, [(lang, written_in(lang)) for lang in list(scripts) * 30]), QUICK)
+    docs = documents(spark, [written_in("ru"), written_in("zh"), "صباح الخير يا صديقي"])
+    assert by_id(identify_languages(keep_identified(docs, model, min_score=0.8), model), "lang_pred") == ["ru", "zh"]
+
+
 def test_the_model_ignores_order_partitioning_and_copies(spark, examples, model):
     again = fit_language_model(labelled(spark, examples[::-1] + examples[:1] * 500).repartition(3), QUICK)
     assert all(map(np.array_equal, again.network, model.network))
