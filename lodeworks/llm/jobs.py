@@ -97,7 +97,7 @@ def mix_sources(
 
 @_published
 def judge_urls(spark: SparkSession, pages: str, rules: str, labelled: str | None) -> DataFrame:
-    """Give every page a verdict: that of a rule, or else of trees that learn from labelled or ruled URLs."""
+    """Give every page a verdict: that of a rule, or else of trees that learn from given or presumed labels."""
     model = url_filter.fit_url_model(spark.read.parquet(labelled)) if labelled else None
     return url_filter.filter_urls(spark.read.parquet(pages), spark.read.parquet(rules), model)
 

@@ -76,7 +76,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow every page: by ``URL_RULES``, or else by trees that learn from what those decide."""
+    """Whether to allow every page: by ``URL_RULES``, or else by trees that learn from presumed labels."""
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
     judged = url_filter.filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")

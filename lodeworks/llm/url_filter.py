@@ -1,5 +1,6 @@
 """Allowing or blocking URLs: by rules where one fits, and otherwise by boosted trees on how the URL is spelt."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,20 @@ from lodeworks.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that, standing alone in a host name, suggest gambling, adult content, drug sales, advertising or fraud.
+SUSPECT_WORDS = (
+    "bet bets betting casino jackpot lottery poker slots "
+    "adult escort porn sex xxx "
+    "pills steroids viagra "
+    "ads adserver banner popup "
+    "malware phishing spam warez"
+).split()
+
 FEATURES = (
     "length",
     "host_length",
     "host_depth",
+    "host_hyphens",
     "path_depth",
     "digit_ratio",
     "entropy",
@@ -76,6 +87,17 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return judged.withColumns({"rule": winner["rule"], "verdict": winner["verdict"]}).drop(fitting)
 
 
+def presumed_labels(ruled: DataFrame, suspect_words: Collection[str] = SUSPECT_WORDS) -> DataFrame:
+    """``url, verdict`` for every row from :func:`apply_rules`, to learn from where nobody has labelled URLs.
+
+    Where no rule fits, a host with a suspect word is presumed bad and any other good. The rules alone would be a
+    skewed sample: one that blocks a single folder could be all that is known of a whole top-level domain.
+    """
+    words = F.lit(sorted(word.lower() for word in suspect_words)).cast("array<string>")
+    presumed = F.when(F.arrays_overlap(F.split("host", "[^a-z]+"), words), BLOCK).otherwise(ALLOW)
+    return ruled.select("url", F.coalesce("verdict", presumed).alias("verdict"))
+
+
 def fit_url_model(
     labelled: DataFrame, max_rows: int = 100_000, boosting: Boosting = Boosting(), seed: int = 0
 ) -> UrlModel:
@@ -116,12 +138,11 @@ def filter_urls(
 ) -> DataFrame:
     """:func:`apply_rules` and :func:`score_urls`, with ``block`` above the threshold where no rule fits.
 
-    Without a model, one is learnt from the URLs that the rules decide; if they decide none, all are allowed.
-    Every row gets a verdict, repeated or not.
+    Without a model, one is learnt from the :func:`presumed_labels`. Every row gets a verdict, repeated or not.
     """
     ruled = apply_rules(pages, rules)
     predicted = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
-    scored = score_urls(ruled, model or fit_url_model(ruled))
+    scored = score_urls(ruled, model or fit_url_model(presumed_labels(ruled)))
     return scored.withColumn("verdict", F.coalesce("verdict", predicted))
 
 
@@ -164,6 +185,7 @@ def _lexical_features(url: Column, host: Column, path: Column) -> Column:
         F.length(url),
         F.length(host),
         _count_parts(host, r"\."),
+        F.regexp_count(host, F.lit("-")),
         _count_parts(path, "/"),
         F.regexp_count(url, F.lit("[0-9]")) / length,
         F.aggregate(shares, F.lit(0.0), lambda entropy, share: entropy - share * F.log2(share)),

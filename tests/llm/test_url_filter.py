@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lodeworks.llm.boosting import BoostedTrees
 from lodeworks.llm.queries import URL_RULES
-from lodeworks.llm.url_filter import apply_rules, filter_urls, fit_url_model
+from lodeworks.llm.url_filter import apply_rules, filter_urls, fit_url_model, presumed_labels
 from lodeworks.sources.tables import small_table
 from tests.llm.corpus import prose
 from tests.support import rows
@@ -62,6 +62,36 @@ def test_the_model_judges_unseen_urls_from_a_bounded_sample(spark):
     assert judged[-1][1] == "block"
 
 
+def test_rules_come_before_suspect_words_and_those_must_stand_alone_in_the_host(spark):
+    expected = {
+        "http://Big-Casino7.test/": "block",
+        "http://casino.org/fr/": "allow",
+        "http://roads.test/casino": "allow",
+        "http://garden.net/": "block",
+        None: "allow",
+    }
+    ruled = apply_rules(pages(spark, expected), rules(spark))
+    assert dict(presumed_labels(ruled).collect()) == expected
+    assert rows(presumed_labels(ruled, []).where("verdict = 'block'"), "url") == [("http://garden.net/",)]
+
+
+def test_one_blocked_folder_condemns_no_domain_and_lookalikes_of_suspect_hosts_are_blocked(spark):
+    generator = random.Random(2)
+
+    def urls(count, host, folder="en"):
+        return [f"https://{host.format(prose(generator, 1))}/{folder}/{generator.randrange(999)}" for _ in range(count)]
+
+    ordinary, suspect = urls(600, "{}.example.com"), urls(60, "top-casino-{}-77.com")
+    crawl = pages(spark, ordinary + suspect + urls(60, "{}.example.com", "de"))
+    verdicts = dict(filter_urls(crawl, rules(spark)).select("url", "verdict").collect())
+    assert np.mean([verdicts[url] == "allow" for url in ordinary]) > 0.98
+    assert {verdicts[url] for url in suspect} == {"block"}
+
+    model = fit_url_model(presumed_labels(apply_rules(crawl, rules(spark))))
+    lookalikes = pages(spark, urls(5, "best-roulette-{}-24.com"))
+    assert rows(filter_urls(lookalikes, rules(spark), model), "verdict") == [("block",)] * 5
+
+
 def test_without_labels_all_is_allowed_and_odd_rows_and_columns_stay(spark):
     urls = [None, "", "x://a/b", "x://a/b", "x://a/" + "9é" * 100_000]
     given = pages(spark, urls).withColumns({name: F.lit(1) for name in ("key", "value", "features", "verdict")})
