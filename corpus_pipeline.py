@@ -15,7 +15,7 @@ from lodeworks.sources.workspace import LoopState, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or resemble none of the languages in ``lang``."""
+    """Drop the texts that are null, have no letter, are in a foreign script, or fit no one ``lang`` clearly."""
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
 
