@@ -13,47 +13,74 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TERMS_AT_ONCE = 1 << 18
+# Arrays over this many products stay in the processor's caches.
+_PRODUCTS_AT_ONCE = 1 << 15
+# From this share of filled positions on, it is faster to multiply the zeros too.
+_DENSE_SHARE = 1 / 16
 
+# Batches of (seeker, target, dot product, shared columns), in that order. No batch divides a seeker.
+_Dots = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
-def nearest_in_tile(tile: pa.Table, k: int, decimals: int, wide: bool) -> pa.Table:
+
+def nearest_in_tile(tile: pa.Table, k: int, decimals: int) -> pa.Table:
     """``i, j, cosine, shared``: each seeker's ``k`` best targets whose cosine is positive and reaches its floor.
 
     The tile has the cells ``i, j, v, squares, floor`` of both sides, and those of the targets have no ``floor``.
-    Cosines are compared to so many ``decimals``, and ties go to the smallest target. Dot products are exact:
-    ``wide`` ones, which may not fit 64 bits, are added up as Python integers.
+    Cosines are compared to so many ``decimals``, and ties go to the smallest target. Dot products are exact.
     """
-    ids = pc.unique(tile["i"]).sort()
-    rows = pc.index_in(tile["i"], ids).to_numpy().astype(np.int64)
-    columns = pc.index_in(tile["j"], pc.unique(tile["j"])).to_numpy()
-    values = tile["v"].to_numpy().astype(object if wide else np.int64)
+    ids, names = pc.unique(tile["i"]).sort(), pc.unique(tile["j"])
+    rows, columns = pc.index_in(tile["i"], ids).to_numpy().astype(np.int64), pc.index_in(tile["j"], names).to_numpy()
     is_seeker = tile["floor"].is_valid().to_numpy()
     squares, floors = np.zeros((2, len(ids)))
     squares[rows], floors[rows[is_seeker]] = tile["squares"].to_numpy(), tile["floor"].to_numpy()[is_seeker]
+    values = tile["v"].to_numpy().astype(_exact_type(squares.max(initial=0)))
+    is_dense = values.dtype == float and len(tile) >= _DENSE_SHARE * len(ids) * len(names)
 
     found = []
-    for left, right in _meetings(rows, columns, is_seeker):
-        pairs, dots, shared = _sums_by_key(rows[left] * len(ids) + rows[right], values[left] * values[right])
-        seekers, targets = np.divmod(pairs, len(ids))
+    for seekers, targets, dots, shared in (_dense_dots if is_dense else _sparse_dots)(rows, columns, values, is_seeker):
         cosines = dots.astype(float) / np.sqrt(squares[seekers] * squares[targets])
         best = np.flatnonzero((cosines > 0) & (cosines >= floors[seekers]))
         best = best[_highest_of_each(seekers[best], np.floor(cosines[best] * 10**decimals + 0.5), k)]
-        ends = {"i": ids.take(seekers[best]), "j": ids.take(targets[best])}
-        found.append(pa.table(ends | {"cosine": cosines[best], "shared": shared[best]}))
-    return pa.concat_tables(found)
+        found.append((seekers[best], targets[best], cosines[best], shared[best].astype(np.int64)))
+    seekers, targets, cosines, shared = map(np.concatenate, zip(*found))
+    return pa.table({"i": ids.take(seekers), "j": ids.take(targets), "cosine": cosines, "shared": shared})
+
+
+def _exact_type(largest_squares: float) -> type:
+    """The fastest type that adds up without error. No partial dot product exceeds the largest squared norm."""
+    if largest_squares < 2.0**52:
+        return float
+    return np.int64 if largest_squares < 2.0**62 else object
+
+
+def _dense_dots(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, is_seeker: np.ndarray) -> _Dots:
+    """The dots of all seekers with all targets, as products of matrices."""
+
+    def side(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners, places = np.unique(rows[cells], return_inverse=True)
+        layers = np.zeros((2, len(owners), columns.max(initial=0) + 1))
+        layers[0, places, columns[cells]], layers[1, places, columns[cells]] = values[cells], 1
+        return owners, layers
+
+    (seekers, left), (targets, right) = side(is_seeker), side(~is_seeker)
+    for some in np.array_split(np.arange(len(seekers)), len(seekers) * len(targets) // _PRODUCTS_AT_ONCE + 1):
+        dots, shared = left[:, some] @ right.swapaxes(1, 2)
+        yield np.repeat(seekers[some], len(targets)), np.tile(targets, len(some)), dots.ravel(), shared.ravel()
 
 
-def _meetings(rows: np.ndarray, columns: np.ndarray, is_seeker: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every seeker's cell beside every target's cell in its column, in batches that divide no seeker."""
+def _sparse_dots(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, is_seeker: np.ndarray) -> _Dots:
+    """The dots of the pairs that share a column, as sums over the cells that meet."""
     by_row, by_column = np.argsort(rows), np.lexsort((rows, columns))
     seekers, targets = by_row[is_seeker[by_row]], by_column[~is_seeker[by_column]]
     starts = np.searchsorted(columns[targets], columns[seekers])
     counts = np.searchsorted(columns[targets], columns[seekers], "right") - starts
-    terms_before_row = (np.cumsum(counts) - counts)[np.searchsorted(rows[seekers], rows[seekers])]
-    breaks = np.flatnonzero(np.diff(terms_before_row // _TERMS_AT_ONCE)) + 1
+    products_before_row = (np.cumsum(counts) - counts)[np.searchsorted(rows[seekers], rows[seekers])]
+    breaks = np.flatnonzero(np.diff(products_before_row // _PRODUCTS_AT_ONCE)) + 1
     for cells, firsts, sizes in zip(*[np.split(each, breaks) for each in (seekers, starts, counts)]):
-        places = np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        yield np.repeat(cells, sizes), targets[places]
+        left = np.repeat(cells, sizes)
+        right = targets[np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(left))]
+        pairs, dots, shared = _sums_by_key(rows[left] << 32 | rows[right], values[left] * values[right])
+        yield pairs >> 32, pairs & 0xFFFFFFFF, dots, shared
 
 
 def _sums_by_key(keys: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ class RowBlocks:
     """
 
     def __init__(self, split: SplitRows, block_cells: int = BLOCK_CELLS):
-        self._block_cells, self._wide = block_cells, split.dot.wide
+        self._block_cells = block_cells
         cells = balanced_join(split.popular, split.first_twins().select("i"), ["i"])
         self.cells = materialize(balanced_join(cells, materialize(_deal_rows(cells, block_cells)), ["i"]))
         self.long_rows = self.cells.where(F.col("block").isNull())
@@ -68,10 +68,10 @@ class RowBlocks:
         targets = tiled_join(slices, self._members.select("block", *cell), ["block"])
         tiles = seekers.drop("slices").unionByName(targets, allowMissingColumns=True)
 
-        key, wide = self.cells.schema["i"].dataType, self._wide
+        key = self.cells.schema["i"].dataType
         schema = StructType().add("i", key).add("j", key).add("cosine", "double").add("shared", "long")
         dealt = tiles.repartition(full_width(tiles.sparkSession), "block", "slice").groupBy("block", "slice")
-        return dealt.applyInArrow(lambda tile: nearest_in_tile(tile, k, DECIMALS, wide), schema)
+        return dealt.applyInArrow(lambda tile: nearest_in_tile(tile, k, DECIMALS), schema)
 
     def _bounds(self, seekers: DataFrame) -> DataFrame:
         """For each cell and block, the ``bound`` on the partners with which it is the least popular shared column."""
