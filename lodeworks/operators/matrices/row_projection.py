@@ -1,23 +1,21 @@
 """The strongest directions of a sparse matrix of any width, by block conjugate gradients (Knyazev's LOBPCG).
 
-The directions are as long as the matrix is wide, so they stay a distributed table with one row per matrix
-column. Only their small Gram matrices are collected.
+The directions are as long as the matrix is wide, so they stay on the executors in blocks of matrix
+columns. Only their small Gram matrices are collected.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodeworks.functions import kernels
-from lodeworks.functions.vectors import centred_dots
-from lodeworks.operators.clustering.blocks import Blocks
 from lodeworks.operators.joins import balanced_join
-from lodeworks.operators.matrices.linear_maps import SparseMap
-from lodeworks.sources.workspace import LoopState, stored_result
+from lodeworks.operators.matrices.column_vectors import ColumnVectors
+from lodeworks.sources.workspace import stored_result
 
 _SPARE_DIRECTIONS = 1
 _EXACT_RESIDUAL = 1e-7
 _NEGLIGIBLE_SHARE = 1e-10
+_ITERATIONS_PER_CHECKPOINT = 16
 
 
 @stored_result
@@ -33,23 +31,24 @@ def strongest_directions(
     """
     kept = count + _SPARE_DIRECTIONS
     width = 3 * kept
-    basis_names = [f"basis_{at}" for at in range(width)]
-    image_names = [f"image_{at}" for at in range(width)]
-    passes = LoopState()
-    basis = passes.advance(_random_basis(unit_cells, basis_names, seed))
-    fewest_iterations = basis.count().bit_length()
-    with SparseMap(unit_cells, "j", "i") as to_rows, SparseMap(unit_cells, "i", "j") as to_columns:
+    start = _random_basis(unit_cells, width, seed)
+    fewest_iterations = start.count().bit_length()
+    with ColumnVectors(unit_cells) as vectors:
+        vectors.load(start)
+        carried = multiplied = np.eye(width)
         for iteration in range(1, max_iterations + 1):
-            coordinates = to_rows.apply(basis.toDF("idx", *image_names))
-            both = passes.advance(to_columns.apply(coordinates, beside=basis))
-            gram = _gram(both, basis_names + image_names)
+            gram = vectors.advance(carried, multiplied)
             strengths, best = _best_mixtures(gram[:width, :width], gram[:width, width:])
             residuals = np.vstack([-best * strengths, best])[:, :kept]
             error = np.sqrt(np.diag(residuals.T @ gram @ residuals)[:count].max(initial=0))
             if error <= strengths[0] * (tolerance if iteration >= fewest_iterations else _EXACT_RESIDUAL):
                 names = [f"c{at + 1}" for at in range(count)]
-                return _mix(both, basis_names, best, names).withColumnRenamed("idx", "j")
-            basis = _mix(both, basis_names + image_names, _next_basis(best[:, :kept], residuals), basis_names)
+                return vectors.table(_of_basis(best[:, :count]), names)
+            carried, multiplied = _next_vectors(best[:, :kept], residuals), residuals
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                # Multiplying the whole basis afresh clears the rounding that mixed images gather.
+                vectors.checkpoint(carried[:, :width])
+                carried = multiplied = np.eye(width)
     raise RuntimeError(f"the directions did not settle in {max_iterations} iterations")
 
 
@@ -59,21 +58,26 @@ def project_rows(unit_cells: DataFrame, directions: DataFrame) -> DataFrame:
     return balanced_join(unit_cells, directions, ["j"], "left").groupBy("i").agg(*coordinates).fillna(0.0)
 
 
-def _random_basis(unit_cells: DataFrame, names: list[str], seed: int) -> DataFrame:
-    starts = [f"xxhash64({seed}, {at}, j) / {2.0**63}" for at in range(len(names))]
-    return unit_cells.select("j").distinct().selectExpr("j", *starts).toDF("idx", *names)
+def _random_basis(unit_cells: DataFrame, width: int, seed: int) -> DataFrame:
+    starts = [f"xxhash64({seed}, {at}, j) / {2.0**63} AS basis_{at}" for at in range(width)]
+    return unit_cells.select("j").distinct().selectExpr("j", *starts)
 
 
-def _next_basis(best: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Mixtures of a basis and its images: the best directions, the steps that led to them, their residuals."""
+def _next_vectors(best: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Mixtures of a basis and its images that give the next basis, and those of its images that need no product.
+
+    The next basis has the best directions, the steps that led to them, and their residuals. The image of a mixture
+    is the same mixture of the images, so only the residuals are left to multiply.
+    """
     steps = best.copy()
     steps[: best.shape[1]] = 0
-    return np.hstack([np.pad(np.hstack([best, steps]), ((0, len(best)), (0, 0))), residuals])
+    known = np.hstack([best, steps])
+    return np.hstack([_of_basis(known), residuals, np.vstack([np.zeros_like(known), known])])
 
 
-def _gram(vectors: DataFrame, names: list[str]) -> np.ndarray:
-    gram = Blocks(vectors.select(F.array(*names)), len(names)).summarise(kernels.gram, np.add)
-    return np.zeros((len(names), len(names))) if gram is None else gram.reshape(len(names), -1)
+def _of_basis(mixtures: np.ndarray) -> np.ndarray:
+    """Mixtures of a basis, as mixtures of the basis and its images."""
+    return np.vstack([mixtures, np.zeros_like(mixtures)])
 
 
 def _orthonormaliser(gram: np.ndarray) -> np.ndarray:
@@ -92,10 +96,3 @@ def _best_mixtures(gram: np.ndarray, with_images: np.ndarray) -> tuple[np.ndarra
     orthonormal = _orthonormaliser(gram)
     strengths, rotation = np.linalg.eigh(orthonormal.T @ with_images @ orthonormal)
     return strengths[::-1], (orthonormal @ rotation)[:, ::-1]
-
-
-def _mix(vectors: DataFrame, columns: list[str], mixtures: np.ndarray, names: list[str]) -> DataFrame:
-    """New vectors with the given ``names``, each a weighted sum of ``columns``."""
-    packed = vectors.select("idx", F.array(*columns).alias("values"))
-    mixed = packed.withColumn("values", centred_dots("values", np.zeros(len(columns)), mixtures.T[: len(names)]))
-    return mixed.selectExpr("idx", *[f"values[{at}] AS {name}" for at, name in enumerate(names)])

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from lodeworks.operators.matrices.algebra import CELL_SCHEMA
+from lodeworks.operators.matrices.column_vectors import ColumnVectors
 from lodeworks.operators.matrices.linear_maps import SparseMap
 from lodeworks.operators.matrices.random_walk import random_walk_rank
 from lodeworks.operators.matrices.row_clusters import cluster_rows
@@ -12,7 +13,7 @@ from lodeworks.operators.matrices.rows import Rows
 from lodeworks.plans import inputs, matrices
 from lodeworks.sources.tables import small_table
 from tests import brute_force
-from tests.support import rows
+from tests.support import rows, shuffled
 
 
 def test_a_source_cut_into_slices_reaches_each_target_once(spark):
@@ -87,3 +88,33 @@ def test_fits_that_run_out_of_iterations_raise(spark):
         strongest_directions(Rows.of(cells).unit_cells(), max_iterations=1)
     with pytest.raises(RuntimeError, match="did not settle"):
         cluster_rows(small_table(spark, [(0, 0, 1), (1, 0, -1)], CELL_SCHEMA), max_iterations=1)
+
+
+def test_a_long_fit_shuffles_little_per_cell_and_keeps_its_precision(spark):
+    random = np.random.default_rng(0)
+    cells = [(i, int(j), 1) for i in range(1000) for j in random.choice(1000, 4, replace=False)]
+    unit = Rows.of(small_table(spark, cells, CELL_SCHEMA)).unit_cells()
+    with shuffled(spark) as moved:
+        directions = strongest_directions(unit, tolerance=1e-3)
+    captured = np.square(np.array(rows(project_rows(unit, directions)))[:, 1:]).sum(axis=0)
+    best = np.square(np.linalg.svd(brute_force.unit_rows(cells), compute_uv=False)[:3])
+    assert captured == pytest.approx(best, rel=1e-3)
+    assert 0 < moved["bytes"] < 1500 * len(cells)
+
+
+def test_vectors_in_blocks_multiply_like_dense_ones_under_a_full_row_and_column(spark):
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(40, 40)) * (random.random((40, 40)) < 0.05)
+    matrix[7], matrix[:, 30] = random.normal(size=(2, 40))
+    ids, start = [2**57 * at + 1 for at in range(40)], random.normal(size=(40, 2))
+    cells = [(ids[i], ids[j], matrix[i, j]) for i, j in np.argwhere(matrix)]
+    both = np.hstack([start, matrix.T @ matrix @ start])
+    with ColumnVectors(small_table(spark, cells, "i bigint, j bigint, weight double"), cells_per_block=15) as vectors:
+        vectors.load(small_table(spark, zip(ids, *start.T), "j bigint, x double, y double"))
+        np.testing.assert_allclose(vectors.advance(np.eye(2), np.eye(2)), both.T @ both, rtol=1e-10)
+        vectors.checkpoint(np.eye(4)[:, 3:])
+        vectors.advance(np.eye(1), np.eye(1))
+        table = vectors.table(np.eye(2), ["once", "twice"])
+    found, *images = zip(*rows(table))
+    assert list(found) == ids
+    np.testing.assert_allclose(images, [both[:, 3], matrix.T @ matrix @ both[:, 3]], rtol=1e-10)

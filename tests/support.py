@@ -1,6 +1,9 @@
 """Building small inputs, and comparing results."""
 
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -64,6 +67,23 @@ def assert_matches_sql(table, sql, data_dir):
     assert_same_rows(table.collect(), expected)
 
 
+@contextmanager
+def shuffled(spark):
+    """Yield a counter that holds, once the block ends, the ``rows`` and ``bytes`` that its jobs have shuffled."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in filter(tracker.getStageInfo, stages):
+        attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        totals.update(rows=attempt.shuffleWriteRecords(), bytes=attempt.shuffleWriteBytes())
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
