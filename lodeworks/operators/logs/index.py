@@ -5,6 +5,7 @@ much of the log, which a flat table spreads over many files and an array per key
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ INDEX_FIELDS = ("debug_level", "timestamp", "download_id", "retrieval_stage")
 _TEXT_FIELDS = ("debug_level", "download_id", "retrieval_stage", "rest")
 _MANIFEST = "_index.json"
 _MOST_BUCKETS = 1024
+_MOST_SHARED_BUCKETS = 4
 _SALTS_PER_BUCKET = 8
 
 
@@ -102,26 +104,35 @@ class StoredIndexes:
     def build(
         cls, records: DataFrame, fields: Sequence[str], path: str, buckets: int | None = None
     ) -> "StoredIndexes":
-        """Store one index per field, all with one pass over the records and one shuffle.
+        """Store one index per field, all with one pass over the records and one shuffle that holds each once.
 
-        There is one bucket per core unless a number is given. Every bucket is salted over a few tasks, and
-        the rebalancing shuffle splits any that are still large, so a busy key is written by many.
+        The records are shuffled by their bucket in one of the indexes. Every bucket is salted over a few tasks, and
+        the rebalancing shuffle splits any that are still large, so a busy key is written by many and a sort fits in
+        memory. Each further index reads the same shuffle again. There a task writes to every bucket, so several
+        indexes have few buckets and a single one has a bucket per core, unless a number is given.
         """
         check_fields(fields)
         spark = records.sparkSession
         fields = list(dict.fromkeys(fields))
-        buckets = buckets or min(spark.sparkContext.defaultParallelism, _MOST_BUCKETS)
+        most_buckets = _MOST_BUCKETS if len(fields) == 1 else _MOST_SHARED_BUCKETS
+        buckets = buckets or min(spark.sparkContext.defaultParallelism, most_buckets)
+        # A client's records resemble each other, and compress best when they stay together.
+        leading = "download_id" if "download_id" in fields else fields[0]
+        dealt = (
+            records.withColumn("bucket", _hash_into(index_key(leading), buckets))
+            .withColumn("salt", F.spark_partition_id() % _SALTS_PER_BUCKET)
+            .hint("rebalance", "bucket", "salt")
+            .drop("bucket", "salt")
+        )
+        indexes = [inverted_index(dealt, field).select(F.lit(field).alias("field_name"), "*") for field in fields]
         postings = (
-            _under_each_field(records, fields)
+            reduce(DataFrame.unionByName, indexes)
             .withColumn("bucket", _hash_into(F.col("index_key"), buckets))
-            .withColumn("salt", F.spark_partition_id() % _SALTS_PER_BUCKET)
-            .hint("rebalance", "field_name", "bucket", "salt")
-            .drop("salt")
             .sortWithinPartitions("field_name", "bucket", "index_key")
         )
         manifest = {"fields": fields, "buckets": buckets, "schema": postings.schema.jsonValue()}
         with publishing(spark, path) as staging:
-            postings.write.partitionBy("field_name", "bucket").parquet(staging)
+            postings.write.partitionBy("field_name", "bucket").parquet(staging, compression="zstd")
             write_document(spark, f"{staging}/{_MANIFEST}", manifest)
         return cls(spark, path)
 

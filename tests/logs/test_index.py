@@ -6,7 +6,7 @@ from lodeworks.operators.logs import index, parsing
 from lodeworks.operators.logs.index import INDEX_FIELDS, StoredIndexes
 from lodeworks.plans import indexes
 from tests.samples import LOG
-from tests.support import lines_table, log_line, rows
+from tests.support import lines_table, log_line, rows, shuffled
 
 
 @pytest.fixture
@@ -48,6 +48,15 @@ def test_copies_of_one_record_are_written_by_several_tasks_and_counted_once(spar
     ]
 
 
+def test_records_are_shuffled_once_however_many_indexes_hold_them(spark, tmp_path):
+    lines = [log_line(f"2024-03-04T10:00:{at % 60:02d}Z", f"crawler-{at % 7}", f"step {at}") for at in range(200)]
+    records = parsing.log_records(lines_table(spark, lines))
+    with shuffled(spark) as moved:
+        stored = StoredIndexes.build(records, INDEX_FIELDS, f"{tmp_path}/index")
+    assert dict(rows(stored.key_sizes().groupBy("field_name").sum("records"))) == dict.fromkeys(INDEX_FIELDS, 200)
+    assert moved["rows"] == 200
+
+
 def test_an_index_of_nothing_can_be_stored_and_read(mentions, tmp_path):
     stored = StoredIndexes.build(mentions.limit(0), ["download_id"], f"{tmp_path}/index")
     assert rows(stored.key_sizes()) == rows(stored.lookup("download_id", "crawler-22")) == []
