@@ -1,24 +1,13 @@
-"""Integer arithmetic that is exact or fails, and never wraps."""
+"""Integer arithmetic that is exact and never wraps."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OVERFLOW = "matrix arithmetic exceeds 64 bits"
 _LIMB_BITS = 32
 
 
-def checked_product(left: Column | str, right: Column | str) -> Column:
-    """The product of two non-null bigints; overflow fails the job even with ANSI mode off."""
-    return F.coalesce(F.try_multiply(left, right), F.raise_error(_OVERFLOW))
-
-
-def checked_sum(values: Column | str) -> Column:
-    """The sum of non-null bigints; overflow fails the job even with ANSI mode off."""
-    return F.coalesce(F.try_sum(values), F.raise_error(_OVERFLOW))
-
-
 @dataclass(frozen=True)
 class ExactDot:
     """Dot products of bigint vectors, carried through aggregations without rounding or overflow.

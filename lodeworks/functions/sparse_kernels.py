@@ -1,10 +1,10 @@
-"""The NumPy with which a task finds the nearest rows within one tile of a sparse matrix.
+"""The NumPy with which a task adds up sparse columns, or finds the nearest rows within one tile of a matrix.
 
 This module travels with the tasks, so executors need not have the package.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,42 @@ def nearest_in_tile(tile: pa.Table, k: int, decimals: int) -> pa.Table:
     return pa.table({"i": ids.take(seekers), "j": ids.take(targets), "cosine": cosines, "shared": shared})
 
 
+def add_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``i, j, v``: the exact sums of pieces ``j, band, factor, rows, values``, each with its values times its factor.
+
+    The pieces are sorted by ``j`` and ``band``, and no row lies in two bands. So all sums of a batch are finished
+    but those of its last band, which go on as one more piece. A term or sum beyond 64 bits raises.
+    """
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        pieces = pa.Table.from_batches([*unfinished, batch]).combine_chunks().to_batches()[0]
+        cells, finished = _add_pieces(pieces)
+        yield cells[:finished]
+        rest = cells[finished:]
+        rows, values = (pa.ListArray.from_arrays([0, len(rest)], rest[name]) for name in ("i", "v"))
+        unfinished = [pa.record_batch([batch["j"][-1:], batch["band"][-1:], [1], rows, values], schema=batch.schema)]
+    if unfinished:
+        yield rest
+
+
+def _add_pieces(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
+    """The sums of some sorted pieces band by band, and how many of them come before the last band."""
+    columns, bands, factors = (pieces[name].to_numpy() for name in ("j", "band", "factor"))
+    is_first = np.append(True, (columns[1:] != columns[:-1]) | (bands[1:] != bands[:-1]))
+    groups, lengths = np.cumsum(is_first) - 1, pieces["rows"].value_lengths().to_numpy()
+    rows = pieces["rows"].flatten().dictionary_encode()
+    try:
+        terms = pc.multiply_checked(pieces["values"].flatten(), np.repeat(factors, lengths)).to_numpy()
+        if np.abs(terms, dtype=float).sum() >= 2.0**62:
+            terms = terms.astype(object)
+        keys, sums, _ = _sums_by_key(np.repeat(groups << 32, lengths) | rows.indices.to_numpy(), terms)
+        sums = sums.astype(np.int64)
+    except (pa.ArrowInvalid, OverflowError) as error:
+        raise OverflowError("matrix arithmetic exceeds 64 bits") from error
+    cells = [rows.dictionary.take(keys & 0xFFFFFFFF), columns[is_first][keys >> 32], sums]
+    return pa.record_batch(cells, ["i", "j", "v"]), int(np.searchsorted(keys, groups[-1] << 32))
+
+
 def _exact_type(largest_squares: float) -> type:
     """The fastest type that adds up without error. No partial dot product exceeds the largest squared norm."""
     if largest_squares < 2.0**52:

@@ -1,17 +1,24 @@
 """Exact products and powers of sparse matrices, and their norms."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodeworks.functions.integers import checked_product, checked_sum
+from lodeworks.functions.aggregates import sum_or_zero
+from lodeworks.functions.sparse_kernels import add_columns
 from lodeworks.operators.columns import one_row_each
-from lodeworks.operators.joins import tiled_join
+from lodeworks.operators.joins import PIECES_PER_TASK, balanced_join, tiled_join
 from lodeworks.sources.filesystem import last_number
+from lodeworks.sources.sizing import tasks_for
 from lodeworks.sources.stored import fingerprint, publish_table
+from lodeworks.sources.workspace import materialize, temporary_tables
 
 CELL_SCHEMA = "i bigint, j bigint, v bigint"
 
 _POWER = "power-"
+_TERMS_PER_TASK = 2_000_000
+_CELLS_PER_PIECE = 256
 
 
 def drop_zero_cells(matrix: DataFrame) -> DataFrame:
@@ -24,18 +31,23 @@ def transpose(matrix: DataFrame) -> DataFrame:
     return matrix.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
 
 
-def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
+def multiply(left: DataFrame, right: DataFrame, terms_per_task: int = _TERMS_PER_TASK) -> DataFrame:
     """The exact product of two matrices. Arithmetic beyond 64 bits fails the job.
 
-    A long column that meets a long row is shared among many tasks. Both matrices are read twice, so
-    pass stored or materialised tables.
+    A column of the product is a weighted sum of columns of ``left``. Those travel as arrays to a task that adds up
+    one column after another, so single terms are never shuffled or held for long. A long column that meets a long
+    row is shared among many tasks. Both matrices are read several times, so pass stored or materialised tables.
     """
-    terms = tiled_join(
-        left.select("i", F.col("j").alias("k"), F.col("v").alias("left_v")),
-        right.select(F.col("i").alias("k"), "j", F.col("v").alias("right_v")),
-        ["k"],
-    ).select("i", "j", checked_product("left_v", "right_v").alias("term"))
-    return drop_zero_cells(terms.groupBy("i", "j").agg(checked_sum("term").alias("v")))
+    left = left.selectExpr("bigint(i) AS i", "j AS k", "bigint(v) AS v")
+    right = right.selectExpr("i AS k", "bigint(j) AS j", "bigint(v) AS factor")
+    tasks, bands = _tasks_and_bands(left, right, terms_per_task)
+    pieces = (
+        tiled_join(_column_pieces(left, bands), right, ["k"], count_left_in=left)
+        .select("j", "band", "factor", "rows", "values")
+        .repartition(tasks, "j", "band")
+        .sortWithinPartitions("j", "band")
+    )
+    return drop_zero_cells(pieces.mapInArrow(add_columns, CELL_SCHEMA))
 
 
 def matrix_square(matrix: DataFrame) -> DataFrame:
@@ -75,3 +87,26 @@ def matrix_norms(matrix: DataFrame) -> DataFrame:
         .groupBy("axis", "idx")
         .agg(F.count("*").alias("cells"), F.sqrt(F.sum(value * value)).alias("norm"))
     )
+
+
+def _tasks_and_bands(left: DataFrame, right: DataFrame, terms_per_task: int) -> tuple[int, int]:
+    """How many tasks add up a product, and how many bands its rows are hashed to so that no column holds one up."""
+    with temporary_tables():
+        lengths = materialize(left.groupBy("k").agg(F.count("*").alias("length")))
+        columns = balanced_join(right.select("k", "j"), lengths, ["k"]).groupBy("j").agg(F.sum("length").alias("terms"))
+        total, most_terms = columns.agg(sum_or_zero("terms"), F.max("terms")).first()
+        (longest,) = lengths.agg(F.max("length")).first()
+    bands = math.ceil(max(most_terms or 1, longest or 1) * PIECES_PER_TASK / terms_per_task)
+    return tasks_for(left.sparkSession, total, terms_per_task), bands
+
+
+def _column_pieces(left: DataFrame, bands: int) -> DataFrame:
+    """``k, band, rows, values``: the cells of each column within each band, as pairs of short arrays."""
+    columns = left.groupBy("k", F.pmod(F.xxhash64("i"), F.lit(bands)).alias("band")).agg(
+        F.collect_list(F.struct("i", "v")).alias("cells")
+    )
+    starts = F.sequence(F.lit(1), F.size("cells"), F.lit(_CELLS_PER_PIECE))
+    pieces = F.explode(F.transform(starts, lambda start: F.slice("cells", start, _CELLS_PER_PIECE)))
+    return columns.select("k", "band", pieces.alias("piece")).select(
+        "k", "band", F.col("piece.i").alias("rows"), F.col("piece.v").alias("values")
+    )

@@ -31,13 +31,13 @@ def full_width(spark: SparkSession) -> int:
     return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(spark: SparkSession, rows: float) -> int:
+def tasks_for(spark: SparkSession, rows: float, most_per_task: int = _MOST_ROWS_PER_TASK) -> int:
     """The number of tasks that should produce so many rows.
 
     That is the full width, unless it would give tasks too small to be worth starting or too large for memory.
     """
     worthwhile = min(math.ceil(rows / FEWEST_ROWS_PER_TASK), full_width(spark))
-    needed = min(math.ceil(rows / _MOST_ROWS_PER_TASK), _MOST_TASKS)
+    needed = min(math.ceil(rows / most_per_task), _MOST_TASKS)
     return max(worthwhile, needed, 1)
 
 

@@ -7,7 +7,7 @@ from lodeworks.operators.matrices import algebra, triples
 from lodeworks.operators.matrices.algebra import CELL_SCHEMA
 from lodeworks.plans import matrices
 from lodeworks.sources.tables import small_table
-from tests.support import lines_table, rows
+from tests.support import lines_table, rows, shuffled
 
 CELLS = [(0, 0, 1), (0, 1, 2), (1, 1, 3), (1, 2, 4), (2, 0, 5)]
 GOOD_LINES = [
@@ -81,6 +81,35 @@ def test_a_product_or_sum_beyond_64_bits_fails(spark, setting, ansi, cells):
         algebra.matrix_square(small_table(spark, cells, CELL_SCHEMA)).collect()
 
 
+def cells_of(values):
+    return [(int(i), int(j), int(values[i, j])) for i, j in np.argwhere(values)]
+
+
+def test_a_product_shuffles_far_fewer_rows_than_it_has_cells(spark):
+    random = np.random.default_rng(0)
+    left, right = (random.integers(-3, 4, (500, 500)) * (random.random((500, 500)) < 0.04) for _ in range(2))
+    with shuffled(spark) as moved:
+        product = rows(algebra.multiply(*[small_table(spark, cells_of(side), CELL_SCHEMA) for side in (left, right)]))
+    assert product == cells_of(left @ right)
+    assert 0 < moved["rows"] < len(product) / 2
+
+
+@pytest.mark.parametrize("terms_per_task", [500, 100_000])
+def test_sums_are_whole_across_the_bands_pieces_and_batches_of_a_long_column(spark, setting, terms_per_task):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    random = np.random.default_rng(0)
+    left, right = random.integers(-2, 3, (700, 5)), random.integers(-2, 3, (5, 4))
+    sides = [small_table(spark, cells_of(side), CELL_SCHEMA) for side in (left, right)]
+    assert rows(algebra.multiply(*sides, terms_per_task)) == cells_of(left @ right)
+
+
+def test_sums_and_indexes_at_the_edge_of_64_bits_are_exact(spark):
+    last = 2**63 - 1
+    left = small_table(spark, [(last, 0, 2**62), (last, 1, 2**62 - 1), (0, 0, -last), (0, 1, -1)], CELL_SCHEMA)
+    right = small_table(spark, [(0, last, 1), (1, last, 1)], CELL_SCHEMA)
+    assert rows(algebra.multiply(left, right)) == [(0, last, -last - 1), (last, last, last)]
+
+
 def test_a_power_resumes_from_the_last_one_stored(spark, tmp_path):
     cells, folder = small_table(spark, CELLS, CELL_SCHEMA), f"{tmp_path}/powers"
     algebra.matrix_power(cells, 2, folder)
