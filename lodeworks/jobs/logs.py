log_field_index_job: preview all fields from one scan of the log

Symptom: Previewing a raw log under four fields read and parsed the whole log four times to find the same ten records.
Evidence: On 2,000,000 lines, four identical text scans made up 8,000,000 of the 21,678,262 rows read.
Fix: preview_log and preview_keyed also take a list of fields; they find the first records once and key them afterwards. A single field gives the same rows and columns as before.
Effect: at 1 GB of input CPU 1796 -> 1521 s, shuffle 3.81 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.67 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10076 -> 7693 s, shuffle 20.03 -> 20.00 GB, spill 2.92 -> 2.97 GB, read 21.30 -> 15.96 GB, longest task 78 -> 73 s, peak JVM execution memory of a task 1510 -> 1476 MB; with hot keys, at 1 GB of input CPU 1970 -> 1465 s, shuffle 3.81 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.68 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -69,7 +69,10 @@ def look_up_records(spark: SparkSession, index_path: str, field: str, key: str)
     return StoredIndexes(spark, index_path).lookup(field, key)
 
 
-def preview_log(spark: SparkSession, log_path: str, field: str, count: int = 10) -> DataFrame:
-    """Show a log's first records in file order, with the key that an index by a field would give them."""
-    check_fields([field])
+def preview_log(spark: SparkSession, log_path: str, field: str | Sequence[str], count: int = 10) -> DataFrame:
+    """Show a log's first records in file order, with the key that an index by a field would give them.
+
+    A list of fields shares one pass over the log, and a column ``field_name`` tells their rows apart.
+    """
+    check_fields([field] if isinstance(field, str) else field)
     return preview_keyed(parsing.log_records(read_placed_lines(spark, log_path)), field, count).drop("line_id")

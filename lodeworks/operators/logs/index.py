@@ -68,9 +68,13 @@ def distinct_repos_indexed(index: DataFrame, key: str, host: str = DEFAULT_HOST)
     return repo_mentions(index_lookup(index, key), host).agg(F.count_distinct("repo").alias("n"))
 
 
-def preview_keyed(records: DataFrame, field: str, n: int = 10) -> DataFrame:
-    """The first ``n`` records by ``line_id``, with the key that they would be indexed under."""
-    return inverted_index(records, field).orderBy("line_id").limit(n)
+def preview_keyed(records: DataFrame, field: str | Sequence[str], n: int = 10) -> DataFrame:
+    """The first ``n`` records by ``line_id``, with the key that they would be indexed under.
+
+    For a list of fields the records are found once, and then repeated under each ``field_name``.
+    """
+    first = records.orderBy("line_id").limit(n)
+    return inverted_index(first, field) if isinstance(field, str) else _under_each_field(first, field)
 
 
 def records_by_second(records: DataFrame) -> DataFrame:

@@ -67,9 +67,18 @@ def assert_matches_sql(table, sql, data_dir):
     assert_same_rows(table.collect(), expected)
 
 
-@contextmanager
 def shuffled(spark):
     """Yield a counter that holds, once the block ends, the ``rows`` and ``bytes`` that its jobs have shuffled."""
+    return _stage_totals(spark, lambda stage: {"rows": stage.shuffleWriteRecords(), "bytes": stage.shuffleWriteBytes()})
+
+
+def scanned(spark):
+    """Yield a counter that holds, once the block ends, the ``rows`` that its jobs have read from files."""
+    return _stage_totals(spark, lambda stage: {"rows": stage.inputRecords()})
+
+
+@contextmanager
+def _stage_totals(spark, figures_of):
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -80,8 +89,7 @@ def shuffled(spark):
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     for stage in filter(tracker.getStageInfo, stages):
-        attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        totals.update(rows=attempt.shuffleWriteRecords(), bytes=attempt.shuffleWriteBytes())
+        totals.update(figures_of(context._jsc.sc().statusStore().lastStageAttempt(stage)))
 
 
 def _plain(value):

@@ -9,11 +9,12 @@ import pytest
 
 from lodeworks.cli import main
 from lodeworks.jobs import catalogs, features, logs
+from lodeworks.operators.logs.index import INDEX_FIELDS
 from lodeworks.sources.text import read_feature_csv
 from lodeworks.streaming.word_pairs import WordPairCounts
 from tests import brute_force
 from tests.samples import CATALOG, LOG
-from tests.support import log_line, rows
+from tests.support import log_line, rows, scanned
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -65,6 +66,32 @@ def test_a_preview_follows_the_files_and_their_splits_in_order(spark, file_of, t
     assert [(row.index_key, row.rest) for row in preview] == [("crawler-1", f"step {99 - at}") for at in range(10)]
 
 
+def test_a_preview_under_several_fields_reads_the_log_once(spark, file_of):
+    path = file_of("log.gz", [log_line(rest=f"step {at}") for at in range(50)])
+    with scanned(spark) as read:
+        preview = rows(logs.preview_log(spark, path, INDEX_FIELDS), "field_name", "rest")
+    assert preview == sorted((field, f"step {at}") for field in INDEX_FIELDS for at in range(10))
+    assert read["rows"] == 50
+
+
+# Empty, damaged and repeated lines, made up for this test.
+@pytest.mark.parametrize(
+    "lines, shown",
+    [([], 0), (["", " ", "no record"], 0), (LOG, 9), (["", log_line(client="", stage="", level=""), *LOG, *LOG], 10)],
+)
+def test_a_preview_under_several_fields_equals_those_under_each(spark, file_of, lines, shown):
+    path = file_of("log.txt", lines)
+    each = [(field, *row) for field in INDEX_FIELDS for row in rows(logs.preview_log(spark, path, field))]
+    assert len(each) == shown * len(INDEX_FIELDS)
+    assert rows(logs.preview_log(spark, path, INDEX_FIELDS)) == sorted(each)
+
+
+@pytest.mark.parametrize("field", ["rest", ["download_id", "rest"]])
+def test_a_preview_rejects_an_unknown_field_before_reading(spark, tmp_path, field):
+    with pytest.raises(ValueError, match="cannot index by 'rest'"):
+        logs.preview_log(spark, f"{tmp_path}/no-such-log", field)
+
+
 def test_joined_records_are_exported(spark, file_of, tmp_path):
     paths = file_of("log.gz", LOG), file_of("catalog.csv", CATALOG)
     assert rows(catalogs.export_catalog_matches(spark, *paths, f"{tmp_path}/keyed"), "id", "download_id") == [
